@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from mapstrata.frames import named, pinned, union_all, with_columns
 from mapstrata.functions.typed import non_negative
 from mapstrata.models.training import find_fitted, report_errors, role, save_fitted
-from mapstrata.plans.air import finite_readings
+from mapstrata.operators.fields import only_finite
 from mapstrata.sinks.store import Store, Target
 from mapstrata.sources.inputs import Inputs, Source
 
@@ -50,7 +50,7 @@ def score(store: Store, readings: DataFrame) -> DataFrame:
 def sensor_gap_model(spark: SparkSession, source: Source, store: Target = None) -> DataFrame:
     """Train the model, estimate fine dust for every reading, and report its error beside that of the median."""
     store = Store.of(spark, store)
-    feed = finite_readings(Inputs.of(spark, source).table("sensor_readings")).where("pm10 >= 0")
+    feed = only_finite(Inputs.of(spark, source).table("sensor_readings")).where("pm10 >= 0")
     feed = feed.select("reading_no", "pm10", *_RANGES, *named(known_pm25=non_negative("pm25")))
     readings = with_columns(pinned(feed.dropDuplicates(["reading_no"])), role=role("reading_no", "known_pm25"))
     training = readings.where("role = 'train'")

@@ -24,8 +24,8 @@ def _squared_distance(centre: str) -> str:
 def fit_centres(rows: DataFrame, n_types: int) -> list[list[float]]:
     """The centres for the rows' `profile`: the best of a few starts, since k-means can get stuck."""
     weighted = pinned(rows.groupBy("profile").agg(*named(n="count(*)")).sort("profile"))
-    if weighted.isEmpty():
-        return []
+    if len(first := weighted.take(n_types + 1)) <= n_types:
+        return [row.profile for row in first]
 
     def fit(seed: int) -> KMeansModel:
         means = KMeans(k=n_types, weightCol="n", initSteps=n_types, maxIter=30, tol=0.05, seed=seed)

@@ -55,26 +55,40 @@ class ShapeIndex:
         return matches.drop("_sides", *CELL, *(f"_point{column}" for column in CELL))
 
     def clip(self, sides: DataFrame) -> DataFrame:
-        """Cut each straight `side` at the shapes' borders: one row per piece and shape that it lies in."""
+        """Cut the straight `side` of distinct rows at the shapes' borders: one row per piece and shape that it is in."""
         grid_lines = ", ".join(
             f"transform({cell_range(f'side.{axis}1', f'side.{axis}2')}, "
             f"_n -> try_divide(_n * _size - side.{axis}1, side.{axis}2 - side.{axis}1))"
             for axis in "xy"
         )
         sized = sides.selectExpr("*", f"explode({self.sizes}) AS _size")
-        per_cell = with_columns(sized, side=f"explode({_pieces('side', f'concat({grid_lines})')})")
-        x, y = planar.point_along("side", "0.5D")
+        per_cell = sized.selectExpr("*", f"explode({_stretches('0D', '1D', f'concat({grid_lines})')}) AS _in_cell")
+        x, y = _middle("_in_cell")
         placed = with_columns(per_cell, _row=f"floor({y} / _size)", _column=f"floor({x} / _size)")
 
         met = f"filter(_sides, _s -> {planar.sides_meet('side', '_s')})"
-        pieces = _pieces("side", f"transform({met}, _s -> {planar.crossing_fraction('side', '_s')})")
-        inside = planar.contains("_sides", *planar.point_along("_piece", "0.5D"))
-        clipped = with_columns(placed.join(self.cells, CELL), side=f"explode(filter({pieces}, _piece -> {inside}))")
-        return clipped.drop("_sides", *CELL)
+        crossings = f"transform({met}, _s -> {planar.crossing_fraction('side', '_s')})"
+        stretches = _stretches("_in_cell.since", "_in_cell.until", crossings)
+        inside = f"filter({stretches}, _stretch -> {planar.contains('_sides', *_middle('_stretch'))})"
+        paired = placed.join(self.cells, CELL).drop(*CELL)
+        pair = paired.drop("_sides", "_in_cell").columns
+
+        # Where one stretch ends and the next begins, the side only passed into another cell.
+        starts, ends = (
+            f"sort_array(array_except(collect_list({own}), collect_list({other})))"
+            for own, other in (("since", "until"), ("until", "since"))
+        )
+        corners = (*planar.point_along("side", "_since"), *planar.point_along("side", "_until"))
+        piece = struct_of(**dict(zip(("x1", "y1", "x2", "y2"), corners)))
+        joined = paired.selectExpr(*pair, f"inline({inside})").groupBy(pair).agg(*named(_starts=starts, _ends=ends))
+        return with_columns(joined, side=f"explode(zip_with(_starts, _ends, (_since, _until) -> {piece}))").select(pair)
+
+
+def _stretches(since: str, until: str, fractions: str) -> str:
+    """Divide a stretch of a side, given as two fractions of its length, at those `fractions` that fall within it."""
+    cuts = f"sort_array(array_union(array({since}, {until}), filter({fractions}, _t -> _t > {since} AND _t < {until})))"
+    return let("_cuts", cuts, "transform(slice(_cuts, 2, size(_cuts)), (_t, _i) -> struct(_cuts[_i] AS since, _t AS until))")
 
 
-def _pieces(side: str, fractions: str) -> str:
-    """The pieces of a side between those of the fractions that fall within it."""
-    cuts = f"sort_array(array_union(array(0D, 1D), filter({fractions}, _t -> _t > 0 AND _t < 1)))"
-    positions = f"transform({cuts}, _t -> array({', '.join(planar.point_along(side, '_t'))}))"
-    return let("_cuts", positions, planar.line_sides("_cuts"))
+def _middle(stretch: str) -> tuple[str, str]:
+    return planar.point_along("side", f"(({stretch}.since + {stretch}.until) / 2)")

@@ -41,10 +41,11 @@ def to_features(
 ) -> DataFrame:
     """Features from records that have a `geometry` column. `key`, `title` and `data` are expressions.
 
-    The id is `key`, else the column `id`, else the first attribute. By default all other columns are attributes.
+    The id is `key`, else the column `id`, else the first attribute, and keeps its type. By default all columns
+    but the geometry and the origin are attributes.
     """
     key = key or ("id" if "id" in records.columns else _other_columns(records)[0])
-    identity = {"layer": literal(layer), "object_id": object_id(layer, key), "id": f"string({key})"}
+    identity = {"layer": literal(layer), "object_id": object_id(layer, key), "id": key}
     titled = {"title": f"string({title})"} if title else {}
     wrapped = named(**identity, **titled, data=data or data_without(records))
     return records.select(*wrapped, "geometry", *_origin(records))

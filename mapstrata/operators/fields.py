@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from mapstrata.frames import named, with_columns
 from mapstrata.functions.sql import literal, quoted
-from mapstrata.functions.typed import typed_as_declared
+from mapstrata.functions.typed import finite, typed_as_declared
 from mapstrata.specs import LayerSpec
 
 
@@ -34,6 +34,11 @@ def cast_fields(records: DataFrame, types: Mapping[str, str]) -> DataFrame:
     return with_columns(records, **{name: f"CAST({quoted(name)} AS {sql_type})" for name, sql_type in types.items()})
 
 
+def only_finite(records: DataFrame) -> DataFrame:
+    """Put null in place of NaN and infinity in every double field."""
+    return with_columns(records, **{name: finite(quoted(name)) for name, kind in records.dtypes if kind == "double"})
+
+
 def apply_field_specs(records: DataFrame, spec: LayerSpec) -> DataFrame:
     """Give text fields the name and type that the layer declares; other fields pass through.
 

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mapstrata.frames import named, with_columns
 from mapstrata.functions.geometry import point_columns
-from mapstrata.functions.typed import finite, typed_number
+from mapstrata.functions.typed import typed_number
 from mapstrata.operators.features import to_features
-from mapstrata.operators.fields import apply_field_specs, rename_fields
+from mapstrata.operators.fields import apply_field_specs, only_finite, rename_fields
 from mapstrata.operators.geometries import with_lon_lat, with_point
 from mapstrata.operators.proximity import pairs_within
 from mapstrata.plans.importer import Importer
@@ -46,11 +46,6 @@ def air_quality_layer(spark: SparkSession, source: Source, store: Target = None)
     return SENSORS.run(spark, source, store).selectExpr("record_no", "data.id", "title", *values, *point_columns())
 
 
-def finite_readings(readings: DataFrame) -> DataFrame:
-    """The feed with null in place of every NaN and infinite value."""
-    return with_columns(readings, **{name: finite(name) for name, kind in readings.dtypes if kind == "double"})
-
-
 def chatty_sensors(spark: SparkSession, source: Source, percent: float = 1.0) -> DataFrame:
     """The sensors that send at least a given percentage of all messages, redelivered ones included.
 
@@ -70,7 +65,7 @@ def postcode_air_estimate(
     A station is a sensor at one position, so a sensor that moved counts at each of its places.
     """
     inputs = Inputs.of(spark, source)
-    usable = finite_readings(inputs.table("sensor_readings")).where(
+    usable = only_finite(inputs.table("sensor_readings")).where(
         "sensor_id IS NOT NULL AND no2 >= 0 AND lon IS NOT NULL AND lat IS NOT NULL AND (lon != 0 OR lat != 0)"
     )
     readings = usable.select("reading_no", "sensor_id", "no2", *named(near_lon="lon", near_lat="lat")).distinct()

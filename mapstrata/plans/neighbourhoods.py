@@ -62,9 +62,9 @@ def road_length_by_neighbourhood(spark: SparkSession, source: Source) -> DataFra
     """The length of all roads, and of numbered roads, within every neighbourhood. Roads are cut at its borders."""
     inputs = Inputs.of(spark, source)
     neighbourhoods = neighbourhood_shapes(inputs)
-    sides = road_sides(inputs).selectExpr("side", "wegnummer IS NOT NULL AS is_numbered")
+    sides = road_sides(inputs).groupBy("side").agg(*named(n="count(*)", n_numbered="count(wegnummer)"))
     pieces = lon_lat_index(neighbourhoods.select("record_no", "rings")).clip(sides)
-    sums = named(length_m="sum(metres)", numbered_m="sum(IF(is_numbered, metres, 0))")
+    sums = named(length_m="sum(metres * n)", numbered_m="sum(metres * n_numbered)")
     lengths = with_columns(pieces, metres=side_ground_length("side")).groupBy("record_no").agg(*sums)
     regions = neighbourhoods.selectExpr("record_no", "bu_code AS buurt_code")
     return regions.join(lengths, "record_no", "left").fillna(0.0, ["length_m", "numbered_m"])

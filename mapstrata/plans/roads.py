@@ -73,7 +73,7 @@ ROADS = Importer(
 def road_segment_layer(spark: SparkSession, source: Source, store: Target = None) -> DataFrame:
     """Load layer `nwb`: every road segment, titled by its street name."""
     roads = ROADS.run(spark, source, store)
-    return roads.selectExpr("bigint(id) AS id", "title", "data.*", *geometry.geometry_columns())
+    return roads.selectExpr("id", "title", "data.*", *geometry.geometry_columns())
 
 
 def replace_road_selection(store: Store, layer: str, segments: DataFrame, title: str = "straatnaam") -> int:

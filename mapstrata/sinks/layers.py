@@ -62,12 +62,12 @@ def read_layer(store: Store, layer: str) -> DataFrame:
 
 
 def read_layers(store: Store, layers: Iterable[str]) -> DataFrame:
-    """The objects of layers with any schemas as one collection, with `data` as a map of texts."""
+    """The objects of layers with any schemas as one collection, with `id` as text and `data` as a map of texts."""
     frames = [read_layer(store, layer) for layer in layers]
     return union_all(
         frame.select(
-            *(column for column in ("layer", "object_id", "id", "title", "geometry") if column in frame.columns),
-            *named(data=attribute_map(frame)),
+            *(column for column in ("layer", "object_id", "title", "geometry") if column in frame.columns),
+            *named(id="string(id)" if "id" in frame.columns else literal(None), data=attribute_map(frame)),
         )
         for frame in frames
     )

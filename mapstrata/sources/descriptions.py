@@ -1,7 +1,7 @@
 """Read layer descriptions from their JSON records."""
 
 import json
-from collections.abc import Iterable
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +27,10 @@ def layer_descriptions(records: DataFrame) -> DataFrame:
 
     A register layer takes the top-level keys that it lacks from the shared base. Its own keys win whole.
     """
+    return _descriptions(records).where(f"name != '{_FAMILY_BASE}'")
+
+
+def _descriptions(records: DataFrame) -> DataFrame:
     file_stem = f"regexp_replace(file_name, {literal(r'\A.*/|\.json\z')}, '')"
     latest = (
         records.where(is_json_object("body"))
@@ -34,13 +38,12 @@ def layer_descriptions(records: DataFrame) -> DataFrame:
         .agg(*named(own="from_json(max_by(body, record_no), 'MAP<STRING, STRING>')"))
     )
     base = latest.where(f"name = '{_FAMILY_BASE}'").select("own").scalar()
-    layers = latest.where(f"name != '{_FAMILY_BASE}'").withColumn("base", base)
 
     def value(key: str) -> str:
         inherits = f"startswith(name, '{_FAMILY_PREFIX}') AND NOT map_contains_key(own, '{key}')"
         return f"IF({inherits}, base, own)['{key}']"
 
-    return layers.select(
+    return latest.withColumn("base", base).select(
         "name",
         *named(
             **{key: value(key) for key in (*_TEXT_KEYS, "context")},
@@ -51,11 +54,15 @@ def layer_descriptions(records: DataFrame) -> DataFrame:
     )
 
 
-def read_specs(records: DataFrame, layers: Iterable[str]) -> dict[str, LayerSpec]:
-    """The description of each named layer; one with only its name if there is no readable record."""
-    specs = {layer: LayerSpec(layer) for layer in layers}
-    for row in layer_descriptions(records).where(F.col("name").isin(*specs)).collect():
-        values = row.asDict(recursive=True)
-        has_terms = (row.context or "").startswith("{")
-        specs[row.name] = LayerSpec.from_dict({**values, "context": json.loads(row.context) if has_terms else None})
-    return specs
+def read_specs(records: DataFrame, layers: Collection[str]) -> dict[str, LayerSpec]:
+    """The description of each named layer. One without a readable record has only what it inherits."""
+    found = {}
+    for row in _descriptions(records).where(F.col("name").isin(_FAMILY_BASE, *layers)).collect():
+        context = json.loads(row.context) if (row.context or "").startswith("{") else None
+        found[row.name] = {**row.asDict(recursive=True), "context": context}
+
+    def described(layer: str) -> LayerSpec:
+        inherited = found.get(_FAMILY_BASE, {}) if layer.startswith(_FAMILY_PREFIX) else {}
+        return LayerSpec.from_dict({**found.get(layer, inherited), "name": layer})
+
+    return {layer: described(layer) for layer in layers}

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from mapstrata.sinks.layers import rejected, rejects_table
 from mapstrata.sinks.store import Store, Table, Target
 from mapstrata.sources.inputs import Inputs, Source
+from mapstrata.sources.tables import SCHEMAS
 
 
 class FeedJob(ABC):
@@ -22,7 +23,7 @@ class FeedJob(ABC):
 
     name: ClassVar[str]
     feed_table: ClassVar[str]
-    refresh_seconds: ClassVar[int] = 60
+    refresh_seconds = 60
 
     def __init__(self, spark: SparkSession, source: Source, store: Target = None) -> None:
         self.inputs = Inputs.of(spark, source)
@@ -42,7 +43,8 @@ class FeedJob(ABC):
 
     def start(self, refresh_seconds: int | None = None, feed: DataFrame | None = None) -> StreamingQuery:
         """Follow the feed until stopped. `feed` may be any stream with the columns of the source table."""
-        return self._writer(feed).trigger(processingTime=f"{refresh_seconds or self.refresh_seconds} seconds").start()
+        self.refresh_seconds = refresh_seconds or self.refresh_seconds
+        return self._writer(feed).trigger(processingTime=f"{self.refresh_seconds} seconds").start()
 
     def catch_up(self, feed: DataFrame | None = None) -> DataFrame:
         """Apply everything that has arrived since the last run, and return the result."""
@@ -51,7 +53,12 @@ class FeedJob(ABC):
             query.awaitTermination()
         finally:
             query.stop()
-        return self.result()
+        try:
+            return self.result()
+        except FileNotFoundError:
+            # A feed that has never delivered a file triggers no batch, so an empty one creates the tables.
+            self.apply(self.prepare(self.inputs.spark.createDataFrame([], SCHEMAS[self.feed_table])), None)
+            return self.result()
 
     def state(self, name: str, part_by: str) -> Table:
         """A table that only this job uses."""

@@ -12,10 +12,10 @@ from mapstrata.functions.geometry import point_geometry
 from mapstrata.functions.typed import non_negative, typed_unsigned, utc_day, utc_period
 from mapstrata.operators.containment import ShapeIndex
 from mapstrata.operators.features import data_without, to_features
-from mapstrata.operators.fields import rename_fields
+from mapstrata.operators.fields import only_finite, rename_fields
 from mapstrata.operators.intervals import merge_sessions
 from mapstrata.operators.ordering import descending, distinct_on
-from mapstrata.plans.air import DECLARED_NAMES, MEASUREMENTS, finite_readings
+from mapstrata.plans.air import DECLARED_NAMES, MEASUREMENTS
 from mapstrata.plans.neighbourhoods import lon_lat_index
 from mapstrata.plans.regions import neighbourhood_shapes
 from mapstrata.sinks.layers import layer_table, read_layer
@@ -27,7 +27,7 @@ from mapstrata.streaming.feeds import FeedJob, append_compactly, buckets_of, not
 
 
 def _timed_readings(feed: DataFrame) -> DataFrame:
-    return finite_readings(feed.where("sensor_id IS NOT NULL AND srv_ts IS NOT NULL"))
+    return only_finite(feed.where("sensor_id IS NOT NULL AND srv_ts IS NOT NULL"))
 
 
 def _adding_up(*keys: str) -> Callable[[DataFrame], DataFrame]:
@@ -83,7 +83,7 @@ class SensorHistory(FeedJob):
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         late = "unix_micros(fetched_at) - unix_micros(srv_ts) > 600 * 1000000"
-        return with_columns(finite_readings(feed), day=utc_day("srv_ts"), late=late)
+        return with_columns(only_finite(feed), day=utc_day("srv_ts"), late=late)
 
     def apply(self, batch: DataFrame, mark: str | None) -> None:
         outcome = """CASE

@@ -5,9 +5,11 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import reduce
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from mapstrata.functions.sql import quoted, struct_of
 from mapstrata.session import shared_folder
@@ -32,6 +34,17 @@ def evaluate_once(frame: DataFrame, /, **expressions: str) -> DataFrame:
     return frame.selectExpr("*", f"inline(array({struct_of(**expressions)}))")
 
 
+def with_batch_column(
+    frame: DataFrame, name: str, compute: Callable[..., pa.Array], result: DataType | str, *arguments: str
+) -> DataFrame:
+    """Set a column to a Python function of whole Arrow batches of the `arguments`, which are SQL expressions.
+
+    As in `evaluate_once`, a generator keeps Catalyst from copying the call into whatever uses its result.
+    """
+    call = F.arrow_udf(compute, result)(*map(F.expr, arguments))
+    return frame.withColumn(name, F.explode(F.array(call)))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name, keeping repeats. A column that a frame lacks is null in its rows."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

@@ -2,6 +2,8 @@
 
 from collections.abc import Mapping
 
+import numpy as np
+
 from mapstrata.functions.sql import literal, struct_of
 
 GRID_SRID = 28992
@@ -75,9 +77,11 @@ def positions_to_lon_lat(positions: str) -> str:
     return f"transform({offsets}, _o -> array({', '.join(_lon_lat('_o.u', '_o.v').values())}))"
 
 
-def rings_to_lon_lat(rings: str) -> str:
-    """Convert an array of grid rings vertex by vertex, dropping any height."""
-    return f"transform({rings}, _ring -> {positions_to_lon_lat('_ring')})"
+def arrays_to_lon_lat(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """The same conversion for numpy arrays, giving one row of lon and lat per point."""
+    u, v = (np.vander((x - _ORIGIN_X) / 1e5, 6, True).T, np.vander((y - _ORIGIN_Y) / 1e5, 5, True).T)
+    lon, lat = (sum(c * u[p] * v[q] for (p, q), c in terms.items()) / 3600 for terms in (_LON_TERMS, _LAT_TERMS))
+    return np.column_stack([_ORIGIN_LON + lon, _ORIGIN_LAT + lat])
 
 
 def mercator_x(lon: str) -> str:

@@ -104,24 +104,23 @@ def side_distance(side: str, x: str, y: str) -> str:
     return f"sqrt(pow({x} - {near_x}, 2) + pow({y} - {near_y}, 2))"
 
 
-def _end_signs(side: str, other: str) -> str:
+def straddle(side: str, other: str) -> str:
     """Negative if the ends of `side` lie on opposite sides of the other's line; 0 if one lies on it."""
     return f"{leftness(other, f'{side}.x1', f'{side}.y1')} * {leftness(other, f'{side}.x2', f'{side}.y2')}"
 
 
 def sides_cross(a: str, b: str) -> str:
     """Whether two sides cross at a single point that is an end of neither."""
-    return f"({_end_signs(a, b)} < 0 AND {_end_signs(b, a)} < 0)"
+    return f"({straddle(a, b)} < 0 AND {straddle(b, a)} < 0)"
 
 
-def sides_meet(a: str, b: str) -> str:
-    """Whether two sides have any point in common."""
-    boxes_overlap = " AND ".join(
+def boxes_meet(a: str, b: str) -> str:
+    """Whether the bounding boxes of two sides have any point in common."""
+    return " AND ".join(
         f"least({one}.{axis}1, {one}.{axis}2) <= greatest({other}.{axis}1, {other}.{axis}2)"
+        for axis in "yx"
         for one, other in ((a, b), (b, a))
-        for axis in "xy"
     )
-    return f"({_end_signs(a, b)} <= 0 AND {_end_signs(b, a)} <= 0 AND {boxes_overlap})"
 
 
 def crossing_fraction(side: str, other: str) -> str:
@@ -136,12 +135,13 @@ def contains(sides: str, x: str, y: str) -> str:
     It counts the sides that a ray to the east crosses, so `sides` may leave out any that such a ray can't meet.
     A side through the point turns the count to null.
     """
-    left = leftness("_s", x, y)
+    left, spans = leftness("_s", x, y), f"(_s.y1 > {y}) != (_s.y2 > {y})"
     step = f"""CASE
-        WHEN {y} < _s.y1 AND {y} < _s.y2 OR {y} > _s.y1 AND {y} > _s.y2 THEN _n
-        WHEN {left} = 0 AND {x} >= least(_s.x1, _s.x2) AND {x} <= greatest(_s.x1, _s.x2) THEN NULL
-        WHEN (_s.y1 > {y}) != (_s.y2 > {y}) AND ({left} > 0) = (_s.y2 > _s.y1) THEN _n + 1
-        ELSE _n END"""
+        WHEN IF({y} < _s.y1, {y} < _s.y2, {y} > _s.y2 AND {y} > _s.y1) THEN _n
+        WHEN {x} < _s.x1 AND {x} < _s.x2 THEN IF({spans}, _n + 1, _n)
+        WHEN {x} > _s.x1 AND {x} > _s.x2 THEN _n
+        WHEN {left} = 0 THEN NULL
+        ELSE IF({spans} AND ({left} > 0) = (_s.y2 > _s.y1), _n + 1, _n) END"""
     return f"coalesce(aggregate({sides}, 0, (_n, _s) -> {step}) % 2 = 1, true)"
 
 
@@ -178,8 +178,8 @@ def perimeter(rings: str) -> str:
 
 
 def corners(ring: str) -> str:
-    """The ring without its closing position and without positions that repeat the next one."""
-    return f"filter({ring}, (_p, _i) -> _p != {ring}[(_i + 1) % size({ring})])"
+    """The ring without its closing position and without positions that lie where the next one does."""
+    return f"filter({ring}, (_p, _i) -> slice(_p, 1, 2) != slice({ring}[(_i + 1) % size({ring})], 1, 2))"
 
 
 def closed(corner_list: str) -> str:

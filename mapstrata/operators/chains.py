@@ -4,9 +4,8 @@ from collections import defaultdict
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from mapstrata.frames import named, pinned
+from mapstrata.frames import named, pinned, with_batch_column
 from mapstrata.operators.components import connected_components
 
 
@@ -28,7 +27,7 @@ def merge_lines(lines: DataFrame, group: str) -> DataFrame:
     member = "struct(node, array_min(array_except(array(0, 1), coalesce(joined, array()))) AS free_end, line)"
     collected = named(n_lines="count(*)", members=f"sort_array(collect_list({member}))")
     merged = members.groupBy(*named(chain="coalesce(component, node)"), group).agg(*collected)
-    return merged.withColumn("line", F.arrow_udf(_follow_batch, "array<array<double>>")("members")).drop("members")
+    return with_batch_column(merged, "line", _follow_batch, "array<array<double>>", "members").drop("members")
 
 
 def _follow(members: list[dict]) -> list[list[float]]:

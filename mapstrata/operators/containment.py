@@ -5,10 +5,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mapstrata.frames import named, with_columns
+from mapstrata.frames import evaluate_once, named, with_columns
 from mapstrata.functions import rings as planar
 from mapstrata.functions.sql import let, struct_of
 from mapstrata.operators.grid import CELL, cell_range, cell_size, sizes_in_use
+from mapstrata.operators.joins import never_broadcast
 
 
 @dataclass(frozen=True)
@@ -49,9 +50,9 @@ class ShapeIndex:
         A left join adds a row of nulls for each cell size at which a point matches nothing.
         """
         sized = points.selectExpr("*", f"explode({self.sizes}) AS _point_size")
-        placed = with_columns(sized, _point_row=f"floor({y} / _point_size)", _point_column=f"floor({x} / _point_size)")
+        placed = evaluate_once(sized, _point_row=f"floor({y} / _point_size)", _point_column=f"floor({x} / _point_size)")
         same_cell = " AND ".join(f"_point{column} = {column}" for column in CELL)
-        matches = placed.join(self.cells, F.expr(f"{same_cell} AND {planar.contains('_sides', x, y)}"), how)
+        matches = placed.join(never_broadcast(self.cells), F.expr(f"{same_cell} AND {planar.contains('_sides', x, y)}"), how)
         return matches.drop("_sides", *CELL, *(f"_point{column}" for column in CELL))
 
     def clip(self, sides: DataFrame) -> DataFrame:
@@ -66,14 +67,15 @@ class ShapeIndex:
         x, y = _middle("_in_cell")
         placed = with_columns(per_cell, _row=f"floor({y} / _size)", _column=f"floor({x} / _size)")
 
-        met = f"filter(_sides, _s -> {planar.sides_meet('side', '_s')})"
+        met = f"filter(_sides, _s -> {planar.boxes_meet('side', '_s')} AND {planar.straddle('_s', 'side')} <= 0)"
         crossings = f"transform({met}, _s -> {planar.crossing_fraction('side', '_s')})"
         stretches = _stretches("_in_cell.since", "_in_cell.until", crossings)
-        inside = f"filter({stretches}, _stretch -> {planar.contains('_sides', *_middle('_stretch'))})"
-        paired = placed.join(self.cells, CELL).drop(*CELL)
+        middle = struct_of(**dict(zip("xy", _middle("_stretch"))))
+        inside = f"filter({stretches}, _stretch -> {let('_at', middle, planar.contains('_sides', '_at.x', '_at.y'))})"
+        paired = placed.join(never_broadcast(self.cells), CELL).drop(*CELL)
         pair = paired.drop("_sides", "_in_cell").columns
 
-        # Where one stretch ends and the next begins, the side only passed into another cell.
+        # Where one stretch ends and the next begins, the side stayed inside.
         starts, ends = (
             f"sort_array(array_except(collect_list({own}), collect_list({other})))"
             for own, other in (("since", "until"), ("until", "since"))

@@ -27,6 +27,10 @@ def _origin(records: DataFrame) -> list[str]:
     return [column for column in ORIGIN_COLUMNS if column in records.columns]
 
 
+def _carried(records: DataFrame) -> list[str]:
+    return [column for column in ("geometry", *ORIGIN_COLUMNS) if column in records.columns]
+
+
 def _other_columns(records: DataFrame, *left_out: str) -> list[str]:
     return [quoted(column) for column in records.columns if column not in ("geometry", *ORIGIN_COLUMNS, *left_out)]
 
@@ -39,7 +43,7 @@ def data_without(records: DataFrame, *left_out: str) -> str:
 def to_features(
     records: DataFrame, layer: str, key: str | None = None, title: str | None = None, data: str | None = None
 ) -> DataFrame:
-    """Features from records that have a `geometry` column. `key`, `title` and `data` are expressions.
+    """Features from records, with their `geometry` column if they have one. `key`, `title` and `data` are expressions.
 
     The id is `key`, else the column `id`, else the first attribute, and keeps its type. By default all columns
     but the geometry and the origin are attributes.
@@ -48,7 +52,7 @@ def to_features(
     identity = {"layer": literal(layer), "object_id": object_id(layer, key), "id": key}
     titled = {"title": f"string({title})"} if title else {}
     wrapped = named(**identity, **titled, data=data or data_without(records))
-    return records.select(*wrapped, "geometry", *_origin(records))
+    return records.select(*wrapped, *_carried(records))
 
 
 def to_attachments(records: DataFrame, layer: str, target_layer: str, key: str) -> DataFrame:
@@ -81,7 +85,7 @@ def build_layer(
     The rule gets the chosen fields under their new names, with the geometry and origin. It sets `id` and maybe
     `title`, may add or change attributes, and rejects records by filtering them out.
     """
-    chosen = rename_fields(keep_fields(records, [*fields, "geometry", *_origin(records)]), renames)
+    chosen = rename_fields(keep_fields(records, [*fields, *_carried(records)]), renames)
     ruled = chosen.transform(rule)
     if "id" not in ruled.columns:
         raise ValueError("The rule must set an id column")
@@ -124,7 +128,7 @@ def feature_json(objects: DataFrame, omit_nulls: bool) -> str:
 
 def linked_data_json(objects: DataFrame, spec: LayerSpec) -> str:
     """The expression for these objects as JSON-LD text: context, type, global id and attributes."""
-    shared = json.dumps({"@context": dict(spec.context or {}), "@type": spec.rdf_type}, separators=(",", ":"))
+    shared = json.dumps({"@context": spec.context or {}, "@type": spec.rdf_type}, separators=(",", ":"))
     identity = _members("to_json(map('@id', object_id))")
     attributes = _members(data_json(objects, spec.omit_nulls))
     return f"concat(concat_ws(',', {literal(shared[:-1])}, {identity}, {attributes}), '}}')"

@@ -1,10 +1,13 @@
 """Give records their geometry. Each step gets a column of its own, so that it is computed only once."""
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from mapstrata.frames import evaluate_once, with_columns
+from mapstrata.frames import evaluate_once, with_batch_column, with_columns
 from mapstrata.functions.geometry import parts_from_geojson, point_geometry, surface_geometry
-from mapstrata.functions.projection import rings_to_lon_lat
+from mapstrata.functions.projection import arrays_to_lon_lat
 from mapstrata.functions.rings import has_shape, nest_rings
 from mapstrata.functions.wkt import geojson_from_wkt
 
@@ -20,10 +23,26 @@ def with_point(records: DataFrame) -> DataFrame:
     return with_columns(records, geometry=point_geometry("lon", "lat")).drop("lon", "lat")
 
 
+def reprojected(records: DataFrame, column: str) -> DataFrame:
+    """Convert a column of usable grid positions, nested to any depth, to lon/lat without height.
+
+    Spark interprets the body of a `transform` instead of compiling it, which makes this polynomial about ten
+    times slower there than in numpy, the trip through Arrow included.
+    """
+    return with_batch_column(records, column, _reproject, records.schema[column].dataType.simpleString(), column)
+
+
+def _reproject(nested: pa.Array) -> pa.Array:
+    if pa.types.is_list(nested.type.value_type):
+        offsets = np.concatenate([[0], np.cumsum(nested.value_lengths().fill_null(0))])
+        return pa.ListArray.from_arrays(offsets, _reproject(nested.flatten()), mask=nested.is_null())
+    degrees = arrays_to_lon_lat(*(pc.list_element(nested, axis).to_numpy() for axis in (0, 1)))
+    return pa.ListArray.from_arrays(np.arange(0, degrees.size + 1, 2), degrees.ravel())
+
+
 def with_grid_polygons(records: DataFrame) -> DataFrame:
     """Replace `polygons` in the grid by a Polygon or MultiPolygon `geometry` in lon/lat."""
-    converted = with_columns(records, polygons=f"transform(polygons, _polygon -> {rings_to_lon_lat('_polygon')})")
-    return with_columns(converted, geometry=surface_geometry("polygons")).drop("polygons")
+    return with_columns(reprojected(records, "polygons"), geometry=surface_geometry("polygons")).drop("polygons")
 
 
 def with_grid_rings(records: DataFrame) -> DataFrame:

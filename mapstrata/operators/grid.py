@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from mapstrata.functions.sql import literal
 
-CELL = ["_size", "_row", "_column"]
+CELL = ["_row", "_column", "_size"]
 
 # Smallest cell sizes that suit city districts, in grid metres and in degrees. Powers of two divide exactly.
 SMALLEST_CELL_M = 128.0

@@ -6,9 +6,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from mapstrata.frames import named
+from mapstrata.frames import named, with_batch_column
 
 
 def convex_hulls(points: DataFrame, key: str) -> DataFrame:
@@ -20,7 +19,7 @@ def convex_hulls(points: DataFrame, key: str) -> DataFrame:
     places = points.select(key, "x", "y").distinct()
     outer = places.sortWithinPartitions(key, "x", "y").mapInArrow(_outer_places, places.schema)
     candidates = outer.groupBy(key).agg(*named(places="sort_array(collect_list(array(x, y)))"))
-    hulls = candidates.select(key, F.arrow_udf(_hulls, "array<array<double>>")("places").alias("hull"))
+    hulls = with_batch_column(candidates, "hull", _hulls, "array<array<double>>", "places").drop("places")
     return hulls.join(places.groupBy(key).agg(*named(n_places="count(*)")), key)
 
 

@@ -1,4 +1,4 @@
-"""Joins in which one key may carry a large share of the rows."""
+"""Joins in which one key may carry a large share of the rows, or one side is far larger than it looks."""
 
 from collections.abc import Sequence
 
@@ -17,6 +17,11 @@ def splittable(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return with_columns(rows, **{key: f"greatest({key}, {key})" for key in keys})
 
 
+def never_broadcast(exploded: DataFrame) -> DataFrame:
+    """Keep a side of a join from being broadcast. Spark's size estimate overlooks that `explode` multiplies rows."""
+    return exploded.hint("merge")
+
+
 def look_up(rows: DataFrame, per_key: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows to a frame that was grouped by the join keys, such that hot keys among the rows can be split."""
     keys = [on] if isinstance(on, str) else list(on)

@@ -11,12 +11,10 @@ from collections.abc import Callable
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from mapstrata.frames import named, pinned, with_columns
+from mapstrata.frames import evaluate_once, named, pinned, with_batch_column, with_columns
 from mapstrata.functions import rings as planar
-from mapstrata.functions.sql import let, struct_of
-from mapstrata.operators.joins import look_up
+from mapstrata.operators.joins import look_up, never_broadcast
 
 Position = tuple[float, float]
 
@@ -35,26 +33,6 @@ def even_odd_outlines(shapes: DataFrame, key: str) -> DataFrame:
     return _trace(shapes, key, lambda winding: f"({winding} % 2 != 0)")
 
 
-def any_two_sides(rings: str, test: Callable[[str, str], str]) -> str:
-    """Whether `test` holds for two sides of a shape, leaving out sides that follow each other in a ring.
-
-    The sides of a large shape are only compared within vertical strips, so the test must be one that needs the
-    sides to meet.
-    """
-    numbered = "struct(_s.x1, _s.y1, _s.x2, _s.y2, _r AS ring, _i AS place, size(_own) AS n)"
-    own = let("_own", f"filter({planar.ring_sides('_ring')}, _s -> {planar.has_length('_s')})", f"transform(_own, (_s, _i) -> {numbered})")
-    apart = "IF(_a.ring = _b.ring, _b.place - _a.place > 1 AND _b.place - _a.place < _a.n - 1, _a.ring < _b.ring)"
-
-    def among(sides: str) -> str:
-        return f"exists({sides}, _a -> exists({sides}, _b -> {apart} AND {test('_a', '_b')}))"
-
-    limit = "_xs[int((size(_xs) - 1) * {} / floor(sqrt(size(_xs))))]".format
-    strip = f"filter(_all, _s -> least(_s.x1, _s.x2) <= {limit('_k')} AND greatest(_s.x1, _s.x2) >= {limit('(_k - 1)')})"
-    by_strip = f"exists(sequence(1, floor(sqrt(size(_xs)))), _k -> {let('_strip', strip, among('_strip'))})"
-    tested = f"IF(size(_all) <= 24, {among('_all')}, {let('_xs', 'sort_array(_all.x1)', by_strip)})"
-    return let("_all", f"flatten(transform({rings}, (_ring, _r) -> {own}))", tested)
-
-
 def _trace(shapes: DataFrame, key: str, is_filled: Callable[[str], str]) -> DataFrame:
     """Shells come out counter-clockwise and holes clockwise. A key whose rings enclose nothing gives no row."""
     loose = shapes.selectExpr(key, f"explode({planar.shape_sides('rings')}) AS side", "1 AS weight")
@@ -63,7 +41,7 @@ def _trace(shapes: DataFrame, key: str, is_filled: Callable[[str], str]) -> Data
     heights = sides.groupBy(key).agg(*named(height="greatest(2 * avg(side.y2 - side.y1), 1E-3)"))
     pieces = pinned(_net(_split(look_up(sides, heights, key), key), key, "height"))
     outlines = _border(pieces, key, is_filled).groupBy(key).agg(*named(sides="sort_array(collect_list(side))"))
-    strung = outlines.select(key, F.arrow_udf(_string_batch, "array<array<array<double>>>")("sides").alias("rings"))
+    strung = with_batch_column(outlines, "rings", _string_batch, "array<array<array<double>>>", "sides")
     turned = f"transform({planar.nest_rings('rings')}, _polygon -> transform(_polygon, _ring -> reverse(_ring)))"
     return strung.select(key, *named(polygons=turned))
 
@@ -80,36 +58,33 @@ def _banded(sides: DataFrame) -> DataFrame:
 
 
 def _others(sides: DataFrame, key: str) -> DataFrame:
-    return _banded(sides).selectExpr(key, "band", "side AS other", "weight AS other_weight")
+    return never_broadcast(_banded(sides).selectExpr(key, "band", "side AS other", "weight AS other_weight"))
 
 
 def _split(sides: DataFrame, key: str) -> DataFrame:
-    """Cut each side where another crosses it or ends on it. Every side meets itself, so uncut ones stay."""
-    pairs = _banded(sides).join(_others(sides, key), [key, "band"])
-    pairs = pairs.where(
-        "least(side.x1, side.x2) <= greatest(other.x1, other.x2) AND least(other.x1, other.x2) <= greatest(side.x1, side.x2)"
-    )
+    """Cut each side where another crosses it or ends on it."""
+    pairs = _banded(sides).join(_others(sides, key), ["band", key])
+    pairs = pairs.where(f"{planar.boxes_meet('side', 'other')} AND side != other")
     # Both sides must get the very same crossing, so it is always computed along the lesser one.
     pairs = with_columns(pairs, lesser="least(side, other)", greater="greatest(side, other)")
-    x, y = planar.point_along("lesser", planar.crossing_fraction("lesser", "greater"))
-    crossing = f"IF({planar.sides_cross('lesser', 'greater')}, array(round({x}, {_DECIMALS}), round({y}, {_DECIMALS})), NULL)"
-    ends = ", ".join(
-        f"IF({planar.side_distance('side', x, y)} < {_ON_SIDE_M}D, array({x}, {y}), NULL)"
-        for x, y in (("other.x1", "other.y1"), ("other.x2", "other.y2"))
-    )
-    cuts = pairs.selectExpr(*sides.columns, f"explode(array({crossing}, {ends})) AS position")
-    cuts = with_columns(cuts, along=planar.fraction_along("side", "position[0]", "position[1]"))
-    inner = "sort_array(collect_set(IF(along > 0 AND along < 1, struct(along, position), NULL))).position"
-    line = f"concat(array(array(side.x1, side.y1)), {inner}, array(array(side.x2, side.y2)))"
-    lines = cuts.groupBy(*sides.columns).agg(*named(line=line))
-    return lines.selectExpr(key, "height", "weight", f"explode({planar.line_sides('line')}) AS side")
+    at_crossing = f"IF({planar.sides_cross('lesser', 'greater')}, {planar.crossing_fraction('lesser', 'greater')}, NULL)"
+    x, y = (f"round({value}, {_DECIMALS})" for value in planar.point_along("lesser", "at_crossing"))
+    candidates = f"stack(3, {x}, {y}, true, other.x1, other.y1, false, other.x2, other.y2, false)"
+    cuts = with_columns(pairs, at_crossing=at_crossing).selectExpr(key, "side", f"{candidates} AS (x, y, is_crossing)")
+    is_on_side = f"abs({planar.leftness('side', 'x', 'y')}) < {_ON_SIDE_M}D * {planar.side_length('side')}"
+    cuts = evaluate_once(cuts, along=planar.fraction_along("side", "x", "y"))
+    cuts = cuts.where(f"along > 0 AND along < 1 AND (is_crossing OR {is_on_side})").groupBy(key, "side")
+    cuts = cuts.agg(*named(cuts="sort_array(collect_set(struct(along, array(x, y) AS position))).position"))
+    line = "concat(array(array(side.x1, side.y1)), cuts, array(array(side.x2, side.y2)))"
+    lines = with_columns(sides.join(cuts, [key, "side"], "left"), line=line)
+    return lines.selectExpr(key, "height", "weight", f"explode(coalesce({planar.line_sides('line')}, array(side))) AS side")
 
 
 def _border(pieces: DataFrame, key: str, is_filled: Callable[[str], str]) -> DataFrame:
     """The pieces between filled and empty ground, turned to have the filled ground on their right."""
     x, y = planar.point_along("side", "0.5D")
     on_ray = f"other != side AND other.y1 <= {y} AND {y} < other.y2 AND {planar.leftness('other', x, y)} > 0"
-    rays = with_columns(pieces, band=f"floor({y} / height)").join(_others(pieces, key), [key, "band"])
+    rays = with_columns(pieces, band=f"floor({y} / height)").join(_others(pieces, key), ["band", key])
     wound = rays.groupBy(key, "side", "weight").agg(*named(winding=f"sum(IF({on_ray}, other_weight, 0))"))
     # A ray to the east starts on the right of a rising piece, but just above, so on the left of, a level one.
     on_right = "(winding - IF(side.y1 = side.y2, weight, 0))"

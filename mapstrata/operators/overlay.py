@@ -8,6 +8,7 @@ from mapstrata.frames import named, union_all, with_columns
 from mapstrata.functions.rings import bounds, ring_sides
 from mapstrata.functions.sql import struct_of
 from mapstrata.operators.grid import CELL, cell_range, cell_size, sizes_in_use
+from mapstrata.operators.joins import never_broadcast
 
 
 def overlap_areas(left: DataFrame, right: DataFrame, smallest_cell: float) -> DataFrame:
@@ -23,7 +24,7 @@ def overlap_areas(left: DataFrame, right: DataFrame, smallest_cell: float) -> Da
     in_a, in_b = (_in_cells(rings[name], keys[name], sizes, name) for name in "ab")
 
     # Two rings meet once: at the size of the larger, in the cell with the south-west corner of their common box.
-    pairs = with_columns(in_a.join(in_b, CELL), _west="greatest(a.west, b.west)", _east="least(a.east, b.east)").where(
+    pairs = with_columns(in_a.join(never_broadcast(in_b), CELL), _west="greatest(a.west, b.west)", _east="least(a.east, b.east)").where(
         """_size = greatest(a.size, b.size) AND _west < _east AND a.south < b.north AND b.south < a.north
         AND _column = floor(_west / _size) AND _row = floor(greatest(a.south, b.south) / _size)"""
     )

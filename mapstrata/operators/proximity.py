@@ -9,12 +9,12 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mapstrata.frames import named, pinned, with_columns
+from mapstrata.frames import evaluate_once, named, pinned, with_columns
 from mapstrata.functions import sphere
 from mapstrata.functions.rings import point_along
 from mapstrata.functions.sql import literal
 from mapstrata.operators.grid import CELL
-from mapstrata.operators.joins import look_up
+from mapstrata.operators.joins import look_up, never_broadcast
 from mapstrata.operators.ordering import top_rows
 
 DISTANCE = sphere.ground_distance("lon", "lat", "near_lon", "near_lat")
@@ -25,10 +25,9 @@ SLACK_M = 0.001
 
 def in_cell(points: DataFrame, size: str, lon: str = "lon", lat: str = "lat") -> DataFrame:
     """Add the cell, `size` metres wide, that each point lies in."""
-    row = sphere.cell_row(lat, size)
-    n_cells = sphere.cells_in_row(row, size)
-    column = f"pmod({sphere.cell_column(lon, '_n_cells')}, _n_cells)"
-    return with_columns(with_columns(points, _size=size, _row=row, _n_cells=n_cells), _column=column).drop("_n_cells")
+    banded = with_columns(with_columns(points, _size=size), _band=sphere.cell_row(lat, "_size"))
+    divided = with_columns(banded, _n=sphere.cells_in_row("_band", "_size"))
+    return evaluate_once(divided, _row="_band", _column=f"pmod({sphere.cell_column(lon, '_n')}, _n)").drop("_band", "_n")
 
 
 def in_cells_around(centres: DataFrame, radius: str, size: str, lon: str = "near_lon", lat: str = "near_lat") -> DataFrame:
@@ -67,9 +66,9 @@ def sides_near(points: DataFrame, sides: DataFrame, radius_m: float) -> DataFram
     measured = with_columns(sides, _span=span_m, _n_steps=f"greatest(1, ceil({span_m} / {literal(float(radius_m))}))")
     lon, lat = point_along("side", "((_step - 0.5D) / _n_steps)")
     steps = with_columns(measured.selectExpr("*", "explode(sequence(1, _n_steps)) AS _step"), _lon=lon, _lat=lat)
-    size = literal(float(radius_m))
-    spread = in_cells_around(steps, f"({size} + _span / _n_steps / 2)", size, "_lon", "_lat")
-    return in_cell(points, size).join(spread.select(*sides.columns, *CELL), CELL).drop(*CELL)
+    size = literal(1.5 * radius_m)
+    spread = in_cells_around(steps, f"({literal(float(radius_m))} + _span / _n_steps / 2)", size, "_lon", "_lat")
+    return in_cell(points, size).join(never_broadcast(spread.select(*sides.columns, *CELL)), CELL).drop(*CELL)
 
 
 def middle_and_spread() -> dict[str, str]:

@@ -4,7 +4,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+from mapstrata.frames import with_batch_column
 
 _FEWEST_POSITIONS = 4
 
@@ -24,8 +25,8 @@ def thin_rings(rings: DataFrame, tolerance: float) -> DataFrame:
         per_ring = [pa.ListArray.from_arrays(np.searchsorted(kept, starts), places), np.maximum.reduceat(errors, starts[:-1])]
         return pa.StructArray.from_arrays(per_ring, ["kept", "max_error"])
 
-    thinned = F.arrow_udf(thin, "struct<kept: array<int>, max_error: double>")("ring")
-    return rings.withColumn("_thinned", thinned).select(*rings.columns, "_thinned.*")
+    thinned = with_batch_column(rings, "_thinned", thin, "struct<kept: array<int>, max_error: double>", "ring")
+    return thinned.select(*rings.columns, "_thinned.*")
 
 
 def _distance_to_side(point: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from mapstrata.frames import named, union_all, with_columns
 from mapstrata.functions.sql import struct_of
+from mapstrata.operators.joins import never_broadcast
 
 MAX_EDITS = 2
 _N_SEGMENTS = 7
@@ -23,7 +24,7 @@ def closest_names(wanted: DataFrame, known: DataFrame, group: str) -> DataFrame:
     growths = [pair for pair in product(range(-MAX_EDITS, MAX_EDITS + 1), repeat=2) if sum(map(abs, pair)) <= MAX_EDITS]
     probes = _remainders(as_written.where("id IS NULL").drop("id"), growths)
     entries = _remainders(known, [(0, 0)]).withColumnRenamed("name", "known_name")
-    candidates = probes.join(entries, [group, "remainder"])
+    candidates = probes.join(never_broadcast(entries), ["remainder", group])
     close = with_columns(candidates, edits=f"levenshtein(name, known_name, {MAX_EDITS})").where("edits >= 0")
     closest = close.groupBy(group, "name").agg(*named(best="min(struct(edits, id))")).select(group, "name", "best.*")
     return union_all([with_columns(as_written.where("id IS NOT NULL"), edits="0"), closest])

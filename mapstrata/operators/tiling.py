@@ -6,9 +6,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from mapstrata.frames import named, pinned, with_columns
+from mapstrata.frames import named, pinned, with_batch_column, with_columns
 from mapstrata.functions.projection import mercator_x, mercator_y
 from mapstrata.functions.rings import bounds
 from mapstrata.operators.joins import look_up
@@ -42,9 +41,8 @@ def vector_tiles(
     placed = placed.select("*", *named(tile_x=touched("west", "east"), tile_y=touched("south", "north")))
     n_pages = placed.groupBy(*TILE).agg(*named(n_pages=f"ceil(count(*) / {page_size})"))
 
-    grid = F.expr(f"IF(zoom = {max(zooms)}, 1, {snap})")
-    drawing = F.arrow_udf(_draw, "binary")("rings", *TILE, grid)
-    drawn = placed.select(*TILE, "id", attribute, F.explode(F.array(drawing)).alias("drawing")).where("length(drawing) > 0")
+    grid = f"IF(zoom = {max(zooms)}, 1, {snap})"
+    drawn = with_batch_column(placed, "drawing", _draw, "binary", "rings", *TILE, grid).where("length(drawing) > 0")
     paged = with_columns(look_up(drawn, n_pages, TILE), page="int(pmod(xxhash64(id), n_pages))")
     features = f"sort_array(collect_list(struct(id, {attribute} AS value, drawing)))"
     pages = paged.groupBy(*TILE, "page").agg(*named(n_features="count(*)", features=features))
@@ -52,7 +50,7 @@ def vector_tiles(
     def encode(batch: pa.Array) -> pa.Array:
         return pa.array([_tile(layer, attribute, page.as_py()) for page in batch], pa.binary())
 
-    return pages.withColumn("tile", F.arrow_udf(encode, "binary")("features")).drop("features")
+    return with_batch_column(pages, "tile", encode, "binary", "features").drop("features")
 
 
 def _shifted(ring: np.ndarray, step: int) -> np.ndarray:

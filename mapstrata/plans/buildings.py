@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from mapstrata.frames import named, pinned, with_columns
-from mapstrata.functions.projection import mercator_x, mercator_y, rings_to_lon_lat
+from mapstrata.functions.projection import mercator_x, mercator_y
 from mapstrata.functions.rings import has_shape
 from mapstrata.operators.components import connected_components, shared_places
 from mapstrata.operators.contacts import count_contacts
+from mapstrata.operators.geometries import reprojected
 from mapstrata.operators.joins import look_up
 from mapstrata.operators.tiling import TILE, vector_tiles
 from mapstrata.plans.footprints import repaired_footprints
@@ -81,6 +82,6 @@ def building_vector_tiles(
 ) -> DataFrame:
     """Vector tiles of all repaired footprints with their id and known year, stored with one part per zoom."""
     polygons = repaired_footprints(Inputs.of(spark, source)).selectExpr("id", "bouwjaar", "explode(polygons) AS rings")
-    polygons = with_columns(polygons, bouwjaar=KNOWN_YEAR, rings=rings_to_lon_lat("rings"))
+    polygons = reprojected(with_columns(polygons, bouwjaar=KNOWN_YEAR), "rings")
     tiles = vector_tiles(polygons, "buildings", "bouwjaar", zooms)
     return write_table(spark, store, "tiles/buildings", tiles, part_by="zoom")

@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mapstrata.frames import evaluate_once, named, pinned, union_all, with_columns
+from mapstrata.frames import named, pinned, union_all, with_columns
 from mapstrata.functions import rings as planar
 from mapstrata.functions.geometry import geometry_columns
 from mapstrata.functions.projection import lon_lat
 from mapstrata.functions.sql import let, struct_of
 from mapstrata.operators.geometries import with_grid_polygons
-from mapstrata.operators.outlines import any_two_sides, even_odd_outlines
+from mapstrata.operators.outlines import even_odd_outlines
+from mapstrata.operators.ring_faults import with_findings
 from mapstrata.plans.importer import write_table
 from mapstrata.plans.register import current_buildings
 from mapstrata.sinks.store import Target
@@ -17,25 +18,19 @@ from mapstrata.sources.inputs import Inputs, Source
 # Less than this is rounding noise from a footprint that collapsed to a line.
 LEAST_AREA_M2 = 0.01
 
+_FAULTS = ("unclosed", "collapsed", "repeated_point", "crossing")
+
 
 def with_faults(buildings: DataFrame) -> DataFrame:
-    """Add the footprint as flat `rings`, null if it is missing, and the array of its `faults`."""
-    flat = "transform(geovlak, _ring -> transform(_ring, _p -> array(_p[0], _p[1])))"
-    two_places = let("_others", "filter(_ring, _p -> _p != _ring[0])", "forall(_others, _p -> _p = _others[0])")
-    tests = {
-        "unclosed": "exists(rings, _ring -> _ring[0] != element_at(_ring, -1))",
-        "collapsed": f"exists(rings, _ring -> {two_places})",
-        "repeated_point": "exists(rings, _ring -> size(filter(_ring, (_p, _i) -> _p = get(_ring, _i + 1))) > 0)",
-        "crossing": any_two_sides("rings", planar.sides_cross),
-    }
-    found = ", ".join(f"IF({test}, '{fault}', NULL)" for fault, test in tests.items())
-    flattened = with_columns(buildings, rings=f"IF({planar.has_shape('geovlak')}, {flat}, NULL)")
-    return evaluate_once(flattened, faults=f"IF(rings IS NULL, array('missing'), array_compact(array({found})))")
+    """Add the `findings` on the footprint, and the array of those that are reported as `faults`."""
+    found = ", ".join(f"IF(findings.{fault}, '{fault}', NULL)" for fault in _FAULTS)
+    faults = f"IF(findings IS NULL, array('missing'), array_compact(array({found})))"
+    return with_columns(with_findings(buildings, "geovlak"), faults=faults)
 
 
 def footprint_validity(spark: SparkSession, source: Source, store: Target = None) -> DataFrame:
     """Per building and fault, the rows whose footprint has it. They are written to `quarantine/buildings`."""
-    faulty = with_faults(Inputs.of(spark, source).table("buildings")).where("size(faults) > 0").drop("rings")
+    faulty = with_faults(Inputs.of(spark, source).table("buildings")).where("size(faults) > 0").drop("findings")
     quarantined = write_table(spark, store, "quarantine/buildings", faulty)
     per_fault = quarantined.selectExpr("identificatie AS id", "explode(faults) AS fault")
     return per_fault.groupBy("id", "fault").agg(*named(n_rows="count(*)"))
@@ -44,24 +39,20 @@ def footprint_validity(spark: SparkSession, source: Source, store: Target = None
 def repaired_footprints(inputs: Inputs) -> DataFrame:
     """Each building with its `faults` and its footprint as valid `polygons`, null if it encloses nothing.
 
-    Rings are closed and lose repeated positions, and collapsed ones go. What is then a single ring that nowhere
-    meets itself, as nearly all are, only needs its direction set. The others are traced anew.
+    A single ring that nowhere meets itself, as nearly all are, only has to be closed, rid of repeated positions
+    and turned the right way. The other footprints are traced anew.
     """
-    buildings = with_faults(current_buildings(inputs).select("id", "bouwjaar", "geovlak"))
-    corner_lists = f"filter(transform(rings, _ring -> {planar.corners('_ring')}), _corners -> size(_corners) >= 3)"
-    tidy = with_columns(buildings, rings=f"transform({corner_lists}, _corners -> {planar.closed('_corners')})")
-    judged = pinned(
-        with_columns(
-            tidy.drop("geovlak"),
-            is_tangled=f"coalesce(size(rings) > 1 OR {any_two_sides('rings', planar.sides_meet)}, false)",
-            area=planar.signed_area("get(rings, 0)"),
-        )
-    )
+    buildings = pinned(with_faults(current_buildings(inputs).select("id", "bouwjaar", "geovlak")))
     kept = ["id", "bouwjaar", "faults"]
-    turned = f"IF(abs(area) >= {LEAST_AREA_M2}, array(array(IF(area > 0, rings[0], reverse(rings[0])))), NULL)"
-    simple = judged.where("NOT is_tangled").select(*kept, *named(polygons=turned))
-    tangled = judged.where("is_tangled")
-    return union_all([simple, tangled.select(kept).join(even_odd_outlines(tangled, "id"), "id", "left")])
+    is_tangled = "findings IS NOT NULL AND (findings.touching OR size(geovlak) > 1)"
+    tangled = buildings.where(is_tangled).withColumnRenamed("geovlak", "rings")
+    traced = tangled.select(kept).join(even_odd_outlines(tangled, "id"), "id", "left")
+
+    tidied = let("_corners", planar.corners("geovlak[0]"), planar.closed("_corners"))
+    ring = f"CASE WHEN size(faults) = 0 THEN geovlak[0] WHEN findings IS NOT NULL THEN {tidied} END"
+    simple = with_columns(with_columns(buildings.where(f"NOT ({is_tangled})"), ring=ring), area=planar.signed_area("ring"))
+    turned = f"IF(abs(area) >= {LEAST_AREA_M2}, array(array(IF(area > 0, ring, reverse(ring)))), NULL)"
+    return union_all([simple.select(*kept, *named(polygons=turned)), traced])
 
 
 def footprint_repair(spark: SparkSession, source: Source) -> DataFrame:

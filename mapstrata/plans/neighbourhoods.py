@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from mapstrata.frames import named, union_all, with_columns
-from mapstrata.functions.projection import rings_to_lon_lat
 from mapstrata.functions.sphere import side_ground_length
 from mapstrata.operators.containment import ShapeIndex
+from mapstrata.operators.geometries import reprojected
 from mapstrata.operators.grid import SMALLEST_CELL_DEGREES, SMALLEST_CELL_M
 from mapstrata.plans.regions import neighbourhood_shapes
 from mapstrata.plans.register import building_points, unit_points
@@ -16,7 +16,7 @@ from mapstrata.sources.inputs import Inputs, Source
 
 def lon_lat_index(shapes: DataFrame) -> ShapeIndex:
     """An index of grid shapes for data in lon/lat. Shapes are converted vertex by vertex; sides stay straight."""
-    return ShapeIndex.build(with_columns(shapes, rings=rings_to_lon_lat("rings")), SMALLEST_CELL_DEGREES)
+    return ShapeIndex.build(reprojected(shapes, "rings"), SMALLEST_CELL_DEGREES)
 
 
 def unit_neighbourhoods(spark: SparkSession, source: Source) -> DataFrame:

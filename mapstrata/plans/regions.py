@@ -104,7 +104,7 @@ def region_features(records: DataFrame, layer: str = REGIONS_LAYER) -> DataFrame
     """Features with the level, codes and names of the records as attributes."""
     regions = with_columns(with_region_id(records), title=OWN_NAME, admn_level=LEVEL)
     data = f"struct(admn_level, {', '.join(_READABLE_NAMES.values())})"
-    return to_features(with_grid_rings(rename_fields(regions, _READABLE_NAMES)), layer, "region_id", "title", data)
+    return to_features(rename_fields(regions, _READABLE_NAMES), layer, "region_id", "title", data)
 
 
 def _unpack_figures(inputs: Inputs) -> DataFrame:
@@ -117,7 +117,7 @@ def _figure_attachments(unpacked: DataFrame, spec: LayerSpec) -> DataFrame:
 
 
 def _boundary_features(unpacked: DataFrame, spec: LayerSpec) -> DataFrame:
-    return region_features(shape_records(unpacked), spec.name)
+    return region_features(with_grid_rings(shape_records(unpacked)), spec.name)
 
 
 REGIONS = Importer((REGIONS_LAYER,), tuple(LEVELS), unpack_regions, _boundary_features, omit_nulls=True)
@@ -144,7 +144,7 @@ def region_statistics_attach(spark: SparkSession, source: Source, store: Target
     records = Inputs.of(spark, source).table("region_shapes").where(IS_CENSUS)
     figures = _with_target_id(records).select("record_no", "region_id", "aant_inw")
     attachments = to_attachments(figures, "cbs", REGIONS_LAYER, "region_id")
-    regions = region_features(records).drop("geometry")
+    regions = region_features(records)
     orphans = attach(attachments, regions, "left_anti").select("attachment.*")
     write_table(spark, store, "orphans/region_statistics", orphans)
     return attach(attachments, regions, "left").select(

@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from mapstrata.frames import named, with_columns
 from mapstrata.functions.geometry import geojson_text, geometry_columns, point_columns
 from mapstrata.functions.keys import address_key
-from mapstrata.functions.projection import lon_lat, rings_to_lon_lat
+from mapstrata.functions.projection import lon_lat
 from mapstrata.functions.rings import bounds, has_point, has_shape
 from mapstrata.functions.sql import struct_of
 from mapstrata.operators.collecting import id_list
 from mapstrata.operators.features import to_features
-from mapstrata.operators.geometries import with_point
+from mapstrata.operators.geometries import reprojected, with_point
 from mapstrata.operators.joins import look_up
 from mapstrata.operators.ordering import ascending, distinct_on
 from mapstrata.plans.importer import Importer
@@ -93,7 +93,7 @@ def building_ids(inputs: Inputs) -> DataFrame:
 
 def _least_with_outline(rows: DataFrame, attributes: tuple[str, ...]) -> DataFrame:
     """The least row per id by its attributes and then its extent, with `geovlak` also as `rings` in lon/lat."""
-    converted = with_columns(rows, rings=f"IF({has_shape('geovlak')}, {rings_to_lon_lat('geovlak')}, NULL)")
+    converted = reprojected(with_columns(rows, rings=f"IF({has_shape('geovlak')}, geovlak, NULL)"), "rings")
     flat = with_columns(converted, positions="flatten(rings)")
     # The hash settles ties between outlines of the same extent without making the shuffle carry the outline.
     measured = with_columns(flat, n_points="array_size(positions)", **bounds("positions"), tie="xxhash64(geovlak)")

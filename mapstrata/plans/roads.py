@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mapstrata.frames import evaluate_once, named, with_columns
 from mapstrata.functions import geometry
-from mapstrata.functions.projection import LON_LAT_SRID
+from mapstrata.functions.projection import LON_LAT_SRID, lon_lat
 from mapstrata.functions.rings import line_sides, point_along, side_distance, total
 from mapstrata.functions.sphere import side_ground_length
 from mapstrata.functions.sql import struct_of
@@ -105,25 +105,30 @@ def road_hectometre_points(spark: SparkSession, source: Source, spacing_m: int =
 def nearest_road(spark: SparkSession, source: Source, max_distance_m: float = 100.0, tie_m: float = 0.001) -> DataFrame:
     """Link every unit to the nearest road segment within reach, measured in a flat plane around the unit."""
     inputs = Inputs.of(spark, source)
-    units = with_columns(unit_points(inputs), east_scale=f"{_LOCAL_METRES_PER_DEGREE} * cos(radians(lat))")
+    units = unit_points(inputs).select("id", "x", "y")
+    # Flats share a point, which is searched from only once.
+    places = with_columns(units.select("x", "y").distinct(), **lon_lat("x", "y"))
+    places = with_columns(places, east_scale=f"{_LOCAL_METRES_PER_DEGREE} * cos(radians(lat))")
     # Of the segments that share a side, only the one with the least id can win.
-    sides = road_sides(inputs).groupBy("side").agg(*named(road="min(struct(wvk_id, stt_naam AS straatnaam))"))
+    sides = road_sides(inputs).groupBy("side").agg(*named(wvk_id="min(wvk_id)"))
     # The flat plane differs slightly from the globe, so the search reaches a little further than the limit.
-    pairs = sides_near(units, sides.select("side", "road.*"), 1.01 * max_distance_m)
+    pairs = sides_near(places, sides, 1.01 * max_distance_m)
     around_unit = {
         f"{axis}{end}": f"(side.{axis}{end} - {origin}) * {scale}"
         for end in (1, 2)
         for axis, origin, scale in (("x", "lon", "east_scale"), ("y", "lat", _LOCAL_METRES_PER_DEGREE))
     }
-    measured = with_columns(pairs, local=struct_of(**around_unit))
-    measured = with_columns(measured, distance=side_distance("local", "0D", "0D"))
+    measured = evaluate_once(pairs, local=struct_of(**around_unit))
+    measured = evaluate_once(measured, distance=side_distance("local", "0D", "0D"))
     near = measured.where(f"distance <= {max_distance_m + tie_m}")
-    per_road = near.groupBy("id", "wvk_id", "straatnaam").agg(*named(distance="min(distance)"))
-    tied = with_columns(per_road, distance_m="min(distance) OVER (PARTITION BY id)").where(
+    per_road = near.groupBy("x", "y", "wvk_id").agg(*named(distance="min(distance)"))
+    tied = with_columns(per_road, distance_m="min(distance) OVER (PARTITION BY x, y)").where(
         f"distance_m <= {max_distance_m} AND distance <= distance_m + {tie_m}"
     )
-    chosen = tied.groupBy("id").agg(*named(road="min(struct(wvk_id, straatnaam, distance_m))"))
-    return units.join(chosen, "id", "left").select("id", "road.*")
+    chosen = tied.groupBy("x", "y").agg(*named(wvk_id="min(wvk_id)", distance_m="min(distance_m)"))
+    names = inputs.table("road_segments").selectExpr("wvk_id", "stt_naam AS straatnaam")
+    linked = units.join(chosen.join(names, "wvk_id"), ["x", "y"], "left")
+    return linked.select("id", "wvk_id", "straatnaam", "distance_m")
 
 
 def road_street_match(spark: SparkSession, source: Source) -> DataFrame:

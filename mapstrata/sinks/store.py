@@ -32,6 +32,9 @@ _TABLE_NAME = re.compile(r"\w[\w.-]*(/\w[\w.-]*)*")
 _PART_COLUMN = "_part"
 _WHOLE = ""
 
+# The version file already says that a write is complete, so no marker file is needed among the data.
+_WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 @dataclass(frozen=True)
 class Version:
@@ -174,8 +177,8 @@ class Table:
         if self.part_by:
             # Rebalancing gives a small part one file and spreads a large one over many tasks.
             rows = rows.select("*", *named(**{_PART_COLUMN: self._part_value()})).hint("rebalance", _PART_COLUMN)
-        writer = rows.observe(counter, *named(n="count(*)")).write.format(self.file_format).options(**options)
-        writer.save(target, partitionBy=[_PART_COLUMN] if self.part_by else None)
+        writer = rows.observe(counter, *named(n="count(*)")).write.options(**_WRITE_OPTIONS, **options)
+        writer.save(target, self.file_format, partitionBy=[_PART_COLUMN] if self.part_by else None)
         if not self.part_by:
             return {_WHOLE: [folder]}, counter.get["n"]
         names = [name for name in self.store.files.names(target) if name.startswith(f"{_PART_COLUMN}=")]

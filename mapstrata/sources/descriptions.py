@@ -1,4 +1,8 @@
-"""Read layer descriptions from their JSON records."""
+"""Read layer descriptions from their JSON records.
+
+A layer is described by the last readable record of its file. A register layer takes the top-level keys that it
+lacks from a shared base, which is no layer itself; its own keys win whole.
+"""
 
 import json
 from collections.abc import Collection
@@ -12,41 +16,33 @@ from mapstrata.functions.text import is_json_object
 from mapstrata.functions.typed import typed_integer
 from mapstrata.specs import LayerSpec
 
-# The register's layers share their defaults in one description, which is no layer itself.
 _FAMILY_PREFIX = "bag."
 _FAMILY_BASE = "bag.base"
 
-_TEXT_KEYS = ("title", "description", "category", "subcategory", "rdf_type", "licence", "owner", "webservice_url")
-_FIELD = (
-    "STRUCT<name: STRING, type: STRING, description: STRING, unit: STRING, lang: STRING, equivalent_property: STRING>"
-)
-
+_TEXT_KEYS = ("title", "description", "category", "subcategory", "rdf_type", "licence", "webservice_url")
+_FIELD = "STRUCT<name: STRING, type: STRING, description: STRING, unit: STRING, lang: STRING>"
 
-def layer_descriptions(records: DataFrame) -> DataFrame:
-    """One row per layer `name`, from its last readable record.
 
-    A register layer takes the top-level keys that it lacks from the shared base. Its own keys win whole.
-    """
-    return _descriptions(records).where(f"name != '{_FAMILY_BASE}'")
+def _last_documents(records: DataFrame) -> DataFrame:
+    file_stem = f"regexp_replace(file_name, {literal(r'\A.*/|\.json\z')}, '')"
+    by_layer = records.where(is_json_object("body")).groupBy(*named(name=file_stem))
+    return by_layer.agg(*named(body="max_by(body, record_no)"))
 
 
-def _descriptions(records: DataFrame) -> DataFrame:
-    file_stem = f"regexp_replace(file_name, {literal(r'\A.*/|\.json\z')}, '')"
-    latest = (
-        records.where(is_json_object("body"))
-        .groupBy(*named(name=file_stem))
-        .agg(*named(own="from_json(max_by(body, record_no), 'MAP<STRING, STRING>')"))
-    )
-    base = latest.where(f"name = '{_FAMILY_BASE}'").select("own").scalar()
+def layer_descriptions(records: DataFrame) -> DataFrame:
+    """One row per described layer, with its `name`, texts, `data_sources`, `update_rate` and `fields`."""
+    documents = _last_documents(records).select("name", *named(own="from_json(body, 'MAP<STRING, STRING>')"))
+    base = documents.where(f"name = '{_FAMILY_BASE}'").select("own").scalar()
+    layers = documents.where(f"name != '{_FAMILY_BASE}'").withColumn("base", base)
 
     def value(key: str) -> str:
         inherits = f"startswith(name, '{_FAMILY_PREFIX}') AND NOT map_contains_key(own, '{key}')"
         return f"IF({inherits}, base, own)['{key}']"
 
-    return latest.withColumn("base", base).select(
+    return layers.select(
         "name",
         *named(
-            **{key: value(key) for key in (*_TEXT_KEYS, "context")},
+            **{key: value(key) for key in _TEXT_KEYS},
             data_sources=f"from_json({value('data_sources')}, 'ARRAY<STRING>')",
             update_rate=typed_integer(value("update_rate"), "INT"),
             fields=f"from_json({value('fields')}, 'ARRAY<{_FIELD}>')",
@@ -56,13 +52,13 @@ def _descriptions(records: DataFrame) -> DataFrame:
 
 def read_specs(records: DataFrame, layers: Collection[str]) -> dict[str, LayerSpec]:
     """The description of each named layer. One without a readable record has only what it inherits."""
-    found = {}
-    for row in _descriptions(records).where(F.col("name").isin(_FAMILY_BASE, *layers)).collect():
-        context = json.loads(row.context) if (row.context or "").startswith("{") else None
-        found[row.name] = {**row.asDict(recursive=True), "context": context}
+    wanted = _last_documents(records).where(F.col("name").isin(_FAMILY_BASE, *layers))
+    # Spark also reads single quotes and raw line breaks, so it respells each document as strict JSON.
+    respelled = wanted.selectExpr("name", "get_json_object(body, '$')")
+    documents = {name: json.loads(body) for name, body in respelled.collect()}
 
     def described(layer: str) -> LayerSpec:
-        inherited = found.get(_FAMILY_BASE, {}) if layer.startswith(_FAMILY_PREFIX) else {}
-        return LayerSpec.from_dict({**found.get(layer, inherited), "name": layer})
+        inherited = documents.get(_FAMILY_BASE, {}) if layer.startswith(_FAMILY_PREFIX) else {}
+        return LayerSpec.from_dict({**inherited, **documents.get(layer, {}), "name": layer})
 
     return {layer: described(layer) for layer in layers}

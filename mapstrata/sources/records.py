@@ -10,10 +10,9 @@ from xml.parsers import expat
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from mapstrata.frames import evaluate_once, named
+from mapstrata.frames import evaluate_once, named, with_batch_column
 from mapstrata.functions.sql import literal, quoted
 from mapstrata.functions.text import is_json_object, matches
 
@@ -98,9 +97,7 @@ def _parse_xml(records: DataFrame, root: str, read: Callable[[Element], Any], re
         elements = map(_root_element, bodies.to_pylist())
         return pa.array([None if e is None or e.tag != root else read(e) for e in elements], result)
 
-    # As in `evaluate_once`, the generator keeps later filters from parsing the records a second time.
-    parse = F.arrow_udf(attributes, from_arrow_type(result))
-    parsed = records.select("*", F.explode(F.array(parse("body"))).alias("attributes"))
+    parsed = with_batch_column(records, "attributes", attributes, from_arrow_type(result), "body")
     return _with_problem(parsed, records, "attributes IS NOT NULL", "attributes")
 
 

@@ -1,13 +1,17 @@
 """What a layer says about itself and its fields."""
 
 from collections.abc import Mapping
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass, fields, replace
 from typing import Any
 
 DEFAULT_BASE_URI = "https://data.example/"
 DEFAULT_ENDPOINT_CODE = "demo"
 
 
+def _known_keys(values: Mapping[str, Any], spec_class: type) -> dict[str, Any]:
+    return {field.name: values[field.name] for field in fields(spec_class) if field.name in values}
+
+
 @dataclass(frozen=True)
 class FieldSpec:
     """One declared attribute. Units are labels only; values are never converted."""
@@ -45,8 +49,15 @@ class LayerSpec:
 
     @classmethod
     def from_dict(cls, values: Mapping[str, Any]) -> "LayerSpec":
-        fields = tuple(FieldSpec(**field) for field in values.get("fields") or () if field and field.get("name"))
-        return cls(**{**values, "fields": fields, "data_sources": tuple(values.get("data_sources") or ())})
+        """Read a description as it is written in JSON. Unknown keys are ignored; the update rate may be text."""
+        declared = (field for field in values.get("fields") or () if isinstance(field, Mapping) and field.get("name"))
+        rate = str(values.get("update_rate")).strip(" ")
+        converted = {
+            "fields": tuple(FieldSpec(**_known_keys(field, FieldSpec)) for field in declared),
+            "data_sources": tuple(values.get("data_sources") or ()),
+            "update_rate": int(rate) if rate.isdecimal() else None,
+        }
+        return cls(**_known_keys(values, cls) | converted)
 
     def to_dict(self) -> dict[str, Any]:
         return asdict(self)

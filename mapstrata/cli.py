@@ -33,8 +33,11 @@ def _public_members() -> Iterator[tuple[str, object]]:
 
 def all_jobs() -> dict[str, Job]:
     """Every function that takes a session and a source, by name."""
-    functions = {name: member for name, member in _public_members() if inspect.isfunction(member)}
-    return {n: job for n, job in functions.items() if list(inspect.signature(job).parameters)[:2] == ["spark", "source"]}
+    return {
+        name: member
+        for name, member in _public_members()
+        if inspect.isfunction(member) and list(inspect.signature(member).parameters)[:2] == ["spark", "source"]
+    }
 
 
 def all_feed_jobs() -> dict[str, type[FeedJob]]:
@@ -79,6 +82,13 @@ def _export(spark: SparkSession, config: Config, arguments: argparse.Namespace)
     print(export.folders()[0])
 
 
+def _list_unused(spark: SparkSession, config: Config, _: argparse.Namespace) -> None:
+    store = Store(spark, config.store)
+    for name in store.table_names():
+        for folder in store.table(name).unused_folders():
+            print(folder)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="mapstrata", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -102,6 +112,7 @@ def _parser() -> argparse.ArgumentParser:
     export.add_argument("layer")
     export.add_argument("--format", choices=("geojson", "jsonld"), default="geojson")
     export.add_argument("--batch-size", type=int, default=100, help="the most features per FeatureCollection")
+    command("unused", _list_unused, "list the folders of earlier versions, which a retention job may clear")
     return parser
 
 

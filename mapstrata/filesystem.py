@@ -15,10 +15,10 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
-    def names(self, folder: str) -> list[str]:
-        """The sorted names in a folder; none if it doesn't exist."""
+    def folder_names(self, folder: str) -> list[str]:
+        """The sorted names of the folders in a folder; none if it doesn't exist."""
         entries = self._fs.listStatus(self._path(folder)) if self.exists(folder) else []
-        return sorted(entry.getPath().getName() for entry in entries)
+        return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))

@@ -29,7 +29,7 @@ def evaluate_once(frame: DataFrame, /, **expressions: str) -> DataFrame:
     """Add costly columns, such as parsed text, that later filters or joins refer to.
 
     Catalyst pushes a filter through a projection by copying the projected expression into it, which would
-    parse every row again for each reference. It does not push through a generator.
+    parse every row again for each use. It does not push through a generator.
     """
     return frame.selectExpr("*", f"inline(array({struct_of(**expressions)}))")
 

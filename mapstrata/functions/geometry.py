@@ -9,15 +9,11 @@ its GeoJSON `type`. All functions give null for null.
 
 from collections.abc import Callable
 
-from mapstrata.functions.projection import GRID_SRID, LON_LAT_SRID, positions_to_lon_lat
+from mapstrata.functions.projection import needs_conversion, positions_to_lon_lat
 from mapstrata.functions.rings import bounds, has_positions
 from mapstrata.functions.sql import let, literal, struct_of
 from mapstrata.functions.text import is_json_object
 
-GEOMETRY_TYPE = (
-    "STRUCT<type: STRING, n_points: INT, west: DOUBLE, south: DOUBLE, east: DOUBLE, north: DOUBLE, geojson: STRING>"
-)
-
 # Each kind of part, with its GeoJSON type and the SQL type of its coordinates.
 _KINDS = {
     "points": ("Point", "ARRAY<DOUBLE>"),
@@ -165,8 +161,4 @@ def force_2d(parts: str) -> str:
 
 def parts_to_lon_lat(parts: str, srid: int) -> str:
     """Convert parts from the given coordinate system: the Dutch grid, or lon/lat, which passes through."""
-    if srid == LON_LAT_SRID:
-        return parts
-    if srid != GRID_SRID:
-        raise ValueError(f"Only EPSG:{GRID_SRID} and EPSG:{LON_LAT_SRID} are supported, not EPSG:{srid}")
-    return _map_position_arrays(parts, positions_to_lon_lat)
+    return _map_position_arrays(parts, positions_to_lon_lat) if needs_conversion(srid) else parts

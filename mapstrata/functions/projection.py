@@ -43,6 +43,13 @@ _LON_TERMS = {
 }
 
 
+def needs_conversion(srid: int) -> bool:
+    """Whether coordinates are in the grid rather than in lon/lat already. Any other system is refused."""
+    if srid not in (GRID_SRID, LON_LAT_SRID):
+        raise ValueError(f"Only EPSG:{GRID_SRID} and EPSG:{LON_LAT_SRID} are supported, not EPSG:{srid}")
+    return srid == GRID_SRID
+
+
 def _horner(coefficients: Mapping[int, str], variable: str) -> str:
     degree = max(coefficients)
     result = coefficients[degree]

@@ -25,6 +25,11 @@ def has_shape(rings: str) -> str:
     return f"coalesce(size({rings}) > 0 AND {sound}, false)"
 
 
+def fingerprint(coordinates: str) -> str:
+    """A short key that copies of a shape share, so that work on the shape can be done once for all of them."""
+    return f"unhex(sha1(string({coordinates})))"
+
+
 def bounds(positions: str) -> dict[str, str]:
     """The expressions `west`, `south`, `east` and `north` of an array of positions; null for an empty one."""
     xs, ys = (f"transform({positions}, _p -> _p[{axis}])" for axis in (0, 1))

@@ -6,13 +6,12 @@ closely the years within cells of its kind were found to agree.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mapstrata.frames import named, pinned, with_columns
-from mapstrata.functions.rings import bounds, has_shape, signed_area
+from mapstrata.functions.rings import has_shape, signed_area
 from mapstrata.functions.sql import struct_of
 from mapstrata.models.training import report_errors, role
-from mapstrata.operators.joins import look_up
-from mapstrata.plans.importer import write_table
 from mapstrata.plans.register import KNOWN_YEAR
 from mapstrata.sinks.store import Store, Target
 from mapstrata.sources.inputs import Inputs, Source
@@ -33,46 +32,41 @@ _YEAR_WITHOUT_TRAINING = 1970
 
 def building_traits(buildings: DataFrame) -> DataFrame:
     """Per `id`, its `known_year` and a `site` of place and size, which is chosen without regard to the year."""
-    box = bounds("geovlak[0]")
-    site = struct_of(
-        x=f"({box['west']} + {box['east']}) / 2",
-        y=f"({box['south']} + {box['north']}) / 2",
-        size=f"floor(log2(1 + abs({signed_area('geovlak[0]')})))",
-    )
-    rows = buildings.select(named(id="identificatie", year=KNOWN_YEAR, site=f"IF({has_shape('geovlak')}, {site}, NULL)"))
+    size = f"floor(log2(1 + abs({signed_area('geovlak[0]')})))"
+    site = f"IF({has_shape('geovlak')}, {struct_of(x='geovlak[0][0][0]', y='geovlak[0][0][1]', size=size)}, NULL)"
+    rows = buildings.select(named(id="identificatie", year=KNOWN_YEAR, site=site))
     return rows.groupBy("id").agg(*named(known_year="min(year)", site="min(site)"))
 
 
 def _in_cells(traits: DataFrame) -> DataFrame:
-    """One row per building and cell. The last kind has a single cell, which also holds those without a site."""
-    cells = [
-        struct_of(
-            kind=str(kind),
-            cell=f"xxhash64(floor(site.x / {width} + {shift}), floor(site.y / {width} + {shift}), site.size * {int(sized)})",
-        )
-        for kind, (width, shift, sized) in enumerate(_KINDS)
-    ]
-    everywhere = struct_of(kind=str(len(_KINDS)), cell="0L")
-    all_cells = f"IF(site IS NULL, array({everywhere}), array({', '.join(cells)}, {everywhere}))"
-    return traits.selectExpr("id", "known_year", f"inline({all_cells})")
+    """One row per building with a site and kind of cell."""
+    cells = []
+    for kind, (width, shift, by_size) in enumerate(_KINDS):
+        place = ", ".join(f"floor(site.{axis} / {width} + {shift})" for axis in "xy")
+        cells.append(struct_of(kind=str(kind), cell=f"xxhash64({place}, {'site.size' if by_size else 0})"))
+    return traits.where("site IS NOT NULL").selectExpr("id", "known_year", f"inline(array({', '.join(cells)}))")
 
 
 def train(store: Store, traits: DataFrame) -> None:
     """Learn from buildings with a known year, and save the model."""
     sums = named(n="count(*)", years="sum(known_year)", squares="sum(bigint(known_year) * known_year)")
-    cells = write_table(store.spark, store, f"models/{MODEL}/cells", _in_cells(traits).groupBy("kind", "cell").agg(*sums))
-    # One made-up pair, thirty years apart, keeps a kind with hardly any shared cells from looking perfect.
-    variance = "round((sum(squares - years / n * years) + 450) / (sum(n - 1) + 1), 3)"
-    store.table(f"models/{MODEL}/kinds").replace(cells.groupBy("kind").agg(*named(variance=f"greatest({variance}, 1D)")))
+    cells = store.table(f"models/{MODEL}/cells")
+    cells.replace(_in_cells(traits).groupBy("cell", "kind").agg(*sums))
+    # An assumed pair, thirty years apart, keeps a kind with hardly any shared cells from looking perfect.
+    variance = "greatest(round((sum(squares - years / n * years) + 450) / (sum(n - 1) + 1), 3), 1D)"
+    kinds = cells.read().groupBy("kind").agg(*named(variance=variance, overall_mean="sum(years) / sum(n)"))
+    store.table(f"models/{MODEL}/kinds").replace(kinds)
 
 
 def score(store: Store, traits: DataFrame) -> DataFrame:
-    """Each building's `predicted_year` by the saved model."""
+    """Add each building's `predicted_year` by the saved model. One without a dated cell gets the overall mean."""
     cells, kinds = (store.table(f"models/{MODEL}/{name}").read() for name in ("cells", "kinds"))
-    weighted = with_columns(cells.join(kinds, "kind"), weight="pow(variance * (1 + 1 / n), -2)")
-    blend = f"coalesce(round(sum(weight * years / n) / sum(weight), 2), {_YEAR_WITHOUT_TRAINING})"
-    matched = look_up(_in_cells(traits), weighted, ["kind", "cell"], "left")
-    return matched.groupBy("id", "known_year").agg(*named(predicted_year=blend))
+    weighted = with_columns(cells.join(kinds, "kind"), mean="years / n", weight="pow(variance * (1 + 1 / n), -2)")
+    matched = _in_cells(traits).join(weighted, ["cell", "kind"])
+    blended = matched.groupBy("id").agg(*named(blend="sum(weight * mean) / sum(weight)"))
+    fallback = kinds.agg(*named(year=f"coalesce(max(overall_mean), {_YEAR_WITHOUT_TRAINING})")).scalar()
+    estimate = F.round(F.coalesce("blend", fallback), 2).alias("predicted_year")
+    return traits.join(blended, "id", "left").select(*traits.columns, estimate)
 
 
 def building_year_model(spark: SparkSession, source: Source, store: Target = None) -> DataFrame:

@@ -29,7 +29,7 @@ def report_errors(store: Store, model: str, held_out: DataFrame, error: str, bas
 
 def save_fitted(store: Store, model: str, fitted: MLWritable, **details: object) -> None:
     """Save an MLlib model to a new folder, then make it the current one, with whatever else scoring needs."""
-    folder = f"models/{model}/fitted/data/{uuid.uuid4().hex}"
+    folder = f"models/{model}/fitted/saved/{uuid.uuid4().hex}"
     fitted.save(f"{store.root}/{folder}")
     Table(store, f"models/{model}/fitted", description={"folder": folder, **details}).create(StructType())
 

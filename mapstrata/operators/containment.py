@@ -3,14 +3,15 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from mapstrata.frames import evaluate_once, named, with_columns
 from mapstrata.functions import rings as planar
 from mapstrata.functions.sql import let, struct_of
-from mapstrata.operators.grid import CELL, cell_range, cell_size, sizes_in_use
+from mapstrata.operators.grid import cell_range, cell_size, join_cells, sizes_in_use
 from mapstrata.operators.joins import never_broadcast
 
+_CELLS_ACROSS_A_RING = 8
+
 
 @dataclass(frozen=True)
 class ShapeIndex:
@@ -30,67 +31,86 @@ class ShapeIndex:
         # Rings get their own boxes, so that a far exclave doesn't claim all the land in between.
         boxed = with_columns(shapes, _boxes=f"transform(rings, _ring -> {struct_of(**planar.bounds('_ring'))})")
         extent = "array_max(transform(_boxes, _b -> greatest(_b.east - _b.west, _b.north - _b.south)))"
-        sized = with_columns(boxed, _size=cell_size(extent, smallest_cell, 8), _sides=planar.shape_sides("rings"))
-
-        rows = f"array_distinct(flatten(transform(_boxes, _b -> {cell_range('_b.south', '_b.north')})))"
-        in_row = "filter(_boxes, _b -> floor(_b.south / _size) <= _r AND _r <= floor(_b.north / _size))"
-        band = struct_of(
-            _row="_r",
-            _columns=f"array_distinct(flatten(transform({in_row}, _b -> {cell_range('_b.west', '_b.east')})))",
-            _band="filter(_sides, _s -> least(_s.y1, _s.y2) < (_r + 1) * _size AND greatest(_s.y1, _s.y2) >= _r * _size)",
+        sized = with_columns(
+            boxed, _size=cell_size(extent, smallest_cell, _CELLS_ACROSS_A_RING), _sides=planar.shape_sides("rings")
         )
-        bands = sized.selectExpr(*payload, "_size", f"inline(transform({rows}, _r -> {band}))")
+        bands = sized.selectExpr(*payload, "_size", f"inline({_bands()})")
         cell = struct_of(_column="_c", _sides="filter(_band, _s -> greatest(_s.x1, _s.x2) >= _c * _size)")
         cells = bands.selectExpr(*payload, "_size", "_row", f"inline(transform(_columns, _c -> {cell}))")
         return cls(cells, sizes_in_use(sized))
 
-    def locate(self, points: DataFrame, x: str, y: str, how: str = "inner") -> DataFrame:
-        """One row per point and shape that has it inside or on its border.
-
-        A left join adds a row of nulls for each cell size at which a point matches nothing.
-        """
-        sized = points.selectExpr("*", f"explode({self.sizes}) AS _point_size")
-        placed = evaluate_once(sized, _point_row=f"floor({y} / _point_size)", _point_column=f"floor({x} / _point_size)")
-        same_cell = " AND ".join(f"_point{column} = {column}" for column in CELL)
-        matches = placed.join(never_broadcast(self.cells), F.expr(f"{same_cell} AND {planar.contains('_sides', x, y)}"), how)
-        return matches.drop("_sides", *CELL, *(f"_point{column}" for column in CELL))
+    def locate(self, points: DataFrame, x: str, y: str) -> DataFrame:
+        """One row per point and shape that has it inside or on its border."""
+        placed = _in_cell(points.selectExpr("*", f"explode({self.sizes}) AS _size"), x, y)
+        return join_cells(placed, never_broadcast(self.cells), planar.contains("_sides", x, y)).drop("_sides")
 
     def clip(self, sides: DataFrame) -> DataFrame:
-        """Cut the straight `side` of distinct rows at the shapes' borders: one row per piece and shape that it is in."""
-        grid_lines = ", ".join(
-            f"transform({cell_range(f'side.{axis}1', f'side.{axis}2')}, "
-            f"_n -> try_divide(_n * _size - side.{axis}1, side.{axis}2 - side.{axis}1))"
-            for axis in "xy"
-        )
+        """Cut the straight `side` of distinct rows at the borders: one row per piece and shape that it is in.
+
+        A *stretch* is a part of a side, from the fraction `since` to the fraction `until` of its length. Sides are
+        divided by cell, then at the borders in that cell, and the stretches inside a shape are joined up again.
+        """
         sized = sides.selectExpr("*", f"explode({self.sizes}) AS _size")
-        per_cell = sized.selectExpr("*", f"explode({_stretches('0D', '1D', f'concat({grid_lines})')}) AS _in_cell")
-        x, y = _middle("_in_cell")
-        placed = with_columns(per_cell, _row=f"floor({y} / _size)", _column=f"floor({x} / _size)")
-
-        met = f"filter(_sides, _s -> {planar.boxes_meet('side', '_s')} AND {planar.straddle('_s', 'side')} <= 0)"
-        crossings = f"transform({met}, _s -> {planar.crossing_fraction('side', '_s')})"
-        stretches = _stretches("_in_cell.since", "_in_cell.until", crossings)
-        middle = struct_of(**dict(zip("xy", _middle("_stretch"))))
-        inside = f"filter({stretches}, _stretch -> {let('_at', middle, planar.contains('_sides', '_at.x', '_at.y'))})"
-        paired = placed.join(never_broadcast(self.cells), CELL).drop(*CELL)
-        pair = paired.drop("_sides", "_in_cell").columns
-
-        # Where one stretch ends and the next begins, the side stayed inside.
-        starts, ends = (
-            f"sort_array(array_except(collect_list({own}), collect_list({other})))"
-            for own, other in (("since", "until"), ("until", "since"))
-        )
-        corners = (*planar.point_along("side", "_since"), *planar.point_along("side", "_until"))
-        piece = struct_of(**dict(zip(("x1", "y1", "x2", "y2"), corners)))
-        joined = paired.selectExpr(*pair, f"inline({inside})").groupBy(pair).agg(*named(_starts=starts, _ends=ends))
-        return with_columns(joined, side=f"explode(zip_with(_starts, _ends, (_since, _until) -> {piece}))").select(pair)
+        by_cell = sized.selectExpr("*", f"explode({_divided('0D', '1D', _grid_crossings())}) AS _in_cell")
+        paired = join_cells(_in_cell(by_cell, *_middle("_in_cell")), never_broadcast(self.cells))
+        side_and_shape = paired.drop("_sides", "_in_cell").columns
+        stretches = _divided("_in_cell.since", "_in_cell.until", _border_crossings())
+        inside = paired.selectExpr(*side_and_shape, f"inline(filter({stretches}, _part -> {_is_inside('_part')}))")
+        return _joined_up(inside, side_and_shape)
+
+
+def _bands() -> str:
+    """For each row of cells that a shape touches: the columns that it touches there, and its sides in that row."""
+    rows = f"array_distinct(flatten(transform(_boxes, _b -> {cell_range('_b.south', '_b.north')})))"
+    boxes = "filter(_boxes, _b -> floor(_b.south / _size) <= _r AND _r <= floor(_b.north / _size))"
+    columns = f"array_distinct(flatten(transform({boxes}, _b -> {cell_range('_b.west', '_b.east')})))"
+    sides = "filter(_sides, _s -> least(_s.y1, _s.y2) < (_r + 1) * _size AND greatest(_s.y1, _s.y2) >= _r * _size)"
+    return f"transform({rows}, _r -> {struct_of(_row='_r', _columns=columns, _band=sides)})"
+
 
+def _in_cell(sized: DataFrame, x: str, y: str) -> DataFrame:
+    return evaluate_once(sized, _row=f"floor({y} / _size)", _column=f"floor({x} / _size)")
 
-def _stretches(since: str, until: str, fractions: str) -> str:
-    """Divide a stretch of a side, given as two fractions of its length, at those `fractions` that fall within it."""
-    cuts = f"sort_array(array_union(array({since}, {until}), filter({fractions}, _t -> _t > {since} AND _t < {until})))"
-    return let("_cuts", cuts, "transform(slice(_cuts, 2, size(_cuts)), (_t, _i) -> struct(_cuts[_i] AS since, _t AS until))")
+
+def _grid_crossings() -> str:
+    """The fractions at which `side` crosses the lines of the grid."""
+    per_axis = []
+    for start, end in (("side.x1", "side.x2"), ("side.y1", "side.y2")):
+        fraction = f"try_divide(_line * _size - {start}, {end} - {start})"
+        per_axis.append(f"transform({cell_range(start, end)}, _line -> {fraction})")
+    return f"concat({', '.join(per_axis)})"
+
+
+def _border_crossings() -> str:
+    """The fractions at which `side` meets the sides of a cell."""
+    met = f"filter(_sides, _s -> {planar.boxes_meet('side', '_s')} AND {planar.straddle('_s', 'side')} <= 0)"
+    return f"transform({met}, _s -> {planar.crossing_fraction('side', '_s')})"
+
+
+def _divided(since: str, until: str, fractions: str) -> str:
+    """The stretches between those of the `fractions` that fall within a stretch."""
+    within = f"filter({fractions}, _t -> _t > {since} AND _t < {until})"
+    cuts = f"sort_array(array_union(array({since}, {until}), {within}))"
+    stretch = struct_of(since="_cuts[_i]", until="_t")
+    return let("_cuts", cuts, f"transform(slice(_cuts, 2, size(_cuts)), (_t, _i) -> {stretch})")
 
 
 def _middle(stretch: str) -> tuple[str, str]:
     return planar.point_along("side", f"(({stretch}.since + {stretch}.until) / 2)")
+
+
+def _is_inside(stretch: str) -> str:
+    x, y = _middle(stretch)
+    return let("_middle", struct_of(x=x, y=y), planar.contains("_sides", "_middle.x", "_middle.y"))
+
+
+def _joined_up(stretches: DataFrame, side_and_shape: list[str]) -> DataFrame:
+    """Replace `side` by its unbroken pieces: a fraction where one stretch ends and another starts is no end."""
+    starts, ends = "collect_list(since)", "collect_list(until)"
+    limits = named(
+        _starts=f"sort_array(array_except({starts}, {ends}))", _ends=f"sort_array(array_except({ends}, {starts}))"
+    )
+    (x1, y1), (x2, y2) = planar.point_along("side", "_since"), planar.point_along("side", "_until")
+    pieces = f"zip_with(_starts, _ends, (_since, _until) -> {struct_of(x1=x1, y1=y1, x2=x2, y2=y2)})"
+    joined = stretches.groupBy(side_and_shape).agg(*limits)
+    return with_columns(joined, side=f"explode({pieces})").select(side_and_shape)

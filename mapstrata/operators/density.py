@@ -1,64 +1,73 @@
-"""Exact density-based clustering (DBSCAN) of lon/lat points."""
+"""Exact density-based clustering (DBSCAN) of lon/lat points.
+
+Copies of a point are merged into one *place*, and the places in a small cell into a *clump*; both are named by
+their least key. A clump that lies wholly in reach counts as one neighbour with a weight, so a pile of points is
+never paired up with itself.
+"""
 
 from pyspark.sql import DataFrame
 
 from mapstrata.frames import named, pinned, union_all, with_columns
 from mapstrata.functions.sql import literal
 from mapstrata.operators.components import connected_components
+from mapstrata.operators.grid import CELL
 from mapstrata.operators.joins import look_up
 from mapstrata.operators.proximity import DISTANCE, SLACK_M, in_cell, middle_and_spread, pairs_within
 
+_CLUMPS_PER_RADIUS = 8
+
 
 def dense_clusters(points: DataFrame, key: str, radius_m: float, min_points: int) -> DataFrame:
     """For each point with a unique integer key: `n_near`, its `role` and its `cluster`.
 
     A `core` point has `min_points` within the radius, itself included. Core points in reach of each other form a
     cluster, named by their least key. An `edge` point takes the least cluster in reach; the others are `alone`.
-
-    Copies are merged into one place, and places into small clumps. A clump that lies wholly in reach counts as
-    one neighbour with a weight, so a pile of points is never paired up with itself.
     """
     points = pinned(points.select(key, "lon", "lat"))
-    places = points.groupBy("lon", "lat").agg(*named(place=f"min({key})", n="count(*)"))
-    places = in_cell(places, literal(radius_m / 8))
-    middle = {f"clump_{name}": value for name, value in middle_and_spread().items()}
-    clumps = places.groupBy("_row", "_column").agg(*named(clump="min(place)", clump_n="sum(n)", **middle))
-    places = pinned(look_up(places, clumps, ["_row", "_column"]).drop("_size", "_row", "_column"))
-    reach = pinned(_in_reach(places, radius_m))
+    reach = pinned(_in_reach(pinned(_clumped_places(points, key, radius_m)), radius_m))
     counted = pinned(reach.groupBy("place", "clump", "lon", "lat").agg(*named(n_near="sum(near_n)")))
-
-    # A clump is far smaller than the radius, so its core places all belong to one cluster and share one node.
-    core = counted.where(f"n_near >= {min_points}")
-    nodes = core.groupBy("clump").agg(*named(node="min(place)"))
-    core = look_up(core, nodes, "clump").select("place", "node")
-    core_targets = union_all(
-        [
-            nodes.selectExpr("clump AS near", "true AS is_clump", "node AS near_node"),
-            core.selectExpr("place AS near", "false AS is_clump", "node AS near_node"),
-        ]
-    )
-    to_core = reach.join(core_targets, ["near", "is_clump"]).select("place", "near_node").distinct()
-    to_core = pinned(to_core.join(core, "place", "left"))
-    components = connected_components(to_core.where("node < near_node").selectExpr("node AS a", "near_node AS b").distinct())
-
-    in_cluster = look_up(to_core, components.selectExpr("node AS near_node", "component"), "near_node", "left")
-    clusters = in_cluster.groupBy("place").agg(*named(cluster="min(coalesce(component, near_node))"))
+    clusters = _clusters(reach, core=counted.where(f"n_near >= {min_points}"))
     role = f"CASE WHEN n_near >= {min_points} THEN 'core' WHEN cluster IS NOT NULL THEN 'edge' ELSE 'alone' END"
     labelled = with_columns(counted.join(clusters, "place", "left"), role=role)
     return points.join(labelled, ["lon", "lat"]).select(key, "n_near", "role", "cluster")
 
 
+def _clumped_places(points: DataFrame, key: str, radius_m: float) -> DataFrame:
+    """Each place with its `n` points, and with the name, points, middle and spread of its clump."""
+    places = points.groupBy("lon", "lat").agg(*named(place=f"min({key})", n="count(*)"))
+    places = in_cell(places, literal(radius_m / _CLUMPS_PER_RADIUS))
+    extent = {f"clump_{name}": value for name, value in middle_and_spread().items()}
+    clumps = places.groupBy(CELL).agg(*named(clump="min(place)", clump_n="sum(n)", **extent))
+    return look_up(places, clumps, CELL).drop(*CELL)
+
+
 def _in_reach(places: DataFrame, radius_m: float) -> DataFrame:
     """One row per place and whatever is `near` it: a whole clump or, where the circle cuts one, a single place."""
-    own = ["place", "clump", "lon", "lat"]
+    own, radius = ["place", "clump", "lon", "lat"], literal(float(radius_m))
     clumps = places.where("place = clump").selectExpr(
         "clump AS near", "clump_n AS near_n", "clump_lon AS near_lon", "clump_lat AS near_lat", "clump_spread"
     )
+    # A clump spreads far less than half the radius, so this finds every clump that the circle touches.
     pairs = pairs_within(places.select(own), clumps, 1.5 * radius_m)
     pairs = with_columns(pairs, margin=f"IF(clump_spread = 0, 0, clump_spread + {literal(SLACK_M)})")
-    radius = literal(float(radius_m))
     whole = pairs.where(f"distance_m + margin <= {radius}").selectExpr(*own, "near", "true AS is_clump", "near_n")
     cut = pairs.where(f"distance_m + margin > {radius} AND distance_m - margin <= {radius}")
     members = places.selectExpr("clump AS cut", "place AS near", "n AS near_n", "lon AS near_lon", "lat AS near_lat")
     single = cut.selectExpr(*own, "near AS cut").join(members, "cut").where(f"{DISTANCE} <= {radius}")
     return union_all([whole, single.selectExpr(*own, "near", "false AS is_clump", "near_n")])
+
+
+def _clusters(reach: DataFrame, core: DataFrame) -> DataFrame:
+    """The least `cluster` in reach of each place. The core places of a clump are one node, as they are all close."""
+    nodes = core.groupBy("clump").agg(*named(node="min(place)"))
+    core = look_up(core, nodes, "clump").select("place", "node")
+    with_core = [
+        nodes.selectExpr("clump AS near", "true AS is_clump", "node AS near_node"),
+        core.selectExpr("place AS near", "false AS is_clump", "node AS near_node"),
+    ]
+    to_core = reach.join(union_all(with_core), ["near", "is_clump"]).select("place", "near_node").distinct()
+    to_core = pinned(to_core.join(core, "place", "left"))
+    edges = to_core.where("node < near_node").selectExpr("node AS a", "near_node AS b").distinct()
+    components = connected_components(edges).withColumnRenamed("node", "near_node")
+    in_cluster = look_up(to_core, components, "near_node", "left")
+    return in_cluster.groupBy("place").agg(*named(cluster="min(coalesce(component, near_node))"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from mapstrata.frames import evaluate_once, with_batch_column, with_columns
 from mapstrata.functions.geometry import parts_from_geojson, point_geometry, surface_geometry
-from mapstrata.functions.projection import arrays_to_lon_lat
+from mapstrata.functions.projection import GRID_SRID, arrays_to_lon_lat, needs_conversion
 from mapstrata.functions.rings import has_shape, nest_rings
 from mapstrata.functions.wkt import geojson_from_wkt
 
@@ -40,15 +40,16 @@ def _reproject(nested: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(0, degrees.size + 1, 2), degrees.ravel())
 
 
-def with_grid_polygons(records: DataFrame) -> DataFrame:
-    """Replace `polygons` in the grid by a Polygon or MultiPolygon `geometry` in lon/lat."""
-    return with_columns(reprojected(records, "polygons"), geometry=surface_geometry("polygons")).drop("polygons")
+def with_polygons(records: DataFrame, srid: int = GRID_SRID) -> DataFrame:
+    """Replace `polygons` by a Polygon or MultiPolygon `geometry` in lon/lat."""
+    converted = reprojected(records, "polygons") if needs_conversion(srid) else records
+    return with_columns(converted, geometry=surface_geometry("polygons")).drop("polygons")
 
 
-def with_grid_rings(records: DataFrame) -> DataFrame:
-    """Replace a shapefile's loose `rings` in the grid by a `geometry` in lon/lat, null if the shape is missing."""
+def with_rings(records: DataFrame, srid: int = GRID_SRID) -> DataFrame:
+    """Replace a shapefile's loose `rings` by a `geometry` in lon/lat, null if the shape is missing."""
     nested = with_columns(records, polygons=f"IF({has_shape('rings')}, {nest_rings('rings')}, NULL)")
-    return with_grid_polygons(nested.drop("rings"))
+    return with_polygons(nested.drop("rings"), srid)
 
 
 def with_wkt(records: DataFrame, wkt: str) -> DataFrame:

@@ -5,6 +5,7 @@ Sizes go up in steps of four; real layers use one or two of them.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from mapstrata.functions.sql import literal
 
@@ -30,3 +31,11 @@ def sizes_in_use(sized: DataFrame) -> str:
     """The distinct values of `_size`, as a constant array."""
     sizes = sorted(row[0] for row in sized.select("_size").distinct().collect())
     return f"CAST(array({', '.join(map(literal, sizes))}) AS ARRAY<DOUBLE>)"
+
+
+def join_cells(left: DataFrame, right: DataFrame, condition: str = "true", how: str = "inner") -> DataFrame:
+    """Join the rows that are in the same cell and meet the condition, and drop the cell."""
+    renames = {column: f"_right{column}" for column in CELL}
+    same_cell = " AND ".join(f"{own} = {other}" for own, other in renames.items())
+    joined = left.join(right.withColumnsRenamed(renames), F.expr(f"{same_cell} AND {condition}"), how)
+    return joined.drop(*CELL, *renames.values())

@@ -61,23 +61,30 @@ def _others(sides: DataFrame, key: str) -> DataFrame:
     return never_broadcast(_banded(sides).selectExpr(key, "band", "side AS other", "weight AS other_weight"))
 
 
-def _split(sides: DataFrame, key: str) -> DataFrame:
-    """Cut each side where another crosses it or ends on it."""
+def _cuts(sides: DataFrame, key: str) -> DataFrame:
+    """For each side that others cross or end on, those positions in their order along it."""
     pairs = _banded(sides).join(_others(sides, key), ["band", key])
     pairs = pairs.where(f"{planar.boxes_meet('side', 'other')} AND side != other")
     # Both sides must get the very same crossing, so it is always computed along the lesser one.
     pairs = with_columns(pairs, lesser="least(side, other)", greater="greatest(side, other)")
-    at_crossing = f"IF({planar.sides_cross('lesser', 'greater')}, {planar.crossing_fraction('lesser', 'greater')}, NULL)"
+    they_cross, fraction = planar.sides_cross("lesser", "greater"), planar.crossing_fraction("lesser", "greater")
+    pairs = with_columns(pairs, at_crossing=f"IF({they_cross}, {fraction}, NULL)")
     x, y = (f"round({value}, {_DECIMALS})" for value in planar.point_along("lesser", "at_crossing"))
     candidates = f"stack(3, {x}, {y}, true, other.x1, other.y1, false, other.x2, other.y2, false)"
-    cuts = with_columns(pairs, at_crossing=at_crossing).selectExpr(key, "side", f"{candidates} AS (x, y, is_crossing)")
+    points = pairs.selectExpr(key, "side", f"{candidates} AS (x, y, is_crossing)")
+    points = evaluate_once(points, along=planar.fraction_along("side", "x", "y"))
     is_on_side = f"abs({planar.leftness('side', 'x', 'y')}) < {_ON_SIDE_M}D * {planar.side_length('side')}"
-    cuts = evaluate_once(cuts, along=planar.fraction_along("side", "x", "y"))
-    cuts = cuts.where(f"along > 0 AND along < 1 AND (is_crossing OR {is_on_side})").groupBy(key, "side")
-    cuts = cuts.agg(*named(cuts="sort_array(collect_set(struct(along, array(x, y) AS position))).position"))
+    inner = points.where(f"along > 0 AND along < 1 AND (is_crossing OR {is_on_side})")
+    in_order = "sort_array(collect_set(struct(along, array(x, y) AS position))).position"
+    return inner.groupBy(key, "side").agg(*named(cuts=in_order))
+
+
+def _split(sides: DataFrame, key: str) -> DataFrame:
+    """The sides in pieces that meet others only at their ends."""
     line = "concat(array(array(side.x1, side.y1)), cuts, array(array(side.x2, side.y2)))"
-    lines = with_columns(sides.join(cuts, [key, "side"], "left"), line=line)
-    return lines.selectExpr(key, "height", "weight", f"explode(coalesce({planar.line_sides('line')}, array(side))) AS side")
+    lines = with_columns(sides.join(_cuts(sides, key), [key, "side"], "left"), line=line)
+    pieces = f"coalesce({planar.line_sides('line')}, array(side))"
+    return lines.selectExpr(key, "height", "weight", f"explode({pieces}) AS side")
 
 
 def _border(pieces: DataFrame, key: str, is_filled: Callable[[str], str]) -> DataFrame:

@@ -10,6 +10,9 @@ from mapstrata.functions.sql import struct_of
 from mapstrata.operators.grid import CELL, cell_range, cell_size, sizes_in_use
 from mapstrata.operators.joins import never_broadcast
 
+# Rings of n sides are compared in sqrt(n / 64) strips, which balances sorting sides into strips and pairing them.
+_SIDES_FOR_ONE_STRIP = 64
+
 
 def overlap_areas(left: DataFrame, right: DataFrame, smallest_cell: float) -> DataFrame:
     """The `overlap` of each pair of shapes whose boxes meet; 0, up to rounding, if the shapes themselves don't.
@@ -18,34 +21,42 @@ def overlap_areas(left: DataFrame, right: DataFrame, smallest_cell: float) -> Da
     shapes. No intersection is ever built: the common area is a sum over pairs of sides, one from each shape, of
     the area between them, signed by whether they run the same way. Shared borders and holes need no special care.
     """
-    keys = {"a": [c for c in left.columns if c != "rings"], "b": [c for c in right.columns if c != "rings"]}
-    rings = {"a": _sized_rings(left, smallest_cell), "b": _sized_rings(right, smallest_cell)}
-    sizes = sizes_in_use(union_all(frame.select("_size") for frame in rings.values()))
-    in_a, in_b = (_in_cells(rings[name], keys[name], sizes, name) for name in "ab")
-
-    # Two rings meet once: at the size of the larger, in the cell with the south-west corner of their common box.
-    pairs = with_columns(in_a.join(never_broadcast(in_b), CELL), _west="greatest(a.west, b.west)", _east="least(a.east, b.east)").where(
-        """_size = greatest(a.size, b.size) AND _west < _east AND a.south < b.north AND b.south < a.north
-        AND _column = floor(_west / _size) AND _row = floor(greatest(a.south, b.south) / _size)"""
+    identity = [column for column in (*left.columns, *right.columns) if column != "rings"]
+    sides = _side_pairs(_ring_pairs(left, right, smallest_cell), identity)
+    gaps = with_columns(sides, _gap1=_gap("_from"), _gap2=_gap("_to"))
+    # Two sides enclose a trapezium or, if they cross, two triangles.
+    mean_gap = """IF(_gap1 * _gap2 >= 0,
+        abs(_gap1 + _gap2), (_gap1 * _gap1 + _gap2 * _gap2) / (abs(_gap1) + abs(_gap2))) / 2"""
+    same_way = "signum(_side_a.x2 - _side_a.x1) * signum(_side_b.x2 - _side_b.x1)"
+    return gaps.groupBy(identity).agg(*named(overlap=f"-sum({same_way} * (_to - _from) * {mean_gap}) / 2"))
+
+
+def _ring_pairs(left: DataFrame, right: DataFrame, smallest_cell: float) -> DataFrame:
+    """The rings `_a` and `_b` whose boxes meet, with the x range `_west` to `_east` that they have in common."""
+    rings = [_sized_rings(shapes, smallest_cell) for shapes in (left, right)]
+    sizes = sizes_in_use(union_all(frame.select("_size") for frame in rings))
+    met = _in_cells(rings[0], sizes, "_a").join(never_broadcast(_in_cells(rings[1], sizes, "_b")), CELL)
+    # Two rings pair up once: at the size of the larger, in the cell with the south-west corner of their common box.
+    return (
+        with_columns(met, _west="greatest(_a.west, _b.west)", _east="least(_a.east, _b.east)")
+        .where("_west < _east AND _a.south < _b.north AND _b.south < _a.north")
+        .where("_size = greatest(_a.size, _b.size)")
+        .where("_column = floor(_west / _size) AND _row = floor(greatest(_a.south, _b.south) / _size)")
     )
-    identity = [*keys["a"], *keys["b"]]
-    gap_west, gap_east = (f"{_height('e', x)} - {_height('f', x)}" for x in ("_from", "_to"))
-    mean_gap = "IF(_g * _h >= 0, abs(_g + _h), (_g * _g + _h * _h) / (abs(_g) + abs(_h))) / 2"
-    between = f"signum(e.x2 - e.x1) * signum(f.x2 - f.x1) * (_to - _from) * {mean_gap}"
-    gaps = with_columns(_side_pairs(pairs, identity), _g=gap_west, _h=gap_east)
-    return gaps.groupBy(*identity).agg(*named(overlap=f"-sum({between}) / 2"))
 
 
 def _sized_rings(shapes: DataFrame, smallest_cell: float) -> DataFrame:
-    boxed = with_columns(shapes.selectExpr("*", "explode(rings) AS ring"), **bounds("ring"))
-    return with_columns(boxed, _size=cell_size("greatest(east - west, north - south)", smallest_cell, 2))
+    rings = shapes.selectExpr("* EXCEPT (rings)", "explode(rings) AS _ring")
+    boxed = with_columns(rings, _box=struct_of(**bounds("_ring")))
+    extent = "greatest(_box.east - _box.west, _box.north - _box.south)"
+    return with_columns(boxed, _size=cell_size(extent, smallest_cell, cells_across=2))
 
 
-def _in_cells(rings: DataFrame, keys: Sequence[str], sizes: str, name: str) -> DataFrame:
+def _in_cells(rings: DataFrame, sizes: str, name: str) -> DataFrame:
     """Each ring as a struct called `name`, in the cells that it touches at its own size and all larger ones."""
-    ring = f"struct(west, south, east, north, _size AS size, {ring_sides('ring')} AS sides) AS {name}"
-    sized = rings.selectExpr(*keys, ring).selectExpr("*", f"explode(filter({sizes}, _s -> _s >= {name}.size)) AS _size")
-    return sized.selectExpr(
+    ring = f"struct(_box.*, _size AS size, {ring_sides('_ring')} AS sides) AS {name}"
+    packed = rings.selectExpr("* EXCEPT (_ring, _box, _size)", ring)
+    return packed.selectExpr("*", f"explode(filter({sizes}, _s -> _s >= {name}.size)) AS _size").selectExpr(
         "*",
         f"explode({cell_range(f'{name}.south', f'{name}.north')}) AS _row",
         f"explode({cell_range(f'{name}.west', f'{name}.east')}) AS _column",
@@ -53,20 +64,27 @@ def _in_cells(rings: DataFrame, keys: Sequence[str], sizes: str, name: str) -> D
 
 
 def _side_pairs(pairs: DataFrame, identity: Sequence[str]) -> DataFrame:
-    """The sides `e` and `f` that share the x range `_from` to `_to`. Detailed rings are paired strip by strip."""
-    counted = with_columns(pairs, _n_strips="ceil(sqrt(least(size(a.sides), size(b.sides)) / 64))")
-    edge = "_west + (_east - _west) * {} / _n_strips".format
-    limits = f"transform(sequence(1, _n_strips), _n -> {struct_of(low=edge('(_n - 1)'), high=edge('_n'))})"
-    within = "filter({}.sides, _s -> least(_s.x1, _s.x2) < _strip.high AND greatest(_s.x1, _s.x2) > _strip.low)".format
-    strip = struct_of(_low="_strip.low", _high="_strip.high", _es=within("a"), _fs=within("b"))
+    """The sides `_side_a` and `_side_b` that share the x range `_from` to `_to`, within one strip."""
+
+    def edge(number: str) -> str:
+        return f"_west + (_east - _west) * ({number}) / _n_strips"
+
+    def in_strip(ring: str) -> str:
+        return f"filter({ring}.sides, _s -> least(_s.x1, _s.x2) < _strip.high AND greatest(_s.x1, _s.x2) > _strip.low)"
+
+    n_strips = f"ceil(sqrt(least(size(_a.sides), size(_b.sides)) / {_SIDES_FOR_ONE_STRIP}))"
+    limits = f"transform(sequence(1, _n_strips), _n -> {struct_of(low=edge('_n - 1'), high=edge('_n'))})"
+    strip = struct_of(_low="_strip.low", _high="_strip.high", _of_a=in_strip("_a"), _of_b=in_strip("_b"))
+    counted = with_columns(pairs, _n_strips=n_strips)
     strips = counted.selectExpr(*identity, f"inline(transform({limits}, _strip -> {strip}))")
-    sides = strips.selectExpr(*identity, "_low", "_high", "explode(_es) AS e", "explode(_fs) AS f")
     return with_columns(
-        sides,
-        _from="greatest(_low, least(e.x1, e.x2), least(f.x1, f.x2))",
-        _to="least(_high, greatest(e.x1, e.x2), greatest(f.x1, f.x2))",
+        strips.selectExpr(*identity, "_low", "_high", "explode(_of_a) AS _side_a", "explode(_of_b) AS _side_b"),
+        _from="greatest(_low, least(_side_a.x1, _side_a.x2), least(_side_b.x1, _side_b.x2))",
+        _to="least(_high, greatest(_side_a.x1, _side_a.x2), greatest(_side_b.x1, _side_b.x2))",
     ).where("_from < _to")
 
 
-def _height(side: str, x: str) -> str:
-    return f"({side}.y1 + ({side}.y2 - {side}.y1) * ({x} - {side}.x1) / ({side}.x2 - {side}.x1))"
+def _gap(x: str) -> str:
+    """How far the one side runs above the other at `x`."""
+    a, b = (f"({s}.y1 + ({s}.y2 - {s}.y1) * ({x} - {s}.x1) / ({s}.x2 - {s}.x1))" for s in ("_side_a", "_side_b"))
+    return f"{a} - {b}"

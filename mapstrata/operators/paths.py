@@ -39,7 +39,9 @@ def nearest_sources(
         active = blocks.join(seeds.select("block").distinct(), "block", "left_semi")
         found = active.groupBy("block").cogroup(seeds.groupBy("block")).applyInArrow(search, best.schema)
         offers = union_all([with_columns(best, is_new="false"), with_columns(found, is_new="true")])
-        winners = pinned(offers.groupBy("node").agg(*named(way="min(struct(distance, source, is_new))")).select("node", "way.*"))
+        # A way that is found again loses to its old self, so only true improvements go on.
+        winners = offers.groupBy("node").agg(*named(way="min(struct(distance, source, is_new))"))
+        winners = pinned(winners.select("node", "way.*"))
         best = winners.select(best.columns)
         frontier = winners.where("is_new").join(nodes.where("size(blocks) > 1"), "node")
         if frontier.isEmpty():

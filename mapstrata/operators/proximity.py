@@ -4,18 +4,14 @@ One side has `lon` and `lat` and goes to a single cell per row. The other has `n
 copied to the few cells that its circle touches, so it should be the smaller one.
 """
 
-import math
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from mapstrata.frames import evaluate_once, named, pinned, with_columns
+from mapstrata.frames import evaluate_once, with_columns
 from mapstrata.functions import sphere
 from mapstrata.functions.rings import point_along
 from mapstrata.functions.sql import literal
-from mapstrata.operators.grid import CELL
-from mapstrata.operators.joins import look_up, never_broadcast
-from mapstrata.operators.ordering import top_rows
+from mapstrata.operators.grid import CELL, join_cells
+from mapstrata.operators.joins import never_broadcast
 
 DISTANCE = sphere.ground_distance("lon", "lat", "near_lon", "near_lat")
 
@@ -25,27 +21,25 @@ SLACK_M = 0.001
 
 def in_cell(points: DataFrame, size: str, lon: str = "lon", lat: str = "lat") -> DataFrame:
     """Add the cell, `size` metres wide, that each point lies in."""
-    banded = with_columns(with_columns(points, _size=size), _band=sphere.cell_row(lat, "_size"))
-    divided = with_columns(banded, _n=sphere.cells_in_row("_band", "_size"))
-    return evaluate_once(divided, _row="_band", _column=f"pmod({sphere.cell_column(lon, '_n')}, _n)").drop("_band", "_n")
+    banded = with_columns(points, _size=size, _band=sphere.cell_row(lat, size))
+    divided = with_columns(banded, _n_cells=sphere.cells_in_row("_band", "_size"))
+    column = f"pmod({sphere.cell_column(lon, '_n_cells')}, _n_cells)"
+    return evaluate_once(divided, _row="_band", _column=column).drop("_band", "_n_cells")
 
 
-def in_cells_around(centres: DataFrame, radius: str, size: str, lon: str = "near_lon", lat: str = "near_lat") -> DataFrame:
+def in_cells_around(
+    centres: DataFrame, radius: str, size: str, lon: str = "near_lon", lat: str = "near_lat"
+) -> DataFrame:
     """One row per centre and cell, `size` metres wide, that may hold a point within `radius` metres of it."""
     degrees = f"(({radius} + {literal(SLACK_M)}) / {literal(sphere.METRES_PER_DEGREE)})"
-    rows = f"sequence({sphere.cell_row(f'({lat} - {degrees})', size)}, {sphere.cell_row(f'({lat} + {degrees})', size)})"
     reaching = with_columns(centres, _size=size, _reach=sphere.longitude_reach(lat, degrees))
-    banded = with_columns(reaching.selectExpr("*", f"explode({rows}) AS _row"), _n=sphere.cells_in_row("_row", "_size"))
-    first, last = (sphere.cell_column(f"({lon} {sign} _reach)", "_n") for sign in "-+")
-    spread = banded.selectExpr("*", f"explode(sequence({first}, {first} + least({last} - {first}, _n - 1))) AS _column")
-    return with_columns(spread, _column="pmod(_column, _n)").drop("_reach", "_n")
-
-
-def _join_cells(points: DataFrame, spread: DataFrame, condition: str, how: str = "inner") -> DataFrame:
-    renames = {column: f"_near{column}" for column in CELL}
-    same_cell = " AND ".join(f"{own} = {other}" for own, other in renames.items())
-    joined = points.join(spread.withColumnsRenamed(renames), F.expr(f"{same_cell} AND {condition}"), how)
-    return joined.drop(*CELL, *renames.values())
+    south, north = (sphere.cell_row(f"({lat} {sign} {degrees})", "_size") for sign in "-+")
+    banded = reaching.selectExpr("*", f"explode(sequence({south}, {north})) AS _row")
+    divided = with_columns(banded, _n_cells=sphere.cells_in_row("_row", "_size"))
+    west, east = (sphere.cell_column(f"({lon} {sign} _reach)", "_n_cells") for sign in "-+")
+    at_most_once_around = f"sequence({west}, {west} + least({east} - {west}, _n_cells - 1))"
+    spread = divided.selectExpr("*", f"explode({at_most_once_around}) AS _column")
+    return with_columns(spread, _column="pmod(_column, _n_cells)").drop("_reach", "_n_cells")
 
 
 def pairs_within(points: DataFrame, centres: DataFrame, radius_m: float, how: str = "inner") -> DataFrame:
@@ -53,7 +47,7 @@ def pairs_within(points: DataFrame, centres: DataFrame, radius_m: float, how: st
     radius, size = literal(float(radius_m)), literal(max(2.0 * radius_m, 1.0))
     close_in_latitude = f"abs(lat - near_lat) <= {literal((radius_m + SLACK_M) / sphere.METRES_PER_DEGREE)}"
     condition = f"{close_in_latitude} AND {DISTANCE} <= {radius}"
-    pairs = _join_cells(in_cell(points, size), in_cells_around(centres, radius, size), condition, how)
+    pairs = join_cells(in_cell(points, size), in_cells_around(centres, radius, size), condition, how)
     return with_columns(pairs, distance_m=DISTANCE)
 
 
@@ -62,13 +56,13 @@ def sides_near(points: DataFrame, sides: DataFrame, radius_m: float) -> DataFram
 
     Long sides are followed in steps rather than boxed, so a pair can occur more than once.
     """
+    radius, size = literal(float(radius_m)), literal(1.5 * radius_m)
     span_m = f"{literal(sphere.METRES_PER_DEGREE)} * hypot(side.x2 - side.x1, side.y2 - side.y1)"
-    measured = with_columns(sides, _span=span_m, _n_steps=f"greatest(1, ceil({span_m} / {literal(float(radius_m))}))")
+    measured = with_columns(sides, _span=span_m, _n_steps=f"greatest(1, ceil({span_m} / {radius}))")
     lon, lat = point_along("side", "((_step - 0.5D) / _n_steps)")
     steps = with_columns(measured.selectExpr("*", "explode(sequence(1, _n_steps)) AS _step"), _lon=lon, _lat=lat)
-    size = literal(1.5 * radius_m)
-    spread = in_cells_around(steps, f"({literal(float(radius_m))} + _span / _n_steps / 2)", size, "_lon", "_lat")
-    return in_cell(points, size).join(never_broadcast(spread.select(*sides.columns, *CELL)), CELL).drop(*CELL)
+    spread = in_cells_around(steps, f"({radius} + _span / _n_steps / 2)", size, "_lon", "_lat")
+    return join_cells(in_cell(points, size), never_broadcast(spread.select(*sides.columns, *CELL)))
 
 
 def middle_and_spread() -> dict[str, str]:
@@ -77,39 +71,3 @@ def middle_and_spread() -> dict[str, str]:
     # No point is further away than along the middle parallel and then along a meridian.
     detour = f"(max(lon) - min(lon)) * abs(cos(radians({lat}))) + (max(lat) - min(lat))"
     return {"lon": lon, "lat": lat, "spread": f"({detour}) * {literal(sphere.METRES_PER_DEGREE / 2)}"}
-
-
-def nearest(points: DataFrame, key: str, targets: DataFrame, target_key: str, k: int, cell_m: float = 250.0) -> DataFrame:
-    """Each point's `k` nearest targets, however far, with `rank` and `distance_m`. Ties go to the least key.
-
-    The search is done once per occupied cell of `cell_m` rather than per point. It leaves each cell the short
-    list of targets that can be among the nearest of any point in it.
-    """
-    # Of the targets that share a place, only the first k can ever be chosen.
-    targets = pinned(top_rows(targets, ["near_lon", "near_lat"], [target_key], k).drop("rank"))
-    placed = with_columns(in_cell(points, literal(cell_m)), _cluster="struct(_row, _column)").drop(*CELL)
-    clusters = placed.groupBy("_cluster").agg(*named(**middle_and_spread()))
-    circumference = 360 * sphere.METRES_PER_DEGREE
-    n_sizes = math.ceil(math.log(circumference / cell_m, 4))
-    sizes = f"array({', '.join(literal(cell_m * 4.0**step) for step in range(1, n_sizes + 1))})"
-    pyramid = in_cell(targets.selectExpr("*", f"explode({sizes}) AS _size"), "_size", "near_lon", "near_lat")
-
-    # Up to k targets of every cell of every size give a first bound on the distance of the k-th nearest.
-    samples = in_cells_around(top_rows(pyramid, CELL, [target_key], k).drop("_row", "_column"), "_size / 2", "_size")
-    samples = samples.groupBy(*CELL).agg(*named(_samples="collect_list(struct(near_lon, near_lat))"))
-    to_sample = sphere.ground_distance("lon", "lat", "_t.near_lon", "_t.near_lat")
-    kth = f"get(sort_array(transform(_samples, _t -> {to_sample})), {k - 1})"
-    bounded = pinned(
-        look_up(in_cell(clusters.selectExpr("*", f"explode({sizes}) AS _size"), "_size"), samples, CELL)
-        .groupBy(*clusters.columns)
-        .agg(*named(_bound=f"least(min({kth}) + 2 * spread, {literal(circumference / 2)}) + {literal(SLACK_M)}"))
-    )
-
-    # All targets within that bound give the exact distance, and with it the short list.
-    searched = in_cells_around(bounded, "_bound", f"filter({sizes}, _s -> _s >= _bound)[0]", "lon", "lat")
-    in_reach = with_columns(_join_cells(searched, pyramid, f"{DISTANCE} <= _bound"), distance_m=DISTANCE)
-    exact = top_rows(in_reach, ["_cluster"], ["distance_m"], k).groupBy("_cluster").agg(*named(_kth="max(distance_m)"))
-    short_lists = look_up(in_reach, exact, "_cluster").where(f"distance_m <= _kth + 2 * spread + {literal(SLACK_M)}")
-
-    candidates = look_up(placed, short_lists.select("_cluster", *targets.columns), "_cluster")
-    return top_rows(with_columns(candidates, distance_m=DISTANCE), [key], ["distance_m", target_key], k).drop("_cluster")

@@ -22,14 +22,16 @@ def thin_rings(rings: DataFrame, tolerance: float) -> DataFrame:
         starts = np.searchsorted(ring, np.arange(len(batch) + 1))
         kept, errors = _keep(points, ring, starts, tolerance)
         places = pa.array(kept - starts[ring[kept]] + 1, pa.int32())
-        per_ring = [pa.ListArray.from_arrays(np.searchsorted(kept, starts), places), np.maximum.reduceat(errors, starts[:-1])]
-        return pa.StructArray.from_arrays(per_ring, ["kept", "max_error"])
+        kept_per_ring = pa.ListArray.from_arrays(np.searchsorted(kept, starts), places)
+        error_per_ring = np.maximum.reduceat(errors, starts[:-1])
+        return pa.StructArray.from_arrays([kept_per_ring, error_per_ring], ["kept", "max_error"])
 
     thinned = with_batch_column(rings, "_thinned", thin, "struct<kept: array<int>, max_error: double>", "ring")
     return thinned.select(*rings.columns, "_thinned.*")
 
 
 def _distance_to_side(point: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Positions are complex numbers, so the real part of a quotient is the fraction along the side."""
     along = np.divide(point - start, end - start, out=np.zeros_like(point), where=end != start).real
     return np.abs(point - start - along.clip(0, 1) * (end - start))
 

@@ -16,8 +16,13 @@ TILE = ["zoom", "tile_x", "tile_y"]
 EXTENT = 4096
 MARGIN = 64
 
-# Drawing commands and the geometry type, as numbered by the specification.
-_MOVE_TO, _LINE_TO, _CLOSE_PATH, _POLYGON = 1, 2, 7, 3
+# Drawing commands, the geometry type and the fields of each message, as numbered by the specification.
+_MOVE_TO, _LINE_TO, _CLOSE_PATH = 1, 2, 7
+_POLYGON = 3
+_TILE_LAYER = 3
+_LAYER_NAME, _LAYER_FEATURE, _LAYER_KEY, _LAYER_VALUE, _LAYER_EXTENT, _LAYER_VERSION = 1, 2, 3, 4, 5, 15
+_FEATURE_ID, _FEATURE_TAGS, _FEATURE_TYPE, _FEATURE_GEOMETRY = 1, 2, 3, 4
+_VALUE_INTEGER = 4
 
 
 def vector_tiles(
@@ -98,20 +103,32 @@ def _oriented(points: np.ndarray, ring: np.ndarray, polygon_of_ring: np.ndarray)
     return points[order], ring[order]
 
 
-def _commands(points: np.ndarray, ring: np.ndarray, polygon: np.ndarray, n_polygons: int) -> pa.Array:
-    """Each polygon's drawing commands, as packed variable-length integers."""
+def _commands(points: np.ndarray, ring: np.ndarray, polygon: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The integers that draw the rings, and the polygon that each belongs to.
+
+    Every point has five slots: "move to", the two coordinates, "line to" and "close". Only a ring's first point
+    fills the first and fourth, and only its last the fifth.
+    """
     opens, closes = np.diff(ring, prepend=-1) != 0, np.diff(ring, append=-1) != 0
-    moves = points - np.where((np.diff(polygon, prepend=-1) != 0)[:, None], 0, np.roll(points, 1, axis=0))
-    ones = np.ones(len(ring), np.int64)
-    line_to = _LINE_TO | (np.bincount(ring)[ring] - 1) << 3
-    slots = np.column_stack([ones * (_MOVE_TO | 1 << 3), moves << 1 ^ moves >> 63, line_to, ones * (_CLOSE_PATH | 1 << 3)])
-    used = np.column_stack([opens, ones, ones, opens, closes]).astype(bool)
-    septets = slots[used][:, None] >> np.arange(0, 35, 7)
-    written = (septets > 0) | (np.arange(5) == 0)
-    content = (septets & 127 | (septets > 127) << 7)[written].astype(np.uint8)
-    lengths = np.bincount(np.repeat(polygon, used.sum(axis=1)), written.sum(axis=1), n_polygons)
+    starts_polygon = np.diff(polygon, prepend=-1) != 0
+    moves = points - np.where(starts_polygon[:, None], 0, np.roll(points, 1, axis=0))
+    slots = np.empty((len(ring), 5), np.int64)
+    slots[:, 0] = _MOVE_TO | (1 << 3)
+    slots[:, 1:3] = (moves << 1) ^ (moves >> 63)
+    slots[:, 3] = _LINE_TO | ((np.bincount(ring)[ring] - 1) << 3)
+    slots[:, 4] = _CLOSE_PATH | (1 << 3)
+    used = np.column_stack([opens, np.ones((len(ring), 2), bool), opens, closes])
+    return slots[used], np.repeat(polygon, used.sum(axis=1))
+
+
+def _packed(numbers: np.ndarray, owner: np.ndarray, n_owners: int) -> pa.Array:
+    """Each owner's numbers as one run of variable-length integers, seven bits to a byte."""
+    septets = numbers[:, None] >> np.arange(0, 35, 7)
+    is_written = (septets > 0) | (np.arange(5) == 0)
+    content = ((septets & 127) | ((septets > 127) << 7))[is_written].astype(np.uint8)
+    lengths = np.bincount(owner, is_written.sum(axis=1), n_owners)
     offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), n_polygons, [None, pa.py_buffer(offsets), pa.py_buffer(content)])
+    return pa.Array.from_buffers(pa.binary(), n_owners, [None, pa.py_buffer(offsets), pa.py_buffer(content)])
 
 
 def _draw(polygons: pa.Array, zoom: pa.Array, tile_x: pa.Array, tile_y: pa.Array, grid: pa.Array) -> pa.Array:
@@ -123,28 +140,34 @@ def _draw(polygons: pa.Array, zoom: pa.Array, tile_x: pa.Array, tile_y: pa.Array
     points, ring = _clip((on_map * scale[polygon_of_ring[ring]] - corner[polygon_of_ring[ring]]) * EXTENT, ring)
     step = grid.to_numpy()[polygon_of_ring[ring], None]
     points, ring = _oriented(*_corners(np.rint(points / step).astype(np.int64) * step, ring), polygon_of_ring)
-    return _commands(points, ring, polygon_of_ring[ring], len(polygons))
+    return _packed(*_commands(points, ring, polygon_of_ring[ring]), len(polygons))
 
 
 def _varint(number: int) -> bytes:
-    number %= 2**64
-    return bytes([number]) if number < 128 else bytes([number & 127 | 128]) + _varint(number >> 7)
+    number, content = number % 2**64, bytearray()
+    while number > 127:
+        content.append(number & 127 | 128)
+        number >>= 7
+    content.append(number)
+    return bytes(content)
 
 
 def _field(number: int, value: int | bytes) -> bytes:
     """A protocol buffer field."""
     if isinstance(value, int):
-        return _varint(number << 3) + _varint(value)
-    return _varint(number << 3 | 2) + _varint(len(value)) + value
+        return b"%c%b" % (number << 3, _varint(value))
+    return b"%c%b%b" % (number << 3 | 2, _varint(len(value)), value)
 
 
 def _tile(layer: str, attribute: str, features: list[dict]) -> bytes:
-    """A tile message with one layer: its version, name, features, attribute key, attribute values and extent."""
-    values, messages = {}, []
+    """A tile message with one layer, whose features refer to their attribute's value by its place in a list."""
+    values = sorted({feature["value"] for feature in features} - {None})
+    tags = {value: _field(_FEATURE_TAGS, _varint(0) + _varint(place)) for place, value in enumerate(values)}
+    is_polygon = _field(_FEATURE_TYPE, _POLYGON)
+    content = [_field(_LAYER_VERSION, 2), _field(_LAYER_NAME, layer.encode()), _field(_LAYER_EXTENT, EXTENT)]
     for feature in features:
-        value = feature["value"]
-        tags = b"" if value is None else _field(2, _varint(0) + _varint(values.setdefault(value, len(values))))
-        messages.append(_field(2, _field(1, feature["id"]) + tags + _field(3, _POLYGON) + _field(4, feature["drawing"])))
-    opening = [_field(15, 2), _field(1, layer.encode())]
-    closing = [_field(3, attribute.encode()), *(_field(4, _field(4, value)) for value in values), _field(5, EXTENT)]
-    return _field(3, b"".join([*opening, *messages, *closing]))
+        identity = _field(_FEATURE_ID, feature["id"]) + tags.get(feature["value"], b"")
+        content.append(_field(_LAYER_FEATURE, identity + is_polygon + _field(_FEATURE_GEOMETRY, feature["drawing"])))
+    content.append(_field(_LAYER_KEY, attribute.encode()))
+    content += [_field(_LAYER_VALUE, _field(_VALUE_INTEGER, value)) for value in values]
+    return _field(_TILE_LAYER, b"".join(content))

@@ -6,13 +6,14 @@ from mapstrata.frames import named, side_by_side, union_all
 from mapstrata.functions.sql import literal, quoted, struct_of
 from mapstrata.functions.text import is_blank
 from mapstrata.functions.typed import typed_as_declared
-from mapstrata.plans.air import SENSORS
+from mapstrata.plans.air import DECLARED_NAMES, SENSORS
 from mapstrata.plans.importer import write_table
 from mapstrata.plans.register import BUILDINGS
 from mapstrata.plans.roads import ROADS
 from mapstrata.plans.trees import ELMS, MONUMENTAL_TREES
 from mapstrata.sinks.layers import read_layers
 from mapstrata.sinks.store import Store, Target
+from mapstrata.sources.datasets import CSV_FIELDS
 from mapstrata.sources.descriptions import layer_descriptions, read_specs
 from mapstrata.sources.inputs import Inputs, Source
 from mapstrata.sources.records import readable
@@ -42,24 +43,25 @@ def _declared_once(spec: LayerSpec) -> list[FieldSpec]:
     return list({field.name: field for field in spec.fields}.values())
 
 
-def _checked_values(records: DataFrame, spec: LayerSpec) -> DataFrame:
+def _checked_values(inputs: Inputs, dataset: str, spec: LayerSpec) -> DataFrame:
     """One row per record and declared field: its `text`, and whether that `is_failure` for the declared type."""
-    columns = {column.lower() for column in records.columns} - {"record_no", "dataset", "file_name"}
+    columns = {name.lower(): quoted(own) for own in CSV_FIELDS[dataset] for name in (own, DECLARED_NAMES.get(own, own))}
     checks = []
     for field in _declared_once(spec):
-        text = quoted(field.name) if field.name.lower() in columns else literal(None)
+        text = columns.get(field.name.lower(), literal(None))
         failed = f"{text} IS NOT NULL AND {typed_as_declared(text, field.type)} IS NULL"
         checks.append(struct_of(field=literal(field.name), text=text, is_failure=failed))
     per_field = f"CAST(array({', '.join(checks)}) AS ARRAY<STRUCT<field: STRING, text: STRING, is_failure: BOOLEAN>>)"
+    records = readable(inputs.csv(dataset))
     return records.selectExpr(f"{literal(spec.name)} AS layer", "record_no", f"inline({per_field})")
 
 
 def layer_field_validation(spark: SparkSession, source: Source, store: Target = None) -> DataFrame:
     """Count the CSV values that do and don't fit their layer's declared types. Failures go to `field_failures`."""
     inputs = Inputs.of(spark, source)
-    importers = {importer.layers[0]: importer for importer in (SENSORS, ELMS, MONUMENTAL_TREES)}
-    specs = read_specs(inputs.records("layer_spec"), importers)
-    values = union_all(_checked_values(readable(importers[name].extract(inputs)), spec) for name, spec in specs.items())
+    datasets = {importer.layers[0]: importer.reads[0] for importer in (SENSORS, ELMS, MONUMENTAL_TREES)}
+    specs = read_specs(inputs.records("layer_spec"), datasets)
+    values = union_all(_checked_values(inputs, datasets[name], spec) for name, spec in specs.items())
     failures = write_table(spark, store, "field_failures", values.where("is_failure").drop("is_failure"))
     counts = named(
         n_valid="count(text) - count_if(is_failure)",

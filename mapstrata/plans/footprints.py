@@ -7,7 +7,7 @@ from mapstrata.functions import rings as planar
 from mapstrata.functions.geometry import geometry_columns
 from mapstrata.functions.projection import lon_lat
 from mapstrata.functions.sql import let, struct_of
-from mapstrata.operators.geometries import with_grid_polygons
+from mapstrata.operators.geometries import with_polygons
 from mapstrata.operators.outlines import even_odd_outlines
 from mapstrata.operators.ring_faults import with_findings
 from mapstrata.plans.importer import write_table
@@ -50,7 +50,8 @@ def repaired_footprints(inputs: Inputs) -> DataFrame:
 
     tidied = let("_corners", planar.corners("geovlak[0]"), planar.closed("_corners"))
     ring = f"CASE WHEN size(faults) = 0 THEN geovlak[0] WHEN findings IS NOT NULL THEN {tidied} END"
-    simple = with_columns(with_columns(buildings.where(f"NOT ({is_tangled})"), ring=ring), area=planar.signed_area("ring"))
+    simple = with_columns(buildings.where(f"NOT ({is_tangled})"), ring=ring)
+    simple = with_columns(simple, area=planar.signed_area("ring"))
     turned = f"IF(abs(area) >= {LEAST_AREA_M2}, array(array(IF(area > 0, ring, reverse(ring)))), NULL)"
     return union_all([simple.select(*kept, *named(polygons=turned)), traced])
 
@@ -74,7 +75,7 @@ def footprint_repair(spark: SparkSession, source: Source) -> DataFrame:
         area_m2=planar.enclosed_area("flatten(polygons)"),
     )
     report = ["id", "outcome", "faults", "n_polygons", "area_m2", *geometry_columns()]
-    return with_grid_polygons(described).selectExpr(*report)
+    return with_polygons(described).selectExpr(*report)
 
 
 def building_footprint_metrics(spark: SparkSession, source: Source) -> DataFrame:

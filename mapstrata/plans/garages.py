@@ -8,8 +8,9 @@ from mapstrata.functions.typed import finite, utc_hour
 from mapstrata.operators.features import data_without, to_features
 from mapstrata.operators.fields import apply_field_specs
 from mapstrata.operators.geometries import with_lon_lat, with_point
+from mapstrata.operators.nearest import nearest
 from mapstrata.operators.ordering import descending, distinct_on
-from mapstrata.operators.proximity import nearest, pairs_within
+from mapstrata.operators.proximity import pairs_within
 from mapstrata.plans.importer import Importer
 from mapstrata.plans.register import unit_points
 from mapstrata.plans.trees import elm_points, monumental_points

@@ -1,12 +1,16 @@
-"""What lies in each neighbourhood."""
+"""What lies in each neighbourhood. Records with the very same shape are worked on once, as one outline."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mapstrata.frames import named, union_all, with_columns
+from mapstrata.frames import named, pinned, union_all, with_columns
+from mapstrata.functions.rings import fingerprint
 from mapstrata.functions.sphere import side_ground_length
+from mapstrata.functions.text import is_blank
 from mapstrata.operators.containment import ShapeIndex
 from mapstrata.operators.geometries import reprojected
 from mapstrata.operators.grid import SMALLEST_CELL_DEGREES, SMALLEST_CELL_M
+from mapstrata.operators.joins import look_up
+from mapstrata.plans.postcodes import PREFIXES, unit_postcodes
 from mapstrata.plans.regions import neighbourhood_shapes
 from mapstrata.plans.register import building_points, unit_points
 from mapstrata.plans.roads import road_sides
@@ -14,6 +18,17 @@ from mapstrata.plans.trees import elm_points
 from mapstrata.sources.inputs import Inputs, Source
 
 
+def _records(inputs: Inputs) -> DataFrame:
+    return with_columns(neighbourhood_shapes(inputs), outline=fingerprint("rings"), buurt_code="bu_code")
+
+
+def neighbourhood_outlines(inputs: Inputs) -> DataFrame:
+    """Each distinct `outline` with its `rings`, its `n_records`, and the first of those as `region`."""
+    region = "struct(record_no AS region_no, buurt_code, wk_code AS wijk_code, gm_code AS gemeente_code)"
+    summary = named(rings="first(rings)", n_records="count(*)", region=f"min({region})")
+    return pinned(_records(inputs).groupBy("outline").agg(*summary))
+
+
 def lon_lat_index(shapes: DataFrame) -> ShapeIndex:
     """An index of grid shapes for data in lon/lat. Shapes are converted vertex by vertex; sides stay straight."""
     return ShapeIndex.build(reprojected(shapes, "rings"), SMALLEST_CELL_DEGREES)
@@ -22,49 +37,54 @@ def lon_lat_index(shapes: DataFrame) -> ShapeIndex:
 def unit_neighbourhoods(spark: SparkSession, source: Source) -> DataFrame:
     """Place every unit in the neighbourhood, district and municipality around its point; the first record wins."""
     inputs = Inputs.of(spark, source)
-    region = "struct(record_no AS region_no, bu_code AS buurt_code, wk_code AS wijk_code, gm_code AS gemeente_code)"
-    index = ShapeIndex.build(neighbourhood_shapes(inputs).selectExpr(f"{region} AS region", "rings"), SMALLEST_CELL_M)
-    located = index.locate(unit_points(inputs), "x", "y", "left")
-    placed = located.groupBy("id").agg(*named(n_matches="count(region)", region="min(region)"))
-    return placed.select("id", "n_matches", "region.*")
+    index = ShapeIndex.build(neighbourhood_outlines(inputs).drop("outline"), SMALLEST_CELL_M)
+    units = unit_points(inputs).select("id", "x", "y")
+    # Flats share a point, which is tested only once.
+    located = index.locate(units.select("x", "y").distinct(), "x", "y")
+    places = located.groupBy("x", "y").agg(*named(n_matches="sum(n_records)", region="min(region)"))
+    return look_up(units, places, ["x", "y"], "left").select("id", "n_matches", "region.*").fillna(0, "n_matches")
+
+
+def postcode_neighbourhood_shares(spark: SparkSession, source: Source, level: str = "pc4") -> DataFrame:
+    """How the units of each postcode area divide over the neighbourhoods, to convert figures between the two.
+
+    Units that lie in no neighbourhood have a row with a null `region_no`, so an area's shares add up to 1.
+    """
+    coded = unit_postcodes(Inputs.of(spark, source)).where(f"NOT {is_blank('postcode')}")
+    members = coded.select("id", *named(postcode=PREFIXES[level])).distinct()
+    placed = members.join(unit_neighbourhoods(spark, source), "id")
+    counts = pinned(placed.groupBy("postcode", "region_no", "buurt_code").agg(*named(n_units="count(*)")))
+    totals = counts.groupBy("postcode").agg(*named(total="sum(n_units)"))
+    return with_columns(look_up(counts, totals, "postcode"), share="n_units / total").drop("total")
 
 
 def neighbourhood_profile(spark: SparkSession, source: Source) -> DataFrame:
     """The units, buildings, mean building year and elms of every neighbourhood, and its elms per 100 residents."""
     inputs = Inputs.of(spark, source)
-    neighbourhoods = neighbourhood_shapes(inputs)
-    shapes = neighbourhoods.select("record_no", "rings")
-    units = with_columns(unit_points(inputs), kind="'unit'")
-    buildings = with_columns(building_points(inputs), kind="'building'")
-    elms = elm_points(inputs).selectExpr("lon", "lat", "'elm' AS kind")
+    outlines = neighbourhood_outlines(inputs).select("outline", "rings")
+    units = unit_points(inputs).groupBy("x", "y").agg(*named(n_units="count(*)"))
+    others = union_all([with_columns(building_points(inputs), is_building="true"), elm_points(inputs)])
+    others = others.groupBy("lon", "lat").agg(
+        *named(n_buildings="count(is_building)", n_elms="count(record_no)", n_dated="count(year)", years="sum(year)")
+    )
     located = [
-        ShapeIndex.build(shapes, SMALLEST_CELL_M).locate(units, "x", "y"),
-        lon_lat_index(shapes).locate(union_all([buildings, elms]), "lon", "lat"),
+        ShapeIndex.build(outlines, SMALLEST_CELL_M).locate(units, "x", "y"),
+        lon_lat_index(outlines).locate(others, "lon", "lat"),
     ]
-    counts = {f"n_{kind}s": f"count_if(kind = '{kind}')" for kind in ("unit", "building", "elm")}
-    contents = union_all(located).groupBy("record_no").agg(*named(**counts, mean_year="avg(year)"))
-    return (
-        neighbourhoods.join(contents, "record_no", "left")
-        .fillna(0, list(counts))
-        .selectExpr(
-            "record_no",
-            "bu_code AS buurt_code",
-            "n_units",
-            "n_buildings",
-            "mean_year",
-            "n_elms",
-            "IF(aant_inw > 0, 100 * n_elms / aant_inw, NULL) AS elms_per_100",
-        )
-    )
+    counts = {count: f"sum({count})" for count in ("n_units", "n_buildings", "n_elms")}
+    summary = named(**counts, mean_year="try_divide(sum(years), sum(n_dated))")
+    contents = union_all(located).groupBy("outline").agg(*summary)
+    profiles = look_up(_records(inputs), contents, "outline", "left").fillna(0, list(counts))
+    per_100 = named(elms_per_100="IF(aant_inw > 0, 100 * n_elms / aant_inw, NULL)")
+    return profiles.select("record_no", "buurt_code", "n_units", "n_buildings", "mean_year", "n_elms", *per_100)
 
 
 def road_length_by_neighbourhood(spark: SparkSession, source: Source) -> DataFrame:
     """The length of all roads, and of numbered roads, within every neighbourhood. Roads are cut at its borders."""
     inputs = Inputs.of(spark, source)
-    neighbourhoods = neighbourhood_shapes(inputs)
     sides = road_sides(inputs).groupBy("side").agg(*named(n="count(*)", n_numbered="count(wegnummer)"))
-    pieces = lon_lat_index(neighbourhoods.select("record_no", "rings")).clip(sides)
+    pieces = lon_lat_index(neighbourhood_outlines(inputs).select("outline", "rings")).clip(sides)
     sums = named(length_m="sum(metres * n)", numbered_m="sum(metres * n_numbered)")
-    lengths = with_columns(pieces, metres=side_ground_length("side")).groupBy("record_no").agg(*sums)
-    regions = neighbourhoods.selectExpr("record_no", "bu_code AS buurt_code")
-    return regions.join(lengths, "record_no", "left").fillna(0.0, ["length_m", "numbered_m"])
+    lengths = with_columns(pieces, metres=side_ground_length("side")).groupBy("outline").agg(*sums)
+    measured = look_up(_records(inputs), lengths, "outline", "left")
+    return measured.select("record_no", "buurt_code", "length_m", "numbered_m").fillna(0.0)

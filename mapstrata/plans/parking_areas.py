@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from mapstrata.frames import evaluate_once, named, pinned, union_all, with_columns
 from mapstrata.functions import geometry
 from mapstrata.functions.keys import composite_key
+from mapstrata.functions.rings import fingerprint
 from mapstrata.functions.sql import literal
 from mapstrata.functions.text import is_blank
 from mapstrata.functions.typed import in_force_at, typed_integer, typed_local_time
@@ -215,7 +216,7 @@ def units_in_parking_areas(spark: SparkSession, source: Source) -> DataFrame:
     Repeated outlines and units that share a point are each tested once, and counted by their number.
     """
     inputs = Inputs.of(spark, source)
-    digest = "IF(parts.type IN ('Polygon', 'MultiPolygon'), unhex(sha1(string(parts.polygons))), NULL) AS outline"
+    digest = f"IF(parts.type IN ('Polygon', 'MultiPolygon'), {fingerprint('parts.polygons')}, NULL) AS outline"
     outlines = pinned(_area_outlines(inputs).selectExpr("record_no", "area_key", "problem", "parts.polygons", digest))
     distinct = require_value(outlines, "outline").groupBy("outline")
     distinct = distinct.agg(*named(copies="count(*)", polygons="first(polygons)"))

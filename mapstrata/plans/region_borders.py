@@ -7,7 +7,7 @@ from mapstrata.functions import rings as planar
 from mapstrata.functions.text import is_blank
 from mapstrata.functions.typed import non_negative
 from mapstrata.operators.features import to_features
-from mapstrata.operators.geometries import with_grid_polygons, with_grid_rings
+from mapstrata.operators.geometries import with_polygons, with_rings
 from mapstrata.operators.grid import SMALLEST_CELL_M
 from mapstrata.operators.outlines import union_outlines
 from mapstrata.operators.overlay import overlap_areas
@@ -42,7 +42,7 @@ def region_dissolve(spark: SparkSession, source: Source) -> DataFrame:
     outlines = with_columns(outlines, polygons="coalesce(polygons, array())")
     rings = "flatten(polygons)"
     measured = with_columns(outlines, area_m2=planar.enclosed_area(rings), perimeter_m=planar.perimeter(rings))
-    return with_grid_polygons(measured).select("wk_code", "n_records", "area_m2", "perimeter_m", "geometry.geojson")
+    return with_polygons(measured).select("wk_code", "n_records", "area_m2", "perimeter_m", "geometry.geojson")
 
 
 def region_edition_crosswalk(spark: SparkSession, source: Source, least_overlap_m2: float = 1.0) -> DataFrame:
@@ -70,7 +70,7 @@ def region_simplify(
     thinned = pinned(thin_rings(shapes.selectExpr(*identity, "posexplode(rings) AS (index, ring)"), tolerance_m))
     remaining = with_columns(thinned, ring="transform(kept, _place -> element_at(ring, _place))")
     regions = remaining.groupBy(identity).agg(*named(rings="sort_array(collect_list(struct(index, ring))).ring"))
-    features = to_features(with_grid_rings(regions), layer, "record_no", "title", "struct(admn_level, code)")
+    features = to_features(with_rings(regions), layer, "record_no", "title", "struct(admn_level, code)")
     replace_layer(Store.of(spark, store), LayerSpec(layer, omit_nulls=True), features)
     report = named(ring_no="index + 1", n_before="size(ring)", n_after="size(kept)", max_error_m="max_error")
     return thinned.select("record_no", *report, "kept")

@@ -6,6 +6,7 @@ from mapstrata.frames import cached, named, with_columns
 from mapstrata.functions.rings import bounds, signed_area
 from mapstrata.functions.text import is_blank
 from mapstrata.functions.typed import non_negative, typed_integer
+from mapstrata.operators.joins import look_up
 from mapstrata.operators.ordering import distinct_on
 from mapstrata.plans.importer import write_table
 from mapstrata.plans.regions import CENSUS_DATASETS, IS_CENSUS, OWN_CODE, OWN_NAME, unpack_regions, with_region_id
@@ -57,6 +58,18 @@ def region_id_collisions(spark: SparkSession, source: Source) -> DataFrame:
     return regions.groupBy("region_id").agg(*summary).where("n_records > 1")
 
 
+def region_hierarchy_gaps(spark: SparkSession, source: Source) -> DataFrame:
+    """Districts and neighbourhoods whose code for a level above them is `blank` or `unknown` at that level."""
+    records = Inputs.of(spark, source).table("region_shapes").where(IS_CENSUS)
+    parent = ["parent_dataset", "parent_code"]
+    known = records.selectExpr("dataset", OWN_CODE).toDF(*parent).distinct()
+    upward = f"stack(2, 'gemeente', gm_code, 'wijk', wk_code) AS ({', '.join(parent)})"
+    links = records.selectExpr("record_no", "dataset", f"{OWN_CODE} AS code", upward)
+    links = links.where("dataset NOT IN ('gemeente', parent_dataset)")
+    gaps = look_up(links, known.where(f"NOT {is_blank('parent_code')}"), parent, "left_anti")
+    return gaps.select(*links.columns, *named(gap=f"IF({is_blank('parent_code')}, 'blank', 'unknown')"))
+
+
 def region_statistics_reconcile(spark: SparkSession, source: Source) -> DataFrame:
     """The published residents of each municipality and district beside the sum over its neighbourhoods."""
     records = with_columns(

@@ -6,7 +6,7 @@ other. Both kinds of source give the same lower-case column names.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mapstrata.frames import named, with_columns
+from mapstrata.frames import named, side_by_side, with_columns
 from mapstrata.functions import keys
 from mapstrata.functions.geometry import geometry_columns
 from mapstrata.functions.rings import has_shape
@@ -14,7 +14,8 @@ from mapstrata.functions.text import is_blank
 from mapstrata.functions.typed import typed_integer, typed_number
 from mapstrata.operators.features import attach, build_layer, local_id, to_attachments, to_features
 from mapstrata.operators.fields import drop_empty_keys, rename_fields
-from mapstrata.operators.geometries import with_grid_rings
+from mapstrata.operators.geometries import with_rings
+from mapstrata.operators.ordering import distinct_on
 from mapstrata.plans.importer import Importer, write_table
 from mapstrata.sinks.layers import append_layer, create_layer, read_layer, replace_layer
 from mapstrata.sinks.store import Store, Target
@@ -117,7 +118,7 @@ def _figure_attachments(unpacked: DataFrame, spec: LayerSpec) -> DataFrame:
 
 
 def _boundary_features(unpacked: DataFrame, spec: LayerSpec) -> DataFrame:
-    return region_features(with_grid_rings(shape_records(unpacked)), spec.name)
+    return region_features(with_rings(shape_records(unpacked)), spec.name)
 
 
 REGIONS = Importer((REGIONS_LAYER,), tuple(LEVELS), unpack_regions, _boundary_features, omit_nulls=True)
@@ -139,6 +140,25 @@ def region_statistics_layer(spark: SparkSession, source: Source, store: Target =
     )
 
 
+def census_map(spark: SparkSession, source: Source, store: Target = None) -> DataFrame:
+    """Load the boundaries and the figures, and link them by global id: each region's outline with its key figures.
+
+    Where records share an id, land goes before water and a later archive before an earlier one. The outline is
+    that of the same record, so a repeated delivery multiplies nothing.
+    """
+    store = Store.of(spark, store)
+    regions, figures = side_by_side(spark, lambda importer: importer.run(spark, source, store), (REGIONS, STATISTICS))
+    chosen = distinct_on(figures, ["object_id"], ["data.water <=> 'JA'", "archive_no DESC", "ordinal"])
+    linked = attach(chosen, regions).where("feature.archive_no = attachment.archive_no")
+    return linked.where("feature.ordinal = attachment.ordinal").selectExpr(
+        "object_id",
+        "feature.title",
+        "feature.data.admn_level",
+        *(f"attachment.data.{name}" for name in (*_KEY_INTEGERS, *_KEY_NUMBERS)),
+        *geometry_columns("feature.geometry"),
+    )
+
+
 def region_statistics_attach(spark: SparkSession, source: Source, store: Target = None) -> DataFrame:
     """Pair census figures with every region of their id. Those that find none go to `orphans/region_statistics`."""
     records = Inputs.of(spark, source).table("region_shapes").where(IS_CENSUS)
@@ -170,7 +190,7 @@ def layer_append(spark: SparkSession, source: Source, store: Target = None, laye
         "landsgrens": [],
     }
     store, records = Store.of(spark, store), Inputs.of(spark, source).table("region_shapes")
-    regions = with_grid_rings(rename_fields(with_columns(records, title=OWN_NAME, admn_level=LEVEL), _READABLE_NAMES))
+    regions = with_rings(rename_fields(with_columns(records, title=OWN_NAME, admn_level=LEVEL), _READABLE_NAMES))
     create_layer(store, LayerSpec(layer, omit_nulls=True))
     for dataset, codes in codes_by_dataset.items():
         batch, data = regions.where(f"dataset = '{dataset}'"), f"struct({', '.join(['admn_level', *codes])})"
@@ -195,7 +215,7 @@ def custom_layer_hook(
     """Load a layer of household sizes per neighbourhood. It shows how `build_layer` takes a user's own rule."""
     store, records = Store.of(spark, store), Inputs.of(spark, source).table("region_shapes")
     renames = {"bu_code": "code", "bu_naam": "name", "aant_inw": "residents", "aantal_hh": "households"}
-    neighbourhoods = with_grid_rings(records.where("dataset = 'buurt'"))
+    neighbourhoods = with_rings(records.where("dataset = 'buurt'"))
     replace_layer(store, LayerSpec(layer), build_layer(neighbourhoods, layer, list(renames), renames, household_rule))
     attributes = [f"data.{name}" for name in ("residents", "households", "household_size")]
     return read_layer(store, layer).select("record_no", "id", "title", *attributes)

@@ -60,7 +60,7 @@ def garage_road_reach(spark: SparkSession, source: Source, reach_m: float = 1000
     ends = {"a": _junction("lines[0][0]"), "b": _junction("element_at(element_at(lines, -1), -1)")}
     segments = pinned(road_lines(inputs).select("wvk_id", *named(**ends, length=ground_length("lines"))))
     junctions = segments.selectExpr("wvk_id", "inline(array(a, b))")
-    near = pairs_within(junctions.drop("wvk_id"), garage_places(inputs), snap_m)
+    near = pairs_within(junctions.drop("wvk_id").distinct(), garage_places(inputs), snap_m)
     starts = distinct_on(near, ["garage_id"], ["distance_m", "lon", "lat"]).selectExpr("node", "garage_id AS source")
 
     # Strips some 14 km high, read from west to east, keep nearby links in the same block.

@@ -9,9 +9,9 @@ from pyspark.sql.types import StructType
 
 from mapstrata.frames import named, side_by_side, union_all
 from mapstrata.functions.sql import literal
-from mapstrata.plans import air, garages, parking_areas, postcodes, regions, register, trees
+from mapstrata.plans import air, garages, parking_areas, postcodes, regions, register, roads, trees
 from mapstrata.plans.importer import Importer
-from mapstrata.sinks.layers import layer_counts, layer_table, read_layer, read_spec, rejects_table
+from mapstrata.sinks.layers import layer_counts, layer_names, layer_table, read_layer, read_spec, rejects_table
 from mapstrata.sinks.store import Store, Table, Target
 from mapstrata.sources.descriptions import read_specs
 from mapstrata.sources.inputs import Inputs, Source
@@ -71,7 +71,10 @@ def run_importers(
 
 
 def register_import_run(spark: SparkSession, source: Source, store: Target = None) -> DataFrame:
-    """Reload all seven register layers, and report what the store then holds for each."""
+    """Reload all seven register layers, and report what the store then holds for each.
+
+    The command `import-register` runs this with the inputs and store of a configuration file.
+    """
     store = Store.of(spark, store)
     run_importers("register", REGISTER_IMPORTERS, Inputs.of(spark, source), store)
 
@@ -91,7 +94,10 @@ def file_import_run(
     base_uri: str = DEFAULT_BASE_URI,
     endpoint_code: str = DEFAULT_ENDPOINT_CODE,
 ) -> DataFrame:
-    """Reload the layers that come from files, or `only` some, and account for every input record."""
+    """Reload the layers that come from files, or `only` some, and account for every input record.
+
+    The command `import-files` runs this with the tables, folders and store of a configuration file.
+    """
     inputs, store = Inputs.of(spark, source), Store.of(spark, store)
     layers = list(dict.fromkeys(only or FILE_IMPORTERS))
     if unknown := [layer for layer in layers if layer not in FILE_IMPORTERS]:
@@ -110,3 +116,15 @@ def file_import_run(
         return rows.agg(*named(layer=literal(layer), title=literal(read_spec(store, layer).title), **counts))
 
     return union_all(map(report, layers))
+
+
+def layer_inventory(spark: SparkSession, source: Source, store: Target = None) -> DataFrame:
+    """Load whichever standard layers the store lacks, then count the objects and distinct ids of all its layers.
+
+    Fewer ids than objects means that some ids are missing or repeated, and attachments would fan out over them.
+    """
+    store = Store.of(spark, store)
+    standard, present = (*REGISTER_IMPORTERS, roads.ROADS, *FILE_IMPORTERS.values()), set(layer_names(store))
+    if lacking := [importer for importer in standard if not present.issuperset(importer.layers)]:
+        run_importers("inventory", lacking, Inputs.of(spark, source), store)
+    return layer_counts(store, layer_names(store), distinct_ids=True)

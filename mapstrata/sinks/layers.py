@@ -26,7 +26,7 @@ def layer_table(store: Store, layer: str | LayerSpec, part_by: str | None = None
 
 def layer_names(store: Store) -> list[str]:
     """The layers that the store holds."""
-    return [name for name in store.files.names(f"{store.root}/layers") if layer_table(store, name).current()]
+    return [name.removeprefix("layers/") for name in store.table_names("layers/")]
 
 
 def create_layer(store: Store, spec: LayerSpec) -> None:

@@ -89,7 +89,8 @@ class Table:
     def unused_folders(self) -> list[str]:
         """The folders of earlier versions and failed writes. Ask only while nothing writes to the table."""
         used = {folder.partition("/")[0] for folders in self._required().folders.values() for folder in folders}
-        return [f"{self.path}/data/{name}" for name in self.store.files.names(f"{self.path}/data") if name not in used]
+        written = self.store.files.folder_names(f"{self.path}/data")
+        return [f"{self.path}/data/{name}" for name in written if name not in used]
 
     def read(self, parts: Iterable[object] | None = None) -> DataFrame:
         """The whole table, or only the given parts."""
@@ -181,7 +182,7 @@ class Table:
         writer.save(target, self.file_format, partitionBy=[_PART_COLUMN] if self.part_by else None)
         if not self.part_by:
             return {_WHOLE: [folder]}, counter.get["n"]
-        names = [name for name in self.store.files.names(target) if name.startswith(f"{_PART_COLUMN}=")]
+        names = [name for name in self.store.files.folder_names(target) if name.startswith(f"{_PART_COLUMN}=")]
         return {unquote(name.partition("=")[2]): [f"{folder}/{name}"] for name in names}, counter.get["n"]
 
     def _version_path(self, number: int) -> str:
@@ -213,6 +214,14 @@ class Store:
     def table(self, name: str, part_by: str | None = None) -> Table:
         return Table(self, name, part_by)
 
+    def table_names(self, folder: str = "") -> list[str]:
+        """The names of all tables, or of those under a folder such as `layers/`."""
+        found = []
+        for name in (folder + name for name in self.files.folder_names(f"{self.root}/{folder}")):
+            if _TABLE_NAME.fullmatch(name):
+                found += [name] if self.table(name).current() else self.table_names(f"{name}/")
+        return found
+
 
 # What every job that writes accepts as its `store` argument.
 Target = str | os.PathLike | Store | None

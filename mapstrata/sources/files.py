@@ -5,11 +5,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from mapstrata.frames import named, with_columns
-from mapstrata.functions.geometry import make_parts, parts_from_geojson, parts_to_geometry, parts_to_lon_lat
+from mapstrata.functions.geometry import parts_from_geojson, parts_to_geometry
 from mapstrata.functions.projection import GRID_SRID
-from mapstrata.functions.rings import has_shape, nest_rings
 from mapstrata.functions.sql import literal, quoted
 from mapstrata.functions.text import is_blank, matches
+from mapstrata.operators.geometries import with_rings
 from mapstrata.operators.ordering import running_total
 from mapstrata.sources.records import parse_feature_collections, parse_odata, parse_xml_rows, readable
 from mapstrata.sources.shapefiles import shape_records, unpack_archives
@@ -115,9 +115,4 @@ def read_shapefiles(
     """One row per record of the readable zip files, with the attributes in `types` and a `geometry` in lon/lat."""
     records = shape_records(unpack_archives(archive_records(spark, path, "shapefiles"), types, geometry))
     columns = ["file_name", "ordinal", *named(**_typed_fields("", types))]
-    if not geometry:
-        return records.select(*columns)
-    surface = make_parts("IF(size(polygons) = 1, 'Polygon', 'MultiPolygon')", polygons="polygons")
-    records = with_columns(records, polygons=f"IF({has_shape('rings')}, {nest_rings('rings')}, NULL)")
-    records = with_columns(records, parts=parts_to_lon_lat(surface, srid))
-    return records.select(*columns, *named(geometry=parts_to_geometry("parts")))
+    return with_rings(records, srid).select(*columns, "geometry") if geometry else records.select(*columns)

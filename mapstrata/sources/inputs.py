@@ -7,11 +7,12 @@ from dataclasses import dataclass, field
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, StructType
+from pyspark.sql.types import AtomicType, StructField, StructType
 
 from mapstrata.filesystem import FileSystem
 from mapstrata.frames import side_by_side, union_all
 from mapstrata.functions.sql import literal
+from mapstrata.operators.fields import cast_fields
 from mapstrata.sources import files
 from mapstrata.sources.database import Database
 from mapstrata.sources.datasets import ARCHIVE_DATASETS, CSV_FIELDS, TABLE_OF_DATASET, XML_TAGS
@@ -92,13 +93,9 @@ class Inputs:
         """Cast a relation to the table's columns. JDBC has no nested types, so points and rings come as JSON."""
         declared = StructType.fromDDL(SCHEMAS[name])
         rows = self.database.read_relation(self.spark, name, split_by=declared.names[0])
-        columns = [
-            F.col(column.name).cast(column.dataType)
-            if isinstance(column.dataType, AtomicType)
-            else F.from_json(column.name, column.dataType)
-            for column in declared
-        ]
-        return rows.select(columns).toDF(*declared.names)
+        flat = {column.name: column.dataType.simpleString() for column in declared if _is_flat(column)}
+        nested = {column.name: F.from_json(column.name, column.dataType) for column in declared if not _is_flat(column)}
+        return cast_fields(rows, flat).withColumns(nested).select(declared.names)
 
     def _folder_records(self, dataset: str) -> DataFrame:
         place = (self.spark, self.folders[dataset], dataset)
@@ -111,5 +108,9 @@ class Inputs:
         return files.document_records(*place)
 
 
+def _is_flat(column: StructField) -> bool:
+    return isinstance(column.dataType, AtomicType)
+
+
 # What every job accepts as its second argument.
 Source = str | os.PathLike | Inputs

@@ -44,7 +44,9 @@ def parse_csv(records: DataFrame, fields: Sequence[str]) -> DataFrame:
     return _with_problem(parsed, records, "_values IS NOT NULL", "_values.*")
 
 
-def parse_feature_collections(records: DataFrame, properties: Sequence[str], geometry_type: str = "STRING") -> DataFrame:
+def parse_feature_collections(
+    records: DataFrame, properties: Sequence[str], geometry_type: str = "STRING"
+) -> DataFrame:
     """Add `features`: each one's `id`, `geometry` and the named `properties`. Any JSON object is readable.
 
     Values arrive as text whatever their JSON type. So does the geometry, unless a struct type is given for it.
@@ -53,7 +55,8 @@ def parse_feature_collections(records: DataFrame, properties: Sequence[str], geo
     feature = f"STRUCT<id: STRING, geometry: {geometry_type}, properties: STRUCT<{property_types}>>"
     at_once = f"from_json(body, {literal(f'features ARRAY<{feature}>')}).features"
     # A single entry that is no object voids the whole array above; the others are then read one by one.
-    one_by_one = f"transform(from_json(body, 'features ARRAY<STRING>').features, _f -> from_json(_f, {literal(feature)}))"
+    entries = "from_json(body, 'features ARRAY<STRING>').features"
+    one_by_one = f"transform({entries}, _entry -> from_json(_entry, {literal(feature)}))"
     features = f"IF({is_json_object('body')}, coalesce({at_once}, {one_by_one}, array()), NULL)"
     return _with_problem(evaluate_once(records, features=features), records, "features IS NOT NULL", "features")
 

@@ -24,6 +24,7 @@ class FeedJob(ABC):
     name: ClassVar[str]
     feed_table: ClassVar[str]
     refresh_seconds = 60
+    n_buckets = 8
 
     def __init__(self, spark: SparkSession, source: Source, store: Target = None) -> None:
         self.inputs = Inputs.of(spark, source)
@@ -64,6 +65,10 @@ class FeedJob(ABC):
         """A table that only this job uses."""
         return self.store.table(f"streams/{self.name}/{name}", part_by)
 
+    def buckets(self, key: str) -> str:
+        """Parts for a table that is keyed by object rather than by time. A large bucket spreads over many files."""
+        return f"pmod(xxhash64({key}), {self.n_buckets})"
+
     def set_aside(self, parsed: DataFrame, mark: str | None) -> None:
         """Add a batch's unreadable records to the job's rejects."""
         append_compactly(rejects_table(self.store, self.name), rejected(parsed), mark)
@@ -79,16 +84,12 @@ class FeedJob(ABC):
         return prepared.writeStream.foreachBatch(apply_marked).option("checkpointLocation", checkpoint)
 
 
-def buckets_of(key: str, n_buckets: int = 8) -> str:
-    """Parts for a table that is keyed by object rather than by time. A large bucket spreads over many files."""
-    return f"pmod(xxhash64({key}), {n_buckets})"
-
-
 def not_yet_in(table: Table, rows: DataFrame, key: str) -> DataFrame:
-    """The rows whose key the table lacks. A repeat falls in the same part as its original, so only those are read."""
+    """One row for each key that the table lacks. Copies fall in the same part, so only the rows' parts are read."""
+    distinct = rows.dropDuplicates([key])
     if table.current() is None:
-        return rows
-    return rows.join(table.read(table.parts_of(rows)).select(key), key, "left_anti")
+        return distinct
+    return distinct.join(table.read(table.parts_of(rows)).select(key), key, "left_anti")
 
 
 def append_compactly(table: Table, rows: DataFrame, mark: str | None) -> None:

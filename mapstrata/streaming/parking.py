@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mapstrata.frames import cached, named, union_all, with_columns
+from mapstrata.frames import cached, named, union_all
 from mapstrata.functions.geometry import geometry_columns, point_columns
 from mapstrata.functions.typed import local_time, typed_local_time, utc_day, utc_period
 from mapstrata.operators.features import to_features
@@ -17,7 +17,7 @@ from mapstrata.sinks.store import Target
 from mapstrata.sources.inputs import Source
 from mapstrata.sources.records import parse_odata
 from mapstrata.specs import LayerSpec
-from mapstrata.streaming.feeds import FeedJob, buckets_of
+from mapstrata.streaming.feeds import FeedJob
 
 DEFAULT_AS_OF = datetime(2021, 11, 2)
 
@@ -38,7 +38,7 @@ class LiveGarageLayer(FeedJob):
         return parse_garages(feed.where("dataset = 'garage_feed'"))
 
     def apply(self, batch: DataFrame, mark: str | None) -> None:
-        layer = layer_table(self.store, LayerSpec(self.name, update_rate=self.refresh_seconds), buckets_of("id"))
+        layer = layer_table(self.store, LayerSpec(self.name, update_rate=self.refresh_seconds), self.buckets("id"))
         if layer.current() is None:
             batch = union_all([batch, parse_garages(self.inputs.records("garage_file"))])
         with cached(batch):
@@ -107,7 +107,7 @@ class LiveAreaLayer(FeedJob):
         return parse_odata(feed.where("dataset = 'area_entries'"))
 
     def apply(self, batch: DataFrame, mark: str | None) -> None:
-        latest = self.state("latest", buckets_of("id"))
+        latest = self.state("latest", self.buckets("id"))
         key, data = "concat(attributes.AreaManagerId, '.', attributes.AreaId)", attributes_without("AreaGeometryTxt")
         areas = to_features(entry_outlines(batch), self.name, key, "attributes.AreaId", data)
         areas = areas.where(f"id IS NOT NULL AND geometry IS NOT NULL AND {self._start} IS NOT NULL")
@@ -125,7 +125,10 @@ class LiveAreaLayer(FeedJob):
 
 
 def garage_live_layer(spark: SparkSession, source: Source, store: Target = None) -> DataFrame:
-    """Bring layer `parking.garage.live` up to date: every car park's newest state, free spaces and sign."""
+    """Bring layer `parking.garage.live` up to date: every car park's newest state, free spaces and sign.
+
+    `LiveGarageLayer.start` keeps it so, refreshing every 300 seconds unless given another rate.
+    """
     return LiveGarageLayer(spark, source, store).catch_up()
 
 

@@ -16,14 +16,13 @@ from mapstrata.operators.fields import only_finite, rename_fields
 from mapstrata.operators.intervals import merge_sessions
 from mapstrata.operators.ordering import descending, distinct_on
 from mapstrata.plans.air import DECLARED_NAMES, MEASUREMENTS
-from mapstrata.plans.neighbourhoods import lon_lat_index
-from mapstrata.plans.regions import neighbourhood_shapes
+from mapstrata.plans.neighbourhoods import lon_lat_index, neighbourhood_outlines
 from mapstrata.sinks.layers import layer_table, read_layer
 from mapstrata.sinks.store import Target
 from mapstrata.sources.inputs import Source
 from mapstrata.sources.records import readable
 from mapstrata.specs import LayerSpec
-from mapstrata.streaming.feeds import FeedJob, append_compactly, buckets_of, not_yet_in
+from mapstrata.streaming.feeds import FeedJob, append_compactly, not_yet_in
 
 
 def _timed_readings(feed: DataFrame) -> DataFrame:
@@ -63,7 +62,7 @@ class LiveSensorLayer(FeedJob):
             geometry=f"IF(lon = 0 AND lat = 0, NULL, {point_geometry('lon', 'lat')})",
         )
         spec = LayerSpec(self.name, update_rate=self.refresh_seconds)
-        layer_table(self.store, spec, buckets_of("id")).upsert(
+        layer_table(self.store, spec, self.buckets("id")).upsert(
             to_features(sensors, self.name, "sensor_id", "title", data_without(sensors, "title")),
             lambda features: distinct_on(features, ["id"], descending("data.srv_ts", "data.reading_no")),
             mark,
@@ -80,10 +79,10 @@ class SensorHistory(FeedJob):
     name = "sensor_history"
     feed_table = "sensor_readings"
     quarantine = "quarantine/sensor_readings"
+    late_after_seconds = 10 * 60
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        late = "unix_micros(fetched_at) - unix_micros(srv_ts) > 600 * 1000000"
-        return with_columns(only_finite(feed), day=utc_day("srv_ts"), late=late)
+        return only_finite(feed)
 
     def apply(self, batch: DataFrame, mark: str | None) -> None:
         outcome = """CASE
@@ -91,13 +90,14 @@ class SensorHistory(FeedJob):
             WHEN srv_ts IS NULL THEN 'no_time'
             WHEN pm10 < 0 OR pm25 < 0 THEN 'error_code'
             ELSE 'stored' END"""
-        tables = {
-            "outcome = 'stored'": self.store.table(self.name, "day"),
-            "outcome != 'stored'": self.store.table(self.quarantine, utc_day("fetched_at")),
+        late = f"unix_micros(fetched_at) - unix_micros(srv_ts) > {self.late_after_seconds} * 1000000L"
+        destinations = {
+            f"{outcome} = 'stored'": self.store.table(self.name, utc_day("srv_ts")),
+            f"{outcome} != 'stored'": self.store.table(self.quarantine, utc_day("fetched_at")),
         }
-        with cached(with_columns(batch.dropDuplicates(["reading_no"]), outcome=outcome)) as readings:
-            for belongs, table in tables.items():
-                append_compactly(table, not_yet_in(table, readings.where(belongs), "reading_no"), mark)
+        for belongs, table in destinations.items():
+            new = not_yet_in(table, batch.where(belongs), "reading_no")
+            append_compactly(table, with_columns(new, outcome=outcome, day=utc_day("srv_ts"), late=late), mark)
 
     def result(self) -> DataFrame:
         stored = union_all(self.store.table(name).read() for name in (self.name, self.quarantine))
@@ -119,8 +119,8 @@ class ReadingFigures(FeedJob):
 
     def apply(self, batch: DataFrame, mark: str | None) -> None:
         seen = self.state("seen", "arrived")
-        distinct = with_columns(batch, arrived=utc_day("fetched_at")).drop("fetched_at").dropDuplicates(["reading_no"])
-        with cached(not_yet_in(seen, distinct, "reading_no")) as new:
+        arrivals = with_columns(batch, arrived=utc_day("fetched_at")).drop("fetched_at")
+        with cached(not_yet_in(seen, arrivals, "reading_no")) as new:
             self.absorb(new, mark)
             append_compactly(seen, new.select("reading_no", "arrived"), mark)
 
@@ -160,7 +160,8 @@ class RollingDayDust(ReadingFigures):
         self._is_over_limit = f"n_readings >= {min_readings} AND sum_pm10 / n_readings > {limit}"
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        return _timed_readings(feed).where("pm10 >= 0").select("reading_no", "fetched_at", "sensor_id", "srv_ts", "pm10")
+        usable = _timed_readings(feed).where("pm10 >= 0")
+        return usable.select("reading_no", "fetched_at", "sensor_id", "srv_ts", "pm10")
 
     def absorb(self, readings: DataFrame, mark: str | None) -> None:
         # Readings are summed per three hours first, so it is those sums that are copied to eight windows.
@@ -188,7 +189,7 @@ class SensorSessions(ReadingFigures):
         # Readings within one gap-long slot are in one session, so even a chatty sensor leaves one row per slot.
         slots = readings.groupBy("sensor_id", *named(slot=utc_period("srv_ts", self.gap_seconds)))
         stretches = slots.agg(*named(first_ts="min(srv_ts)", last_ts="max(srv_ts)", n_readings="count(*)"))
-        self.store.table(self.name, buckets_of("sensor_id")).upsert(
+        self.store.table(self.name, self.buckets("sensor_id")).upsert(
             with_columns(stretches.drop("slot"), outage_s="double(NULL)"),
             lambda sessions: merge_sessions(sessions, "sensor_id", self.gap_seconds),
             mark,
@@ -205,20 +206,20 @@ class NeighbourhoodAir(ReadingFigures):
 
     @cached_property
     def _index(self) -> ShapeIndex:
-        region = "struct(record_no AS region_no, bu_code AS buurt_code) AS region"
-        index = lon_lat_index(neighbourhood_shapes(self.inputs).selectExpr(region, "rings"))
+        index = lon_lat_index(neighbourhood_outlines(self.inputs).select("region", "rings"))
         return ShapeIndex(pinned(index.cells), index.sizes)
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         usable = _timed_readings(feed).where("no2 >= 0 AND lon IS NOT NULL AND lat IS NOT NULL")
-        return usable.select("reading_no", "fetched_at", "sensor_id", "lon", "lat", "no2", *named(day=utc_day("srv_ts")))
+        dated = with_columns(usable, day=utc_day("srv_ts"))
+        return dated.select("reading_no", "fetched_at", "sensor_id", "lon", "lat", "no2", "day")
 
     def absorb(self, readings: DataFrame, mark: str | None) -> None:
         # Sensors rarely move, so readings are summed per position before any is tested against a border.
         stays = readings.groupBy("sensor_id", "lon", "lat", "day").agg(*named(n="count(*)", sum_no2="sum(no2)"))
         placed = self._index.locate(stays, "lon", "lat").groupBy(stays.columns).agg(*named(region="min(region)"))
         per_sensor = self.state("sensors", "day")
-        changes = placed.select("region.*", "day", "sensor_id", "n", "sum_no2")
+        changes = placed.select("region.region_no", "region.buurt_code", "day", "sensor_id", "n", "sum_no2")
         per_sensor.upsert(changes, _adding_up("region_no", "buurt_code", "day", "sensor_id"), mark)
 
         days = per_sensor.parts_of(readings)
@@ -231,7 +232,10 @@ class NeighbourhoodAir(ReadingFigures):
 
 
 def air_quality_live_layer(spark: SparkSession, source: Source, store: Target = None) -> DataFrame:
-    """Bring layer `airq.live` up to date: the newest reading of every sensor, titled from the sensor list."""
+    """Bring layer `airq.live` up to date: the newest reading of every sensor, titled from the sensor list.
+
+    `LiveSensorLayer.start` keeps it so, refreshing every 60 seconds unless given another rate.
+    """
     return LiveSensorLayer(spark, source, store).catch_up()
 
 

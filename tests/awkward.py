@@ -86,7 +86,8 @@ def odata_entry(**attributes):
         for name, value in attributes.items()
     )
     namespaces = 'xmlns:d="urn:example:data" xmlns:m="urn:example:metadata"'
-    return f"<entry {namespaces}><d:Outside>x</d:Outside><content><m:properties>{children}</m:properties></content></entry>"
+    content = f"<content><m:properties>{children}</m:properties></content>"
+    return f"<entry {namespaces}><d:Outside>x</d:Outside>{content}</entry>"
 
 
 def xml_row(**children):
@@ -189,7 +190,9 @@ class Awkward(random.Random):
                 "huisnummer": self.pick(1, 12, 12, number, None),
                 "huisletter": self.pick(None, None, "a", "A", ""),
                 "huisnummertoevoeging": self.pick(None, None, "2", "III", ""),
-                "postcode": self.pick(*["1000AA", "1000AB", f"20{number:02}CD"] * 2, "1000aa", "1000 AA", "10", "", " ", None),
+                "postcode": self.pick(
+                    *["1000AA", "1000AB", f"20{number:02}CD"] * 2, "1000aa", "1000 AA", "10", "", " ", None
+                ),
                 "gerelateerdeopenbareruimte": self.link(12),
             }
             for number in [*range(1, 81), *range(1, 20)]
@@ -207,8 +210,12 @@ class Awkward(random.Random):
             "addresses": addresses,
             "streets": streets,
             "towns": [{"identificatie": number, "woonplaatsnaam": name} for number, name in towns],
-            "unit_buildings": [{"identificatie": self.randint(1, 210), "gerelateerdpand": self.link(60)} for _ in range(300)],
-            "unit_usages": [{"identificatie": self.randint(1, 210), "gebruiksdoel": self.choice(usages)} for _ in range(350)],
+            "unit_buildings": [
+                {"identificatie": self.randint(1, 210), "gerelateerdpand": self.link(60)} for _ in range(300)
+            ],
+            "unit_usages": [
+                {"identificatie": self.randint(1, 210), "gebruiksdoel": self.choice(usages)} for _ in range(350)
+            ],
         }
         return {name: self.with_repeats(rows) for name, rows in tables.items()}
 
@@ -235,8 +242,15 @@ class Awkward(random.Random):
         lake, island, pond = (box(at + shift, at - shift, size, size) for at, size in ((230, 120), (250, 60), (270, 9)))
         squares[4] = [pond[::-1], lake[::-1], *squares[4], island]
         squares[0].append(box(90_000 - 300, -70_000 - 300, 900, 1500))
-        wavy = [[X + 300 + (170 + 9 * math.sin(i)) * math.sin(i / 48), Y + 300 + 170 * math.cos(i / 48)] for i in range(301)]
-        overlapping = [[box(150, 150, 100, 300)], [box(0, 0, 100, 200)[:-1]], [wavy + wavy[:1]], [box(-9e3, -9e3, 9050, 9050)]]
+        wavy = [
+            [X + 300 + (170 + 9 * math.sin(i)) * math.sin(i / 48), Y + 300 + 170 * math.cos(i / 48)] for i in range(301)
+        ]
+        overlapping = [
+            [box(150, 150, 100, 300)],
+            [box(0, 0, 100, 200)[:-1]],
+            [wavy + wavy[:1]],
+            [box(-9e3, -9e3, 9050, 9050)],
+        ]
         shapes = {
             "buurt": [*squares, squares[1], *overlapping, None],
             "wijk": [*squares[:5], None],
@@ -251,9 +265,13 @@ class Awkward(random.Random):
         records += [self.region("buurt", rings) for rings in ([], [[]], [[[X, None]]])] + [self.region("other", None)]
         archives = []
         for dataset, found in self.edition(35).items():
-            fields = [name if dataset[0] in "pl" else name.upper() for name in found[0] if name not in ("dataset", "rings")]
+            fields = [
+                name if dataset[0] in "pl" else name.upper() for name in found[0] if name not in ("dataset", "rings")
+            ]
             members = shapefile_members([*fields, "gid"], [{**found[0], "deleted": True}, *found])
-            in_utf8 = zipped(shapefile_members(fields, found[::-1][:4], "utf-8"), lambda kind: f"folder/MAP.{kind.upper()}")
+            in_utf8 = zipped(
+                shapefile_members(fields, found[::-1][:4], "utf-8"), lambda kind: f"folder/MAP.{kind.upper()}"
+            )
             archives += [(dataset, content) for content in (zipped(members), in_utf8, zipped(members)[:-30])]
         damaged = [
             b"",
@@ -264,7 +282,9 @@ class Awkward(random.Random):
         ]
         archives += [("buurt", content) for content in [*damaged, zipped(shapefile_members(["BU_CODE"], []))]]
         return {
-            "region_shapes": [{"record_no": n, **record} for n, record in enumerate(self.sample(records, len(records)))],
+            "region_shapes": [
+                {"record_no": n, **record} for n, record in enumerate(self.sample(records, len(records)))
+            ],
             "region_archives": [
                 {"archive_no": n, "dataset": dataset, "file_name": f"{n}.zip", "content": content}
                 for n, (dataset, content) in enumerate(archives, 1)
@@ -277,7 +297,9 @@ class Awkward(random.Random):
 
         grid = [(x * 97 + 3, y * 101 + 7) for x in range(6) for y in range(6)]
         steps = [(x, y, dx, dy) for x, y in grid for dx, dy in ((97, 0), (0, 101)) if self.random() < 0.7]
-        lines = [[line((x, y), (x + dx / 2 + self.random(), y + dy / 2 + 4), (x + dx, y + dy))] for x, y, dx, dy in steps]
+        lines = [
+            [line((x, y), (x + dx / 2 + self.random(), y + dy / 2 + 4), (x + dx, y + dy))] for x, y, dx, dy in steps
+        ]
         lines += [
             lines[0],
             [line((3, 7), (-30, -40)), line((5000, 5000), (5030, 5000))],
@@ -296,7 +318,17 @@ class Awkward(random.Random):
             texts[0] + " junk",
             None,
         ]
-        names = ["Kade"] * 6 + [" KADE", "Kaed", "emilestr", "Émilstraat", "t hof", "", " ", None, "Lange Niewe Vorbeeldstraat"]
+        names = ["Kade"] * 6 + [
+            " KADE",
+            "Kaed",
+            "emilestr",
+            "Émilstraat",
+            "t hof",
+            "",
+            " ",
+            None,
+            "Lange Niewe Vorbeeldstraat",
+        ]
         named = [(self.choice(names), text) for text in texts]
         ring_road = [(900, 0), (990, 10), (950, 80), (900, 0)]
         chains = {"Ring": ring_road, "Lus": [(900, -50), *ring_road], "Lint": [(0, -60 - 20 * n) for n in range(70)]}
@@ -319,7 +351,9 @@ class Awkward(random.Random):
 
     def readings(self):
         def value(typical):
-            return self.pick(*[round(self.uniform(0.2, 2) * typical, 2)] * 12, 0.0, -1.0, NAN, math.inf, -math.inf, None)
+            return self.pick(
+                *[round(self.uniform(0.2, 2) * typical, 2)] * 12, 0.0, -1.0, NAN, math.inf, -math.inf, None
+            )
 
         places, readings = [place(*self.spot()) for _ in range(9)], []
         for number in range(1, 501):
@@ -344,7 +378,9 @@ class Awkward(random.Random):
 
         (x, y), size = self.spot(), self.pick(40, 90, 200)
         one, other = polygon(x, y, size), polygon(x + 20, y + 20, size)
-        return self.pick(f"POLYGON {one}", f"MULTIPOLYGON ({one}, {other})", f"GEOMETRYCOLLECTION (POINT (1 2), POLYGON {one})")
+        return self.pick(
+            f"POLYGON {one}", f"MULTIPOLYGON ({one}, {other})", f"GEOMETRYCOLLECTION (POINT (1 2), POLYGON {one})"
+        )
 
     def parking_records(self):
         def time():
@@ -352,13 +388,18 @@ class Awkward(random.Random):
             return self.pick(*[day + "T00:00:00"] * 6, f" {day}T00:00:00", day, "", None, None)
 
         def compact():
-            return self.pick("20190101000000", "20211029140000", "20211029140001", "29991231235959", "20210230000000", "", None)
+            return self.pick(
+                "20190101000000", "20211029140000", "20211029140001", "29991231235959", "20210230000000", "", None
+            )
 
         def area():
             return self.pick("7", "7", "7", "07", "x", "", None), self.pick("A", "A", "A.1", "B & C", "007", "", None)
 
         outlines = [*ODD_WKT, *(self.wkt() for _ in range(20))]
-        records = {name: [] for name in ("area_rows", "area_entries", "selling_point_entries", "regulation_entries", "payment_csv")}
+        records = {
+            name: []
+            for name in ("area_rows", "area_entries", "selling_point_entries", "regulation_entries", "payment_csv")
+        }
         for number, wkt in enumerate(outlines):
             (manager, name), extra = area(), self.pick(None, " Zone\n1 ")
             period = {"startdatearea": time(), "enddatearea": time()}
@@ -367,7 +408,9 @@ class Awkward(random.Random):
             identity = {"AreaManagerId": manager, "AreaId": name}
             period = {"EndDateArea": time(), "StartDateArea": time()}
             shape = {"AreaGeometryTxt": wkt, "AreaGeometryGml": "<Point/>"}
-            records["area_entries"].append(odata_entry(AREAGEOMETRY_ID=number, **identity, **period, **shape, New=extra))
+            records["area_entries"].append(
+                odata_entry(AREAGEOMETRY_ID=number, **identity, **period, **shape, New=extra)
+            )
             machine = {"SellingPointGeometryTxt": wkt, "StartDateSellingPoint": time(), "SellingPointDesc": name}
             records["selling_point_entries"].append(odata_entry(SELLINGPOINTGEOMETRY_ID=number, **identity, **machine))
             period = {"StartAreaRegulation": self.pick("20190101000000", compact()), "EndAreaRegulation": compact()}
@@ -433,18 +476,24 @@ class Awkward(random.Random):
         postcodes = ["1000AA", "1000 aa", "1000-ZZ", "NL-1000AB", "10", "9999ZZ", " ", None]
         return {
             "elm_csv": [
-                csv_record("007", "ja", None, self.choice(notes), date(), whole(), whole(), "gras", " ", None, "West", *at)
+                csv_record(
+                    "007", "ja", None, self.choice(notes), date(), whole(), whole(), "gras", " ", None, "West", *at
+                )
                 for at in elms
             ],
             "monumental_csv": [
-                csv_record("M1", "Iep", None, date(), whole(), whole(), "a, b", self.choice(notes), "V-1", "01", None, wkt)
+                csv_record(
+                    "M1", "Iep", None, date(), whole(), whole(), "a, b", self.choice(notes), "V-1", "01", None, wkt
+                )
                 for wkt in trees
             ],
             "sensor_csv": [
                 csv_record(sensor, self.choice(notes), self.choice(times), whole(), *(measure() for _ in range(7)))
                 for sensor in ids * 2
             ],
-            "address_csv": [csv_record("K", code, number) for code in postcodes for number in ("12", "12-A", "1 2", None)],
+            "address_csv": [
+                csv_record("K", code, number) for code in postcodes for number in ("12", "12-A", "1 2", None)
+            ],
         }
 
     def source_records(self):
@@ -469,11 +518,22 @@ class Awkward(random.Random):
             ("baggage", {"webservice_url": " ", "update_rate": "60"}),
             ("nwb", {"rdf_type": "ex:Road", "update_rate": "often"}),
             ("trees.elm", {"title": "Elms", "fields": elm_fields}),
-            ("airq", {"webservice_url": "u", "update_rate": 60, "fields": [{"name": n, "type": t} for n, t in sensor_types.items()]}),
+            (
+                "airq",
+                {
+                    "webservice_url": "u",
+                    "update_rate": 60,
+                    "fields": [{"name": n, "type": t} for n, t in sensor_types.items()],
+                },
+            ),
         ]
         documents = [(f"{layer}.json", json.dumps(spec)) for layer, spec in specs]
         return numbered_records(**bodies, layer_spec=[*documents, ("nwb.json", '{"title": "Cut'), ("cbs.json", None)])
 
     def tables(self):
-        feeds = {"road_segments": self.roads(), "sensor_readings": self.readings(), "source_records": self.source_records()}
+        feeds = {
+            "road_segments": self.roads(),
+            "sensor_readings": self.readings(),
+            "source_records": self.source_records(),
+        }
         return self.register() | self.regions() | feeds

@@ -81,3 +81,25 @@ def file_import_run(tables):
     }
     for layer, (inputs, objects) in layers.items():
         yield layer, tables.specs.get(layer, {}).get("title"), *inputs, len(list(objects(tables)))
+
+
+def layer_inventory(tables):
+    layers = {
+        "bag.pand": (register.building_layer, 0),
+        "bag.ligplaats": (register.berth_layer, 0),
+        "bag.standplaats": (register.pitch_layer, 0),
+        "nwb": (roads.road_segment_layer, 0),
+        "admr": (regions.admin_regions_layer, 2),
+        "parking.areas": (parking.parking_area_row_layer, 1),
+        "parking.garage": (parking.parking_garage_layer, 2),
+        "airq": (environment.air_quality_layer, 1),
+        "trees.elm": (environment.elm_tree_layer, 2),
+        "trees.monumental": (environment.monumental_tree_layer, 2),
+    }
+    objects = {layer: [(row[id_at], row[-1]) for row in rows(tables)] for layer, (rows, id_at) in layers.items()}
+    objects["cbs"] = [(row[2], None) for row in regions.region_statistics_layer(tables)]
+    objects["bag.vbo"] = [(unit.id, unit.lon) for unit in tables.by_sql("address_unit_layer")]
+    for layer in ("bag.pc4", "bag.pc5", "bag.pc6"):
+        objects[layer] = [(row.id, row.lon) for row in tables.by_sql("postcode_centroid_layers") if row.layer == layer]
+    for layer, found in objects.items():
+        yield layer, len(found), sum(place is None for _, place in found), len({key for key, _ in found} - {None})

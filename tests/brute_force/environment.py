@@ -27,7 +27,9 @@ def monumental_tree_layer(tables):
 
 
 def tree_register_match(tables):
-    planted = {tree["record_no"]: day(tree["plantjaar"]) for tree in tables.csv("elm_csv") + tables.csv("monumental_csv")}
+    planted = {
+        tree["record_no"]: day(tree["plantjaar"]) for tree in tables.csv("elm_csv") + tables.csv("monumental_csv")
+    }
     for tree, place in tables.monumental_points.items():
         distances = sorted((g.ground_distance(place, point), elm) for elm, point in tables.elm_points.items())
         if candidates := [pair for pair in distances if pair[0] <= 3]:
@@ -40,7 +42,11 @@ def tree_register_match(tables):
 
 def dense_clusters(points, radius, min_points):
     near = {
-        a: [b for b, there in points.items() if abs(here[1] - there[1]) < 0.001 and g.ground_distance(here, there) <= radius]
+        a: [
+            b
+            for b, there in points.items()
+            if abs(here[1] - there[1]) < 0.001 and g.ground_distance(here, there) <= radius
+        ]
         for a, here in points.items()
     }
     core = {a for a in points if len(near[a]) >= min_points}

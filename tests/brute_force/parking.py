@@ -197,7 +197,9 @@ def garage_sign_changes_stream(tables):
 
 def occupancies(tables):
     """The usable reports, each with its occupancy."""
-    usable = (r for r in tables.polled_reports if r.state == "ok" and r.counts[0] is not None and (r.counts[2] or 0) > 0)
+    usable = (
+        r for r in tables.polled_reports if r.state == "ok" and r.counts[0] is not None and (r.counts[2] or 0) > 0
+    )
     return [(report, min(1.0, max(0.0, 1 - report.counts[0] / report.counts[2]))) for report in usable]
 
 

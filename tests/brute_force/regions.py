@@ -1,5 +1,6 @@
 """Expected rows for the jobs on administrative regions."""
 
+from collections import Counter
 from itertools import pairwise
 
 from tests.brute_force import geometry as g
@@ -54,6 +55,14 @@ def region_statistics_layer(tables):
             yield r["archive_no"], r["ordinal"], _region_id(r), *(r[name] for name in TEXTS), *measures
 
 
+def census_map(tables):
+    regions = {row[:2]: row for row in admin_regions_layer(tables)}
+    for region_id, rivals in grouped(region_statistics_layer(tables), lambda row: row[2]).items():
+        figures = min(rivals, key=lambda row: (row[9] == "JA", -row[0], row[1]))
+        if region := regions.get(figures[:2]):
+            yield f"admr:{region_id}", *region[3:5], *figures[11:], *region[8:]
+
+
 def shapefile_archive_audit(tables):
     for archive in tables.archives:
         if (found := archive.shapefile) is None:
@@ -127,6 +136,20 @@ def unit_neighbourhoods(tables):
         yield unit, len(regions), *(regions[0] if regions else [None] * 4)
 
 
+def postcode_neighbourhood_shares(tables):
+    region_of = {row[0]: row[2:4] for row in unit_neighbourhoods(tables)}
+    addresses = grouped(tables.rows("addresses"), lambda address: address.identificatie)
+    members = {
+        (address.postcode[:4], unit.identificatie)
+        for unit in tables.by_sql("unit_rows")
+        for address in addresses[unit.hoofdadres]
+        if unit.identificatie in region_of and not blank(address.postcode)
+    }
+    for postcode, units in grouped(members, lambda member: member[0]).items():
+        for region, n_units in Counter(region_of[unit] for _, unit in units).items():
+            yield postcode, *region, n_units, n_units / len(units)
+
+
 def neighbourhood_profile(tables):
     buildings = building_middles(tables)
     middles = {place: middle for place, (middle, _) in enumerate(buildings)}

@@ -32,7 +32,8 @@ def road_hectometre_points(tables):
             to_go = (marker - begin) / (end - begin) * length
             for side in _sides(road):
                 if to_go <= g.ground_distance(*side) + 1e-9:
-                    yield road.wvk_id, marker, road.wegnummer, *g.between(*side, to_go / (g.ground_distance(*side) or 1))
+                    fraction = to_go / (g.ground_distance(*side) or 1)
+                    yield road.wvk_id, marker, road.wegnummer, *g.between(*side, fraction)
                     break
                 to_go -= g.ground_distance(*side)
 

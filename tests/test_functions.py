@@ -94,7 +94,9 @@ def test_grid_to_lon_lat(spark, x, y, expected):
 def test_mangled_wkt_is_read_like_a_real_parser_would(spark):
     texts = [text for text in ODD_WKT if text and "999" not in text]
     edits = [(at, put, drop) for at in range(110) for put, drop in (("", 1), (",", 0), ("(", 0), (")", 0), (" 7 ", 0))]
-    texts = sorted({t[:at] + put + t[at + drop :] for t in texts for at, put, drop in edits if t[at : at + drop] != " "})
+    texts = sorted(
+        {t[:at] + put + t[at + drop :] for t in texts for at, put, drop in edits if t[at : at + drop] != " "}
+    )
     converted = with_columns(spark.createDataFrame([[t] for t in texts], "wkt string"), geojson=geojson_from_wkt("wkt"))
     assert_rows(converted, [(text, read_wkt(text)) for text in texts])
 
@@ -108,7 +110,9 @@ def test_very_long_and_very_deep_wkt(spark):
 
 @pytest.mark.parametrize("clean", [geometry.homogenize, geometry.polygons_only, geometry.force_2d])
 def test_clean_up_is_idempotent_and_survives_a_round_trip(spark, clean):
-    once = with_columns(with_wkt(spark.createDataFrame([[t] for t in ODD_WKT], "wkt string"), "wkt"), once=clean("parts"))
+    once = with_columns(
+        with_wkt(spark.createDataFrame([[t] for t in ODD_WKT], "wkt string"), "wkt"), once=clean("parts")
+    )
     written = with_columns(once, twice=clean("once"), text=geometry.parts_to_geojson("once"))
     for row in with_columns(written, reread=geometry.parts_from_geojson("text")).collect():
         assert row.once == row.twice == row.reread

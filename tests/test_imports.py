@@ -9,7 +9,17 @@ import pytest
 
 from mapstrata.cli import main
 from mapstrata.config import CONFIG_VARIABLE
-from mapstrata.plans import catalog, footprints, parking_areas, region_checks, regions, register, register_checks, runs, trees
+from mapstrata.plans import (
+    catalog,
+    footprints,
+    parking_areas,
+    region_checks,
+    regions,
+    register,
+    register_checks,
+    runs,
+    trees,
+)
 from mapstrata.sinks.layers import create_layer, layer_names, layer_table, read_layer, read_spec, rejects_table
 from mapstrata.sources.datasets import CSV_FIELDS
 from mapstrata.sources.inputs import Inputs
@@ -70,7 +80,9 @@ def test_declared_units_and_descriptions_stay_with_the_layer(spark, awkward, sto
 
 
 def test_figures_point_at_the_regions_and_have_no_identity_of_their_own(spark, sample, store):
-    boundaries, figures = (importer.run(spark, sample.folder, store) for importer in (regions.REGIONS, regions.STATISTICS))
+    boundaries, figures = (
+        importer.run(spark, sample.folder, store) for importer in (regions.REGIONS, regions.STATISTICS)
+    )
     assert not {"id", "title", "geometry"} & set(figures.columns)
     assert {row.object_id for row in figures.join(boundaries, "object_id", "left_anti").collect()} <= {"admr:nl."}
     unreadable = [[archive.archive_no] for archive in sample.archives if archive.shapefile is None]
@@ -86,12 +98,16 @@ def test_merging_the_same_delivery_again_changes_nothing(spark, awkward, store):
 
 
 def test_checks_write_what_they_find_to_side_tables(spark, awkward, store):
-    dropped = {(r.objecttype, r.id) for r in rows_of(register_checks.register_dropped_objects(spark, awkward.folder, store))}
+    dropped = {
+        (r.objecttype, r.id) for r in rows_of(register_checks.register_dropped_objects(spark, awkward.folder, store))
+    }
     n_failed = sum(row.n_failed for row in rows_of(catalog.layer_field_validation(spark, awkward.folder, store)))
     n_orphans = regions.region_statistics_attach(spark, awkward.folder, store).where("orphan").count()
     footprints.footprint_validity(spark, awkward.folder, store)
     sizes = {
-        "quarantine/address_objects": sum((r.objecttype, r.identificatie) in dropped for r in awkward.rows("address_objects")),
+        "quarantine/address_objects": sum(
+            (r.objecttype, r.identificatie) in dropped for r in awkward.rows("address_objects")
+        ),
         "quarantine/buildings": sum(bool(expected_register.faults_of(r.geovlak)) for r in awkward.rows("buildings")),
         "field_failures": n_failed,
         "orphans/region_statistics": n_orphans,
@@ -170,7 +186,18 @@ def test_the_command_line_imports_runs_and_exports(spark, store, config_file, mo
     assert "elm_stands: Find dense stands of elms" in capsys.readouterr().out
 
 
-@pytest.mark.parametrize("content", [None, "{", "[1]", "{}", '{"store": "s", "typo": 1}', '{"store": "s", "folders": {"x": "y"}}'])
+def test_the_command_line_lists_only_superseded_folders(spark, store, config_file, capsys):
+    table = store.table("results/numbers")
+    table.replace(spark.range(1))
+    superseded = table.folders()
+    table.replace(spark.range(2))
+    assert main(["unused", "--config", config_file], spark) == 0
+    assert capsys.readouterr().out.split() == superseded
+
+
+@pytest.mark.parametrize(
+    "content", [None, "{", "[1]", "{}", '{"store": "s", "typo": 1}', '{"store": "s", "folders": {"x": "y"}}']
+)
 def test_an_unusable_configuration_fails_before_spark_is_needed(tmp_path, capsys, content):
     if content is not None:
         (tmp_path / "config.json").write_text(content)

@@ -11,7 +11,7 @@ JOBS = all_jobs()
 DEFINED_IN_SQL = """
     address_key_collisions address_labels address_unit_layer building_unit_summary chatty_sensors custom_layer_hook
     layer_append postcode_air_estimate postcode_centroid_layers postcode_outliers postcode_points_table
-    region_adjacency region_id_collisions region_statistics_attach region_statistics_reconcile
+    region_adjacency region_hierarchy_gaps region_id_collisions region_statistics_attach region_statistics_reconcile
     register_dropped_objects register_sql_views register_version_conflicts sensor_history_stream
     sensor_hourly_stream sensor_rolling_day_stream sensor_sessions_stream town_stock_totals
 """.split()

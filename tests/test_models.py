@@ -71,8 +71,12 @@ def test_unit_usages(spark, tables, sample, store):
 def test_unit_usages_ignore_held_out_usages_and_repeats(spark, sample, tmp_path):
     before = rows_of(unit_usage.unit_usage_model(spark, sample.folder).select("id", "predicted_usage"))
     tables = {name: list(map(vars, sample.rows(name))) for name in ("address_objects", "unit_buildings", "buildings")}
-    usages = [vars(row) | ({} if row.identificatie % 5 else {"gebruiksdoel": "x"}) for row in sample.rows("unit_usages")]
-    folder = write_tables(tmp_path, **{name: rows + rows[:500] for name, rows in tables.items()}, unit_usages=usages * 2)
+    usages = [
+        vars(row) | ({} if row.identificatie % 5 else {"gebruiksdoel": "x"}) for row in sample.rows("unit_usages")
+    ]
+    folder = write_tables(
+        tmp_path, **{name: rows + rows[:500] for name, rows in tables.items()}, unit_usages=usages * 2
+    )
     assert_rows(unit_usage.unit_usage_model(spark, folder).select("id", "predicted_usage"), before)
 
 
@@ -92,7 +96,9 @@ def test_fine_dust(spark, tables, sample, store):
 
 
 def test_garage_forecast(spark, tables, sample, store):
-    scored, cutoff = garage_forecast.garage_occupancy_forecast(spark, tables.folder, store), datetime(2021, 11, 1, tzinfo=UTC)
+    scored, cutoff = garage_forecast.garage_occupancy_forecast(spark, tables.folder, store), datetime(
+        2021, 11, 1, tzinfo=UTC
+    )
     history = grouped((pair for pair in occupancies(tables) if pair[0].time < cutoff), lambda pair: pair[0].id)
     later = [(r.id, r.time, value) for r, value in occupancies(tables) if r.time >= cutoff and r.id in history]
     assert_rows(scored.drop("forecast"), later)
@@ -106,15 +112,23 @@ def test_garage_forecast(spark, tables, sample, store):
 
 
 def test_neighbourhood_types(spark, tables, sample, store):
-    shares = {r.record_no: [getattr(r, name) for name in typology.PROFILE] for r in tables.rows("region_shapes") if r.dataset == "buurt"}
+    shares = {
+        r.record_no: [getattr(r, name) for name in typology.PROFILE]
+        for r in tables.rows("region_shapes")
+        if r.dataset == "buurt"
+    }
     profiles = {n: tuple(values) for n, values in shares.items() if None not in values and min(values) >= 0}
     rows = rows_of(typology.neighbourhood_typology(spark, tables.folder, store))
     clusters = grouped(rows, lambda row: row.cluster)
-    centres = {n: [mean(values) for values in zip(*(profiles[r.record_no] for r in own))] for n, own in clusters.items()}
+    centres = {
+        n: [mean(values) for values in zip(*(profiles[r.record_no] for r in own))] for n, own in clusters.items()
+    }
     assert sorted(row.record_no for row in rows) == sorted(profiles)
     assert sorted(clusters) == list(range(min(5, len(set(profiles.values())))))
     assert all(row.distance == pytest.approx(math.dist(profiles[row.record_no], centres[row.cluster])) for row in rows)
-    assert_rows(store.table("models/neighbourhood_types").read(), [(n, len(clusters[n]), *centres[n]) for n in clusters])
+    assert_rows(
+        store.table("models/neighbourhood_types").read(), [(n, len(clusters[n]), *centres[n]) for n in clusters]
+    )
     if tables is sample:
         overall = [mean(values) for values in zip(*profiles.values())]
         assert sum(row.distance**2 for row in rows) <= 0.3 * sum(math.dist(p, overall) ** 2 for p in profiles.values())

@@ -68,7 +68,9 @@ def test_simplified_rings_stay_within_tolerance(spark, tables, store):
     assert sorted((row.record_no, row.ring_no) for row in report) == sorted(rings)
     for row in report:
         ring = rings[row.record_no, row.ring_no]
-        errors = [g.distance_to_side(p, ring[a - 1], ring[b - 1]) for a, b in pairwise(row.kept) for p in ring[a : b - 1]]
+        errors = [
+            g.distance_to_side(p, ring[a - 1], ring[b - 1]) for a, b in pairwise(row.kept) for p in ring[a : b - 1]
+        ]
         assert row.kept == sorted({1, *row.kept, len(ring)})
         assert (row.n_before, row.n_after) == (len(ring), len(row.kept)) and row.n_after >= min(4, len(ring))
         assert row.max_error_m == pytest.approx(max(errors, default=0), abs=1e-8) and row.max_error_m <= 10
@@ -133,7 +135,9 @@ def test_floor_area_quantiles_are_within_one_point_of_rank(spark, tables):
     used = {(u.gebruiksdoel, u.identificatie) for u in tables.rows("unit_usages") if u.gebruiksdoel is not None}
     usages = grouped((pair for pair in used if pair[1] in units), lambda pair: pair[0])
     found = rows_of(addresses.floor_area_quantiles(spark, tables.folder))
-    assert sorted((row.gebruiksdoel, row.percent) for row in found) == [(u, p) for u in sorted(usages) for p in (10, 50, 90, 99)]
+    assert sorted((row.gebruiksdoel, row.percent) for row in found) == [
+        (u, p) for u in sorted(usages) for p in (10, 50, 90, 99)
+    ]
     for row in found:
         areas = [units[unit] for _, unit in usages[row.gebruiksdoel]]
         assert row.n_units == len(areas) and row.area in areas
@@ -168,7 +172,9 @@ def test_distinct_counts_are_close_for_any_group_of_towns(spark, tables, store):
 
 def on_map(position, zoom):
     lon, lat = g.to_lon_lat(position)
-    return [4096 * 2**zoom * v for v in ((lon + 180) / 360, (1 - math.asinh(math.tan(math.radians(lat))) / math.pi) / 2)]
+    return [
+        4096 * 2**zoom * v for v in ((lon + 180) / 360, (1 - math.asinh(math.tan(math.radians(lat))) / math.pi) / 2)
+    ]
 
 
 def test_vector_tiles_add_up_to_the_footprints(spark, tables, store):

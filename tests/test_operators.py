@@ -13,10 +13,11 @@ from mapstrata.operators.contacts import count_contacts
 from mapstrata.operators.density import dense_clusters
 from mapstrata.operators.features import build_layer
 from mapstrata.operators.hulls import convex_hulls
+from mapstrata.operators.nearest import nearest
 from mapstrata.operators.ordering import exact_median, suffix_duplicates
 from mapstrata.operators.outlines import even_odd_outlines, union_outlines
 from mapstrata.operators.paths import nearest_sources
-from mapstrata.operators.proximity import nearest, pairs_within
+from mapstrata.operators.proximity import pairs_within
 from mapstrata.operators.spelling import closest_names
 from mapstrata.operators.tiling import vector_tiles
 from tests.brute_force import environment
@@ -65,9 +66,15 @@ def test_exact_median_across_spans(spark, draw):
 def test_components_over_many_passes(spark, draw):
     ids = draw.sample(range(-(2**62), 2**62, 2**40), 2400)
     chain, star, loose = ids[:1200], ids[1200:1800], ids[1800:]
-    edges = [*zip(chain, chain[1:]), *((star[0], node) for node in star[1:]), *(draw.sample(loose, 2) for _ in range(400))]
+    edges = [
+        *zip(chain, chain[1:]),
+        *((star[0], node) for node in star[1:]),
+        *(draw.sample(loose, 2) for _ in range(400)),
+    ]
     expected = g.components({node for edge in edges for node in edge}, edges)
-    found = connected_components(spark.createDataFrame(edges + edges[:99], "a bigint, b bigint"), max_edges_per_task=150)
+    found = connected_components(
+        spark.createDataFrame(edges + edges[:99], "a bigint, b bigint"), max_edges_per_task=150
+    )
     assert_rows(found, [(node, min(members), len(members)) for node, members in expected.items()])
 
 
@@ -105,7 +112,10 @@ def worldwide(spark, draw):
     points, targets = scatter(100) + [(draw.uniform(-180, 180), draw.uniform(-90, 90)) for _ in range(50)], scatter(30)
     frames = [
         spark.createDataFrame([(number, *point) for number, point in enumerate(found)], schema)
-        for found, schema in ((points, "id int, lon double, lat double"), (targets, "t int, near_lon double, near_lat double"))
+        for found, schema in (
+            (points, "id int, lon double, lat double"),
+            (targets, "t int, near_lon double, near_lat double"),
+        )
     ]
     return *frames, [sorted((g.ground_distance(p, target), t) for t, target in enumerate(targets)) for p in points]
 
@@ -127,8 +137,12 @@ def test_nearest_targets_anywhere(worldwide, n_targets):
 
 def test_clusters_where_circles_cut_through_piles(spark, draw):
     piles = [(5 + draw.random() / 900, 52 + draw.random() / 900) for _ in range(40)]
-    points = dict(enumerate((lon + draw.random() / 3e4, lat + draw.random() / 3e4) for lon, lat in draw.choices(piles, k=400)))
-    frame = spark.createDataFrame([(number, *point) for number, point in points.items()], "id bigint, lon double, lat double")
+    points = dict(
+        enumerate((lon + draw.random() / 3e4, lat + draw.random() / 3e4) for lon, lat in draw.choices(piles, k=400))
+    )
+    frame = spark.createDataFrame(
+        [(number, *point) for number, point in points.items()], "id bigint, lon double, lat double"
+    )
     assert_rows(dense_clusters(frame, "id", 15, 35), environment.dense_clusters(points, 15, 35))
 
 
@@ -144,7 +158,9 @@ def test_no_name_within_two_edits_is_missed(spark, draw):
     best = {name: min((edit_distance(name, other), number) for number, other in enumerate(known)) for name in wanted}
     found = closest_names(
         spark.createDataFrame([(0, name) for name in wanted], "town int, name string"),
-        spark.createDataFrame([(0, name, number) for number, name in enumerate(known)], "town int, name string, id int"),
+        spark.createDataFrame(
+            [(0, name, number) for number, name in enumerate(known)], "town int, name string, id int"
+        ),
         "town",
     )
     assert_rows(found.select("name", "edits", "id"), [(name, *match) for name, match in best.items() if match[0] <= 2])

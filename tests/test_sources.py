@@ -43,7 +43,9 @@ def test_xml_text_is_resolved_but_not_trimmed(spark):
 
 def test_odata_nulls_differ_from_empty_text_and_never_take_the_text_before_them(spark):
     children = '<d:A>x</d:A><d:B m:type="Edm.Int32" m:null="true"/><other/><d:C/><d:A>y</d:A>'
-    parsed = parse_odata_with_types(records(spark, [f"<entry><content><m:properties>{children}</m:properties></content></entry>"]))
+    parsed = parse_odata_with_types(
+        records(spark, [f"<entry><content><m:properties>{children}</m:properties></content></entry>"])
+    )
     assert parsed.first().attributes == [("A", None, "x"), ("B", "Edm.Int32", None), ("C", None, ""), ("A", None, "y")]
 
 
@@ -71,7 +73,10 @@ def test_geojson_files(spark, tmp_path, per_line):
     documents = features if per_line else [{"type": "FeatureCollection", "features": features}]
     (tmp_path / "a.json").write_text("\n\n".join(json.dumps(d, indent=None if per_line else 2) for d in documents))
     read = files.read_geojson(spark, str(tmp_path), {"n": "INT"}, per_line)
-    assert_rows(read.select("feature_id", "n", "geometry.north", "geometry.geojson"), [("0", 0, 4.5, line), ("1", 1, None, None)])
+    assert_rows(
+        read.select("feature_id", "n", "geometry.north", "geometry.geojson"),
+        [("0", 0, 4.5, line), ("1", 1, None, None)],
+    )
 
 
 def test_shapefiles_in_a_folder(spark, tmp_path):
@@ -123,7 +128,9 @@ def test_importers_and_extracts_read_from_a_database(spark, awkward, store, data
     tables = Inputs(spark, awkward.folder)
     for name in ("addresses", "road_segments"):
         only_finite(tables.table(name)).write.jdbc(database_url, name)
-    tables.table("buildings").selectExpr("* EXCEPT (geovlak)", "to_json(geovlak) AS geovlak").write.jdbc(database_url, "p")
+    tables.table("buildings").selectExpr(
+        "* EXCEPT (geovlak)", "to_json(geovlak) AS geovlak"
+    ).write.jdbc(database_url, "p")
     database = Database(database_url, relations={"buildings": "p", "road_segments": "SELECT * FROM road_segments"})
     inputs = Inputs(spark, database=database)
     assert_rows(building_layer(spark, inputs, store), register.building_layer(awkward))

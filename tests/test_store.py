@@ -100,7 +100,9 @@ def test_layers_of_any_kind_are_read_and_counted_together(spark, store):
     layers.replace_layer(store, LayerSpec("notes"), to_attachments(notes, "notes", "a", "target"))
     layers.create_layer(store, LayerSpec("new"))
     names = layers.layer_names(store)
-    assert_rows(layers.layer_counts(store, names, distinct_ids=True), [("a", 2, 1, 2), ("new", 0, 0, 0), ("notes", 2, 2, 1)])
+    assert_rows(
+        layers.layer_counts(store, names, distinct_ids=True), [("a", 2, 1, 2), ("new", 0, 0, 0), ("notes", 2, 2, 1)]
+    )
     assert_rows(
         layers.read_layers(store, names).select("layer", "object_id", "id", "data.share", "data.note"),
         [("a", "a:0", "0", "0.5", None), ("a", "a:1", "1", "0.5", None)]

@@ -1,13 +1,13 @@
 """The steps that all importers share: check the inputs, parse them once, set rejects aside, replace the layers."""
 
 from collections.abc import Callable, Mapping
-from contextlib import nullcontext
 from dataclasses import dataclass, field, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mapstrata.frames import cached, side_by_side, union_all
-from mapstrata.sinks.layers import read_layer, replace_layer, set_aside
+from mapstrata.frames import pinned, side_by_side, union_all
+from mapstrata.sinks.layers import read_layer, replace_layer, screened
 from mapstrata.sinks.store import Store, Target
 from mapstrata.sources.descriptions import read_specs
 from mapstrata.sources.inputs import Inputs, Source
@@ -40,17 +40,19 @@ class Importer:
 
     def load(self, inputs: Inputs, store: Store, specs: Mapping[str, LayerSpec], mark: str | None = None) -> None:
         """Replace the layers. The rejects go first, so a layer that carries the mark is completely done."""
-        extracted = self.extract(inputs)
-        has_rejects = "problem" in extracted.columns
 
-        def load_layer(layer: str) -> None:
+        def load_layer(rows: DataFrame, layer: str) -> None:
             spec = self.complete(specs.get(layer, LayerSpec(layer)))
-            replace_layer(store, spec, self.shape(extracted, spec), mark)
+            replace_layer(store, spec, self.shape(rows, spec), mark)
 
-        with cached(extracted) if has_rejects or len(self.layers) > 1 else nullcontext():
-            if has_rejects:
-                set_aside(store, self.layers[0], extracted)
-            side_by_side(inputs.spark, load_layer, self.layers)
+        extracted = self.extract(inputs)
+        if "problem" in extracted.columns:
+            with screened(store, self.layers[0], extracted):
+                for layer in self.layers:
+                    load_layer(extracted, layer)
+        else:
+            shared = pinned(extracted) if len(self.layers) > 1 else extracted
+            side_by_side(inputs.spark, partial(load_layer, shared), self.layers)
 
     def run(self, spark: SparkSession, source: Source, store: Target = None) -> DataFrame:
         """Check the inputs, reload the layers, and return their objects as stored."""
@@ -75,6 +77,5 @@ def write_parsed(
 ) -> DataFrame:
     """Like `write_table` for `shape(parsed)`, also setting the unreadable records aside."""
     store = Store.of(spark, store)
-    with cached(parsed):
-        set_aside(store, name, parsed)
+    with screened(store, name, parsed):
         return write_table(spark, store, name, shape(parsed))

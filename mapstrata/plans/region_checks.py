@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mapstrata.frames import cached, named, with_columns
+from mapstrata.frames import named, with_columns
 from mapstrata.functions.rings import bounds, signed_area
 from mapstrata.functions.text import is_blank
 from mapstrata.functions.typed import non_negative, typed_integer
@@ -10,7 +10,7 @@ from mapstrata.operators.joins import look_up
 from mapstrata.operators.ordering import distinct_on
 from mapstrata.plans.importer import write_table
 from mapstrata.plans.regions import CENSUS_DATASETS, IS_CENSUS, OWN_CODE, OWN_NAME, unpack_regions, with_region_id
-from mapstrata.sinks.layers import set_aside
+from mapstrata.sinks.layers import screened
 from mapstrata.sinks.store import Store, Target
 from mapstrata.sources.inputs import Inputs, Source
 from mapstrata.sources.shapefiles import shape_records, unpack_archives
@@ -125,8 +125,7 @@ def region_edition_merge(spark: SparkSession, source: Source, store: Target = No
     regions = store.table(EDITION_TABLE)
     if regions.current() is None:
         regions.replace(_edition(inputs.table("region_shapes").where(IS_CENSUS), "aant_inw", ["record_no"]))
-    with cached(unpack_regions(inputs, CENSUS_DATASETS, "aant_inw")) as unpacked:
-        set_aside(store, EDITION_TABLE, unpacked)
+    with screened(store, EDITION_TABLE, unpack_regions(inputs, CENSUS_DATASETS, "aant_inw")) as unpacked:
         delivered = _edition(shape_records(unpacked), typed_integer("aant_inw", "INT"), ["archive_no DESC", "ordinal"])
         changes = write_table(spark, store, CHANGES_TABLE, edition_changes(regions.read(), delivered))
         regions.replace(delivered)

@@ -8,15 +8,18 @@ from pyspark.sql import SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-SESSION_DEFAULTS = {
-    "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    # Hot join keys are split at run time. Geometry makes rows costly for their size, so splitting starts early.
+# Hot join keys are split at run time. Geometry makes rows costly for their size, so splitting starts early.
+ADAPTIVE_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
+SESSION_DEFAULTS = {
+    **ADAPTIVE_DEFAULTS,
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Every micro-batch and every pass of a graph job repeats the same plans, so their compiled code is kept and
     # shared. Recording a Python call site for each expression only slows planning down.

@@ -1,12 +1,13 @@
 """Layers in a store: tables of features or attachments that carry their own description."""
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from mapstrata.frames import named, union_all
+from mapstrata.frames import cached, named, union_all
 from mapstrata.functions.sql import literal
 from mapstrata.operators.features import attribute_map
 from mapstrata.sinks.store import Store, Table
@@ -95,8 +96,10 @@ def rejected(parsed: DataFrame) -> DataFrame:
     return parsed.where("problem IS NOT NULL").select([c for c in _REJECT_COLUMNS if c in parsed.columns])
 
 
-def set_aside(store: Store, name: str, parsed: DataFrame) -> int:
-    """Store the rejects among parsed inputs, in place of those of the last load, and return their number."""
-    n_rejected = rejects_table(store, name).replace(rejected(parsed)).n_written
-    log.info("Set aside %d inputs of %s", n_rejected, name)
-    return n_rejected
+@contextmanager
+def screened(store: Store, name: str, parsed: DataFrame) -> Iterator[DataFrame]:
+    """Store the rejects among parsed inputs, in place of the last load's, and keep all of them for further use."""
+    with cached(parsed):
+        n_rejected = rejects_table(store, name).replace(rejected(parsed)).n_written
+        log.info("Set aside %d inputs of %s", n_rejected, name)
+        yield parsed

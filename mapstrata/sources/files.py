@@ -1,8 +1,12 @@
-"""Read delivered files. The `*_records` functions give a folder the same form as the source tables have."""
+"""Read delivered files.
+
+The `read_*` functions give typed rows for a user's own layers, without any shuffle. The importers instead take a
+folder's `*_records` and have them `numbered`, which gives a folder the same form as the source tables have.
+"""
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from mapstrata.frames import named, with_columns
 from mapstrata.functions.geometry import parts_from_geojson, parts_to_geometry
@@ -22,32 +26,34 @@ _READING_ORDER = (
 )
 
 
-def _numbered(rows: DataFrame, dataset: str, number: str = "record_no", payload: str = "body") -> DataFrame:
-    """Number rows from 1 in reading order: by file path, then by place in the file."""
-    counted = running_total(rows, [], order="_place", span="struct(file_name, _block)", amount="1", name=number)
-    return counted.selectExpr(number, f"{literal(dataset)} AS dataset", "file_name", payload)
+def numbered(records: DataFrame, name: str = "record_no") -> DataFrame:
+    """Number a folder's records from 1 in reading order: by file path, then by place in the file.
+
+    Blocks are numbered in parallel. Only their counts, one row per block, are added up in one task.
+    """
+    counted = running_total(records, [], order="_place", span="struct(file_name, _block)", amount="1", name=name)
+    return counted.drop("_block", "_place", "group_total")
 
 
-def archive_records(spark: SparkSession, path: str, dataset: str) -> DataFrame:
-    """One row per zip file."""
+def archive_records(spark: SparkSession, path: str) -> DataFrame:
+    """The `content` of each zip file."""
     files = spark.read.format("binaryFile").load(path, pathGlobFilter="*.[zZ][iI][pP]", recursiveFileLookup=True)
-    return _numbered(files.selectExpr(*_READING_ORDER, "content"), dataset, "archive_no", "content")
+    return files.selectExpr(*_READING_ORDER, "content")
 
 
-def document_records(spark: SparkSession, path: str, dataset: str, per_line: bool = False) -> DataFrame:
-    """One record per JSON file or, with `per_line`, per line, which lets Spark split large files."""
+def document_records(spark: SparkSession, path: str, per_line: bool = False) -> DataFrame:
+    """The `body` of each JSON file or, with `per_line`, of each line, which lets Spark split large files."""
     documents = spark.read.text(path, wholetext=not per_line, recursiveFileLookup=True)
     documents = documents.selectExpr(*_READING_ORDER, "value AS body")
-    return _numbered(documents.where(f"NOT {is_blank('body')}") if per_line else documents, dataset)
+    return documents.where(f"NOT {is_blank('body')}") if per_line else documents
 
 
-def xml_records(spark: SparkSession, path: str, dataset: str, tag: str) -> DataFrame:
-    """One record per `tag` element, even where a wrapper has the same name. Large files are split.
+def xml_records(spark: SparkSession, path: str, tag: str) -> DataFrame:
+    """The `body` of each `tag` element, even where a wrapper has the same name. Large files are split.
 
     Files are cut at the closing tags. An element that lost its end stays a record, for the parser to reject.
     """
-    closing = f"</{tag}>"
-    opening = rf"<{tag}[\s/>]"
+    opening, closing = rf"<{tag}[\s/>]", f"</{tag}>"
     chunks = spark.read.text(path, lineSep=closing, recursiveFileLookup=True)
     pieces = chunks.selectExpr(*_READING_ORDER, f"split(value, {literal(f'(?={opening})')}) AS pieces")
     elements = pieces.selectExpr("*", "size(pieces) AS n_pieces", "posexplode(pieces) AS (index, piece)").select(
@@ -56,55 +62,51 @@ def xml_records(spark: SparkSession, path: str, dataset: str, tag: str) -> DataF
         *named(_place="struct(_place, index)", body=f"IF(index = n_pieces - 1, concat(piece, '{closing}'), piece)"),
     )
     is_wrapper = matches("body", r"<[^<>]*+(?<!/)>\s*+")
-    return _numbered(elements.where(f"body RLIKE {literal('^' + opening)} AND NOT {is_wrapper}"), dataset)
+    return elements.where(f"body RLIKE {literal('^' + opening)} AND NOT {is_wrapper}")
+
+
+def csv_records(spark: SparkSession, path: str, fields: Sequence[str], header: bool = True) -> DataFrame:
+    """The `body` of each CSV record: as written if it has the wrong number of fields, else with all of them quoted."""
+    columns = [quoted(field) for field in fields]
+    rows = read_csv(spark, path, ", ".join(f"{column} STRING" for column in [*columns, "_corrupt_record"]), header)
+    in_quotes = ", ".join(f"""concat('"', replace(coalesce({column}, ''), '"', '""'), '"')""" for column in columns)
+    return rows.selectExpr(*_READING_ORDER, f"coalesce(_corrupt_record, concat_ws(',', {in_quotes})) AS body")
 
 
 def read_csv(spark: SparkSession, path: str, schema: str | None = None, header: bool = True) -> DataFrame:
     """CSV files with doubled quotes and line breaks in quoted fields. Without a schema, all columns are text.
 
     With both a schema and a header, a file whose header names other columns fails instead of being misread.
+    Because a line break need not end a record, each file is read by one task.
     """
     options = {"multiLine": True, "escape": '"', "enforceSchema": False, "recursiveFileLookup": True}
     return spark.read.csv(path, schema, header=header, columnNameOfCorruptRecord="_corrupt_record", **options)
 
 
-def csv_records(spark: SparkSession, path: str, dataset: str, fields: Sequence[str], header: bool = True) -> DataFrame:
-    """One record per CSV record."""
-    columns = [quoted(field) for field in fields]
-    rows = read_csv(spark, path, ", ".join(f"{column} STRING" for column in [*columns, "_corrupt_record"]), header)
-    in_quotes = ", ".join(f"""concat('"', replace(coalesce({column}, ''), '"', '""'), '"')""" for column in columns)
-    body = f"coalesce(_corrupt_record, concat_ws(',', {in_quotes})) AS body"
-    return _numbered(rows.selectExpr(*_READING_ORDER, body), dataset)
-
-
-def _typed_fields(container: str, types: Mapping[str, str]) -> dict[str, str]:
-    return {name: f"try_cast({container}{quoted(name)} AS {sql_type})" for name, sql_type in types.items()}
-
-
 def read_odata_xml(spark: SparkSession, path: str, types: Mapping[str, str] | None = None) -> DataFrame:
     """One row per readable entry of OData feeds: all `attributes` as text, and a column for each of `types`."""
-    entries = readable(parse_odata(xml_records(spark, path, "odata", "entry")))
-    return entries.select("record_no", "attributes", *named(**_typed_fields("attributes.", types or {})))
+    entries = readable(parse_odata(xml_records(spark, path, "entry")))
+    return entries.select("file_name", "attributes", *_typed(types or {}, within="attributes."))
 
 
 def read_row_xml(
     spark: SparkSession, path: str, types: Mapping[str, str] | None = None, row_tag: str = "row"
 ) -> DataFrame:
     """One row per readable row element: all `attributes` as text, and a column for each of `types`."""
-    rows = readable(parse_xml_rows(xml_records(spark, path, "rows", row_tag), row_tag))
-    return rows.select("record_no", "attributes", *named(**_typed_fields("attributes.", types or {})))
+    rows = readable(parse_xml_rows(xml_records(spark, path, row_tag), row_tag))
+    return rows.select("file_name", "attributes", *_typed(types or {}, within="attributes."))
 
 
 def read_geojson(spark: SparkSession, path: str, types: Mapping[str, str], per_line: bool = False) -> DataFrame:
     """One row per feature, with its `geometry` and the properties in `types`. A document may be a lone feature."""
     as_collection = """IF(get_json_object(body, '$.type') = 'Feature', concat('{"features":[', body, ']}'), body)"""
-    documents = with_columns(document_records(spark, path, "geojson", per_line), body=as_collection)
+    documents = with_columns(document_records(spark, path, per_line), body=as_collection)
     collections = readable(parse_feature_collections(documents, list(types)))
-    features = collections.selectExpr("record_no", "posexplode(features) AS (index, feature)")
+    features = collections.selectExpr("file_name", "explode(features) AS feature")
     return with_columns(features, parts=parts_from_geojson("feature.geometry")).select(
-        "record_no",
-        *named(ordinal="index + 1", feature_id="feature.id"),
-        *named(**_typed_fields("feature.properties.", types)),
+        "file_name",
+        *named(feature_id="feature.id"),
+        *_typed(types, within="feature.properties."),
         *named(geometry=parts_to_geometry("parts", "feature.geometry")),
     )
 
@@ -113,6 +115,11 @@ def read_shapefiles(
     spark: SparkSession, path: str, types: Mapping[str, str], srid: int = GRID_SRID, geometry: bool = True
 ) -> DataFrame:
     """One row per record of the readable zip files, with the attributes in `types` and a `geometry` in lon/lat."""
-    records = shape_records(unpack_archives(archive_records(spark, path, "shapefiles"), types, geometry))
-    columns = ["file_name", "ordinal", *named(**_typed_fields("", types))]
+    archives = archive_records(spark, path).select("file_name", "content")
+    records = shape_records(unpack_archives(archives, types, geometry))
+    columns = ["file_name", "ordinal", *_typed(types)]
     return with_rings(records, srid).select(*columns, "geometry") if geometry else records.select(*columns)
+
+
+def _typed(types: Mapping[str, str], within: str = "") -> list[Column]:
+    return named(**{name: f"try_cast({within}{quoted(name)} AS {sql_type})" for name, sql_type in types.items()})

@@ -98,14 +98,16 @@ class Inputs:
         return cast_fields(rows, flat).withColumns(nested).select(declared.names)
 
     def _folder_records(self, dataset: str) -> DataFrame:
-        place = (self.spark, self.folders[dataset], dataset)
+        spark, folder = self.spark, self.folders[dataset]
         if dataset in ARCHIVE_DATASETS:
-            return files.archive_records(*place)
-        if dataset in CSV_FIELDS:
-            return files.csv_records(*place, CSV_FIELDS[dataset], self.csv_header)
-        if dataset in XML_TAGS:
-            return files.xml_records(*place, XML_TAGS[dataset])
-        return files.document_records(*place)
+            records = files.numbered(files.archive_records(spark, folder), "archive_no")
+        elif dataset in CSV_FIELDS:
+            records = files.numbered(files.csv_records(spark, folder, CSV_FIELDS[dataset], self.csv_header))
+        elif dataset in XML_TAGS:
+            records = files.numbered(files.xml_records(spark, folder, XML_TAGS[dataset]))
+        else:
+            records = files.numbered(files.document_records(spark, folder))
+        return records.withColumn("dataset", F.lit(dataset))
 
 
 def _is_flat(column: StructField) -> bool:

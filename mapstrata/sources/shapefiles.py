@@ -14,7 +14,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from mapstrata.sources.records import UNREADABLE
 
@@ -111,14 +111,14 @@ def _rings_array(shapes: Sequence[list[np.ndarray] | None]) -> pa.Array:
 
 
 def unpack_archives(archives: DataFrame, fields: Iterable[str] = (), geometry: bool = True) -> DataFrame:
-    """Turn rows of `(archive_no, dataset, file_name, content)` into their records. Damage never raises.
+    """Turn the zipped `content` of rows into records, which keep the rows' other columns. Damage never raises.
 
     Every archive gives one row with a null `ordinal`, holding either its `problem` or its `encoding`, `fields`
     and `n_deleted`. Each undeleted record of a readable one gives a row with its `ordinal`, counted from 1 over
     all records, the wanted `fields` as text under lower-case names, and, if `geometry` is asked for, its `rings`.
     """
     wanted = [field.lower() for field in fields]
-    origin = {"archive_no": pa.int64(), "dataset": pa.string(), "file_name": pa.string()}
+    origin = {column.name: column.type for column in to_arrow_schema(archives.drop("content").schema)}
     header = {"problem": pa.string(), "encoding": pa.string(), "fields": pa.list_(pa.string()), "n_deleted": pa.int64()}
     flat = pa.schema({**origin, **header, "ordinal": pa.int32(), **dict.fromkeys(wanted, pa.string())})
     rings = pa.field("rings", pa.list_(pa.list_(pa.list_(pa.float64()))))

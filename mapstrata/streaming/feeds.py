@@ -12,6 +12,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from mapstrata.session import ADAPTIVE_DEFAULTS
 from mapstrata.sinks.layers import rejected, rejects_table
 from mapstrata.sinks.store import Store, Table, Target
 from mapstrata.sources.inputs import Inputs, Source
@@ -75,6 +76,9 @@ class FeedJob(ABC):
 
     def _writer(self, feed: DataFrame | None) -> DataStreamWriter:
         def apply_marked(batch: DataFrame, batch_id: int) -> None:
+            # A stream runs in its own copy of the session, so this leaves the caller's settings alone.
+            for key, value in ADAPTIVE_DEFAULTS.items():
+                batch.sparkSession.conf.set(key, self.inputs.spark.conf.get(key, value))
             # The query's id lives as long as its checkpoint, whereas batch ids start again without one.
             query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
             self.apply(batch, f"{query_id}/{batch_id}")

@@ -55,8 +55,9 @@ def test_row_xml_keeps_document_order_across_files_and_splits(spark, tmp_path):
     for part in (1, 0):
         rows = "".join(xml_row(n=str(n), rowid="r") for n in range(part * 500, part * 500 + 500))
         (tmp_path / f"{part}.xml").write_text(f"<response><row>{rows}</row></response>")
-    read = files.read_row_xml(session, str(tmp_path), {"n": "INT"})
-    assert_rows(read.select("record_no", "n"), [(n + 1, n) for n in range(1000)])
+    rows = parse_xml_rows(files.numbered(files.xml_records(session, str(tmp_path), "row")))
+    assert_rows(rows.select("record_no", "attributes.n"), [(n + 1, str(n)) for n in range(1000)])
+    assert_rows(files.read_row_xml(session, str(tmp_path), {"n": "INT"}).select("n"), [[n] for n in range(1000)])
 
 
 def test_an_odata_feed_declares_its_prefixes_only_once(spark, tmp_path):

@@ -7,6 +7,7 @@ import logging
 import pkgutil
 import sys
 from collections.abc import Callable, Iterator, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,6 +23,9 @@ from mapstrata.streaming.feeds import FeedJob
 
 Job = Callable[..., DataFrame]
 
+# How a parameter of each type is read from the command line.
+_READERS = {int: int, float: float, str: str, datetime: datetime.fromisoformat}
+
 
 def _public_members() -> Iterator[tuple[str, object]]:
     for package in (plans, streaming, models):
@@ -46,6 +50,21 @@ def all_feed_jobs() -> dict[str, type[FeedJob]]:
     return {job.name: job for job in classes if issubclass(job, FeedJob) and not inspect.isabstract(job)}
 
 
+def _parameters(job: Callable, settings: Sequence[str]) -> dict[str, object]:
+    """A job's keyword arguments from texts like `radius_m=200`."""
+    declared = inspect.signature(job).parameters.values()
+    readers = {option.name: _READERS[option.annotation] for option in declared if option.annotation in _READERS}
+    parameters = {}
+    for name, _, text in (setting.partition("=") for setting in settings):
+        if name not in readers:
+            raise ConfigError(f"{job.__name__} has no parameter {name}; it takes only {', '.join(readers) or 'inputs'}")
+        try:
+            parameters[name] = readers[name](text)
+        except ValueError as error:
+            raise ConfigError(f"The value of {name} can't be read: {error}") from error
+    return parameters
+
+
 def _call(job: Job, spark: SparkSession, config: Config, **options: object) -> DataFrame:
     settings = {"store": config.store, "base_uri": config.base_uri, "endpoint_code": config.endpoint_code}
     accepted = {name: value for name, value in settings.items() if name in inspect.signature(job).parameters}
@@ -62,12 +81,14 @@ def _import_files(spark: SparkSession, config: Config, arguments: argparse.Names
 
 def _run(spark: SparkSession, config: Config, arguments: argparse.Namespace) -> None:
     table = Store(spark, config.store).table(f"results/{arguments.job}")
-    version = table.replace(_call(all_jobs()[arguments.job], spark, config))
+    job = all_jobs()[arguments.job]
+    version = table.replace(_call(job, spark, config, **_parameters(job, arguments.set)))
     print(f"{version.n_written} rows in {table.folders()[0]}")
 
 
 def _follow(spark: SparkSession, config: Config, arguments: argparse.Namespace) -> None:
-    job = all_feed_jobs()[arguments.target](spark, config.inputs(spark), config.store)
+    job_class = all_feed_jobs()[arguments.target]
+    job = job_class(spark, config.inputs(spark), config.store, **_parameters(job_class, arguments.set))
     job.start(arguments.every).awaitTermination()
 
 
@@ -108,6 +129,8 @@ def _parser() -> argparse.ArgumentParser:
     follow = command("follow", _follow, "keep a layer or table current from its feed, until stopped")
     follow.add_argument("target", choices=all_feed_jobs())
     follow.add_argument("--every", type=int, metavar="SECONDS", help="the time between refreshes")
+    for takes_parameters in (run, follow):
+        takes_parameters.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter")
     export = command("export", _export, "export a stored layer")
     export.add_argument("layer")
     export.add_argument("--format", choices=("geojson", "jsonld"), default="geojson")

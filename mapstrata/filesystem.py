@@ -20,6 +20,12 @@ class FileSystem:
         entries = self._fs.listStatus(self._path(folder)) if self.exists(folder) else []
         return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
+    def stamp(self, path: str) -> str:
+        """The time, size and number of files of a file or folder. A new delivery changes at least one of them."""
+        summary = self._fs.getContentSummary(self._path(path))
+        changed_at = self._fs.getFileStatus(self._path(path)).getModificationTime()
+        return f"{changed_at}/{summary.getLength()}/{summary.getFileCount()}"
+
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
         try:

@@ -4,6 +4,7 @@ The model is a profile per car park with one value for each full UTC hour: a mea
 those at nearby times of day the most. A forecast interpolates between the two hours around its time.
 """
 
+import calendar
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,7 +49,7 @@ def garage_occupancy_forecast(
     """Train on the reports before the cutoff, forecast all later ones, and report the error beside the mean's."""
     store = Store.of(spark, store)
     reports = pinned(occupancy_reports(Inputs.of(spark, source)).select("id", "pub_date", "occupancy"))
-    is_history = f"unix_seconds(pub_date) < {int(cutoff.timestamp())}"
+    is_history = f"unix_seconds(pub_date) < {calendar.timegm(cutoff.utctimetuple())}"
     train(store, reports.where(is_history))
     scored = score(store, reports.where(f"NOT {is_history}"))
     report_errors(store, MODEL, scored, "abs(forecast - occupancy)", "abs(mean - occupancy)")

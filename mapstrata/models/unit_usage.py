@@ -68,9 +68,9 @@ def score(store: Store, traits: DataFrame) -> DataFrame:
 def unit_usage_model(spark: SparkSession, source: Source, store: Target = None) -> DataFrame:
     """Train the model, predict the usage of every unit, and report its error beside that of the commonest usage."""
     inputs, store = Inputs.of(spark, source), Store.of(spark, store)
-    only_one = named(is_mixed="count(*) > 1", known_usage="IF(count(*) = 1, min(gebruiksdoel), NULL)")
-    units = unit_traits(inputs).join(unit_usages(inputs).groupBy("id").agg(*only_one), "id", "left")
-    units = pinned(with_columns(units, role=f"IF(is_mixed, 'mixed', {role('id', 'known_usage')})"))
+    units = unit_traits(inputs).join(unit_usages(inputs), "id", "left")
+    units = with_columns(units, known_usage="IF(size(usages) = 1, usages[0], NULL)")
+    units = pinned(with_columns(units, role=f"IF(size(usages) > 1, 'mixed', {role('id', 'known_usage')})"))
     if usages := train(store, units.where("role = 'train'")):
         scored = score(store, units)
         errors = (f"int(known_usage != {guess})" for guess in ("predicted_usage", literal(usages[0])))

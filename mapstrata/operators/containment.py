@@ -10,15 +10,16 @@ from mapstrata.functions.sql import let, struct_of
 from mapstrata.operators.grid import cell_range, cell_size, join_cells, sizes_in_use
 from mapstrata.operators.joins import never_broadcast
 
-_CELLS_ACROSS_A_RING = 8
+# A detailed shape gets more cells, so that each still has few of its sides.
+_CELLS_ACROSS_A_RING = "least(64, greatest(8, sqrt(size(flatten(rings))) / 2))"
 
 
 @dataclass(frozen=True)
 class ShapeIndex:
     """Shapes cut up by grid cell.
 
-    A cell keeps only the sides that a ray to the east from within it can meet, so a point is tested against a
-    few sides of a few shapes. Both sides of the join are distributed.
+    A cell keeps the sides that pass through it, and a few shortcuts for the rest of the border. A point is thus
+    tested against a few sides of a few shapes, however detailed they are. Both sides of the join are distributed.
     """
 
     cells: DataFrame
@@ -31,13 +32,9 @@ class ShapeIndex:
         # Rings get their own boxes, so that a far exclave doesn't claim all the land in between.
         boxed = with_columns(shapes, _boxes=f"transform(rings, _ring -> {struct_of(**planar.bounds('_ring'))})")
         extent = "array_max(transform(_boxes, _b -> greatest(_b.east - _b.west, _b.north - _b.south)))"
-        sized = with_columns(
-            boxed, _size=cell_size(extent, smallest_cell, _CELLS_ACROSS_A_RING), _sides=planar.shape_sides("rings")
-        )
+        sized = with_columns(boxed, _size=cell_size(extent, smallest_cell, _CELLS_ACROSS_A_RING))
         bands = sized.selectExpr(*payload, "_size", f"inline({_bands()})")
-        cell = struct_of(_column="_c", _sides="filter(_band, _s -> greatest(_s.x1, _s.x2) >= _c * _size)")
-        cells = bands.selectExpr(*payload, "_size", "_row", f"inline(transform(_columns, _c -> {cell}))")
-        return cls(cells, sizes_in_use(sized))
+        return cls(bands.selectExpr(*payload, "_size", "_row", f"inline({_cells()})"), sizes_in_use(sized))
 
     def locate(self, points: DataFrame, x: str, y: str) -> DataFrame:
         """One row per point and shape that has it inside or on its border."""
@@ -60,12 +57,27 @@ class ShapeIndex:
 
 
 def _bands() -> str:
-    """For each row of cells that a shape touches: the columns that it touches there, and its sides in that row."""
+    """For each row of cells that a shape touches: the columns that it touches there, and its rings as seen there."""
     rows = f"array_distinct(flatten(transform(_boxes, _b -> {cell_range('_b.south', '_b.north')})))"
     boxes = "filter(_boxes, _b -> floor(_b.south / _size) <= _r AND _r <= floor(_b.north / _size))"
     columns = f"array_distinct(flatten(transform({boxes}, _b -> {cell_range('_b.west', '_b.east')})))"
-    sides = "filter(_sides, _s -> least(_s.y1, _s.y2) < (_r + 1) * _size AND greatest(_s.y1, _s.y2) >= _r * _size)"
-    return f"transform({rows}, _r -> {struct_of(_row='_r', _columns=columns, _band=sides)})"
+    band = struct_of(_row="_r", _columns=columns, _band=_with_shortcuts("rings", axis=1, strip="_r"))
+    return f"transform({rows}, _r -> {band})"
+
+
+def _cells() -> str:
+    """For each column of a band: the sides that a ray to the east from within that cell can meet."""
+    sides = planar.shape_sides(_with_shortcuts("_band", axis=0, strip="_c"))
+    in_row = "least(_s.y1, _s.y2) < (_row + 1) * _size AND greatest(_s.y1, _s.y2) >= _row * _size"
+    in_reach = f"filter({sides}, _s -> greatest(_s.x1, _s.x2) >= _c * _size AND {in_row})"
+    return f"transform(_columns, _c -> {struct_of(_column='_c', _sides=in_reach)})"
+
+
+def _with_shortcuts(rings: str, axis: int, strip: str) -> str:
+    """Replace each detour that the rings make beside a row or column by one side. Within it, nothing changes."""
+    hands = f"transform(_loop, _p -> sign(floor(_p[{axis}] / _size) - {strip}))"
+    is_mid_detour = "_hands[_i] != 0 AND _hands[_i] <=> get(_hands, _i - 1) AND _hands[_i] <=> get(_hands, _i + 1)"
+    return f"transform({rings}, _loop -> {let('_hands', hands, f'filter(_loop, (_p, _i) -> NOT ({is_mid_detour}))')})"
 
 
 def _in_cell(sized: DataFrame, x: str, y: str) -> DataFrame:

@@ -16,9 +16,9 @@ SMALLEST_CELL_M = 128.0
 SMALLEST_CELL_DEGREES = 2.0**-9
 
 
-def cell_size(extent: str, smallest: float, cells_across: int) -> str:
+def cell_size(extent: str, smallest: float, cells_across: int | str) -> str:
     """The least size at which `extent` spans no more than `cells_across` cells."""
-    steps = f"greatest(0, ceil(log(4, {extent} / {literal(smallest * cells_across)})))"
+    steps = f"greatest(0, ceil(log(4, {extent} / {cells_across} / {literal(smallest)})))"
     return f"{literal(smallest)} * pow(4, {steps})"
 
 

@@ -7,14 +7,16 @@ from pyspark.sql import DataFrame
 from mapstrata.frames import with_columns
 
 
-def splittable(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The same rows, prepared for a join on the keys that they were just grouped by.
+def look_up(rows: DataFrame, per_key: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows to a frame that was grouped by the join keys, such that a hot key is split over many tasks.
 
-    Adaptive execution splits a hot key over many tasks only if both sides of the join come straight from a
-    shuffle. Grouped rows would keep their partitioning and skip theirs; deriving the keys anew makes Spark forget
-    it. That costs one more shuffle of this side, which is small after grouping, and none if it is broadcast.
+    Adaptive execution splits a hot key only if both sides come straight from a shuffle, and no later step counts
+    on the join's partitioning. A plain join to grouped rows fails the first test and often the second. Here Spark
+    is made to forget the partitioning both times. That costs one more shuffle of the grouped side, which is the
+    smaller one, unless Spark finds it small enough to broadcast.
     """
-    return with_columns(rows, **{key: f"greatest({key}, {key})" for key in keys})
+    keys = [on] if isinstance(on, str) else list(on)
+    return _forget_partitioning(rows.join(_forget_partitioning(per_key, keys), keys, how), keys)
 
 
 def never_broadcast(exploded: DataFrame) -> DataFrame:
@@ -22,7 +24,6 @@ def never_broadcast(exploded: DataFrame) -> DataFrame:
     return exploded.hint("merge")
 
 
-def look_up(rows: DataFrame, per_key: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows to a frame that was grouped by the join keys, such that hot keys among the rows can be split."""
-    keys = [on] if isinstance(on, str) else list(on)
-    return rows.join(splittable(per_key, keys), keys, how)
+def _forget_partitioning(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The same rows, with keys that Catalyst takes for new values."""
+    return with_columns(rows, **{key: f"greatest({key}, {key})" for key in keys})

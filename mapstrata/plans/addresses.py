@@ -101,6 +101,7 @@ def floor_area_quantiles(
     """The spread of floor areas for each usage, from mergeable summaries that are off by at most 0.1% in rank."""
     inputs = Inputs.of(spark, source)
     units = unit_usages(inputs).join(unit_areas(inputs).where("area IS NOT NULL"), "id")
+    units = units.selectExpr("area", "explode(usages) AS gebruiksdoel")
     areas = F.approx_percentile("area", [percent / 100 for percent in percents], accuracy=1000)
     summary = units.groupBy("gebruiksdoel").agg(areas.alias("area"), *named(n_units="count(*)"))
     listed = summary.withColumn("percent", F.lit(list(percents)))

@@ -23,11 +23,17 @@ def building_unit_summary(spark: SparkSession, source: Source) -> DataFrame:
     """For every building: its units, how many of them it shares, their floor area and their main usage."""
     inputs = Inputs.of(spark, source)
     buildings = inputs.table("buildings").selectExpr("identificatie AS building").distinct()
-    links = look_up(unit_links(inputs), buildings, "building").distinct().join(unit_areas(inputs), "id")
-    per_unit = links.groupBy("id").agg(*named(n_buildings="count(*)"))
-    sizes = named(n_units="count(*)", n_shared="count_if(n_buildings > 1)", floor_area="sum(area)")
-    units = links.join(per_unit, "id").groupBy("building").agg(*sizes)
-    per_usage = links.join(unit_usages(inputs), "id").groupBy("building", "gebruiksdoel").agg(*named(n="count(*)"))
+    links = pinned(look_up(unit_links(inputs), buildings, "building").distinct())
+    per_unit = (
+        unit_areas(inputs)
+        .join(links.groupBy("id").agg(*named(is_shared="count(*) > 1")), "id")
+        .join(unit_usages(inputs), "id", "left")
+    )
+    housed = look_up(links, per_unit, "id")
+    sizes = named(n_units="count(*)", n_shared="count_if(is_shared)", floor_area="sum(area)")
+    units = housed.groupBy("building").agg(*sizes)
+    used = housed.selectExpr("building", "explode(usages) AS gebruiksdoel")
+    per_usage = used.groupBy("building", "gebruiksdoel").agg(*named(n="count(*)"))
     commonest = "min_by(gebruiksdoel, struct(-n, gebruiksdoel))"
     usages = per_usage.groupBy("building").agg(*named(n_usages="count(*)", main_usage=commonest))
     summary = buildings.join(units, "building", "left").join(usages, "building", "left")

@@ -222,7 +222,7 @@ def units_in_parking_areas(spark: SparkSession, source: Source) -> DataFrame:
     distinct = distinct.agg(*named(copies="count(*)", polygons="first(polygons)"))
     members = distinct.selectExpr("outline", "copies", "explode(polygons) AS rings")
     places = unit_points(inputs).groupBy("lon", "lat").agg(*named(n="count(*)"))
-    inside = ShapeIndex.build(members, SMALLEST_CELL_DEGREES).locate(places, "lon", "lat").distinct()
+    inside = pinned(ShapeIndex.build(members, SMALLEST_CELL_DEGREES).locate(places, "lon", "lat").distinct())
 
     per_place = inside.groupBy("lon", "lat", "n").agg(*named(n_areas="sum(copies)", outline="min(outline)"))
     alone = per_place.where("n_areas = 1").selectExpr("outline", "n AS n_exclusive")

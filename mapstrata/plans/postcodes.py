@@ -111,7 +111,7 @@ def postcode_outliers(
     """Units far from the median point of their postcode, which pull its centroid astray."""
     inputs = Inputs.of(spark, source)
     members = unit_postcodes(inputs).where(f"NOT {is_blank('postcode')}").select("postcode", "id").distinct()
-    members = pinned(members.join(unit_points(inputs).select("id", "x", "y"), "id"))
+    members = pinned(look_up(members, unit_points(inputs).select("id", "x", "y"), "id"))
     coordinates = members.unpivot("postcode", ["x", "y"], "axis", "coordinate")
     medians = exact_median(coordinates, ["postcode", "axis"], "coordinate", span_width=250)
     centre = named(n_units="max(n_values)", **{f"centre_{a}": f"max(IF(axis = '{a}', median, NULL))" for a in "xy"})

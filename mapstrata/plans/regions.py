@@ -41,24 +41,30 @@ _READABLE_NAMES = {
     "landsnaam": "landsnaam",
 }
 
-# The census attributes that are published, the measures under their own names in lower case. Every delivery has
-# the key figures; a full edition has the further ones as well.
 _CENSUS_TEXTS = ("gm_code", "gm_naam", "wk_code", "wk_naam", "bu_code", "bu_naam", "water", "postcode")
-_KEY_INTEGERS = """
-    aant_inw aant_man aant_vrouw aantal_hh auto_tot bev_dichth p_00_14_jr p_15_24_jr p_25_44_jr p_45_64_jr
-    p_65_eo_jr p_eenp_hh opp_land opp_water""".split()
-_KEY_NUMBERS = ["gem_hh_gr", "af_treinst"]
-_FURTHER_INTEGERS = """
-    a_bst_b a_bst_nb a_lftj6j a_lfto6j auto_land bedr_auto dek_perc motor_2w opp_tot p_ant_aru p_gehuwd p_gescheid
-    p_hh_m_k p_hh_z_k p_marokko p_n_w_al p_ongehuwd p_over_nw p_surinam p_turkije p_verweduw p_west_al""".split()
-_FURTHER_NUMBERS = """
-    af_biblio af_brandw af_bso af_ijsbaan af_kdv af_oprith af_overst af_ziek_e af_ziek_i auto_hh av1_bso av1_kdv
-    av3_bso av3_kdv av5_bso av5_kdv av5_ziek_e av5_ziek_i av10ziek_e av10ziek_i av20ziek_e av20ziek_i""".split()
+
+# The measures of a full census edition. They are published under these names, which the shapefiles have in upper case.
+_MEASURES = """
+    aantal_hh aant_inw aant_man aant_vrouw af_biblio af_brandw af_bso af_ijsbaan af_kdv af_oprith af_overst
+    af_treinst af_ziek_e af_ziek_i auto_hh auto_land auto_tot av10ziek_e av10ziek_i av1_bso av1_kdv av20ziek_e
+    av20ziek_i av3_bso av3_kdv av5_bso av5_kdv av5_ziek_e av5_ziek_i a_bst_b a_bst_nb a_lftj6j a_lfto6j bedr_auto
+    bev_dichth dek_perc gem_hh_gr motor_2w opp_land opp_tot opp_water p_00_14_jr p_15_24_jr p_25_44_jr p_45_64_jr
+    p_65_eo_jr p_ant_aru p_eenp_hh p_gehuwd p_gescheid p_hh_m_k p_hh_z_k p_marokko p_n_w_al p_ongehuwd p_over_nw
+    p_surinam p_turkije p_verweduw p_west_al
+""".split()
+
+# Distances and averages, whose names start like this, have decimals. All other measures are whole numbers.
+_DECIMAL_MEASURES = ("af_", "auto_hh", "av", "gem_")
 _TYPED_MEASURES = {
-    **{name: typed_integer(name, "INT") for name in _KEY_INTEGERS + _FURTHER_INTEGERS},
-    **{name: typed_number(name) for name in _KEY_NUMBERS + _FURTHER_NUMBERS},
+    name: typed_number(name) if name.startswith(_DECIMAL_MEASURES) else typed_integer(name, "INT") for name in _MEASURES
 }
 
+# The measures that every delivery has, in the order of the reports.
+_KEY_FIGURES = """
+    aant_inw aant_man aant_vrouw aantal_hh auto_tot bev_dichth p_00_14_jr p_15_24_jr p_25_44_jr p_45_64_jr
+    p_65_eo_jr p_eenp_hh opp_land opp_water gem_hh_gr af_treinst
+""".split()
+
 
 def _by_dataset(**values: object) -> str:
     return "CASE dataset " + " ".join(f"WHEN '{dataset}' THEN {value}" for dataset, value in values.items()) + " END"
@@ -134,7 +140,7 @@ def admin_regions_layer(spark: SparkSession, source: Source, store: Target = Non
 
 def region_statistics_layer(spark: SparkSession, source: Source, store: Target = None) -> DataFrame:
     """Load layer `cbs`: census figures as attachments to the objects of `admr`. Returns the key figures."""
-    names = [_READABLE_NAMES.get(name, name) for name in (*_CENSUS_TEXTS, *_KEY_INTEGERS, *_KEY_NUMBERS)]
+    names = [_READABLE_NAMES.get(name, name) for name in (*_CENSUS_TEXTS, *_KEY_FIGURES)]
     return STATISTICS.run(spark, source, store).selectExpr(
         "archive_no", "ordinal", f"{local_id()} AS region_id", *(f"data.{name}" for name in names)
     )
@@ -154,7 +160,7 @@ def census_map(spark: SparkSession, source: Source, store: Target = None) -> Dat
         "object_id",
         "feature.title",
         "feature.data.admn_level",
-        *(f"attachment.data.{name}" for name in (*_KEY_INTEGERS, *_KEY_NUMBERS)),
+        *(f"attachment.data.{name}" for name in _KEY_FIGURES),
         *geometry_columns("feature.geometry"),
     )
 

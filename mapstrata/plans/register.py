@@ -57,9 +57,9 @@ def unit_areas(inputs: Inputs) -> DataFrame:
 
 
 def unit_usages(inputs: Inputs) -> DataFrame:
-    """The distinct non-null usages of each unit."""
-    usages = inputs.table("unit_usages").where("gebruiksdoel IS NOT NULL")
-    return usages.selectExpr("identificatie AS id", "gebruiksdoel").distinct()
+    """Each unit with the set of its non-null `usages`, of which the register knows about ten."""
+    usages = inputs.table("unit_usages").groupBy(*named(id="identificatie"))
+    return usages.agg(*named(usages="collect_set(gebruiksdoel)"))
 
 
 def unit_links(inputs: Inputs) -> DataFrame:
@@ -67,8 +67,11 @@ def unit_links(inputs: Inputs) -> DataFrame:
     return inputs.table("unit_buildings").selectExpr("identificatie AS id", "gerelateerdpand AS building")
 
 
-def full_addresses(inputs: Inputs) -> DataFrame:
-    """One complete address per `hoofdadres`. An address whose street or town can't be found gives no row."""
+def full_addresses(inputs: Inputs, only_of: DataFrame | None = None) -> DataFrame:
+    """One complete address per `hoofdadres`. An address whose street or town can't be found gives no row.
+
+    `only_of` names the few objects whose addresses are wanted, so that the others are dropped before any work.
+    """
     towns = inputs.table("towns").groupBy(*named(town="identificatie")).agg(*named(woonplaats="min(woonplaatsnaam)"))
     streets = inputs.table("streets").select(
         named(street="identificatie", straat="openbareruimtenaam", town="gerelateerdewoonplaats")
@@ -81,6 +84,8 @@ def full_addresses(inputs: Inputs) -> DataFrame:
         toevoeging="huisnummertoevoeging",
         postcode_huisnummer=address_key("postcode", "huisnummer", "huisletter", "huisnummertoevoeging"),
     )
+    if only_of is not None:
+        addresses = look_up(addresses, only_of.select("hoofdadres").distinct(), "hoofdadres", "left_semi")
     return distinct_on(look_up(addresses, streets, "street").select("hoofdadres", *_ADDRESS), ["hoofdadres"])
 
 
@@ -135,7 +140,8 @@ def site_view(inputs: Inputs, objecttype: str) -> DataFrame:
     """One row per berth or pitch that has a complete address."""
     sites = inputs.table("address_objects").where(f"objecttype = '{objecttype}'")
     sites = sites.selectExpr("identificatie AS id", "status", "hoofdadres", "geovlak")
-    least = _least_with_outline(look_up(sites, full_addresses(inputs), "hoofdadres"), ("status", *_ADDRESS))
+    addressed = look_up(sites, full_addresses(inputs, only_of=sites), "hoofdadres")
+    least = _least_with_outline(addressed, ("status", *_ADDRESS))
     return least.selectExpr("id", "status", *_ADDRESS, _OUTLINE_GEOMETRY)
 
 

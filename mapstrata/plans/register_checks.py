@@ -77,9 +77,9 @@ def units_outside_buildings(spark: SparkSession, source: Source, tolerance_m: fl
     inputs = Inputs.of(spark, source)
     footprints = inputs.table("buildings").where(has_shape("geovlak"))
     footprints = footprints.selectExpr("identificatie AS building", "geovlak").distinct()
-    linked = unit_links(inputs).distinct().join(unit_points(inputs), "id").join(footprints, "building")
-    # One building can hold very many units, so the pairs are spread by unit before they are measured.
-    linked = linked.repartition("id")
+    linked = look_up(unit_links(inputs).distinct(), unit_points(inputs), "id").join(footprints, "building")
+    # One building can hold very many units, so the pairs are spread evenly before they are measured.
+    linked = linked.repartition("id", "building")
     to_nearest_side = f"array_min(transform(sides, _side -> {side_distance('_side', 'x', 'y')}))"
     distance = f"IF({contains('sides', 'x', 'y')}, 0D, {to_nearest_side})"
     measured = with_columns(with_columns(linked, sides=shape_sides("geovlak")), distance=distance)

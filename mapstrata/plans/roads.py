@@ -12,6 +12,7 @@ from mapstrata.functions.text import is_blank
 from mapstrata.functions.typed import finite
 from mapstrata.operators.features import to_features
 from mapstrata.operators.fields import remap_fields
+from mapstrata.operators.joins import look_up
 from mapstrata.operators.proximity import sides_near
 from mapstrata.operators.spelling import closest_names
 from mapstrata.plans.importer import Importer
@@ -127,7 +128,7 @@ def nearest_road(spark: SparkSession, source: Source, max_distance_m: float = 10
     )
     chosen = tied.groupBy("x", "y").agg(*named(wvk_id="min(wvk_id)", distance_m="min(distance_m)"))
     names = inputs.table("road_segments").selectExpr("wvk_id", "stt_naam AS straatnaam")
-    linked = units.join(chosen.join(names, "wvk_id"), ["x", "y"], "left")
+    linked = look_up(units, chosen.join(names, "wvk_id"), ["x", "y"], "left")
     return linked.select("id", "wvk_id", "straatnaam", "distance_m")
 
 

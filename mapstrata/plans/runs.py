@@ -45,15 +45,16 @@ def run_importers(
     """Reload the importers' layers, each with its description, and leave all other layers alone.
 
     Nothing is written until every input is found. The run then notes a mark in its journal, and each layer it
-    loads carries that mark. If the journal still holds a mark for the same work, the last run was stopped, and
-    this one loads only the layers without it.
+    loads carries that mark. If the journal still holds a mark, the last run was stopped, and this one loads only
+    the layers without it; unless the input files have changed since, in which case it starts over.
     """
     layers = [layer for importer in importers for layer in importer.layers]
-    inputs.check(*(source for importer in importers for source in importer.reads))
+    sources = [source for importer in importers for source in importer.reads]
+    inputs.check(*sources)
     found = read_specs(inputs.records("layer_spec"), layers) if inputs.offers("layer_spec") else {}
     specs = {layer: describe(found.get(layer, LayerSpec(layer))) for layer in layers}
 
-    work = {"layers": layers, "tables": inputs.tables, "folders": dict(inputs.folders)}
+    work = {"layers": layers, "inputs": inputs.stamps(*sources)}
     journal = Table(store, f"runs/{name}", description=work)
     entry = journal.current()
     if entry is None or entry.mark is None or entry.description != work:

@@ -1,7 +1,7 @@
 """Where a job finds its raw data."""
 
 import os
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
@@ -65,8 +65,17 @@ class Inputs:
 
     def check(self, *names: str) -> None:
         """Raise `InputError` unless the named tables and datasets exist, the tables with their columns."""
-        needed = sorted({name if name in self.folders else TABLE_OF_DATASET.get(name, name) for name in names})
-        side_by_side(self.spark, self._check_one, needed)
+        side_by_side(self.spark, self._check_one, self._holders(names))
+
+    def stamps(self, *names: str) -> dict[str, str]:
+        """The state of the files behind the named tables and datasets, by path. A database has none to show."""
+        in_files = (name for name in self._holders(names) if not self._in_database(name))
+        paths = (self.folders.get(name) or table_path(self._table_folder(name), name) for name in in_files)
+        return {path: FileSystem(self.spark, path).stamp(path) for path in paths}
+
+    def _holders(self, names: Iterable[str]) -> list[str]:
+        """The tables, and the datasets with folders of their own, that hold the named inputs."""
+        return sorted({name if name in self.folders else TABLE_OF_DATASET.get(name, name) for name in names})
 
     def _check_one(self, name: str) -> None:
         if name in self.folders:

@@ -12,7 +12,7 @@ from mapstrata.operators.intervals import join_runs, runs_per_span
 from mapstrata.operators.ordering import descending, distinct_on
 from mapstrata.plans.garages import COUNT_COLUMNS, LAST_DELIVERED, dated_reports, garage_features, parse_garages
 from mapstrata.plans.parking_areas import attributes_without, entry_outlines
-from mapstrata.sinks.layers import layer_table, read_layer
+from mapstrata.sinks.layers import layer_table, read_layer, read_spec
 from mapstrata.sinks.store import Target
 from mapstrata.sources.inputs import Source
 from mapstrata.sources.records import parse_odata
@@ -100,6 +100,7 @@ class LiveAreaLayer(FeedJob):
         self, spark: SparkSession, source: Source, store: Target = None, as_of: datetime = DEFAULT_AS_OF
     ) -> None:
         super().__init__(spark, source, store)
+        self._description = f"The parking areas that had not ended by {as_of}"
         self._start = typed_local_time("data.StartDateArea")
         self._goes_on = f"coalesce({typed_local_time('data.EndDateArea')} > {local_time(as_of)}, true)"
 
@@ -115,8 +116,13 @@ class LiveAreaLayer(FeedJob):
             self.set_aside(batch, mark)
             buckets = latest.parts_of(areas)
             latest.upsert(areas, lambda rows: distinct_on(rows, ["id"], descending(self._start, "record_no")), mark)
-        layer = layer_table(self.store, LayerSpec(self.name, update_rate=self.refresh_seconds), latest.part_by)
-        layer.replace_parts(latest.read(buckets).where(self._goes_on), buckets, mark)
+        spec = LayerSpec(self.name, description=self._description, update_rate=self.refresh_seconds)
+        layer = layer_table(self.store, spec, latest.part_by)
+        if layer.current() and read_spec(self.store, self.name).description == spec.description:
+            layer.replace_parts(latest.read(buckets).where(self._goes_on), buckets, mark)
+        else:
+            # Under another `as_of`, areas may have ended in buckets that this batch didn't touch.
+            layer.replace(latest.read().where(self._goes_on), mark)
 
     def result(self) -> DataFrame:
         start_date = f"date({self._start}) AS start_date"

@@ -3,6 +3,7 @@
 import json
 import logging
 import shutil
+from dataclasses import replace
 
 import pyarrow.parquet as pq
 import pytest
@@ -30,6 +31,7 @@ from tests.brute_force import catalog as expected_catalog
 from tests.brute_force import parking as expected_parking
 from tests.brute_force import register as expected_register
 from tests.compare import assert_rows, rows_of
+from tests.shapefile_writer import shapefile_members, zipped
 
 
 @pytest.mark.parametrize("fault", ["missing", "lacks a column", "wrong type"])
@@ -89,6 +91,15 @@ def test_figures_point_at_the_regions_and_have_no_identity_of_their_own(spark, s
     assert_rows(rejects_table(store, "admr").read().select("archive_no"), unreadable)
 
 
+def test_a_full_census_edition_keeps_its_further_measures(spark, store, tmp_path):
+    record = {"gm_naam": "Stad", "av1_kdv": 0.4, "p_gehuwd": -99999997, "shape_leng": 12.5, "rings": None}
+    content = zipped(shapefile_members(["GM_NAAM", "AV1_KDV", "P_GEHUWD", "SHAPE_LENG"], [record]))
+    archive = {"archive_no": 1, "dataset": "gemeente", "file_name": "a.zip", "content": content}
+    figures = regions.STATISTICS.run(spark, write_tables(tmp_path, region_archives=[archive]), store).first().data
+    filled = {name: value for name, value in figures.asDict().items() if value is not None}
+    assert filled == {"gemeentenaam": "Stad", "av1_kdv": 0.4, "p_gehuwd": -99999997}
+
+
 def test_merging_the_same_delivery_again_changes_nothing(spark, awkward, store):
     changes = rows_of(region_checks.region_edition_merge(spark, awkward.folder, store))
     edition = [(c.dataset, c.code, c.new_name, c.new_residents) for c in changes if c.action != "delete"]
@@ -137,6 +148,18 @@ def test_a_stopped_run_is_completed_and_the_next_one_starts_afresh(spark, awkwar
         assert versions() == {row[0]: n_loads for row in expected} | {"other": 1}
 
 
+def test_a_stopped_run_starts_over_after_a_new_delivery(spark, store, tmp_path):
+    def stop(inputs):
+        raise OSError("stopped")
+
+    inputs = Inputs(spark, write_tables(tmp_path, buildings=[{"identificatie": 1}]))
+    with pytest.raises(OSError, match="stopped"):
+        runs.run_importers("two", [register.BUILDINGS, replace(register.BERTHS, extract=stop)], inputs, store)
+    write_tables(tmp_path, buildings=[{"identificatie": 2}])
+    runs.run_importers("two", [register.BUILDINGS, register.BERTHS], inputs, store)
+    assert_rows(read_layer(store, "bag.pand").select("id"), [[2]])
+
+
 def write_deliveries(tables, root):
     """The file importers' datasets as the files that they would be delivered in."""
 
@@ -186,6 +209,16 @@ def test_the_command_line_imports_runs_and_exports(spark, store, config_file, mo
     assert "elm_stands: Find dense stands of elms" in capsys.readouterr().out
 
 
+def test_the_command_line_passes_parameters_to_a_job(spark, awkward, store, config_file, capsys):
+    run = ["run", "parking_tariffs_at", "--config", config_file, "--set"]
+    n_expected = len(list(expected_parking.parking_tariffs_at(awkward)))
+    for moment, n_areas in (("2018-01-01", 0), ("2021-10-29T14:00", n_expected)):
+        assert main([*run, f"moment={moment}"], spark) == 0
+        assert store.table("results/parking_tariffs_at").read().count() == n_areas
+    assert [main([*run, setting], spark) for setting in ("moment=soon", "colour=red")] == [2, 2]
+    assert "takes only moment" in capsys.readouterr().err
+
+
 def test_the_command_line_lists_only_superseded_folders(spark, store, config_file, capsys):
     table = store.table("results/numbers")
     table.replace(spark.range(1))

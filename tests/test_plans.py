@@ -40,8 +40,9 @@ def test_a_hot_key_is_split_in_a_lookup_but_not_in_a_plain_join(large):
     rows = large.range(200_000, numPartitions=8).selectExpr("IF(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS payload")
     per_key = large.range(1000).groupBy(*named(key="id % 500")).agg(*named(n="count(*)"))
     for joined, is_split in ((look_up(rows, per_key, "key", "left"), True), (rows.join(per_key, "key", "left"), False)):
-        assert joined.toArrow().num_rows == 200_000
-        assert ("skew=true" in plan_of(joined)) == is_split
+        regrouped = joined.groupBy("key").agg(*named(n="sum(n)", payload="max(payload)"))
+        assert regrouped.toArrow().num_rows == 133_334
+        assert ("skew=true" in plan_of(regrouped)) == is_split
 
 
 def test_rival_rows_are_thinned_out_before_the_shuffle(large):

@@ -2,6 +2,7 @@
 
 import json
 from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,6 +13,7 @@ from mapstrata.frames import named
 from mapstrata.operators.features import to_attachments, to_features
 from mapstrata.operators.geometries import with_point
 from mapstrata.plans.postcodes import postcode_points_table
+from mapstrata.session import shared_folder
 from mapstrata.sinks import layers
 from mapstrata.sinks.exports import export_geojson, export_linked_data
 from mapstrata.sinks.store import Store
@@ -94,6 +96,12 @@ def test_the_default_store_lies_in_the_shared_folder(spark, tmp_path):
     assert len(roots) == 2 and {Path(root).parent for root in roots} == {tmp_path}
 
 
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="spark://cluster.example:7077", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
 def test_layers_of_any_kind_are_read_and_counted_together(spark, store):
     notes = spark.createDataFrame([("1", "old"), ("1", None)], "target string, note string")
     layers.replace_layer(store, LayerSpec("a"), points(spark, "a", 2, "0.5D AS share"))

@@ -103,10 +103,10 @@ def _export(spark: SparkSession, config: Config, arguments: argparse.Namespace)
     print(export.folders()[0])
 
 
-def _list_unused(spark: SparkSession, config: Config, _: argparse.Namespace) -> None:
+def _list_unused(spark: SparkSession, config: Config, arguments: argparse.Namespace) -> None:
     store = Store(spark, config.store)
     for name in store.table_names():
-        for folder in store.table(name).unused_folders():
+        for folder in store.table(name).unused_folders(arguments.keep):
             print(folder)
 
 
@@ -135,7 +135,8 @@ def _parser() -> argparse.ArgumentParser:
     export.add_argument("layer")
     export.add_argument("--format", choices=("geojson", "jsonld"), default="geojson")
     export.add_argument("--batch-size", type=int, default=100, help="the most features per FeatureCollection")
-    command("unused", _list_unused, "list the folders of earlier versions, which a retention job may clear")
+    unused = command("unused", _list_unused, "list the folders of earlier versions, which a retention job may clear")
+    unused.add_argument("--keep", type=int, default=2, help="the versions to leave for readers that are still busy")
     return parser
 
 

@@ -24,22 +24,25 @@ def merge_periods(intervals: DataFrame, key: str, start: str, end: str) -> DataF
 
 
 def merge_sessions(stretches: DataFrame, key: str, gap_seconds: int) -> DataFrame:
-    """Merge each key's stretches `(first_ts, last_ts, n_readings)` that are at most the gap apart.
+    """Merge each key's stretches `(first_ts, last_ts, n_readings, outage_s)` that are at most the gap apart.
 
-    Adds `outage_s`, the time since the session before. A key's stretches share one window, so they should be
-    coarse already: about one per gap of elapsed time, however many readings there are.
+    `outage_s` becomes the time since the session before; a key's first stretch keeps the one it came with. Adds
+    `next_ts`, the start of the session after. A key's stretches share one window, so they should be coarse already:
+    about one per gap of elapsed time, however many readings there are.
     """
-    earlier = f"PARTITION BY {key} ORDER BY first_ts, last_ts ROWS BETWEEN UNBOUNDED PRECEDING AND"
-    silence = f"(unix_micros(first_ts) - unix_micros(max(last_ts) OVER ({earlier} 1 PRECEDING))) / 1E6"
-    session = f"count_if(silence > {gap_seconds}) OVER (PARTITION BY {key} ORDER BY first_ts, last_ts)"
-    numbered = with_columns(with_columns(stretches, silence=silence), session=session)
+    in_order = f"PARTITION BY {key} ORDER BY first_ts, last_ts"
+    heard_until = f"max(last_ts) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    silence = f"coalesce((unix_micros(first_ts) - unix_micros({heard_until})) / 1E6, outage_s)"
+    timed = with_columns(stretches, silence=silence)
+    numbered = with_columns(timed, session=f"count_if(silence > {gap_seconds}) OVER ({in_order})")
     merged = named(
         first_ts="min(first_ts)",
         last_ts="max(last_ts)",
         n_readings="sum(n_readings)",
         outage_s=f"max(IF(silence > {gap_seconds}, silence, NULL))",
     )
-    return numbered.groupBy(key, "session").agg(*merged).drop("session")
+    sessions = numbered.groupBy(key, "session").agg(*merged).drop("session")
+    return with_columns(sessions, next_ts=f"lead(first_ts) OVER ({in_order})")
 
 
 def runs_per_span(rows: DataFrame, key: str, moment: str, value: str, span: str) -> DataFrame:

@@ -44,10 +44,10 @@ def building_blocks(spark: SparkSession, source: Source) -> DataFrame:
     """Group buildings that share a corner, directly or through others, into blocks: terraces and detached houses."""
     footprints = Inputs.of(spark, source).table("buildings").where(has_shape("geovlak"))
     positions = footprints.selectExpr("identificatie AS node", "explode(flatten(geovlak)) AS position")
-    corners = positions.selectExpr("node", "position[0] AS x", "position[1] AS y").distinct()
+    corners = pinned(positions.selectExpr("node", "position[0] AS x", "position[1] AS y").distinct())
     shared = pinned(shared_places(corners, ["x", "y"]))
     blocks = connected_components(shared.selectExpr("hub AS a", "node AS b").distinct())
-    buildings = footprints.selectExpr("identificatie AS node").distinct()
+    buildings = corners.select("node").distinct()
     described = buildings.join(blocks, "node", "left").join(count_contacts(shared, ["x", "y"]), "node", "left")
     return described.select(
         named(

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from mapstrata.frames import pinned, side_by_side, union_all
-from mapstrata.sinks.layers import read_layer, replace_layer, screened
+from mapstrata.sinks.layers import layer_table, read_layer, read_spec, replace_layer, screened
 from mapstrata.sinks.store import Store, Target
 from mapstrata.sources.descriptions import read_specs
 from mapstrata.sources.inputs import Inputs, Source
@@ -55,11 +55,17 @@ class Importer:
             side_by_side(inputs.spark, partial(load_layer, shared), self.layers)
 
     def run(self, spark: SparkSession, source: Source, store: Target = None) -> DataFrame:
-        """Check the inputs, reload the layers, and return their objects as stored."""
+        """Check the inputs, reload the layers, and return their objects as stored.
+
+        Descriptions are read afresh only where the field types depend on them; otherwise the stored ones stay.
+        """
         inputs, store = Inputs.of(spark, source), Store.of(spark, store)
         inputs.check(*self.reads)
-        is_described = self.field_types and inputs.offers("layer_spec")
-        self.load(inputs, store, read_specs(inputs.records("layer_spec"), self.layers) if is_described else {})
+        if self.field_types and inputs.offers("layer_spec"):
+            specs = read_specs(inputs.records("layer_spec"), self.layers)
+        else:
+            specs = {layer: read_spec(store, layer) for layer in self.layers if layer_table(store, layer).current()}
+        self.load(inputs, store, specs)
         return union_all(read_layer(store, layer) for layer in self.layers)
 
 

@@ -5,6 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from mapstrata.frames import named, union_all, with_columns
 from mapstrata.functions.keys import address_key
 from mapstrata.functions.rings import contains, has_shape, shape_sides, side_distance
+from mapstrata.functions.sql import struct_of
+from mapstrata.functions.typed import finite
 from mapstrata.operators.joins import look_up
 from mapstrata.plans.importer import write_table
 from mapstrata.plans.register import UNIT, unit_links, unit_points
@@ -12,6 +14,10 @@ from mapstrata.sinks.store import Target
 from mapstrata.sources.inputs import Inputs, Source
 
 _VERSIONED_TABLES = ("buildings", "address_objects", "addresses", "streets", "towns")
+_GEOMETRY_WITHOUT_NAN = {
+    "geopunt": f"IF(geopunt IS NULL, NULL, {struct_of(**{axis: finite(f'geopunt.{axis}') for axis in 'xyz'})})",
+    "geovlak": f"transform(geovlak, _ring -> transform(_ring, _p -> transform(_p, _v -> {finite('_v')})))",
+}
 
 
 def _links_followed(rows: DataFrame, keys: list[str], link: str, targets: DataFrame) -> DataFrame:
@@ -44,7 +50,8 @@ def register_dropped_objects(spark: SparkSession, source: Source, store: Target
 def _conflicts(name: str, rows: DataFrame) -> DataFrame:
     # Ids alone tell which few rows are worth comparing column by column, geometry included.
     repeated = rows.groupBy("identificatie").count().where("count > 1").select("identificatie")
-    versions = look_up(rows, repeated, "identificatie").groupBy(*rows.columns).count()
+    geometry = {column: same for column, same in _GEOMETRY_WITHOUT_NAN.items() if column in rows.columns}
+    versions = with_columns(look_up(rows, repeated, "identificatie"), **geometry).groupBy(*rows.columns).count()
     differing = ", ".join(
         f"IF(min(struct({column})) != max(struct({column})), '{column}', NULL)"
         for column in sorted(set(rows.columns) - {"identificatie"})

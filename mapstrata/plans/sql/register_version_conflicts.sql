@@ -1,10 +1,14 @@
-WITH versions AS (
+WITH written AS (
     SELECT 'buildings' AS source_table, identificatie AS id, to_json(t) AS version FROM buildings t
     UNION ALL SELECT 'address_objects', identificatie, to_json(t) FROM address_objects t
     UNION ALL SELECT 'addresses', identificatie, to_json(t) FROM addresses t
     UNION ALL SELECT 'streets', identificatie, to_json(t) FROM streets t
     UNION ALL SELECT 'towns', identificatie, to_json(t) FROM towns t
 ),
+versions AS (
+    SELECT source_table, id, regexp_replace(version, '\b(NaN|Infinity)\b|-Infinity\b', 'null', 'g') AS version
+    FROM written
+),
 differences AS (
     SELECT source_table, id, name
     FROM (SELECT *, unnest(json_keys(version)) AS name FROM versions)

@@ -3,7 +3,7 @@
 Spark's overwrite mode removes the old files before the new ones exist, so a failed load would leave nothing.
 Here every write goes to a new folder, and then a small JSON file says which folders make up the table:
 
-    <root>/<table>/data/<random>/part-*.parquet
+    <root>/<table>/data/0000000007-<random>/part-*.parquet
     <root>/<table>/versions/0000000007.json
 
 Readers see the old table or the new one, never a mixture. Nothing is removed: `unused_folders` tells a retention
@@ -17,7 +17,7 @@ import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import asdict, dataclass, replace
-from itertools import count
+from itertools import chain, count
 from typing import Any
 from urllib.parse import unquote
 
@@ -54,6 +54,7 @@ class Table:
     """A table in a store.
 
     `part_by` is an optional SQL expression with few values, such as a day; parts can be read and rewritten alone.
+    With `rebalance`, rows are shuffled so that a small part gets one file and a large one is spread over many.
     A write whose `mark` equals that of the current version is skipped, which makes repeating a step harmless.
     """
 
@@ -62,6 +63,7 @@ class Table:
     part_by: str | None = None
     description: Mapping[str, Any] | None = None
     file_format: str = "parquet"
+    rebalance: bool = True
 
     def __post_init__(self) -> None:
         if not _TABLE_NAME.fullmatch(self.name):
@@ -80,17 +82,28 @@ class Table:
         # Versions are numbered without gaps, so a search finds the last without listing a stream's thousands.
         beyond = next(2**power for power in count() if is_unused(2**power))
         last = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_unused) - 1
-        return Version(**json.loads(self.store.files.read_text(self._version_path(last)))) if last else None
+        return self._version(last) if last else None
 
     def folders(self) -> list[str]:
         """The folders that hold the table now, for tools other than this library."""
         return self._folders_of(self._required(), None)
 
-    def unused_folders(self) -> list[str]:
-        """The folders of earlier versions and failed writes. Ask only while nothing writes to the table."""
-        used = {folder.partition("/")[0] for folders in self._required().folders.values() for folder in folders}
-        written = self.store.files.folder_names(f"{self.path}/data")
-        return [f"{self.path}/data/{name}" for name in written if name not in used]
+    def unused_folders(self, keep_versions: int = 2) -> list[str]:
+        """The folders that the last few versions don't use. A write in progress is never among them."""
+        last = self._required().number
+        kept = [self._version(number) for number in range(last, 0, -1)[: max(1, keep_versions)]]
+        used = {folder.partition("/")[0] for version in kept for folder in chain(*version.folders.values())}
+        finished = (name for name in self.store.files.folder_names(f"{self.path}/data") if name < f"{last + 1:010d}")
+        return [f"{self.path}/data/{name}" for name in finished if name not in used]
+
+    def in_buckets(self, key: str) -> "Table":
+        """This table in parts by a hash of the key: one per core when it is first written, and the same ever after."""
+        n_buckets, current = self.store.spark.sparkContext.defaultParallelism, self.current()
+        return replace(self, part_by=current.part_by if current else f"pmod(xxhash64({key}), {n_buckets})")
+
+    def parts(self) -> list[str]:
+        """The parts that hold rows. Rows whose `part_by` is null are in the part `None`."""
+        return sorted(self._required().folders)
 
     def read(self, parts: Iterable[object] | None = None) -> DataFrame:
         """The whole table, or only the given parts."""
@@ -109,7 +122,7 @@ class Table:
         current = self.current()
         if _is_repeat(current, mark):
             return current
-        written, n_written = self._write(rows, write_options)
+        written, n_written = self._write(current, rows, **write_options)
         return self._publish(current, rows.schema, written, mark, n_written)
 
     def append(self, rows: DataFrame, mark: str | None = None) -> Version:
@@ -128,7 +141,7 @@ class Table:
         schema = _widened(StructType.fromJson(current.schema), rows.schema, self.name)
         dropped = set(map(str, parts))
         folders = {part: list(found) for part, found in current.folders.items() if part not in dropped}
-        written, n_written = self._write(rows, {})
+        written, n_written = self._write(current, rows)
         for part, added in written.items():
             folders.setdefault(part, []).extend(added)
         return self._publish(current, schema, folders, mark, n_written)
@@ -140,7 +153,7 @@ class Table:
             return self.replace(merge(changes), mark)
         with cached(changes):
             parts = self.parts_of(changes)
-            return self.replace_parts(merge(self._read(current, parts).unionByName(changes)), parts, mark)
+            return self.replace_parts(merge(changes.unionByName(self._read(current, parts))), parts, mark)
 
     def compact(self, max_folders: int = 32) -> Version:
         """Rewrite the parts that many appends have scattered. The table's rows and mark stay the same."""
@@ -150,9 +163,12 @@ class Table:
             return current
         rows = self._read(current, scattered)
         kept = {part: folders for part, folders in current.folders.items() if part not in scattered}
-        written, n_written = self._write(rows, {})
+        written, n_written = self._write(current, rows)
         return self._publish(current, rows.schema, kept | written, current.mark, n_written)
 
+    def _version(self, number: int) -> Version:
+        return Version(**json.loads(self.store.files.read_text(self._version_path(number))))
+
     def _required(self) -> Version:
         current = self.current()
         if current is None:
@@ -172,12 +188,12 @@ class Table:
         # Spark needs some path to read. The limit turns the scan into an empty relation before it opens a file.
         return reader.load(folders) if folders else reader.load(self._version_path(version.number)).limit(0)
 
-    def _write(self, rows: DataFrame, options: Mapping[str, object]) -> tuple[dict[str, list[str]], int]:
-        folder, counter = uuid.uuid4().hex, Observation()
+    def _write(self, previous: Version | None, rows: DataFrame, **options: object) -> tuple[dict[str, list[str]], int]:
+        folder, counter = f"{_number_after(previous):010d}-{uuid.uuid4().hex}", Observation()
         target = f"{self.path}/data/{folder}"
         if self.part_by:
-            # Rebalancing gives a small part one file and spreads a large one over many tasks.
-            rows = rows.select("*", *named(**{_PART_COLUMN: self._part_value()})).hint("rebalance", _PART_COLUMN)
+            rows = rows.select("*", *named(**{_PART_COLUMN: self._part_value()}))
+            rows = rows.hint("rebalance", _PART_COLUMN) if self.rebalance else rows
         writer = rows.observe(counter, *named(n="count(*)")).write.options(**_WRITE_OPTIONS, **options)
         writer.save(target, self.file_format, partitionBy=[_PART_COLUMN] if self.part_by else None)
         if not self.part_by:
@@ -191,9 +207,8 @@ class Table:
     def _publish(
         self, previous: Version | None, schema: StructType, folders: dict, mark: str | None, n_written: int
     ) -> Version:
-        version = Version(1, schema.jsonValue(), self.part_by, folders, self.description, mark, n_written)
-        if previous is not None:
-            version = replace(version, number=previous.number + 1, description=self.description or previous.description)
+        number, description = _number_after(previous), self.description or (previous and previous.description)
+        version = Version(number, schema.jsonValue(), self.part_by, folders, description, mark, n_written)
         self.store.files.publish_text(self._version_path(version.number), json.dumps(asdict(version)))
         return version
 
@@ -227,6 +242,10 @@ class Store:
 Target = str | os.PathLike | Store | None
 
 
+def _number_after(previous: Version | None) -> int:
+    return previous.number + 1 if previous else 1
+
+
 def _is_repeat(current: Version | None, mark: str | None) -> bool:
     return mark is not None and current is not None and current.mark == mark
 

@@ -7,6 +7,8 @@ after a stop therefore skips the writes that it had finished.
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
+from dataclasses import replace
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,14 +64,10 @@ class FeedJob(ABC):
             self.apply(self.prepare(self.inputs.spark.createDataFrame([], SCHEMAS[self.feed_table])), None)
             return self.result()
 
-    def state(self, name: str, part_by: str) -> Table:
+    def state(self, name: str, part_by: str | None = None) -> Table:
         """A table that only this job uses."""
         return self.store.table(f"streams/{self.name}/{name}", part_by)
 
-    def buckets(self, key: str) -> str:
-        """Parts for a table that is keyed by object rather than by time. A large bucket spreads over many files."""
-        return f"pmod(xxhash64({key}), {self.n_buckets})"
-
     def set_aside(self, parsed: DataFrame, mark: str | None) -> None:
         """Add a batch's unreadable records to the job's rejects."""
         append_compactly(rejects_table(self.store, self.name), rejected(parsed), mark)
@@ -96,7 +94,12 @@ def not_yet_in(table: Table, rows: DataFrame, key: str) -> DataFrame:
     return distinct.join(table.read(table.parts_of(rows)).select(key), key, "left_anti")
 
 
+def parts_since(table: Table, days: Sequence[str]) -> list[str]:
+    """The parts of a table by day from the earliest of the days on, with the part `None` for "not yet"."""
+    return [part for part in table.parts() if part == "None" or part >= min(days)] if days else []
+
+
 def append_compactly(table: Table, rows: DataFrame, mark: str | None) -> None:
-    """Append a batch, and merge the table's small files once there are many."""
-    table.append(rows, mark)
+    """Append a batch as its tasks hold it, without another shuffle, and merge the small files once there are many."""
+    replace(table, rebalance=False).append(rows, mark)
     table.compact()

@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mapstrata.frames import cached, named, union_all
+from mapstrata.frames import cached, named, union_all, with_columns
 from mapstrata.functions.geometry import geometry_columns, point_columns
 from mapstrata.functions.typed import local_time, typed_local_time, utc_day, utc_period
 from mapstrata.operators.features import to_features
@@ -17,7 +17,7 @@ from mapstrata.sinks.store import Target
 from mapstrata.sources.inputs import Source
 from mapstrata.sources.records import parse_odata
 from mapstrata.specs import LayerSpec
-from mapstrata.streaming.feeds import FeedJob
+from mapstrata.streaming.feeds import FeedJob, parts_since
 
 DEFAULT_AS_OF = datetime(2021, 11, 2)
 
@@ -38,7 +38,7 @@ class LiveGarageLayer(FeedJob):
         return parse_garages(feed.where("dataset = 'garage_feed'"))
 
     def apply(self, batch: DataFrame, mark: str | None) -> None:
-        layer = layer_table(self.store, LayerSpec(self.name, update_rate=self.refresh_seconds), self.buckets("id"))
+        layer = layer_table(self.store, LayerSpec(self.name, update_rate=self.refresh_seconds)).in_buckets("id")
         if layer.current() is None:
             batch = union_all([batch, parse_garages(self.inputs.records("garage_file"))])
         with cached(batch):
@@ -59,8 +59,8 @@ class LiveGarageLayer(FeedJob):
 class SignSpells(FeedJob):
     """The spells in which each car park's sign stayed the same.
 
-    A late report can split a spell, so the reports are kept. Only the days that a batch touches are read again,
-    to renew their runs; the spells are then joined from the runs of all days, which are far fewer than reports.
+    A late report can split a spell, so the reports are kept, and with them each day's runs of equal signs. A batch
+    renews the runs of the days that it touches, and joins anew only the spells that had not ended before those days.
     """
 
     name = "garage_sign_spells"
@@ -78,13 +78,29 @@ class SignSpells(FeedJob):
             reports.upsert(batch, lambda rows: distinct_on(rows, ["id", "PubDate"], LAST_DELIVERED), mark)
         signs = reports.read(days).where("sign IS NOT NULL")
         hourly = runs_per_span(signs, "id", "PubDate", "sign", utc_period("PubDate", 3600))
-        runs.replace_parts(join_runs(hourly, "id", "sign", runs.part_by), days, mark)
-        spells = join_runs(runs.read(), "id", "sign")
-        spells = spells.selectExpr("id", "started_at", "ended_at", "sign", "n_rows AS n_reports")
-        self.store.table(self.name).replace(spells, mark)
+        spells = self.store.table(self.name, utc_day("ended_at"))
+        with cached(join_runs(hourly, "id", "sign", runs.part_by)) as renewed:
+            to_join, reopened = [renewed], []
+            if runs.current() and days:
+                reopened, later_days = parts_since(spells, days), parts_since(runs, days)
+                to_join.append(runs.read(set(later_days) - set(days)))
+                to_join.append(_cut_off_at(min(days), spells.read(reopened), runs.read(later_days)))
+            # The spells go first, because a batch that is run again needs the old runs to redo them.
+            spells.replace_parts(join_runs(union_all(to_join), "id", "sign").drop("opens_span"), reopened, mark)
+            runs.replace_parts(renewed, days, mark)
 
     def result(self) -> DataFrame:
-        return self.store.table(self.name).read()
+        spells = self.store.table(self.name).read()
+        return spells.selectExpr("id", "started_at", "ended_at", "sign", "n_rows AS n_reports")
+
+
+def _cut_off_at(day: str, spells: DataFrame, runs_since: DataFrame) -> DataFrame:
+    """The spell that each car park was in when the day began, as a run with only the reports from before it."""
+    ongoing = spells.where(f"{utc_day('started_at')} < DATE '{day}'")
+    own_runs = runs_since.drop("ended_at").join(ongoing.select("id", "ended_at"), "id")
+    later = own_runs.where("coalesce(started_at < ended_at, true)").groupBy("id").agg(*named(n_later="sum(n_rows)"))
+    cut_off = ongoing.join(later, "id", "left").drop("ended_at")
+    return with_columns(cut_off, n_rows="n_rows - coalesce(n_later, 0)", opens_span="true").drop("n_later")
 
 
 class LiveAreaLayer(FeedJob):
@@ -108,7 +124,7 @@ class LiveAreaLayer(FeedJob):
         return parse_odata(feed.where("dataset = 'area_entries'"))
 
     def apply(self, batch: DataFrame, mark: str | None) -> None:
-        latest = self.state("latest", self.buckets("id"))
+        latest = self.state("latest").in_buckets("id")
         key, data = "concat(attributes.AreaManagerId, '.', attributes.AreaId)", attributes_without("AreaGeometryTxt")
         areas = to_features(entry_outlines(batch), self.name, key, "attributes.AreaId", data)
         areas = areas.where(f"id IS NOT NULL AND geometry IS NOT NULL AND {self._start} IS NOT NULL")

@@ -22,7 +22,7 @@ from mapstrata.sinks.store import Target
 from mapstrata.sources.inputs import Source
 from mapstrata.sources.records import readable
 from mapstrata.specs import LayerSpec
-from mapstrata.streaming.feeds import FeedJob, append_compactly, not_yet_in
+from mapstrata.streaming.feeds import FeedJob, append_compactly, not_yet_in, parts_since
 
 
 def _timed_readings(feed: DataFrame) -> DataFrame:
@@ -62,7 +62,7 @@ class LiveSensorLayer(FeedJob):
             geometry=f"IF(lon = 0 AND lat = 0, NULL, {point_geometry('lon', 'lat')})",
         )
         spec = LayerSpec(self.name, update_rate=self.refresh_seconds)
-        layer_table(self.store, spec, self.buckets("id")).upsert(
+        layer_table(self.store, spec).in_buckets("id").upsert(
             to_features(sensors, self.name, "sensor_id", "title", data_without(sensors, "title")),
             lambda features: distinct_on(features, ["id"], descending("data.srv_ts", "data.reading_no")),
             mark,
@@ -177,7 +177,10 @@ class RollingDayDust(ReadingFigures):
 
 
 class SensorSessions(ReadingFigures):
-    """When each sensor was online. A late reading that bridges a gap replaces two sessions by one."""
+    """When each sensor was online. A late reading that bridges a gap replaces two sessions by one.
+
+    Sessions are stored under the day on which the next one starts. No reading from a later day can change them.
+    """
 
     name = "sensor_sessions"
     gap_seconds = 30 * 60
@@ -189,14 +192,15 @@ class SensorSessions(ReadingFigures):
         # Readings within one gap-long slot are in one session, so even a chatty sensor leaves one row per slot.
         slots = readings.groupBy("sensor_id", *named(slot=utc_period("srv_ts", self.gap_seconds)))
         stretches = slots.agg(*named(first_ts="min(srv_ts)", last_ts="max(srv_ts)", n_readings="count(*)"))
-        self.store.table(self.name, self.buckets("sensor_id")).upsert(
-            with_columns(stretches.drop("slot"), outage_s="double(NULL)"),
-            lambda sessions: merge_sessions(sessions, "sensor_id", self.gap_seconds),
-            mark,
-        )
+        stretches = with_columns(stretches.drop("slot"), outage_s="double(NULL)")
+        sessions, reopened = self.store.table(self.name, utc_day("next_ts")), []
+        if sessions.current():
+            reopened = parts_since(sessions, sessions.parts_of(readings.selectExpr("srv_ts AS next_ts")))
+            stretches = stretches.unionByName(sessions.read(reopened).drop("next_ts"))
+        sessions.replace_parts(merge_sessions(stretches, "sensor_id", self.gap_seconds), reopened, mark)
 
     def result(self) -> DataFrame:
-        return self.store.table(self.name).read()
+        return self.store.table(self.name).read().drop("next_ts")
 
 
 class NeighbourhoodAir(ReadingFigures):

@@ -47,6 +47,12 @@ def test_a_bad_input_leaves_the_old_layer(spark, awkward, store, tmp_path, fault
     assert read_layer(store, "bag.pand").count() == n_loaded
 
 
+def test_reloading_one_layer_keeps_its_stored_description(spark, awkward, store):
+    create_layer(store, LayerSpec("bag.pand", title="Buildings"))
+    register.building_layer(spark, awkward.folder, store)
+    assert read_spec(store, "bag.pand") == LayerSpec("bag.pand", title="Buildings", omit_nulls=True)
+
+
 def test_a_load_reports_its_objects(spark, awkward, store, caplog):
     with caplog.at_level(logging.INFO, "mapstrata"):
         n_loaded = register.berth_layer(spark, awkward.folder, store).count()
@@ -224,7 +230,7 @@ def test_the_command_line_lists_only_superseded_folders(spark, store, config_fil
     table.replace(spark.range(1))
     superseded = table.folders()
     table.replace(spark.range(2))
-    assert main(["unused", "--config", config_file], spark) == 0
+    assert main(["unused", "--keep", "1", "--config", config_file], spark) == 0
     assert capsys.readouterr().out.split() == superseded
 
 

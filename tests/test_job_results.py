@@ -1,9 +1,13 @@
 """Every job with one right answer, against its SQL definition or a brute-force version."""
 
+import math
+
 import pytest
 
 from mapstrata.cli import all_jobs
+from tests.awkward import write_tables
 from tests.brute_force import catalog, environment, parking, regions, register, roads
+from tests.brute_force.tables import Tables
 from tests.compare import assert_rows
 
 JOBS = all_jobs()
@@ -39,3 +43,15 @@ def test_job_matches_brute_force(spark, tables, store, name):
 def run(name, spark, tables, store):
     writes = "store" in JOBS[name].__annotations__
     return JOBS[name](spark, tables.folder, store) if writes else JOBS[name](spark, tables.folder)
+
+
+def test_nan_and_null_are_the_same_version_of_a_geometry(spark, tmp_path):
+    heights = (None, math.nan, -math.inf)
+    folder = write_tables(
+        tmp_path,
+        buildings=[{"identificatie": 1, "geovlak": [[[1.0, 2.0, z]]]} for z in heights],
+        address_objects=[{"identificatie": 2, "geopunt": {"x": 1.0, "y": 2.0, "z": z}} for z in (*heights, 0.0)],
+    )
+    conflicts = JOBS["register_version_conflicts"](spark, folder)
+    assert_rows(conflicts, [("buildings", 1, 3, 1, ""), ("address_objects", 2, 4, 2, "geopunt")])
+    assert_rows(conflicts, Tables(folder).by_sql("register_version_conflicts"))

@@ -30,7 +30,15 @@ def test_replacing_leaves_no_old_object_even_with_an_empty_input(spark, store):
     for n in (5, 2, 0):
         assert layers.replace_layer(store, LayerSpec("a"), points(spark, "a", n)) == n
         assert_rows(layers.read_layer(store, "a").select("object_id"), [[f"a:{number}"] for number in range(n)])
-    assert len(layers.layer_table(store, "a").unused_folders()) == 2
+    assert [len(layers.layer_table(store, "a").unused_folders(keep)) for keep in (1, 2, 9)] == [2, 1, 0]
+
+
+def test_a_write_in_progress_is_not_listed_as_unused(spark, store, monkeypatch):
+    table, listed = store.table("numbers"), []
+    table.replace(spark.range(1))
+    monkeypatch.setattr(store.files, "publish_text", lambda *_: listed.append(table.unused_folders(keep_versions=1)))
+    table.replace(spark.range(2))
+    assert listed == [[]]
 
 
 def test_a_load_that_fails_midway_leaves_the_old_layer_and_description(spark, store):

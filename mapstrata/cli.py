@@ -8,17 +8,19 @@ import pkgutil
 import sys
 from collections.abc import Callable, Iterator, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from mapstrata import models, plans, streaming
 from mapstrata.config import Config, ConfigError
-from mapstrata.plans.runs import FILE_IMPORTERS, file_import_run, register_import_run
+from mapstrata.plans.runs import FILE_IMPORTERS, OTHER_IMPORTERS, file_import_run, register_import_run, run_importers
 from mapstrata.session import build_session
 from mapstrata.sinks.exports import export_geojson, export_linked_data
 from mapstrata.sinks.layers import read_layer, read_spec
 from mapstrata.sinks.store import Store
 from mapstrata.sources.tables import InputError
+from mapstrata.specs import LayerSpec
 from mapstrata.streaming.feeds import FeedJob
 
 Job = Callable[..., DataFrame]
@@ -79,6 +81,11 @@ def _import_files(spark: SparkSession, config: Config, arguments: argparse.Names
     _call(file_import_run, spark, config, only=arguments.only).show(truncate=False)
 
 
+def _import(group: str, spark: SparkSession, config: Config, _: argparse.Namespace) -> None:
+    describe = partial(LayerSpec.with_vocabulary, base_uri=config.base_uri, endpoint_code=config.endpoint_code)
+    run_importers(group, OTHER_IMPORTERS[group], config.inputs(spark), Store(spark, config.store), describe)
+
+
 def _run(spark: SparkSession, config: Config, arguments: argparse.Namespace) -> None:
     table = Store(spark, config.store).table(f"results/{arguments.job}")
     job = all_jobs()[arguments.job]
@@ -124,6 +131,8 @@ def _parser() -> argparse.ArgumentParser:
     command("import-register", _import_register, "reload the seven layers of the address register")
     files = command("import-files", _import_files, "reload the layers that come from files")
     files.add_argument("--only", action="append", choices=FILE_IMPORTERS, help="a layer to load; may be repeated")
+    command("import-roads", partial(_import, "roads"), "reload the road layer")
+    command("import-odata", partial(_import, "odata"), "reload the parking areas and ticket machines from their feeds")
     run = command("run", _run, "run one job and store its result")
     run.add_argument("job", choices=all_jobs(), metavar="job")
     follow = command("follow", _follow, "keep a layer or table current from its feed, until stopped")
@@ -144,8 +153,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     """Run a command and return its exit status: 2 if the configuration or an input is unusable."""
     arguments = _parser().parse_args(argv)
     if arguments.action is None:
-        for name, job in sorted(all_jobs().items()):
-            print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
+        print("\n".join(f"{name}: {inspect.getdoc(job).splitlines()[0]}" for name, job in sorted(all_jobs().items())))
         return 0
     logging.basicConfig(format="%(message)s")
     logging.getLogger("mapstrata").setLevel(logging.INFO)

@@ -6,19 +6,20 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from mapstrata.frames import named, pinned
 from mapstrata.operators.joins import look_up
 
 MAX_EDGES_PER_TASK = 2_000_000
-_MIN_EDGES_PER_TASK = 50_000
 
+# Once contraction has left no more edges than this, finishing them in one task is quicker than another pass.
+_LAST_PASS_EDGES = 100_000
 
-def tasks_for(edges: DataFrame, max_edges_per_task: int) -> int:
-    """How many tasks share these edges: enough for each share to fit in memory, and more if cores would idle."""
-    n_edges, n_cores = edges.count(), edges.sparkSession.sparkContext.defaultParallelism
-    return max(1, math.ceil(n_edges / max_edges_per_task), min(n_cores, math.ceil(n_edges / _MIN_EDGES_PER_TASK)))
+
+def tasks_for(spark: SparkSession, n_edges: int, max_edges_per_task: int) -> int:
+    """How many tasks share the edges: one per core, or more if that is needed for a share to fit in memory."""
+    return max(spark.sparkContext.defaultParallelism, math.ceil(n_edges / max_edges_per_task))
 
 
 def shared_places(members: DataFrame, place: Sequence[str]) -> DataFrame:
@@ -34,20 +35,17 @@ def connected_components(edges: DataFrame, max_edges_per_task: int = MAX_EDGES_P
     """For each `node` of the edges `(a, b)`: its `component`, named by the least node in it, and `n_nodes`.
 
     Each task merges the nodes that its own share of the edges connects, and the graph is contracted to the merged
-    nodes, until what is left fits one share. Shares are ranges of ids, and nearby objects tend to have nearby
+    nodes, until only a small remainder is left. Shares are ranges of ids, and nearby objects tend to have nearby
     ids, so one pass removes most edges. Otherwise random priorities still shrink the graph by a constant factor
     per pass (Boegeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
     edges, contractions = pinned(edges.select("a", "b").where("a != b")), []
-    while (n_tasks := tasks_for(edges, max_edges_per_task)) > 1:
-        merged = pinned(_merge_within_tasks(edges.repartitionByRange(n_tasks, "a", "b"), len(contractions)))
-        contraction = pinned(merged.groupBy("node").agg(*named(label="min_by(label, priority)")))
+    while (n_edges := edges.count()) > min(_LAST_PASS_EDGES, max_edges_per_task) or not contractions:
+        shares = edges.repartitionByRange(tasks_for(edges.sparkSession, n_edges, max_edges_per_task), "a", "b")
+        contraction, edges = _contract(shares, seed=len(contractions))
         contractions.append(contraction)
-        ends = look_up(merged, contraction.selectExpr("node", "label AS a"), "node").select("a", "label").distinct()
-        ends = look_up(ends, contraction.selectExpr("node AS label", "label AS b"), "label").where("a != b")
-        edges = pinned(ends.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
 
-    labels = _merge_within_tasks(edges.coalesce(n_tasks), len(contractions)).select("node", "label")
+    labels = _merge_within_tasks(edges.coalesce(1), seed=len(contractions)).select("node", "label")
     for contraction in reversed(contractions):
         onward = look_up(contraction, labels.selectExpr("node AS label", "label AS onward"), "label", "left")
         labels = onward.selectExpr("node", "coalesce(onward, label) AS label")
@@ -56,6 +54,15 @@ def connected_components(edges: DataFrame, max_edges_per_task: int = MAX_EDGES_P
     return look_up(labels, summary, "label").drop("label")
 
 
+def _contract(shares: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
+    """The `label` that each `node` is merged into, and the distinct edges that are left between labels."""
+    merged = pinned(_merge_within_tasks(shares, seed))
+    contraction = pinned(merged.groupBy("node").agg(*named(label="min_by(label, priority)")))
+    ends = look_up(merged, contraction.selectExpr("node", "label AS a"), "node").select("a", "label").distinct()
+    ends = look_up(ends, contraction.selectExpr("node AS label", "label AS b"), "label").where("a != b")
+    return contraction, pinned(ends.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+
+
 def _merge_within_tasks(edges: DataFrame, seed: int) -> DataFrame:
     return edges.mapInArrow(partial(_merge, seed=seed), "node bigint, label bigint, priority bigint")
 

@@ -28,7 +28,7 @@ def cell_range(low: str, high: str) -> str:
 
 
 def sizes_in_use(sized: DataFrame) -> str:
-    """The distinct values of `_size`, as a constant array."""
+    """The distinct values of `_size`, as a constant array. From a house to the whole world there are ten."""
     sizes = sorted(row[0] for row in sized.select("_size").distinct().collect())
     return f"CAST(array({', '.join(map(literal, sizes))}) AS ARRAY<DOUBLE>)"
 

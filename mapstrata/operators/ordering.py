@@ -19,19 +19,19 @@ def descending(*columns: str) -> list[str]:
     return [f"{column} DESC NULLS LAST" for column in columns]
 
 
-def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], k: int) -> DataFrame:
-    """The first `k` rows of each group, with their `rank` from 1.
+def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], k: int, name: str = "rank") -> DataFrame:
+    """The first `k` rows of each group, with their rank from 1 as `name`.
 
     Spark applies this limit before the shuffle as well, so each map task sends at most `k` rows of a group.
     """
     rank = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)})"
-    return rows.select("*", *named(rank=rank)).where(f"rank <= {k}")
+    return rows.select("*", *named(**{name: rank})).where(f"{name} <= {k}")
 
 
 def distinct_on(rows: DataFrame, keys: Sequence[str], order: Sequence[str] | None = None) -> DataFrame:
     """One whole row per key: the first in `order`, which defaults to all other columns, rising, nulls last."""
     order = order or ascending(*(quoted(column) for column in rows.columns if column not in keys))
-    return top_rows(rows, keys, order, 1).drop("rank")
+    return top_rows(rows, keys, order, 1, "_rank").drop("_rank")
 
 
 def clustered_by(rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:

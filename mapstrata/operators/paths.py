@@ -24,7 +24,8 @@ def nearest_sources(
     """
     ends = named(a="least(a, b)", b="greatest(a, b)")
     links = pinned(links.groupBy(*ends).agg(*named(length="min(length)", area="min(area)")))
-    blocks = links.repartitionByRange(tasks_for(links, max_links_per_block), "area", "a", "b")
+    n_blocks = tasks_for(links.sparkSession, links.count(), max_links_per_block)
+    blocks = links.repartitionByRange(n_blocks, "area", "a", "b")
     blocks = pinned(blocks.selectExpr("spark_partition_id() AS block", "a", "b", "length"))
     nodes = blocks.selectExpr("block", "explode(array(a, b)) AS node").groupBy("node")
     nodes = pinned(nodes.agg(*named(blocks="collect_set(block)")))

@@ -33,6 +33,7 @@ FILE_IMPORTERS = {
         trees.MONUMENTAL_TREES,
     )
 }
+OTHER_IMPORTERS = {"roads": (roads.ROADS,), "odata": (parking_areas.AREAS_FROM_ODATA, parking_areas.MACHINES)}
 
 
 def run_importers(

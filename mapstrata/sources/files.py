@@ -18,6 +18,8 @@ from mapstrata.operators.ordering import running_total
 from mapstrata.sources.records import parse_feature_collections, parse_odata, parse_xml_rows, readable
 from mapstrata.sources.shapefiles import shape_records, unpack_archives
 
+_BYTE_ORDER_MARK = "\ufeff"
+
 # Spark has no row number within a file, but within one block of it these ids rise in reading order.
 _READING_ORDER = (
     "_metadata.file_path AS file_name",
@@ -44,7 +46,7 @@ def archive_records(spark: SparkSession, path: str) -> DataFrame:
 def document_records(spark: SparkSession, path: str, per_line: bool = False) -> DataFrame:
     """The `body` of each JSON file or, with `per_line`, of each line, which lets Spark split large files."""
     documents = spark.read.text(path, wholetext=not per_line, recursiveFileLookup=True)
-    documents = documents.selectExpr(*_READING_ORDER, "value AS body")
+    documents = documents.selectExpr(*_READING_ORDER, f"trim(LEADING '{_BYTE_ORDER_MARK}' FROM value) AS body")
     return documents.where(f"NOT {is_blank('body')}") if per_line else documents
 
 

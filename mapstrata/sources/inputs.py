@@ -4,7 +4,8 @@ import os
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StructField, StructType
@@ -87,7 +88,7 @@ class Inputs:
                 self._database_table(name)
             else:
                 check_schema(name, self.spark.read.parquet(table_path(self._table_folder(name), name)).schema)
-        except AnalysisException as error:
+        except (PySparkException, Py4JJavaError) as error:
             raise InputError(f"Table {name} can't be read: {error}") from error
 
     def _table_folder(self, name: str) -> str:

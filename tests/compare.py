@@ -4,10 +4,16 @@ import json
 import math
 from types import SimpleNamespace
 
+import pyarrow as pa
+
+
+def _as_table(frame):
+    return frame if isinstance(frame, pa.Table) else frame.toArrow()
+
 
 def rows_of(frame):
     """A frame's rows with attribute access. Instants keep their zone, unlike with `collect`."""
-    return [SimpleNamespace(**row) for row in frame.toArrow().to_pylist()]
+    return [SimpleNamespace(**row) for row in _as_table(frame).to_pylist()]
 
 
 def is_close(found, expected):
@@ -36,11 +42,12 @@ def _in_order(rows, is_double):
 
 
 def assert_rows(frame, expected):
-    """The frame must hold exactly the expected rows, each given as its values in column order."""
-    is_double = [kind == "double" for _, kind in frame.dtypes]
-    found, expected = _in_order(rows_of(frame), is_double), _in_order(expected, is_double)
+    """The frame or Arrow table must hold exactly the expected rows, each given as its values in column order."""
+    table = _as_table(frame)
+    is_double = [pa.types.is_float64(kind) for kind in table.schema.types]
+    found, expected = _in_order(rows_of(table), is_double), _in_order(expected, is_double)
     for row, wanted in zip(found, expected):
-        columns = zip(frame.columns, row, wanted, strict=True)
+        columns = zip(table.column_names, row, wanted, strict=True)
         differences = {column: (value, target) for column, value, target in columns if not is_close(value, target)}
         assert not differences, f"in the row starting {row[:2]}, found and expected: {str(differences)[:900]}"
     assert len(found) == len(expected), f"{len(found)} rows instead of {len(expected)}"

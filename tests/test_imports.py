@@ -34,13 +34,15 @@ from tests.compare import assert_rows, rows_of
 from tests.shapefile_writer import shapefile_members, zipped
 
 
-@pytest.mark.parametrize("fault", ["missing", "lacks a column", "wrong type"])
+@pytest.mark.parametrize("fault", ["missing", "no table", "lacks a column", "wrong type"])
 def test_a_bad_input_leaves_the_old_layer(spark, awkward, store, tmp_path, fault):
     n_loaded = register.building_layer(spark, awkward.folder, store).count()
     buildings = pq.read_table(f"{awkward.folder}/buildings.parquet").drop_columns("bouwjaar")
     if fault == "wrong type":
         buildings = buildings.append_column("bouwjaar", buildings["pandstatus"])
-    if fault != "missing":
+    if fault == "no table":
+        (tmp_path / "buildings.parquet").write_text("a download that went wrong")
+    elif fault != "missing":
         pq.write_table(buildings, tmp_path / "buildings.parquet")
     with pytest.raises(InputError, match="buildings"):
         register.building_layer(spark, tmp_path, store)
@@ -215,6 +217,12 @@ def test_the_command_line_imports_runs_and_exports(spark, store, config_file, mo
     assert "elm_stands: Find dense stands of elms" in capsys.readouterr().out
 
 
+def test_the_command_line_imports_roads_and_feeds_with_their_descriptions(spark, store, config_file):
+    assert [main([command, "--config", config_file], spark) for command in ("import-roads", "import-odata")] == [0, 0]
+    assert layer_names(store) == ["nwb", "parking.areas", "parking.machines"]
+    assert read_spec(store, "nwb").rdf_type == "ex:Road"
+
+
 def test_the_command_line_passes_parameters_to_a_job(spark, awkward, store, config_file, capsys):
     run = ["run", "parking_tariffs_at", "--config", config_file, "--set"]
     n_expected = len(list(expected_parking.parking_tariffs_at(awkward)))

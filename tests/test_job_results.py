@@ -1,6 +1,7 @@
 """Every job with one right answer, against its SQL definition or a brute-force version."""
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -28,21 +29,31 @@ BRUTE_FORCE = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, tables, tmp_path_factory):
+    """The future result of each selected job. Jobs on tables this small mostly plan, so several run at once."""
+
+    def run(name, store):
+        arguments = {"store": store} if "store" in JOBS[name].__annotations__ else {}
+        return JOBS[name](spark, tables.folder, **arguments).toArrow()
+
+    calls = (item.callspec for item in request.session.items if "results" in item.fixturenames)
+    selected = dict.fromkeys(call.params["name"] for call in calls)
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(run, name, tmp_path_factory.mktemp(name)) for name in selected}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", DEFINED_IN_SQL)
-def test_job_matches_its_sql_definition(spark, tables, store, name):
-    result, expected = run(name, spark, tables, store), tables.by_sql(name)
-    assert not expected or result.columns == list(vars(expected[0]))
+def test_job_matches_its_sql_definition(results, tables, name):
+    result, expected = results[name].result(), tables.by_sql(name)
+    assert not expected or result.column_names == list(vars(expected[0]))
     assert_rows(result, expected)
 
 
 @pytest.mark.parametrize("name", BRUTE_FORCE)
-def test_job_matches_brute_force(spark, tables, store, name):
-    assert_rows(run(name, spark, tables, store), BRUTE_FORCE[name](tables))
-
-
-def run(name, spark, tables, store):
-    writes = "store" in JOBS[name].__annotations__
-    return JOBS[name](spark, tables.folder, store) if writes else JOBS[name](spark, tables.folder)
+def test_job_matches_brute_force(results, tables, name):
+    assert_rows(results[name].result(), BRUTE_FORCE[name](tables))
 
 
 def test_nan_and_null_are_the_same_version_of_a_geometry(spark, tmp_path):

@@ -72,7 +72,8 @@ def test_geojson_files(spark, tmp_path, per_line):
     line = {"type": "LineString", "coordinates": [[1, 2], [3, 4.5]]}
     features = [{"type": "Feature", "id": n, "properties": {"n": n}, "geometry": g} for n, g in enumerate([line, None])]
     documents = features if per_line else [{"type": "FeatureCollection", "features": features}]
-    (tmp_path / "a.json").write_text("\n\n".join(json.dumps(d, indent=None if per_line else 2) for d in documents))
+    text = "\n\n".join(json.dumps(document, indent=None if per_line else 2) for document in documents)
+    (tmp_path / "a.json").write_text(text, encoding="utf-8-sig")
     read = files.read_geojson(spark, str(tmp_path), {"n": "INT"}, per_line)
     assert_rows(
         read.select("feature_id", "n", "geometry.north", "geometry.geojson"),

@@ -33,7 +33,7 @@ def nearest_sources(
     def search(block: pa.Table, seeds: pa.Table) -> pa.Table:
         return _search(block, seeds.select(["distance", "source", "node"]), limit)
 
-    best = starts.selectExpr("0D AS distance", "source", "node")
+    best = starts.groupBy("node").agg(*named(source="min(source)")).selectExpr("0D AS distance", "source", "node")
     frontier = best.join(nodes, "node")
     while True:
         seeds = frontier.selectExpr("explode(blocks) AS block", "distance", "source", "node")

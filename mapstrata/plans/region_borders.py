@@ -24,14 +24,26 @@ def _shapes(spark: SparkSession, source: Source) -> DataFrame:
     return Inputs.of(spark, source).table("region_shapes").where(planar.has_shape("rings"))
 
 
+def _distinct(shapes: DataFrame, *keys: str) -> DataFrame:
+    """The `rings` of each key, which holds a fingerprint, and their `copies`. Copies are measured only once."""
+    return pinned(shapes.groupBy(*keys).agg(*named(rings="first(rings)", copies="count(*)")))
+
+
 def region_adjacency(spark: SparkSession, source: Source) -> DataFrame:
     """The pairs of regions of one level that share a border, and its length. Neighbours share sides exactly."""
-    sides = with_columns(_shapes(spark, source), side=f"explode({planar.shape_sides('rings')})")
-    sides = sides.where(planar.has_length("side")).select("dataset", "record_no", *named(side=planar.rising("side")))
-    one, other = (sides.withColumnRenamed("record_no", name) for name in ("record_a", "record_b"))
-    shared = one.join(other, ["dataset", "side"]).where("record_a < record_b").distinct()
+    records = with_columns(_shapes(spark, source), outline=planar.fingerprint("rings"))
+    sides = with_columns(_distinct(records, "dataset", "outline"), side=f"explode({planar.shape_sides('rings')})")
+    sides = with_columns(sides.where(planar.has_length("side")), side=planar.rising("side"))
+    one = sides.selectExpr("dataset", "side", "outline AS a", "copies")
+    other = sides.selectExpr("dataset", "side", "outline AS b")
+    shared = one.join(other, ["side", "dataset"]).where("a < b OR a = b AND copies > 1").distinct()
     border = named(n_sides="count(*)", border_m=f"sum({planar.side_length('side')})")
-    return shared.groupBy("record_a", "record_b", "dataset").agg(*border)
+    pairs = shared.groupBy("dataset", "a", "b").agg(*border)
+    for end in "ab":
+        with_outline = records.selectExpr("dataset", f"outline AS {end}", f"record_no AS of_{end}")
+        pairs = pairs.join(with_outline, [end, "dataset"])
+    ordered = named(record_a="least(of_a, of_b)", record_b="greatest(of_a, of_b)")
+    return pairs.where("a < b OR of_a < of_b").select(*ordered, "dataset", "n_sides", "border_m")
 
 
 def region_dissolve(spark: SparkSession, source: Source) -> DataFrame:
@@ -51,11 +63,18 @@ def region_edition_crosswalk(spark: SparkSession, source: Source, least_overlap_
     old = neighbourhood_shapes(inputs).select(
         "record_no",
         "rings",
-        *named(old_code="bu_code", old_area=planar.enclosed_area("rings"), old_residents=non_negative("aant_inw")),
+        *named(old=planar.fingerprint("rings"), old_code="bu_code", old_residents=non_negative("aant_inw")),
     )
     new = shape_records(unpack_archives(inputs.records("buurt"), ["bu_code"])).where(planar.has_shape("rings"))
-    new = pinned(new.selectExpr("archive_no", "ordinal", "bu_code AS new_code", "rings"))
-    overlaps = overlap_areas(old, new, 4 * SMALLEST_CELL_M).where(f"overlap > {least_overlap_m2}")
+    new = with_columns(new, new=planar.fingerprint("rings"), new_code="bu_code")
+    new = pinned(new.select("archive_no", "ordinal", "new", "new_code", "rings"))
+    old_outlines = _distinct(old, "old").select("old", "rings", *named(old_area=planar.enclosed_area("rings")))
+    overlaps = (
+        overlap_areas(old_outlines, _distinct(new, "new").drop("copies"), 4 * SMALLEST_CELL_M)
+        .where(f"overlap > {least_overlap_m2}")
+        .join(old.drop("rings"), "old")
+        .join(new.drop("rings"), "new")
+    )
     share = "try_divide(overlap, old_area)"
     figures = named(overlap_m2="overlap", share=share, residents=f"{share} * old_residents")
     return overlaps.select("record_no", "archive_no", "ordinal", "old_code", "new_code", *figures)

@@ -1,12 +1,13 @@
 """Every job with one right answer, against its SQL definition or a brute-force version."""
 
 import math
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from mapstrata.cli import all_jobs
-from tests.awkward import write_tables
+from tests.awkward import box, write_tables
 from tests.brute_force import catalog, environment, parking, regions, register, roads
 from tests.brute_force.tables import Tables
 from tests.compare import assert_rows
@@ -66,3 +67,12 @@ def test_nan_and_null_are_the_same_version_of_a_geometry(spark, tmp_path):
     conflicts = JOBS["register_version_conflicts"](spark, folder)
     assert_rows(conflicts, [("buildings", 1, 3, 1, ""), ("address_objects", 2, 4, 2, "geopunt")])
     assert_rows(conflicts, Tables(folder).by_sql("register_version_conflicts"))
+
+
+def test_copies_of_a_region_border_each_other_and_all_its_neighbours(spark, tmp_path):
+    squares = [[box(x, 0, 100, 100)] for x in (100, 0, 100, 200, 0, 100)]
+    records = [{"record_no": n, "dataset": "buurt", "rings": rings} for n, rings in enumerate(squares)]
+    folder = write_tables(tmp_path, region_shapes=[*records, {**records[0], "record_no": 9, "dataset": "wijk"}])
+    expected = Tables(folder).by_sql("region_adjacency")
+    assert Counter(pair.n_sides for pair in expected) == {4: 4, 1: 9}
+    assert_rows(JOBS["region_adjacency"](spark, folder), expected)

@@ -81,11 +81,15 @@ def _merge(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.RecordBa
         return
     ends = np.concatenate(pairs).astype(np.int64).ravel()
     priority, first_seen, ranks = np.unique(_priorities(ends, seed), return_index=True, return_inverse=True)
-    nodes, root = ends[first_seen], np.arange(len(priority))
-    a, b = ranks.reshape(-1, 2).T
+    nodes, root = ends[first_seen], merged_roots(np.arange(len(priority)), *ranks.reshape(-1, 2).T)
+    yield pa.record_batch({"node": nodes, "label": nodes[root], "priority": priority[root]})
+
+
+def merged_roots(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Given each node's least connected node so far, the same once the edges `(a, b)` are added. `root` is used up."""
     while (apart := root[a] != root[b]).any():
         a, b = root[a[apart]], root[b[apart]]
         np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
         while (root != (above := root[root])).any():
             root = above
-    yield pa.record_batch({"node": nodes, "label": nodes[root], "priority": priority[root]})
+    return root

@@ -7,28 +7,6 @@ from tests.brute_force import parking, register, roads
 from tests.compare import assert_rows
 
 
-@pytest.fixture
-def losses(spark, store, monkeypatch):
-    """Lose all shuffle output and cached blocks after every checkpoint and every write, and count the times."""
-    environment, counted = spark._jvm.org.apache.spark.SparkEnv.get(), []
-
-    def then_lose_everything(step):
-        def wrapped(*arguments):
-            result = step(*arguments)
-            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-            for rdd_id in list(spark._jsc.getPersistentRDDs()):
-                environment.blockManager().master().removeRdd(rdd_id, True)
-            counted.append(step)
-            return result
-
-        return wrapped
-
-    frame_class = type(spark.range(0))
-    monkeypatch.setattr(frame_class, "checkpoint", then_lose_everything(frame_class.checkpoint))
-    monkeypatch.setattr(store.files, "publish_text", then_lose_everything(store.files.publish_text))
-    return counted
-
-
 @pytest.mark.parametrize(
     ("job", "expected"),
     [(buildings.building_blocks, register.building_blocks), (road_network.garage_road_reach, roads.garage_road_reach)],

@@ -64,11 +64,6 @@ def text_slices(texts: pa.Array, max_bytes: int = 2**20) -> Iterator[slice]:
     return slices_by_weight(byte_lengths(texts) + 1, max_bytes)
 
 
-def small_batches(batches: Iterable[pa.RecordBatch], max_bytes: int = 2**20) -> Iterator[pa.RecordBatch]:
-    """The same rows, cut up by the size of their column `text`."""
-    return (batch[part] for batch in batches for part in text_slices(batch["text"], max_bytes))
-
-
 def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts, and their bounds. A null text is empty."""
     texts = texts.fill_null("").cast(pa.large_binary())
@@ -87,15 +82,22 @@ def list_array(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 
 
-def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
-    """Recut batches that are sorted by the integer `key`, such that no group straddles two of them."""
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str, max_bytes: float = np.inf) -> Iterator[pa.RecordBatch]:
+    """Recut batches that are sorted by the integer `key`, such that no group of up to `max_bytes` straddles two."""
     held = []
     for batch in filter(len, batches):
         keys = batch[key].to_numpy()
         last_group = run_bounds(keys)[-2]
-        if last_group or (held and held[-1][key][0].as_py() != keys[0]):
-            yield pa.concat_batches([*held, batch[:last_group]])
-            held = []
+        goes_on = not last_group and (not held or held[-1][key][0].as_py() == keys[0])
+        if not goes_on or sum(part.nbytes for part in held) > max_bytes:
+            finished, held = pa.concat_batches([*held, batch[:last_group]]), []
+            yield finished
         held.append(batch[last_group:])
     if held:
         yield pa.concat_batches(held)
+
+
+def each_group(batches: Iterable[pa.RecordBatch], key: str, max_bytes: float = np.inf) -> Iterator[pa.RecordBatch]:
+    """Like `whole_groups`, with a batch of its own for every group."""
+    for batch in whole_groups(batches, key, max_bytes):
+        yield from (batch[start:end] for start, end in pairwise(run_bounds(batch[key].to_numpy())))

@@ -30,7 +30,7 @@ class LanguageModel:
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """Per text and language, the mean probability over all its bytes, which are read in consecutive windows."""
-        data, bounds = utf8_bytes(texts)
+        data, bounds = _folded_bytes(texts)
         lengths = np.diff(bounds)
         n_windows = -(-lengths // self.window)
         owners = np.repeat(np.arange(len(texts)), n_windows)
@@ -75,7 +75,7 @@ def train_language_model(
     random = np.random.default_rng(seed)
     network = new_network(n_units, len(languages), random)
     if len(languages) > 1:
-        data, bounds = utf8_bytes(sample["excerpt"].combine_chunks())
+        data, bounds = _folded_bytes(sample["excerpt"].combine_chunks())
         texts = random.integers(len(classes), size=(n_steps, _WINDOWS_PER_STEP))
         # Windows may overhang either end of a text, so that beginnings and short windows are learnt as well.
         starts = bounds[texts] + random.integers(-window // 2, np.diff(bounds)[texts]).clip(min=0)
@@ -116,6 +116,11 @@ def _balanced_sample(labelled: DataFrame, max_rows: int, excerpt_chars: int, see
     return excerpts.distinct().orderBy("rank", "lang", "excerpt").limit(max_rows).toArrow()
 
 
+def _folded_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Texts in capitals are too rare to be learnt on their own, so the network reads everything in lower case."""
+    return utf8_bytes(pc.utf8_lower(texts))
+
+
 def _cut_windows(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, window: int) -> np.ndarray:
     """The symbols as (step, window): the bytes from each start, and padding from each end on."""
     positions = starts + np.arange(window)[:, None]

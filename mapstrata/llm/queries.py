@@ -1,13 +1,26 @@
 """Ready-made jobs that each apply one operator, with its production settings, to a whole table of a folder."""
 
+from importlib.resources import files
+
 from pyspark.sql import DataFrame, SparkSession
 
-from mapstrata.llm.corpus import read_corpus_table
+from mapstrata.frames import named, with_columns
+from mapstrata.llm.corpus import TEXT, read_corpus_table
+from mapstrata.llm.jaccard import JaccardJoin
 from mapstrata.llm.language import identify_languages, train_language_model
 from mapstrata.llm.mixing import Mix, repeating_weights
+from mapstrata.llm.neighbours import NeighbourIndex
+from mapstrata.llm.packing import pack_documents
+from mapstrata.llm.secret_scan import RANDOM, RULES, find_secrets, labelled_samples, train_secret_scanner
 from mapstrata.llm.sharding import assign_shards
+from mapstrata.llm.substrings import remove_repeated_passages
 
 SOURCE_WEIGHTS = (5, 2, 1)
+TOKENIZER = "word_bpe_49k.json"
+END_ID = 2
+
+# What `repeated_passages` returns, in DuckDB's dialect.
+REPEATED_PASSAGES_SQL = files(__package__).joinpath("sql", "repeated_passages.sql").read_text(encoding="utf-8")
 
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -24,6 +37,37 @@ def language_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
     return predicted.selectExpr("doc_id", f"{is_held_out} AS held_out", "lang_pred", "score")
 
 
+def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's class and number of links, where a link is a Jaccard similarity of 0.8 in five-word shingles."""
+    return JaccardJoin(read_corpus_table(spark, sf_dir, "documents")).classes()
+
+
+def secret_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document: how many secrets each rule finds, a digest of where, and all `spans`, with those of the models."""
+
+    def listed(spans: str) -> str:
+        return f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"
+
+    docs = read_corpus_table(spark, sf_dir, "documents").select("doc_id", "text")
+    found = find_secrets(docs, train_secret_scanner(labelled_samples(docs)))
+    counts = {f"n_{kind}": f"bigint(size(filter(secrets, span -> span.kind = '{kind}')))" for kind in RULES}
+    by_rules = listed(f"filter(secrets, span -> span.kind != '{RANDOM}')")
+    return found.select("doc_id", *named(**counts, base_sha256=f"sha2({by_rules}, 256)", spans=listed("secrets")))
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document: how many words lie in 50-word passages of earlier documents, and a digest of the other words."""
+    cut = remove_repeated_passages(read_corpus_table(spark, sf_dir, "documents").select("doc_id", "text"))
+    kept_words = rf"trim(regexp_replace({TEXT}, '\\s\\s+|[\\t-\\r]', ' '))"
+    return cut.select("doc_id", "n_words", "n_removed", *named(kept_sha256=f"sha2({kept_words}, 256)"))
+
+
+def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every vector whose id is divisible by 50, the five nearest among all the others."""
+    embeddings = read_corpus_table(spark, sf_dir, "embeddings")
+    return NeighbourIndex.build(embeddings).search(embeddings.where("vec_id % 50 = 0"), k=5)
+
+
 def balanced_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's place in one of eight shards.
 
@@ -33,3 +77,10 @@ def balanced_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     manifest = assign_shards(read_corpus_table(spark, sf_dir, "documents"), n_shards=8)
     law, grown_shard = "'bytes' AS law", "int(NULL) AS grown_shard"
     return manifest.selectExpr("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard, "tokens")
+
+
+def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 4,096 tokens, with a checksum of its ids."""
+    pieces = pack_documents(read_corpus_table(spark, sf_dir, "documents"), TOKENIZER, END_ID)
+    pieces = with_columns(pieces, ids_crc32="crc32(ids)")
+    return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "copy")

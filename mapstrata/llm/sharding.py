@@ -50,17 +50,18 @@ def assign_shards(
     rows = pinned(docs.select("doc_id", *measures))
     sums = named(n_bytes="sum(size)", n_tokens="sum(tokens)", n_rows="count(*)")
     totals = np.array([max(total or 0, 1) for total in rows.agg(*sums).first()], float)
-    share = f"greatest({', '.join(f'{measure} / {total}D' for measure, total in zip(_MEASURES, totals))})"
+    shares = [f"{measure} / {total}D" for measure, total in zip(_MEASURES, totals)]
+    share = f"greatest({', '.join(shares)})"
 
     # Fewer than three groups per shard can be larger than a shard.
     n_parts = _PARTS_PER_SHARD * n_shards
     oversized = rows.groupBy("digest").agg(*sums).where(f"{share} > 1 / {n_shards} AND n_rows > {n_parts}").collect()
     is_oversized = " OR ".join(f"digest = X'{group.digest.hex()}'" for group in oversized) or "false"
     rows = with_columns(rows, part=f"IF({is_oversized}, pmod(hash(doc_id), {n_parts}), 0)")
-    items = pinned(with_columns(rows.groupBy("digest", "part").agg(*sums), share=share))
+    items = pinned(with_columns(rows.groupBy("digest", "part").agg(*sums), rank=f"-({' + '.join(shares)})"))
 
     n_lanes = max(1, math.ceil(items.count() / groups_per_lane))
-    is_heavy = f"share > {max(1 / (n_parts * n_lanes), _LEAST_HEAVY_SHARE)}D"
+    is_heavy = f"{share} > {max(1 / (n_parts * n_lanes), _LEAST_HEAVY_SHARE)}D"
     capacity = np.full((n_shards, len(_MEASURES)), 1 / n_shards)
     heavy = pinned(_placed(items.where(is_heavy), 1, capacity, totals, fills_capacity=False))
     for shard, *load in heavy.groupBy("shard").sum(*_MEASURES).collect():
@@ -89,7 +90,7 @@ def write_shards(docs: DataFrame, manifest: DataFrame, folder: str) -> None:
 
 def _placed(items: DataFrame, n_lanes: int, capacity: np.ndarray, totals: np.ndarray, fills_capacity: bool) -> DataFrame:
     """The items with their `shard`."""
-    lanes = with_columns(items, lane=f"pmod(xxhash64(digest, part), {n_lanes})", rank="-share")
+    lanes = with_columns(items, lane=f"pmod(xxhash64(digest, part), {n_lanes})")
     lanes = lanes.repartition(partitions_for(items, n_lanes) if n_lanes > 1 else 1, "lane")
     place = partial(_place_lanes, capacity=capacity.copy(), totals=totals, fills_capacity=fills_capacity)
     schema = "digest binary, part int, n_bytes bigint, n_tokens bigint, n_rows bigint, shard int"

@@ -1,7 +1,7 @@
 """Deal documents to shards that are alike in bytes, tokens and rows, by vector bin packing.
 
-Each group of equal texts is an item with three sizes. Items go, largest first, to the shard whose remaining capacity
-has the highest dot product with them (Panigrahy, Talwar, Uyeda and Wieder, "Heuristics for Vector Bin Packing", 2011).
+Each group of equal texts is an item with three sizes. Every item goes to the shard whose remaining capacity has the
+highest dot product with it (Panigrahy, Talwar, Uyeda and Wieder, "Heuristics for Vector Bin Packing", 2011).
 """
 
 import math
@@ -23,6 +23,8 @@ _MEASURES = ("n_bytes", "n_tokens", "n_rows")
 # No more than three times the inverse of this share of items can be heavy, which bounds the task that places them.
 _LEAST_HEAVY_SHARE = 1e-5
 _PARTS_PER_SHARD = 8
+# How many times the mean size makes an item bulky.
+_BULKY = 3
 
 
 def assign_shards(
@@ -50,17 +52,19 @@ def assign_shards(
     rows = pinned(docs.select("doc_id", *measures))
     sums = named(n_bytes="sum(size)", n_tokens="sum(tokens)", n_rows="count(*)")
     totals = np.array([max(total or 0, 1) for total in rows.agg(*sums).first()], float)
-    shares = [f"{measure} / {total}D" for measure, total in zip(_MEASURES, totals)]
-    share = f"greatest({', '.join(shares)})"
+    share = f"greatest({', '.join(f'{measure} / {total}D' for measure, total in zip(_MEASURES, totals))})"
 
     # Fewer than three groups per shard can be larger than a shard.
     n_parts = _PARTS_PER_SHARD * n_shards
     oversized = rows.groupBy("digest").agg(*sums).where(f"{share} > 1 / {n_shards} AND n_rows > {n_parts}").collect()
     is_oversized = " OR ".join(f"digest = X'{group.digest.hex()}'" for group in oversized) or "false"
     rows = with_columns(rows, part=f"IF({is_oversized}, pmod(hash(doc_id), {n_parts}), 0)")
-    items = pinned(with_columns(rows.groupBy("digest", "part").agg(*sums), rank=f"-({' + '.join(shares)})"))
+    items = pinned(rows.groupBy("digest", "part").agg(*sums))
+    n_items = max(items.count(), 1)
+    # Bulky items go first. Sorting the others too would leave only small ones at the end, to even out rows with.
+    items = with_columns(items, rank=f"IF({share} > {_BULKY / n_items}D, -{share}, 0)")
 
-    n_lanes = max(1, math.ceil(items.count() / groups_per_lane))
+    n_lanes = math.ceil(n_items / groups_per_lane)
     is_heavy = f"{share} > {max(1 / (n_parts * n_lanes), _LEAST_HEAVY_SHARE)}D"
     capacity = np.full((n_shards, len(_MEASURES)), 1 / n_shards)
     heavy = pinned(_placed(items.where(is_heavy), 1, capacity, totals, fills_capacity=False))

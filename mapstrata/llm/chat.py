@@ -84,12 +84,14 @@ def prefix_trees(
     if max_tokens < 1 or max_conversations < 1:
         raise ValueError("max_tokens and max_conversations must be positive")
     row = f"struct(turn IS NULL AS is_last, turn AS turn, struct(coalesce(role, '') AS role, {TEXT} AS text) AS said)"
-    conversations = turns.groupBy(*named(conv_id="bigint(conv_id)")).agg(*named(turns=f"sort_array(collect_list({row})).said"))
+    in_order = named(turns=f"sort_array(collect_list({row})).said")
+    conversations = turns.groupBy(*named(conv_id="bigint(conv_id)")).agg(*in_order)
     conversations = with_columns(conversations, root="xxhash64(turns[0])")
     conversations = ranked(conversations, ["root"], ["turns", "conv_id"], "nth")
     blocks = with_columns(conversations, block=f"concat(lower(hex(root)), '-', nth DIV {max_conversations})")
     blocks = blocks.repartition(partitions_for(turns), "block").sortWithinPartitions("block", "nth")
-    grow = partial(_grow_trees, definition=read_tokenizer(tokenizer), max_tokens=max_tokens, learn_to_stop=learn_to_stop)
+    definition = read_tokenizer(tokenizer)
+    grow = partial(_grow_trees, definition=definition, max_tokens=max_tokens, learn_to_stop=learn_to_stop)
     return blocks.select("block", "conv_id", "turns").mapInArrow(grow, from_arrow_schema(_TREES))
 
 

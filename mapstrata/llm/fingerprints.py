@@ -76,7 +76,8 @@ class Fingerprinter:
         width = 2**_HASH_BITS // self.n_bins
         markers = f"sequence({width - 1}L, {2**_HASH_BITS - 1}L, {width}L)"
         opens_bin = f"_at = 0 OR {self._bin_of('_hash')} != {self._bin_of('_sorted[_at - 1]')}"
-        least = let("_sorted", f"sort_array(concat({hashes}, {markers}))", f"filter(_sorted, (_hash, _at) -> {opens_bin})")
+        in_order = f"sort_array(concat({hashes}, {markers}))"
+        least = let("_sorted", in_order, f"filter(_sorted, (_hash, _at) -> {opens_bin})")
         return f"transform({least}, _hash -> IF((_hash & {width - 1}L) = {width - 1}L, NULL, _hash))"
 
     def _densified(self, bins: str) -> str:
@@ -87,7 +88,8 @@ class Fingerprinter:
         number, lest one chance agreement of the stored bits be repeated in every bin that borrowed it.
         """
         probes = [f"_bins[int(xxhash64(_bin, {attempt}) & {self.n_bins - 1})]" for attempt in range(_SINGLE_PROBES)]
-        arrivals = f"transform(_filled, _own -> struct(xxhash64(-1, _bin, {self._bin_of('_own')}) AS turn, _own AS own))"
+        turn = f"xxhash64(-1, _bin, {self._bin_of('_own')})"
+        arrivals = f"transform(_filled, _own -> struct({turn} AS turn, _own AS own))"
         donor = f"coalesce({', '.join(probes)}, array_min({arrivals}).own)"
         dense = f"transform(_bins, (_hash, _bin) -> coalesce(_hash, xxhash64({donor}, _bin)))"
         return let("_bins", bins, let("_filled", "filter(_bins, _hash -> _hash IS NOT NULL)", dense))

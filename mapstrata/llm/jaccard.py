@@ -41,7 +41,7 @@ class JaccardJoin:
         self, docs: DataFrame, similarity: Similarity = Similarity(), block_texts: int = 1024, block_bytes: int = 2**21
     ) -> None:
         self._docs, self._similarity = docs, similarity
-        self._n_blocks = f"greatest(ceil(count(*) / {block_texts}), least(ceil(sum(n_bytes) / {block_bytes}), count(*)))"
+        self._n_blocks = f"ceil(greatest(count(*) / {block_texts}, least(sum(n_bytes) / {block_bytes}, count(*))))"
 
         rows = spread(docs).select("doc_id", *named(digest=digest_of(TEXT), n_bytes=f"octet_length({TEXT})"), "text")
         self._rows = pinned(with_batch_column(rows, "signature", similarity.signatures, "binary", "text").drop("text"))
@@ -114,7 +114,7 @@ def _tiles(members: DataFrame) -> DataFrame:
 
 
 def _pairs(tiles: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Row numbers, some at a time: of any two rows in a tile of one block, or of one from each side in a tile of two."""
+    """Row numbers, some at a time: any two in a tile of one block, and one from each side in a tile of two."""
     bounds, side = run_bounds(tiles["tile"].to_numpy()), tiles["side"].to_numpy()
     tile, rows = owners_of(bounds), np.arange(len(tiles))
     n_across = np.add.reduceat(side, bounds[:-1])[tile] * (1 - side)

@@ -79,7 +79,8 @@ def train_language_model(
         texts = random.integers(len(classes), size=(n_steps, _WINDOWS_PER_STEP))
         # Windows may overhang either end of a text, so that beginnings and short windows are learnt as well.
         starts = bounds[texts] + random.integers(-window // 2, np.diff(bounds)[texts]).clip(min=0)
-        fit(network, [(_cut_windows(data, at, bounds[own + 1], window), classes[own]) for at, own in zip(starts, texts)])
+        windows = [_cut_windows(data, *limits, window) for limits in zip(starts, bounds[texts + 1])]
+        fit(network, list(zip(windows, classes[texts])))
     return LanguageModel(tuple(languages), network, window)
 
 
@@ -101,7 +102,8 @@ def keep_identified(
 
 
 def _with_verdict(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    return with_batch_column(boxed(spread(docs)), "verdict", model.predict, "lang_pred string, score double", "row.text")
+    verdict = "lang_pred string, score double"
+    return with_batch_column(boxed(spread(docs)), "verdict", model.predict, verdict, "row.text")
 
 
 def _balanced_sample(labelled: DataFrame, max_rows: int, excerpt_chars: int, seed: int) -> pa.Table:

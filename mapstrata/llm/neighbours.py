@@ -144,8 +144,9 @@ def _search_shards(batches: Iterator[pa.RecordBatch], n_nodes: int, beam: int |
         norms, step = _norms(vectors), 1 + _SCORES_AT_ONCE // (candidates.shape[1] * vectors.shape[1])
         for first in range(0, len(queries), step):
             own, nodes = queries[first : first + step, None], candidates[first : first + step]
-            scores = np.where(nodes == NO_NODE, -np.inf, (vectors[nodes] * own).sum(axis=2) / (norms[nodes] * _norms(own)))
-            best = np.lexsort((ids[nodes], -scores))[:, :n_nodes]
+            scores = (vectors[nodes] * own).sum(axis=2) / (norms[nodes] * _norms(own))
+            best = np.lexsort((ids[nodes], -scores, nodes == NO_NODE))[:, :n_nodes]
             rows, places = np.nonzero(np.take_along_axis(nodes, best, axis=1) != NO_NODE)
             kept = rows, best[rows, places]
-            yield pa.record_batch({"query_id": query_ids[first + rows], "node": ids[nodes[kept]], "score": scores[kept]})
+            found = {"query_id": query_ids[first + rows], "node": ids[nodes[kept]], "score": scores[kept]}
+            yield pa.record_batch(found)

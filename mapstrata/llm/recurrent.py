@@ -99,7 +99,7 @@ def _empty_states(network: Network, windows: np.ndarray) -> np.ndarray:
     return states
 
 
-def _advance(network: Network, symbols: np.ndarray, state: np.ndarray, out: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _advance(network: Network, symbols: np.ndarray, state: np.ndarray, out: np.ndarray) -> tuple[np.ndarray, ...]:
     """Write the next state to `out`. Return the gates, and what the state offered the candidate before the reset."""
     gates, carried = network.inputs.take(symbols, axis=1), state @ network.recurrent
     sigmoids, (update, reset, candidate) = gates[:2], gates

@@ -92,7 +92,9 @@ def write_shards(docs: DataFrame, manifest: DataFrame, folder: str) -> None:
     )
 
 
-def _placed(items: DataFrame, n_lanes: int, capacity: np.ndarray, totals: np.ndarray, fills_capacity: bool) -> DataFrame:
+def _placed(
+    items: DataFrame, n_lanes: int, capacity: np.ndarray, totals: np.ndarray, fills_capacity: bool
+) -> DataFrame:
     """The items with their `shard`."""
     lanes = with_columns(items, lane=f"pmod(xxhash64(digest, part), {n_lanes})")
     lanes = lanes.repartition(partitions_for(items, n_lanes) if n_lanes > 1 else 1, "lane")

@@ -21,7 +21,7 @@ PATH_BITS = (12, 12, 12, 28)
 
 
 def anchors(words: Words, window: int) -> pa.Array:
-    """Per text, its anchors: the `path`, the `first` of the `n_windows` that pick it, and the words that `lead` to it."""
+    """Per text, each anchor's `path`, the `first` of the `n_windows` that pick it, and the words that `lead` to it."""
     n_words, hashes = min(ANCHOR_WORDS, window), words.hashes()
     grams = gram_hashes(hashes, n_words)
     low_half = np.uint64(2**32 - 1)
@@ -38,7 +38,7 @@ def anchors(words: Words, window: int) -> pa.Array:
             prefix = scrambled(prefix + hashes[anchor + offset])
         path = path << np.uint64(n_bits) | prefix >> np.uint64(64 - n_bits)
     within_text = first - np.repeat(words.bounds[:-1], np.diff(bounds))
-    fields = [path.view(np.int64), *(values.astype(np.int32) for values in (within_text, np.diff(runs), anchor - first))]
+    fields = [path.view(np.int64), *np.array([within_text, np.diff(runs), anchor - first], np.int32)]
     return list_array(pa.StructArray.from_arrays(fields, ["path", "first", "n_windows", "lead"]), bounds)
 
 

@@ -78,7 +78,8 @@ def test_a_common_first_turn_is_split_into_bounded_trees_alike_in_every_run(spar
 
 
 def test_the_end_marker_can_be_learnt(spark):
-    trees = prefix_trees(turns_of(spark, [(1, 0, "user", "a"), (1, 1, "assistant", "b")]), TOKENIZER, learn_to_stop=True)
+    turns = turns_of(spark, [(1, 0, "user", "a"), (1, 1, "assistant", "b")])
+    trees = prefix_trees(turns, TOKENIZER, learn_to_stop=True)
     assert read_conversations(trees, TOKENIZER).first().loss_text == "b<|im_end|>"
 
 

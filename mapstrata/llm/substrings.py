@@ -25,6 +25,7 @@ from mapstrata.operators.ordering import distinct_on
 
 # The hash only tells apart rows that share an id.
 _ROW = ("doc_id", "text_hash")
+_SUFFIX = "prefix, first, n_windows, lead"
 _SAMPLED = "n_words bigint, anchors array<struct<path: bigint, first: int, n_windows: int, lead: int>>"
 _SPANS = "doc_id bigint, text_hash bigint, start bigint, end bigint"
 _CUT = "text string, n_words bigint, n_removed bigint, removed array<struct<start: bigint, end: bigint>>"
@@ -46,8 +47,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, max_suffixes: in
     def sample(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([_sampled(Words(texts[part]), window) for part in text_slices(texts)])
 
-    key = f"struct(bigint(doc_id) AS doc_id, xxhash64({TEXT}) AS text_hash)"
-    keyed = boxed(spread(docs), key=key, text="text")
+    keyed = boxed(spread(docs), key=_key("doc_id", f"xxhash64({TEXT})"), text="text")
     sampled = keyed.where("key.doc_id IS NOT NULL").select("key.*", "text", *named(digest=digest_of(TEXT)))
     sampled = with_batch_column(sampled, "found", sample, _SAMPLED, "text").select(*_ROW, "digest", "found.*")
     sampled = pinned(sampled.where(f"n_words >= {window}"))
@@ -56,11 +56,11 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, max_suffixes: in
     copies = _later_ones(sampled.select(*_ROW, "digest", *named(start="0L", end="n_words")))
     suffixes = distinct_on(sampled, ["digest"], ["doc_id"]).selectExpr(*_ROW, "inline(anchors)")
     prefixes, is_crowded = _partition_by_prefix(suffixes, max_suffixes)
-    suffixes = _with_texts(look_up(suffixes, prefixes, "path"), keyed, window)
+    chosen = pinned(_per_row(look_up(suffixes, prefixes, "path"), chosen=f"collect_list(struct({_SUFFIX}))"))
 
-    subtrees = suffixes.where("prefix IS NOT NULL").repartition(partitions_for(docs), "prefix")
+    subtrees = _with_texts(chosen, "IS NOT NULL", keyed, window).repartition(partitions_for(docs), "prefix")
     repeats = subtrees.sortWithinPartitions("prefix").mapInArrow(partial(_read_subtrees, window=window), _SPANS)
-    crowded = [_repeats_at_full_depth(suffixes.where("prefix IS NULL"), window)] if is_crowded else []
+    crowded = [_repeats_at_full_depth(_with_texts(chosen, "IS NULL", keyed, window), window)] if is_crowded else []
     spans = _per_row(union_all([copies, repeats, *crowded]), spans="collect_set(struct(start, end))")
 
     cut = with_batch_column(keyed.join(spans, "key", "left"), "cut", _cut_batch, _CUT, "text", "spans")
@@ -87,9 +87,9 @@ def _partition_by_prefix(suffixes: DataFrame, max_suffixes: int) -> tuple[DataFr
     return union_all([*settled, pending.select("path")]), True
 
 
-def _with_texts(suffixes: DataFrame, keyed: DataFrame, window: int) -> DataFrame:
-    """Give each suffix the `text` of the windows that picked it."""
-    chosen = _per_row(suffixes, chosen="collect_list(struct(prefix, first, n_windows, lead))")
+def _with_texts(chosen: DataFrame, prefix_test: str, keyed: DataFrame, window: int) -> DataFrame:
+    """One row per chosen suffix whose prefix passes the test, with the `text` of the windows that picked it."""
+    chosen = with_columns(chosen, chosen=f"filter(chosen, _own -> _own.prefix {prefix_test})").where("size(chosen) > 0")
     text = f"array_join(slice(_words, _own.first + 1, _own.n_windows + {window - 1}), ' ')"
     texts = let("_words", words_of("text"), f"transform(chosen, _own -> struct(_own AS suffix, {text} AS text))")
     fetched = keyed.select("key", "text").join(chosen, "key").dropDuplicates(["key"])
@@ -98,9 +98,9 @@ def _with_texts(suffixes: DataFrame, keyed: DataFrame, window: int) -> DataFrame
 
 def _repeats_at_full_depth(suffixes: DataFrame, window: int) -> DataFrame:
     """Below a crowded path, the prefix grows to the whole window. Each subtree is then one node: an aggregate."""
-    words = "array_join(slice(_words, _nth + 1, {}), ' ')".format(window)
-    digests = f"transform(sequence(0, n_windows - 1), _nth -> {digest_of(words)})"
-    windows = suffixes.selectExpr(*_ROW, "first", f"posexplode({let('_words', words_of('text'), digests)}) AS (nth, digest)")
+    digest = digest_of(f"array_join(slice(_words, _nth + 1, {window}), ' ')")
+    digests = let("_words", words_of("text"), f"transform(sequence(0, n_windows - 1), _nth -> {digest})")
+    windows = suffixes.selectExpr(*_ROW, "first", f"posexplode({digests}) AS (nth, digest)")
     return _later_ones(windows.select(*_ROW, "digest", *named(start="first + nth", end=f"first + nth + {window}")))
 
 
@@ -110,8 +110,13 @@ def _later_ones(spans: DataFrame) -> DataFrame:
     return look_up(spans, earliest, "digest").where("doc_id > earliest").select(*_ROW, "start", "end")
 
 
+def _key(doc_id: str, text_hash: str) -> str:
+    """Every join to the texts has a key of exactly this type, so that they can all share one shuffle of the texts."""
+    return f"CAST(struct({doc_id}, {text_hash}) AS STRUCT<doc_id: BIGINT, text_hash: BIGINT>)"
+
+
 def _per_row(rows: DataFrame, **aggregates: str) -> DataFrame:
-    return rows.groupBy(*_ROW).agg(*named(**aggregates)).selectExpr(f"struct({', '.join(_ROW)}) AS key", *aggregates)
+    return rows.groupBy(*_ROW).agg(*named(**aggregates)).selectExpr(f"{_key(*_ROW)} AS key", *aggregates)
 
 
 def _sampled(words: Words, window: int) -> pa.Array:

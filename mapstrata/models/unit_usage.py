@@ -22,7 +22,6 @@ MODEL = "unit_usage"
 
 # How many steps each trait has per doubling.
 _STEPS = {"area": 4, "footprint": 2, "building_units": 1}
-_MAX_USAGES = 100
 
 
 def unit_traits(inputs: Inputs) -> DataFrame:
@@ -45,9 +44,7 @@ def train(store: Store, units: DataFrame) -> list[str]:
     """Learn from units with a `known_usage`, save the model, and return the usages, commonest first."""
     cases = pinned(units.groupBy("known_usage", *_STEPS).agg(*named(n="count(*)")).sort("known_usage", *_STEPS))
     commonest = cases.groupBy("known_usage").agg(*named(n="sum(n)")).sort(F.desc("n"), "known_usage")
-    usages = [row.known_usage for row in commonest.take(_MAX_USAGES + 1)]
-    if len(usages) > _MAX_USAGES:
-        raise ValueError(f"More than {_MAX_USAGES} different usages can't be a list of categories")
+    usages = [row.known_usage for row in commonest.collect()]
     if usages:
         label = (F.array_position(F.lit(usages), F.col("known_usage")) - 1).cast("double")
         classes = {"ml_attr": {"type": "nominal", "num_vals": max(2, len(usages))}}

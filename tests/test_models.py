@@ -80,6 +80,15 @@ def test_unit_usages_ignore_held_out_usages_and_repeats(spark, sample, tmp_path)
     assert_rows(unit_usage.unit_usage_model(spark, folder).select("id", "predicted_usage"), before)
 
 
+def test_any_number_of_usages_is_learnt(spark, tmp_path):
+    units = [{"identificatie": n, "objecttype": "verblijfsobject", "oppervlakte": 2 + n} for n in range(625)]
+    usages = [{"identificatie": n, "gebruiksdoel": f"usage {n}"} for n in range(625)]
+    folder = write_tables(tmp_path, address_objects=units, unit_usages=usages)
+    scored = rows_of(unit_usage.unit_usage_model(spark, folder))
+    learnt = {row.known_usage for row in scored if row.role == "train"}
+    assert (len(scored), len(learnt)) == (625, 500) and {row.predicted_usage for row in scored} <= learnt
+
+
 def test_fine_dust(spark, tables, sample, store):
     scored = fine_dust.sensor_gap_model(spark, tables.folder, store)
     dusty = [r for r in tables.by_sql("distinct_readings") if r.pm10 is not None and r.pm10 >= 0]

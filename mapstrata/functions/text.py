@@ -16,11 +16,13 @@ def is_blank(text: str) -> str:
 
 
 def is_json_object(text: str) -> str:
-    """Whether the text is one JSON object and nothing more.
+    """Whether the text is one object in strict JSON, and nothing more.
 
-    Spark stops reading after the first value, so the text is wrapped in an object whose last key is only
-    reached when nothing trails it.
+    Spark stops reading after the first value, so the text goes into an array whose last item is only reached when
+    nothing trails it.
     """
-    wrapped = f"""concat('{{"body":', {text}, ',"end":0}}')"""
+    wrapped = f"""concat('[', {text}, ',{{"_end_of_text":"1"}}]')"""
+    strictly = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+    ends = f"from_json({wrapped}, 'ARRAY<STRUCT<_end_of_text: STRING>>', {strictly})._end_of_text"
     opening = literal(r"\A\s*+\{")
-    return f"coalesce({text} RLIKE {opening} AND json_object_keys({wrapped}) = array('body', 'end'), false)"
+    return f"coalesce({text} RLIKE {opening} AND {ends} = array(NULL, '1'), false)"

@@ -26,14 +26,27 @@ from mapstrata.sinks.layers import replace_layer
 from mapstrata.sinks.store import Store, Target
 from mapstrata.sources.datasets import XML_TAGS
 from mapstrata.sources.inputs import Inputs, Source
-from mapstrata.sources.records import UNREADABLE, parse_odata, parse_odata_with_types, parse_xml_rows, readable
+from mapstrata.sources.records import (
+    UNREADABLE,
+    parse_odata,
+    parse_odata_fields,
+    parse_odata_with_types,
+    parse_row_fields,
+    parse_xml_rows,
+    readable,
+)
 from mapstrata.specs import LayerSpec
 
 AREAS_LAYER = "parking.areas"
 DEFAULT_MOMENT = datetime(2021, 10, 29, 14)
 
-_ROW_KEY = composite_key("attributes.areamanagerid", "attributes.areaid")
-_ROW_WKT = "attributes.areageometryastext"
+_KEY_FIELDS, _WKT_FIELD = ("areamanagerid", "areaid"), "areageometryastext"
+_ROW_KEY = composite_key(*(f"attributes.{field}" for field in _KEY_FIELDS))
+_ROW_WKT = f"attributes.{_WKT_FIELD}"
+_MACHINE_FIELDS = """
+    SELLINGPOINTGEOMETRY_ID AreaManagerId SellingPointId StartDateSellingPoint EndDateSellingPoint SellingPointDesc
+    SellingPointGeometryTxt
+""".split()
 
 
 def attributes_without(*names: str) -> str:
@@ -41,21 +54,26 @@ def attributes_without(*names: str) -> str:
     return f"map_filter(attributes, (_name, _value) -> _name NOT IN ({', '.join(map(literal, names))}))"
 
 
-def _area_rows(inputs: Inputs) -> DataFrame:
-    return parse_xml_rows(inputs.records("area_rows"))
+def _area_rows(inputs: Inputs, *fields: str) -> DataFrame:
+    return parse_row_fields(inputs.records("area_rows"), fields)
 
 
-def _area_outlines(inputs: Inputs) -> DataFrame:
+def _with_outlines(rows: DataFrame) -> DataFrame:
     """The parsed rows with `area_key` and `parts`. Collections are reduced to their polygons."""
     return with_columns(
-        with_wkt(_area_rows(inputs), _ROW_WKT).drop("geojson"),
+        with_wkt(rows, _ROW_WKT).drop("geojson"),
         area_key=_ROW_KEY,
         parts=geometry.polygons_only("parts"),
         problem="coalesce(problem, IF(parts IS NULL, 'no geometry', NULL))",
-        attributes=attributes_without("areageometryastext"),
     )
 
 
+def _area_outlines(inputs: Inputs) -> DataFrame:
+    """The outlines with all their other attributes, whatever their names."""
+    outlines = _with_outlines(parse_xml_rows(inputs.records("area_rows")))
+    return with_columns(outlines, attributes=attributes_without(_WKT_FIELD))
+
+
 def _numbered_areas(outlines: DataFrame) -> DataFrame:
     """The readable rows with their `id`. Those without a geometry use up a number as well."""
     return suffix_duplicates(outlines.where(f"NOT problem <=> '{UNREADABLE}'"), "area_key", "record_no")
@@ -108,7 +126,7 @@ AREAS_FROM_ODATA = Importer(
 MACHINES = Importer(
     layers=("parking.machines",),
     reads=("selling_point_entries",),
-    extract=lambda inputs: parse_odata(inputs.records("selling_point_entries")),
+    extract=lambda inputs: parse_odata_fields(inputs.records("selling_point_entries"), _MACHINE_FIELDS),
     shape=_machine_features,
 )
 
@@ -155,7 +173,7 @@ def odata_feed_attributes(spark: SparkSession, source: Source, store: Target = N
 
 def wkt_to_geojson(spark: SparkSession, source: Source) -> DataFrame:
     """The WKT of every parking area row as GeoJSON, with a `status` that tells absent from unreadable text."""
-    rows = with_wkt(with_columns(readable(_area_rows(Inputs.of(spark, source))), wkt=_ROW_WKT), "wkt")
+    rows = with_wkt(with_columns(readable(_area_rows(Inputs.of(spark, source), _WKT_FIELD)), wkt=_ROW_WKT), "wkt")
     converted = with_columns(
         rows,
         status="CASE WHEN wkt IS NULL THEN 'absent' WHEN parts IS NULL THEN 'unreadable' ELSE 'ok' END",
@@ -167,7 +185,7 @@ def wkt_to_geojson(spark: SparkSession, source: Source) -> DataFrame:
 
 def collection_homogenize(spark: SparkSession, source: Source) -> DataFrame:
     """The geometry of every parking area row in the simplest type that holds its members."""
-    rows = require_value(with_wkt(readable(_area_rows(Inputs.of(spark, source))), _ROW_WKT), "parts")
+    rows = require_value(with_wkt(readable(_area_rows(Inputs.of(spark, source), _WKT_FIELD)), _ROW_WKT), "parts")
     return with_columns(rows, simplest=geometry.homogenize("parts")).select(
         "record_no",
         *named(old_type="parts.type", new_type="simplest.type"),
@@ -178,9 +196,10 @@ def collection_homogenize(spark: SparkSession, source: Source) -> DataFrame:
 
 def parking_validity_periods(spark: SparkSession, source: Source) -> DataFrame:
     """The unbroken periods in which each area has an outline, and the most outlines in force at once in each."""
-    times = {"valid_from": "attributes.startdatearea", "valid_to": "attributes.enddatearea"}
-    rows = with_columns(readable(_area_rows(Inputs.of(spark, source))), area_key=_ROW_KEY)
-    dated = evaluate_once(rows, **{name: typed_local_time(text) for name, text in times.items()})
+    times = {"valid_from": "startdatearea", "valid_to": "enddatearea"}
+    rows = readable(_area_rows(Inputs.of(spark, source), *_KEY_FIELDS, *times.values()))
+    typed = {name: typed_local_time(f"attributes.{field}") for name, field in times.items()}
+    dated = evaluate_once(rows, area_key=_ROW_KEY, **typed)
     sound = dated.where("valid_from IS NOT NULL AND (valid_to IS NULL OR valid_to > valid_from)")
     return merge_periods(sound, "area_key", "valid_from", "valid_to").withColumnRenamed("n_intervals", "n_records")
 
@@ -193,7 +212,8 @@ def parking_payment_attach(
     The methods are stored as layer `parking.payment`, attached to the first outline of each area.
     """
     inputs = Inputs.of(spark, source)
-    outlines = readable(_area_rows(inputs)).groupBy(*named(area_key=_ROW_KEY)).agg(*named(n_outlines="count(*)"))
+    rows = readable(_area_rows(inputs, *_KEY_FIELDS))
+    outlines = rows.groupBy(*named(area_key=_ROW_KEY)).agg(*named(n_outlines="count(*)"))
     payments = with_columns(
         readable(inputs.csv("payment_csv")),
         is_current=in_force_at("StartDatePaymentMethod", "EndDatePaymentMethod", moment),
@@ -217,7 +237,8 @@ def units_in_parking_areas(spark: SparkSession, source: Source) -> DataFrame:
     """
     inputs = Inputs.of(spark, source)
     digest = f"IF(parts.type IN ('Polygon', 'MultiPolygon'), {fingerprint('parts.polygons')}, NULL) AS outline"
-    outlines = pinned(_area_outlines(inputs).selectExpr("record_no", "area_key", "problem", "parts.polygons", digest))
+    outlines = _with_outlines(_area_rows(inputs, *_KEY_FIELDS, _WKT_FIELD))
+    outlines = pinned(outlines.selectExpr("record_no", "area_key", "problem", "parts.polygons", digest))
     distinct = require_value(outlines, "outline").groupBy("outline")
     distinct = distinct.agg(*named(copies="count(*)", polygons="first(polygons)"))
     members = distinct.selectExpr("outline", "copies", "explode(polygons) AS rings")

@@ -14,7 +14,7 @@ from mapstrata.plans.importer import write_parsed
 from mapstrata.plans.parking_areas import DEFAULT_MOMENT
 from mapstrata.sinks.store import Target
 from mapstrata.sources.inputs import Inputs, Source
-from mapstrata.sources.records import parse_odata, readable
+from mapstrata.sources.records import parse_odata_fields, readable
 
 # The feed's names for the days of the week, from Monday, and for a public holiday.
 DAY_NAMES = ("MAANDAG", "DINSDAG", "WOENSDAG", "DONDERDAG", "VRIJDAG", "ZATERDAG", "ZONDAG")
@@ -25,6 +25,12 @@ _MINUTES_PER_DAY = 1440
 _AREA = ["area_manager_id", "area_id"]
 _REGULATION = ["area_manager_id", "regulation_id"]
 
+_REGULATION_FIELDS = ("AreaManagerId", "AreaId", "RegulationId", "StartAreaRegulation", "EndAreaRegulation")
+_FARE_FIELDS = """
+    PARKINGFARE_ID AreaManagerId RegulationId StartDateRegulation EndDateRegulation StartDurationFarePart
+    EndDurationFarePart AmountFarePart StepSizeFarePart StartTimeTimeFrame EndTimeTimeFrame DayTimeFrame DateSpecialDay
+""".split()
+
 
 def typed_fares(parsed: DataFrame) -> DataFrame:
     """One row per fare, from its last readable entry. Impossible dates and times, and open ends, are null."""
@@ -56,17 +62,20 @@ def typed_fares(parsed: DataFrame) -> DataFrame:
 
 def parking_fare_table(spark: SparkSession, source: Source, store: Target = None) -> DataFrame:
     """Store the fare feed as the typed table `parking_fares`, with real dates, minutes and exact amounts."""
-    entries = parse_odata(Inputs.of(spark, source).records("fare_entries"))
-    return write_parsed(spark, store, "parking_fares", entries, typed_fares)
+    return write_parsed(spark, store, "parking_fares", _fare_entries(Inputs.of(spark, source)), typed_fares)
+
+
+def _fare_entries(inputs: Inputs) -> DataFrame:
+    return parse_odata_fields(inputs.records("fare_entries"), _FARE_FIELDS)
 
 
 def _fares(inputs: Inputs) -> DataFrame:
-    return typed_fares(parse_odata(inputs.records("fare_entries")))
+    return typed_fares(_fare_entries(inputs))
 
 
 def _regulations_at(inputs: Inputs, moment: datetime) -> DataFrame:
     """The distinct regulations in force in each area."""
-    entries = readable(parse_odata(inputs.records("regulation_entries")))
+    entries = readable(parse_odata_fields(inputs.records("regulation_entries"), _REGULATION_FIELDS))
     in_force = entries.where(in_force_at("attributes.StartAreaRegulation", "attributes.EndAreaRegulation", moment))
     columns = named(
         area_manager_id=typed_integer("attributes.AreaManagerId"),
@@ -140,23 +149,25 @@ def parking_stay_cost(
     """Price a stay in every area, under the regulations in force on arrival.
 
     A fare charges the part of the stay within its time frame and duration band, in whole steps, and no minute is
-    charged twice. Fares for a special day, or undated holiday fares on one of the `holidays`, replace that day's
-    ordinary ones. The dearest regulation gives `cost`, the cheapest `least_cost`; both are null if no regulation
-    of the area has fares. `unpriced_minutes` fall under a fare that lacks a usable amount or step.
+    charged twice: what is left of a step carries over to later stretches with the same amount and step, also past
+    midnight. Fares for a special day, or undated holiday fares on one of the `holidays`, replace that day's ordinary
+    ones. The dearest regulation gives `cost`, the cheapest `least_cost`; both are null if no regulation of the area
+    has fares. `unpriced_minutes` fall under a fare that lacks a usable amount or step.
     """
     if minutes < 1:
         raise ValueError(f"A stay lasts at least a minute, not {minutes}")
     inputs = Inputs.of(spark, source)
     fares = pinned(_fares(inputs))
-    steps = "IF(fare.step_minutes > 0, int(ceil((until - since) / fare.step_minutes)), NULL)"
+    stretches = _charged_stretches(fares, _calendar(start, minutes, holidays), minutes)
+    steps = "IF(fare.step_minutes > 0, int(ceil(minutes / fare.step_minutes)), NULL)"
     charged = with_columns(
-        _charged_stretches(fares, _calendar(start, minutes, holidays), minutes),
+        stretches.groupBy(*_REGULATION, "fare").agg(*named(minutes="sum(until - since)")),
         charge=f"CASE WHEN fare.amount = 0 THEN 0 WHEN fare.amount > 0 THEN {steps} * fare.amount END",
     )
     totals = named(
         cost="sum(charge)",
-        paid_minutes="sum(IF(charge > 0, until - since, 0))",
-        unpriced_minutes="sum(IF(charge IS NULL, until - since, 0))",
+        paid_minutes="sum(IF(charge > 0, minutes, 0))",
+        unpriced_minutes="sum(IF(charge IS NULL, minutes, 0))",
     )
     priced = fares.select(_REGULATION).distinct().join(charged.groupBy(_REGULATION).agg(*totals), _REGULATION, "left")
     price = struct_of(

@@ -3,6 +3,7 @@
 Each keeps every record, adds its fields and a `problem`, and keeps the `body` only where there is a problem.
 """
 
+import re
 from collections.abc import Callable, Iterator, Sequence
 from typing import Any
 from xml.etree.ElementTree import Element, TreeBuilder
@@ -13,12 +14,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_type
 
 from mapstrata.frames import evaluate_once, named, with_batch_column
-from mapstrata.functions.sql import literal, quoted
+from mapstrata.functions.sql import let, literal, quoted
 from mapstrata.functions.text import is_json_object, matches
 
 UNREADABLE = "unreadable"
 
 _CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,\r\n]*+)'
+# What XML allows around the root element: a declaration, and white space, comments and processing instructions.
+_XML_DECLARATION = r"\ufeff?+(?:<\?xml\s[^<>]*\?>)?+"
+_XML_MISC = r"(?:\s++|<!--(?s:.*?)-->|<\?(?s:.*?)\?>)*+"
+_XML_PROLOG = rf"\A{_XML_DECLARATION}{_XML_MISC}(?:<!DOCTYPE[^<>\[]*+>{_XML_MISC})?+"
 _TEXT_BY_NAME = pa.map_(pa.string(), pa.string())
 _ODATA_ATTRIBUTES = pa.list_(pa.struct({"attribute": pa.string(), "edm_type": pa.string(), "value": pa.string()}))
 
@@ -93,7 +98,7 @@ def _odata_attributes(entry: Element) -> Iterator[tuple[str, str | None, str | N
 def _parse_xml(records: DataFrame, root: str, read: Callable[[Element], Any], result: pa.DataType) -> DataFrame:
     """Add `attributes`, read from each well-formed record with the right root.
 
-    `from_xml` can't serve here: it needs the names of the children beforehand, and it ignores trailing junk.
+    This is for records whose children aren't known beforehand, which rules out `from_xml`.
     """
 
     def attributes(bodies: pa.Array) -> pa.Array:
@@ -121,3 +126,44 @@ def parse_odata(records: DataFrame) -> DataFrame:
 def parse_odata_with_types(records: DataFrame) -> DataFrame:
     """Add `attributes`: an entry's `(attribute, edm_type, value)` in document order."""
     return _parse_xml(records, "entry", lambda entry: list(_odata_attributes(entry)), _ODATA_ATTRIBUTES)
+
+
+def parse_row_fields(records: DataFrame, fields: Sequence[str], row_tag: str = "row") -> DataFrame:
+    """Like `parse_xml_rows` for just these children, as a struct, without the records leaving the JVM."""
+    children = ", ".join(f"{quoted(field)}: STRING" for field in fields)
+    values = ", ".join(f"nullif(_root.{quoted(field)}, '') AS {quoted(field)}" for field in fields)
+    return _parse_known_xml(records, row_tag, children, f"struct({values})")
+
+
+def parse_odata_fields(records: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Like `parse_odata` for just these attributes, as a struct, without the records leaving the JVM."""
+    children = ", ".join(f"{quoted(f'd:{field}')}: STRING" for field in fields)
+
+    def value(field: str) -> str:
+        # Read as a struct, an element would show its attributes but lose any text that is only white space.
+        marked_null = literal(rf"""<d:{re.escape(field)}\s(?:[^<>]*\s)?m:null\s*=\s*["']true["']""")
+        return f"IF(body RLIKE {marked_null}, NULL, _root.content.`m:properties`.{quoted(f'd:{field}')})"
+
+    values = ", ".join(f"{value(field)} AS {quoted(field)}" for field in fields)
+    content = f"content: STRUCT<`m:properties`: STRUCT<{children}>>"
+    return _parse_known_xml(records, "entry", content, f"struct({values})")
+
+
+def _parse_known_xml(records: DataFrame, root: str, children: str, attributes: str) -> DataFrame:
+    """Add `attributes`, an expression over the `_root` of each well-formed record with the right root.
+
+    `from_xml` neither checks the root's name nor reads beyond its end. So the record is put into a wrapper, which
+    must then hold just that one element, no text, and a last element that is only reached if nothing is broken.
+    """
+    prolog = f"regexp_extract(body, {literal(_XML_PROLOG)}, 0)"
+    rest = "substring(body, length(_prolog) + 1)"
+    wrapped = let("_prolog", prolog, f"concat(ltrim('\\uFEFF', _prolog), '<_all>', {rest}, '<_end>1</_end></_all>')")
+    schema = literal(f"{quoted(root)} ARRAY<STRUCT<{children}>>, _VALUE STRING, _end STRING")
+    options = "map('ignoreSurroundingSpaces', 'false', 'attributePrefix', '@')"
+    tag = re.escape(root)
+    is_framed = matches("body", rf"{_XML_PROLOG}<{tag}(?=[\s/>])(?:[^<>]*/>|(?s:.*)</{tag}\s*>){_XML_MISC}")
+    is_alone = f"size(_all.{quoted(root)}) = 1 AND _all._VALUE IS NULL AND _all._end = '1'"
+    wrapper = f"from_xml({wrapped}, {schema}, {options})"
+    only_root = let("_all", wrapper, f"IF({is_alone}, _all.{quoted(root)}[0], NULL)")
+    parsed = evaluate_once(records, _root=f"IF({is_framed}, {only_root}, NULL)")
+    return _with_problem(evaluate_once(parsed, attributes=attributes), records, "_root IS NOT NULL", "attributes")

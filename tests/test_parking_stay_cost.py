@@ -27,6 +27,8 @@ FARES = [
     ("R1", "MAANDAG", (0, 2400), (0, 999999), "5", 60, None),
     ("R1", "FEESTDAG", (1200, 1300), (0, 999999), "7", 60, 20211101),
     ("R1", "FEESTDAG", (0, 2400), (0, 999999), "0", 0, None),
+    ("R1", "WOENSDAG", (0, 2400), (0, 999999), "10", 1440, None),
+    ("R1", "DONDERDAG", (0, 2400), (0, 999999), "10", 1440, None),
     ("R2", "DINSDAG", (0, 2400), (0, 999999), "1", 60, None),
 ]
 
@@ -64,6 +66,7 @@ def folder(spark, tmp_path_factory):
         pytest.param(15, 240, [], 7, 180, 0, id="the third hour is in the next band and the evening is free"),
         pytest.param(24.5, 60, [], Decimal("0.5"), 30, 0, id="a night fare runs on into the next day"),
         pytest.param(33, 300, [], 13, 240, 0, id="overlapping frames charge no minute twice"),
+        pytest.param(134, 1200, [], 10, 1200, 0, id="a day ticket stays valid past midnight"),
         pytest.param(50, 45, [], 0, 0, 45, id="a fare without an amount is reported"),
         pytest.param(72, 1440, [], 7, 60, 0, id="a special day replaces the weekday"),
         pytest.param(9, 120, [date(2021, 10, 29)], 0, 0, 0, id="a given holiday takes the undated holiday fare"),
@@ -88,8 +91,8 @@ def test_sample_prices_match_a_meter(spark, sample, start):
             valid = [fare for fare in own if (fare[4] or date.min) <= now.date() <= (fare[5] or date.max)]
             today = [f for f in valid if f[6] == now.date()] or [f for f in valid if f[3] == DAY_NAMES[now.weekday()]]
             running = [f for f in today if f[7] <= 60 * now.hour + now.minute < f[8] and f[9] <= elapsed < f[10]]
-            ticks.update((now.date(), fare) for fare in running[:1] if fare[11] and fare[12])
-        total = sum((math.ceil(n / fare[11]) * fare[12] for (_, fare), n in ticks.items()), Decimal(0))
+            ticks.update(fare[11:13] for fare in running[:1] if fare[11] and fare[12])
+        total = sum((math.ceil(n / step) * amount for (step, amount), n in ticks.items()), Decimal(0))
         return total.quantize(Decimal("0.01"), ROUND_HALF_UP)
 
     costs, expected = {regulation: metered(own) for regulation, own in fares.items()}, []

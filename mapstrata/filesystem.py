@@ -20,6 +20,10 @@ class FileSystem:
         entries = self._fs.listStatus(self._path(folder)) if self.exists(folder) else []
         return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
+    def size(self, path: str) -> int:
+        """The bytes in a file or folder."""
+        return self._fs.getContentSummary(self._path(path)).getLength()
+
     def stamp(self, path: str) -> str:
         """The time, size and number of files of a file or folder. A new delivery changes at least one of them."""
         summary = self._fs.getContentSummary(self._path(path))

@@ -30,8 +30,13 @@ def remap_fields(records: DataFrame, dictionary: Mapping[str, str]) -> DataFrame
 
 
 def cast_fields(records: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Cast fields of a trusted source to SQL types. In ANSI mode a value that doesn't fit fails the job."""
-    return with_columns(records, **{name: f"CAST({quoted(name)} AS {sql_type})" for name, sql_type in types.items()})
+    """Cast fields of a trusted source to SQL types. A value that doesn't fit fails the job, in ANSI mode or not."""
+
+    def cast(name: str, sql_type: str) -> str:
+        refusal = f"raise_error(concat({literal(f'{name} holds a value that is no {sql_type}: ')}, {quoted(name)}))"
+        return f"IF({quoted(name)} IS NULL, NULL, coalesce(try_cast({quoted(name)} AS {sql_type}), {refusal}))"
+
+    return with_columns(records, **{name: cast(name, sql_type) for name, sql_type in types.items()})
 
 
 def only_finite(records: DataFrame) -> DataFrame:

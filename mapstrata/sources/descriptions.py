@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from mapstrata.frames import named
 from mapstrata.functions.sql import literal
-from mapstrata.functions.text import is_json_object
+from mapstrata.functions.text import is_blank, is_json_object
 from mapstrata.functions.typed import typed_integer
 from mapstrata.specs import LayerSpec
 
+IS_LIVE = f"NOT {is_blank('webservice_url')} AND coalesce(update_rate > 0, false)"
+
 _FAMILY_PREFIX = "bag."
 _FAMILY_BASE = "bag.base"
 
@@ -50,15 +52,13 @@ def layer_descriptions(records: DataFrame) -> DataFrame:
     )
 
 
-def read_specs(records: DataFrame, layers: Collection[str]) -> dict[str, LayerSpec]:
-    """The description of each named layer. One without a readable record has only what it inherits."""
+def read_specs(records: DataFrame, layers: Collection[str], inherit: bool = True) -> dict[str, LayerSpec]:
+    """The description of each named layer. One without a readable record has only what it may `inherit`."""
     wanted = _last_documents(records).where(F.col("name").isin(_FAMILY_BASE, *layers))
-    # Spark also reads single quotes and raw line breaks, so it respells each document as strict JSON.
-    respelled = wanted.selectExpr("name", "get_json_object(body, '$')")
-    documents = {name: json.loads(body) for name, body in respelled.collect()}
+    documents = {name: json.loads(body) for name, body in wanted.collect()}
 
     def described(layer: str) -> LayerSpec:
-        inherited = documents.get(_FAMILY_BASE, {}) if layer.startswith(_FAMILY_PREFIX) else {}
+        inherited = documents.get(_FAMILY_BASE, {}) if inherit and layer.startswith(_FAMILY_PREFIX) else {}
         return LayerSpec.from_dict({**inherited, **documents.get(layer, {}), "name": layer})
 
     return {layer: described(layer) for layer in layers}

@@ -1,24 +1,30 @@
 """Read delivered files.
 
-The `read_*` functions give typed rows for a user's own layers, without any shuffle. The importers instead take a
-folder's `*_records` and have them `numbered`, which gives a folder the same form as the source tables have.
+The `read_*` functions give typed rows for a user's own layers. Input that can't be read is never dropped: it gives a
+row with a `problem`. The importers instead take a folder's `*_records` and have them `numbered`, which gives a folder
+the same form as the source tables have.
 """
 
 from collections.abc import Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from mapstrata.frames import named, with_columns
+from mapstrata.frames import named, union_all, with_columns
 from mapstrata.functions.geometry import parts_from_geojson, parts_to_geometry
 from mapstrata.functions.projection import GRID_SRID
-from mapstrata.functions.sql import literal, quoted
-from mapstrata.functions.text import is_blank, matches
+from mapstrata.functions.sql import quoted
+from mapstrata.functions.text import is_blank
 from mapstrata.operators.geometries import with_rings
 from mapstrata.operators.ordering import running_total
-from mapstrata.sources.records import parse_feature_collections, parse_odata, parse_xml_rows, readable
-from mapstrata.sources.shapefiles import shape_records, unpack_archives
+from mapstrata.sources.records import parse_feature_collections, parse_odata, parse_xml_rows
+from mapstrata.sources.shapefiles import dealt_out, unpack_archives
+from mapstrata.sources.xml_files import xml_records
 
 _BYTE_ORDER_MARK = "\ufeff"
+_RECORDS_PER_SPAN = 2**16
+_MAX_PATHS_TO_BROADCAST = 100_000
 
 # Spark has no row number within a file, but within one block of it these ids rise in reading order.
 _READING_ORDER = (
@@ -31,16 +37,32 @@ _READING_ORDER = (
 def numbered(records: DataFrame, name: str = "record_no") -> DataFrame:
     """Number a folder's records from 1 in reading order: by file path, then by place in the file.
 
-    Blocks are numbered in parallel. Only their counts, one row per block, are added up in one task.
+    Spans of records are numbered in parallel, which also spreads a file that one task had to read. Only their counts,
+    one row per span, are added up in one task.
     """
-    counted = running_total(records, [], order="_place", span="struct(file_name, _block)", amount="1", name=name)
+    span = f"struct(file_name, _block, _place DIV {_RECORDS_PER_SPAN})"
+    counted = running_total(records, [], order="_place", span=span, amount="1", name=name)
     return counted.drop("_block", "_place", "group_total")
 
 
+def numbered_archives(spark: SparkSession, path: str) -> DataFrame:
+    """The `content` of each zip file with its `archive_no`. Only the paths are numbered, so the bytes stay put."""
+    archives = archive_records(spark, path)
+    numbers = numbered(archives.selectExpr("file_name", "0 AS _block", "0 AS _place"), "archive_no")
+    numbers = F.broadcast(numbers) if len(archives.inputFiles()) <= _MAX_PATHS_TO_BROADCAST else numbers
+    return archives.join(numbers, "file_name")
+
+
 def archive_records(spark: SparkSession, path: str) -> DataFrame:
-    """The `content` of each zip file."""
+    """The `content` of each zip file. It is null for a file of no bytes, which Spark lists but would not read."""
+
+    def spelled_alike(address: str) -> str:
+        return f"regexp_replace({address}, '^([^:/]+):///', '$1:/') AS file_name"
+
     files = spark.read.format("binaryFile").load(path, pathGlobFilter="*.[zZ][iI][pP]", recursiveFileLookup=True)
-    return files.selectExpr(*_READING_ORDER, "content")
+    listed = spark.createDataFrame(pa.table({"path": pa.array(files.inputFiles(), pa.string())}))
+    read = files.selectExpr(spelled_alike("_metadata.file_path"), "content")
+    return union_all([read, listed.selectExpr(spelled_alike("path")).join(read, "file_name", "left_anti")])
 
 
 def document_records(spark: SparkSession, path: str, per_line: bool = False) -> DataFrame:
@@ -50,63 +72,55 @@ def document_records(spark: SparkSession, path: str, per_line: bool = False) ->
     return documents.where(f"NOT {is_blank('body')}") if per_line else documents
 
 
-def xml_records(spark: SparkSession, path: str, tag: str) -> DataFrame:
-    """The `body` of each `tag` element, even where a wrapper has the same name. Large files are split.
-
-    Files are cut at the closing tags. An element that lost its end stays a record, for the parser to reject.
-    """
-    opening, closing = rf"<{tag}[\s/>]", f"</{tag}>"
-    chunks = spark.read.text(path, lineSep=closing, recursiveFileLookup=True)
-    pieces = chunks.selectExpr(*_READING_ORDER, f"split(value, {literal(f'(?={opening})')}) AS pieces")
-    elements = pieces.selectExpr("*", "size(pieces) AS n_pieces", "posexplode(pieces) AS (index, piece)").select(
-        "file_name",
-        "_block",
-        *named(_place="struct(_place, index)", body=f"IF(index = n_pieces - 1, concat(piece, '{closing}'), piece)"),
-    )
-    is_wrapper = matches("body", r"<[^<>]*+(?<!/)>\s*+")
-    return elements.where(f"body RLIKE {literal('^' + opening)} AND NOT {is_wrapper}")
-
-
-def csv_records(spark: SparkSession, path: str, fields: Sequence[str], header: bool = True) -> DataFrame:
+def csv_records(
+    spark: SparkSession, path: str, fields: Sequence[str], header: bool = True, line_breaks: bool = True
+) -> DataFrame:
     """The `body` of each CSV record: as written if it has the wrong number of fields, else with all of them quoted."""
     columns = [quoted(field) for field in fields]
-    rows = read_csv(spark, path, ", ".join(f"{column} STRING" for column in [*columns, "_corrupt_record"]), header)
+    schema = ", ".join(f"{column} STRING" for column in [*columns, "_corrupt_record"])
+    rows = read_csv(spark, path, schema, header, line_breaks)
     in_quotes = ", ".join(f"""concat('"', replace(coalesce({column}, ''), '"', '""'), '"')""" for column in columns)
     return rows.selectExpr(*_READING_ORDER, f"coalesce(_corrupt_record, concat_ws(',', {in_quotes})) AS body")
 
 
-def read_csv(spark: SparkSession, path: str, schema: str | None = None, header: bool = True) -> DataFrame:
-    """CSV files with doubled quotes and line breaks in quoted fields. Without a schema, all columns are text.
+def read_csv(
+    spark: SparkSession, path: str, schema: str | None = None, header: bool = True, line_breaks: bool = True
+) -> DataFrame:
+    """CSV files with doubled quotes in quoted fields. Without a schema, all columns are text.
 
-    With both a schema and a header, a file whose header names other columns fails instead of being misread.
-    Because a line break need not end a record, each file is read by one task.
+    With both a schema and a header, a file whose header names other columns fails instead of being misread. If
+    fields may hold `line_breaks`, each file must be read by one task; otherwise a large file is split over many.
     """
-    options = {"multiLine": True, "escape": '"', "enforceSchema": False, "recursiveFileLookup": True}
+    options = {"multiLine": line_breaks, "escape": '"', "enforceSchema": False, "recursiveFileLookup": True}
     return spark.read.csv(path, schema, header=header, columnNameOfCorruptRecord="_corrupt_record", **options)
 
 
 def read_odata_xml(spark: SparkSession, path: str, types: Mapping[str, str] | None = None) -> DataFrame:
-    """One row per readable entry of OData feeds: all `attributes` as text, and a column for each of `types`."""
-    entries = readable(parse_odata(xml_records(spark, path, "entry")))
-    return entries.select("file_name", "attributes", *_typed(types or {}, within="attributes."))
+    """One row per entry of OData feeds: all `attributes` as text and a column for each of `types`, or a `problem`."""
+    entries = parse_odata(xml_records(spark, path, "entry"))
+    return entries.select("file_name", "problem", "attributes", *_typed(types or {}, within="attributes."))
 
 
 def read_row_xml(
     spark: SparkSession, path: str, types: Mapping[str, str] | None = None, row_tag: str = "row"
 ) -> DataFrame:
-    """One row per readable row element: all `attributes` as text, and a column for each of `types`."""
-    rows = readable(parse_xml_rows(xml_records(spark, path, row_tag), row_tag))
-    return rows.select("file_name", "attributes", *_typed(types or {}, within="attributes."))
+    """One row per row element: all `attributes` as text and a column for each of `types`, or a `problem`."""
+    rows = parse_xml_rows(xml_records(spark, path, row_tag), row_tag)
+    return rows.select("file_name", "problem", "attributes", *_typed(types or {}, within="attributes."))
 
 
 def read_geojson(spark: SparkSession, path: str, types: Mapping[str, str], per_line: bool = False) -> DataFrame:
-    """One row per feature, with its `geometry` and the properties in `types`. A document may be a lone feature."""
+    """One row per feature, with its `geometry` and the properties in `types`. A document may be a lone feature.
+
+    A document that isn't a JSON object gives one row, with a `problem`.
+    """
     as_collection = """IF(get_json_object(body, '$.type') = 'Feature', concat('{"features":[', body, ']}'), body)"""
     documents = with_columns(document_records(spark, path, per_line), body=as_collection)
-    collections = readable(parse_feature_collections(documents, list(types)))
-    features = collections.selectExpr("file_name", "explode(features) AS feature")
+    collections = parse_feature_collections(documents, list(types)).where("problem IS NOT NULL OR size(features) > 0")
+    features = collections.selectExpr("file_name", "problem", "explode_outer(features) AS feature")
     return with_columns(features, parts=parts_from_geojson("feature.geometry")).select(
         "file_name",
+        "problem",
         *named(feature_id="feature.id"),
         *_typed(types, within="feature.properties."),
         *named(geometry=parts_to_geometry("parts", "feature.geometry")),
@@ -116,11 +130,14 @@ def read_geojson(spark: SparkSession, path: str, types: Mapping[str, str], per_l
 def read_shapefiles(
     spark: SparkSession, path: str, types: Mapping[str, str], srid: int = GRID_SRID, geometry: bool = True
 ) -> DataFrame:
-    """One row per record of the readable zip files, with the attributes in `types` and a `geometry` in lon/lat."""
-    archives = archive_records(spark, path).select("file_name", "content")
-    records = shape_records(unpack_archives(archives, types, geometry))
-    columns = ["file_name", "ordinal", *_typed(types)]
-    return with_rings(records, srid).select(*columns, "geometry") if geometry else records.select(*columns)
+    """One row per record of the zip files, with the attributes in `types` and a `geometry` in lon/lat.
+
+    An archive that can't be read gives one row, with a `problem`.
+    """
+    archives = archive_records(spark, path)
+    records = unpack_archives(archives, types, geometry).where("ordinal IS NOT NULL OR problem IS NOT NULL")
+    columns = ["file_name", "problem", "ordinal", *_typed(types)]
+    return with_rings(dealt_out(records), srid).select(*columns, "geometry") if geometry else records.select(*columns)
 
 
 def _typed(types: Mapping[str, str], within: str = "") -> list[Column]:

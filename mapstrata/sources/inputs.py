@@ -8,28 +8,44 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, StructField, StructType
 
 from mapstrata.filesystem import FileSystem
 from mapstrata.frames import side_by_side, union_all
 from mapstrata.functions.sql import literal
-from mapstrata.operators.fields import cast_fields
 from mapstrata.sources import files
 from mapstrata.sources.database import Database
 from mapstrata.sources.datasets import ARCHIVE_DATASETS, CSV_FIELDS, TABLE_OF_DATASET, XML_TAGS
+from mapstrata.sources.dumps import as_declared
 from mapstrata.sources.records import parse_csv
-from mapstrata.sources.tables import SCHEMAS, InputError, check_schema, read_table, stream_table, table_path
+from mapstrata.sources.tables import (
+    REGISTER_TABLES,
+    SCHEMAS,
+    InputError,
+    check_schema,
+    read_table,
+    stream_table,
+    table_path,
+)
+
+_SMALL_TABLE_BYTES = 2**20
 
 
 @dataclass(frozen=True)
 class Inputs:
-    """A folder of Parquet `tables`. Any dataset may instead come from a folder of files, any table from a database."""
+    """A folder of Parquet `tables`. Any dataset may instead come from a folder of files, any table from a database.
+
+    The register may also come from a `register_dump`: Parquet tables of text, with geometry as GeoJSON. `srids` gives
+    the coordinate system of the roads or of a dataset of regions, where that isn't the usual one.
+    """
 
     spark: SparkSession
     tables: str | None = None
     folders: Mapping[str, str] = field(default_factory=dict)
     database: Database | None = None
     csv_header: bool = True
+    csv_line_breaks: bool = True
+    register_dump: str | None = None
+    srids: Mapping[str, int] = field(default_factory=dict)
 
     @classmethod
     def of(cls, spark: SparkSession, source: "Source") -> "Inputs":
@@ -39,9 +55,17 @@ class Inputs:
     def table(self, name: str) -> DataFrame:
         """A source table with its declared columns."""
         if self._in_database(name):
-            return self._database_table(name)
+            first_column = SCHEMAS[name].split()[0]
+            return as_declared(self.database.read_relation(self.spark, name, split_by=first_column), name)
+        if self._in_dump(name):
+            return as_declared(self.spark.read.parquet(self._path(name)), name)
         return read_table(self.spark, self._table_folder(name), name)
 
+    def is_small(self, name: str) -> bool:
+        """Whether a table's files are known to be small enough to send to every executor."""
+        in_files = not self._in_database(name)
+        return in_files and FileSystem(self.spark, self._path(name)).size(self._path(name)) <= _SMALL_TABLE_BYTES
+
     def stream(self, name: str) -> DataFrame:
         """A source table as a stream of its files."""
         return stream_table(self.spark, self._table_folder(name), name)
@@ -65,13 +89,16 @@ class Inputs:
         return FileSystem(self.spark, self.tables).exists(table_path(self.tables, TABLE_OF_DATASET[dataset]))
 
     def check(self, *names: str) -> None:
-        """Raise `InputError` unless the named tables and datasets exist, the tables with their columns."""
+        """Raise `InputError` unless the named tables and datasets exist, the tables with their columns.
+
+        Tables of a database or dump are read through, since only that shows whether each value can take its type.
+        """
         side_by_side(self.spark, self._check_one, self._holders(names))
 
     def stamps(self, *names: str) -> dict[str, str]:
         """The state of the files behind the named tables and datasets, by path. A database has none to show."""
         in_files = (name for name in self._holders(names) if not self._in_database(name))
-        paths = (self.folders.get(name) or table_path(self._table_folder(name), name) for name in in_files)
+        paths = (self.folders.get(name) or self._path(name) for name in in_files)
         return {path: FileSystem(self.spark, path).stamp(path) for path in paths}
 
     def _holders(self, names: Iterable[str]) -> list[str]:
@@ -84,14 +111,19 @@ class Inputs:
                 raise InputError(f"The folder of {name} doesn't exist: {self.folders[name]}")
             return
         try:
-            if self._in_database(name):
-                self._database_table(name)
+            if self._in_database(name) or self._in_dump(name):
+                self.table(name).write.format("noop").mode("append").save()
             else:
-                check_schema(name, self.spark.read.parquet(table_path(self._table_folder(name), name)).schema)
+                check_schema(name, self.spark.read.parquet(self._path(name)).schema)
         except (PySparkException, Py4JJavaError) as error:
             raise InputError(f"Table {name} can't be read: {error}") from error
 
+    def _path(self, name: str) -> str:
+        return table_path(self._table_folder(name), name)
+
     def _table_folder(self, name: str) -> str:
+        if self._in_dump(name):
+            return self.register_dump
         if self.tables is None:
             raise InputError(f"Table {name} is needed, but no folder of tables is configured")
         return self.tables
@@ -99,20 +131,16 @@ class Inputs:
     def _in_database(self, name: str) -> bool:
         return self.database is not None and name in self.database.relations
 
-    def _database_table(self, name: str) -> DataFrame:
-        """Cast a relation to the table's columns. JDBC has no nested types, so points and rings come as JSON."""
-        declared = StructType.fromDDL(SCHEMAS[name])
-        rows = self.database.read_relation(self.spark, name, split_by=declared.names[0])
-        flat = {column.name: column.dataType.simpleString() for column in declared if _is_flat(column)}
-        nested = {column.name: F.from_json(column.name, column.dataType) for column in declared if not _is_flat(column)}
-        return cast_fields(rows, flat).withColumns(nested).select(declared.names)
+    def _in_dump(self, name: str) -> bool:
+        return self.register_dump is not None and name in REGISTER_TABLES
 
     def _folder_records(self, dataset: str) -> DataFrame:
         spark, folder = self.spark, self.folders[dataset]
         if dataset in ARCHIVE_DATASETS:
-            records = files.numbered(files.archive_records(spark, folder), "archive_no")
+            records = files.numbered_archives(spark, folder)
         elif dataset in CSV_FIELDS:
-            records = files.numbered(files.csv_records(spark, folder, CSV_FIELDS[dataset], self.csv_header))
+            lines = files.csv_records(spark, folder, CSV_FIELDS[dataset], self.csv_header, self.csv_line_breaks)
+            records = files.numbered(lines)
         elif dataset in XML_TAGS:
             records = files.numbered(files.xml_records(spark, folder, XML_TAGS[dataset]))
         else:
@@ -120,9 +148,5 @@ class Inputs:
         return records.withColumn("dataset", F.lit(dataset))
 
 
-def _is_flat(column: StructField) -> bool:
-    return isinstance(column.dataType, AtomicType)
-
-
 # What every job accepts as its second argument.
 Source = str | os.PathLike | Inputs

@@ -4,6 +4,7 @@ A zip file can't be split, so the work is spread over the archives.
 """
 
 import io
+import lzma
 import struct
 import zipfile
 import zlib
@@ -23,7 +24,7 @@ _HEADER_BYTES = 100
 _NULL_SHAPE = 0
 _POLYGON_SHAPES = (5, 15, 25)
 _UTF8_CODE_PAGES = (b"UTF-8", b"UTF8", b"65001")
-_DAMAGE = (zipfile.BadZipFile, zlib.error, struct.error, EOFError, OSError, RuntimeError, ValueError)
+_DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, struct.error, EOFError, OSError, RuntimeError, ValueError)
 _RECORDS_PER_BATCH = 2048
 
 
@@ -137,6 +138,12 @@ def unpack_archives(archives: DataFrame, fields: Iterable[str] = (), geometry: b
     return archives.select(*origin, "content").mapInArrow(unpack, schema)
 
 
+def dealt_out(unpacked: DataFrame) -> DataFrame:
+    """Share the records of even a single archive among as many tasks as the session has shuffle partitions."""
+    n_tasks = int(unpacked.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return unpacked.repartition(n_tasks, "file_name", "ordinal")
+
+
 def shape_records(unpacked: DataFrame) -> DataFrame:
     """The records among unpacked rows, without the rows that describe their archives."""
     return unpacked.where("ordinal IS NOT NULL").drop("problem", "encoding", "fields", "n_deleted")

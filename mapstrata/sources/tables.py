@@ -32,6 +32,7 @@ SCHEMAS = {
         pm10 double, pm25 double, no2 double, humidity double, lat double, lon double""",
     "source_records": "record_no bigint, dataset string, file_name string, fetched_at timestamp_ltz, body string",
 }
+REGISTER_TABLES = ("buildings", "address_objects", "unit_buildings", "unit_usages", "addresses", "streets", "towns")
 
 
 class InputError(ValueError):
@@ -51,7 +52,9 @@ def stream_table(spark: SparkSession, folder: str, name: str, bytes_per_batch: i
     """The table's present and future files as a stream. A backlog is worked off in batches of bounded size."""
     # A file stream takes a plain path for a folder; as a glob it may also be a single file.
     pattern = table_path(folder, f"{{{name}}}")
-    return spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", bytes_per_batch).parquet(pattern)
+    # By default Spark skips, without a word, any file that is dated a week before the newest, as a backfill's may be.
+    options = {"maxBytesPerTrigger": bytes_per_batch, "maxFileAge": "3650000d"}
+    return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(pattern)
 
 
 def check_schema(name: str, found: StructType) -> None:

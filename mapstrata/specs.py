@@ -51,7 +51,7 @@ class LayerSpec:
     def from_dict(cls, values: Mapping[str, Any]) -> "LayerSpec":
         """Read a description as it is written in JSON. Unknown keys are ignored; the update rate may be text."""
         declared = (field for field in values.get("fields") or () if isinstance(field, Mapping) and field.get("name"))
-        rate = str(values.get("update_rate")).strip(" ")
+        rate = str(values.get("update_rate")).strip(" ").removeprefix("+")
         converted = {
             "fields": tuple(FieldSpec(**_known_keys(field, FieldSpec)) for field in declared),
             "data_sources": tuple(values.get("data_sources") or ()),

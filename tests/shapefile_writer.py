@@ -38,9 +38,9 @@ def shapefile_members(fields, records, encoding="cp1252", shape_type=5):
     return members | ({"cpg": b"UTF-8"} if encoding == "utf-8" else {})
 
 
-def zipped(members, name="map.{}".format):
+def zipped(members, name="map.{}".format, method=zipfile.ZIP_DEFLATED):
     content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+    with zipfile.ZipFile(content, "w", method) as archive:
         for extension, data in members.items():
             archive.writestr(name(extension), data)
     return content.getvalue()

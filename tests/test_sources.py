@@ -3,6 +3,7 @@
 import json
 import random
 import uuid
+import zipfile
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -16,8 +17,16 @@ from mapstrata.plans.roads import road_segment_layer
 from mapstrata.sources import files
 from mapstrata.sources.database import Database
 from mapstrata.sources.inputs import Inputs
-from mapstrata.sources.records import parse_csv, parse_odata_with_types, parse_xml_rows
-from tests.awkward import box, csv_record, xml_row
+from mapstrata.sources.records import (
+    parse_csv,
+    parse_feature_collections,
+    parse_odata,
+    parse_odata_fields,
+    parse_odata_with_types,
+    parse_row_fields,
+    parse_xml_rows,
+)
+from tests.awkward import box, csv_record, odata_entry, xml_row
 from tests.brute_force import regions, register, roads
 from tests.compare import assert_rows
 from tests.shapefile_writer import shapefile_members, zipped
@@ -49,6 +58,47 @@ def test_odata_nulls_differ_from_empty_text_and_never_take_the_text_before_them(
     assert parsed.first().attributes == [("A", None, "x"), ("B", "Edm.Int32", None), ("C", None, ""), ("A", None, "y")]
 
 
+@pytest.mark.parametrize(
+    ("parse_all", "parse_fields", "sound"),
+    [
+        (parse_xml_rows, parse_row_fields, "<row k='1'><A> x &amp; <![CDATA[<b>]]></A><!-- c --><B/><C> </C></row>"),
+        (parse_odata, parse_odata_fields, odata_entry(A=" x & y", B=None, C=" ", D="")),
+    ],
+)
+def test_known_fields_are_parsed_in_the_jvm_just_as_strictly(spark, parse_all, parse_fields, sound):
+    draw = random.Random(1)
+    declaration = "<?xml version='1.0'?>"
+    before = ["", " ", "\ufeff", declaration, f" {declaration}", "<!-- c -->", "<!DOCTYPE a>", "x", "<a/>"]
+    after = ["", "\n", "<!-- c -->", "<?pi?>", "x", "<a/>", "<!--", sound, f"x{sound}"]
+    bodies = [None, "", "<row/>", "<entry/>", "<rows/>", *(f"{b}{sound}{a}" for b in before for a in after)]
+    bodies += [sound[:at] for at in range(len(sound))]
+    bodies += [sound[:at] + draw.choice(["", *'&<>"/ ']) + sound[at + 1 :] for at in range(len(sound))]
+    columns = ["record_no", "problem", *(f"attributes.{field}" for field in "ABCE")]
+    in_jvm = parse_fields(records(spark, bodies), "ABCE").select(columns)
+    assert_rows(in_jvm, parse_all(records(spark, bodies)).select(columns).collect())
+
+
+def test_only_strict_json_is_readable(spark):
+    lenient = ["{'features':[{'id':'a'}]}", '{"a":NaN}', '{"a":"\n"}', '{"a":01}', "{},{}", "{}]", "[{}]", "{a:1}"]
+    parsed = parse_feature_collections(records(spark, [' {"a":1,"a":[]}\n', *lenient]), ["Name"])
+    assert_rows(parsed.where("problem IS NULL").select("record_no"), [[0]])
+
+
+@pytest.mark.parametrize("split_bytes", ["40", "128m"])
+def test_every_element_of_an_xml_file_is_either_read_or_rejected(spark, tmp_path, split_bytes):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    hidden = "<row><n>no</n></row>" * 6
+    (tmp_path / "a.xml").write_text(
+        f"<?xml version='1.0'?><rows><row><n><![CDATA[<row>]]></n></row><row\n><n>spaced</n></row >"
+        f"<!-- {hidden} --><row/><row><rowid/><n><![CDATA[<!-- {hidden}]]></n></row></rows>"
+    )
+    (tmp_path / "b.xml").write_text("<row><n>lost its end<row><n>1</n></row><row><n>2</n>")
+    sound = [(None, text) for text in ("<row>", "spaced", None, f"<!-- {hidden}", "1")]
+    read = files.read_row_xml(session, str(tmp_path), {"n": "STRING"})
+    assert_rows(read.select("problem", "n"), sound + [("unreadable", None)] * 2)
+
+
 def test_row_xml_keeps_document_order_across_files_and_splits(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "3000")
@@ -74,21 +124,36 @@ def test_geojson_files(spark, tmp_path, per_line):
     documents = features if per_line else [{"type": "FeatureCollection", "features": features}]
     text = "\n\n".join(json.dumps(document, indent=None if per_line else 2) for document in documents)
     (tmp_path / "a.json").write_text(text, encoding="utf-8-sig")
+    (tmp_path / "b.json").write_text('{"features": [')
     read = files.read_geojson(spark, str(tmp_path), {"n": "INT"}, per_line)
     assert_rows(
-        read.select("feature_id", "n", "geometry.north", "geometry.geojson"),
-        [("0", 0, 4.5, line), ("1", 1, None, None)],
+        read.select("problem", "feature_id", "n", "geometry.north", "geometry.geojson"),
+        [(None, "0", 0, 4.5, line), (None, "1", 1, None, None), ("unreadable", None, None, None, None)],
     )
 
 
 def test_shapefiles_in_a_folder(spark, tmp_path):
     rings = [box(2, 2, 3, 3)[::-1], box(20, 0, 9, 9), box(0, 0, 9, 9)]
     found = [{"deleted": True, "rings": rings}, {"naam": "Café", "n": 3, "rings": rings}, {"rings": None}]
-    (tmp_path / "a.ZIP").write_bytes(zipped(shapefile_members(["NAAM", "N"], found)))
+    (tmp_path / "a é%.ZIP").write_bytes(zipped(shapefile_members(["NAAM", "N"], found)))
     (tmp_path / "b.zip").write_bytes(b"no archive")
+    (tmp_path / "c.zip").touch()
     read = files.read_shapefiles(spark, str(tmp_path), {"NAAM": "STRING", "N": "INT"})
     expected = [(2, "Café", 3, regions.surface(rings)), (3, None, None, None)]
-    assert_rows(read.select("ordinal", "NAAM", "N", "geometry.geojson"), expected)
+    assert_rows(read.where("problem IS NULL").select("ordinal", "NAAM", "N", "geometry.geojson"), expected)
+    assert sorted(row.file_name[-5:] for row in read.where("problem IS NOT NULL").collect()) == ["b.zip", "c.zip"]
+
+
+def test_one_large_archive_or_csv_file_is_worked_on_by_many_tasks(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    (tmp_path / "a.zip").write_bytes(zipped(shapefile_members(["N"], [{"rings": [box(0, 0, 9, 9)]}] * 500)))
+    (tmp_path / "a.csv").write_text("a,b\n" + '1,"x,""y"""\n' * 500)
+    shapes = files.read_shapefiles(session, str(tmp_path), {})
+    lines = files.read_csv(session, str(tmp_path / "a.csv"), line_breaks=False).where('''b = 'x,"y"' ''')
+    for read in (shapes, lines):
+        tasks = read.selectExpr("spark_partition_id()").collect()
+        assert len(tasks) == 500 and len(set(tasks)) > 4
 
 
 def test_no_damage_to_an_archive_stops_the_job(spark):
@@ -99,7 +164,8 @@ def test_no_damage_to_an_archive_stops_the_job(spark):
         return content[:at] + draw.randbytes(2) + content[at + 2 :]
 
     contents = [zipped({**members, kind: damaged(members[kind])}) for kind in members for _ in range(700)]
-    contents += [damaged(zipped(members)) for _ in range(2000)]
+    for method in (zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2, zipfile.ZIP_LZMA):
+        contents += map(damaged, [zipped(members, method=method)] * 2000)
     rows = [(number, "buurt", "a.zip", content) for number, content in enumerate(contents)]
     archives = spark.createDataFrame(rows, "archive_no bigint, dataset string, file_name string, content binary")
     audit = audit_archives(archives).collect()

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from mapstrata.frames import cached, named, union_all
 from mapstrata.functions.sql import literal
 from mapstrata.operators.features import attribute_map
+from mapstrata.sinks.merges import Merge
 from mapstrata.sinks.store import Store, Table
 from mapstrata.specs import LayerSpec
 
@@ -18,11 +19,11 @@ log = logging.getLogger(__name__)
 _REJECT_COLUMNS = ("record_no", "archive_no", "dataset", "file_name", "problem", "body")
 
 
-def layer_table(store: Store, layer: str | LayerSpec, part_by: str | None = None) -> Table:
+def layer_table(store: Store, layer: str | LayerSpec, merge: Merge | None = None) -> Table:
     """The table behind a layer. Given a spec rather than a name, writes store that description with it."""
     if isinstance(layer, LayerSpec):
-        return Table(store, f"layers/{layer.name}", part_by, layer.to_dict())
-    return Table(store, f"layers/{layer}", part_by)
+        return Table(store, f"layers/{layer.name}", description=layer.to_dict(), merge=merge)
+    return Table(store, f"layers/{layer}", merge=merge)
 
 
 def layer_names(store: Store) -> list[str]:

@@ -8,6 +8,9 @@ Here every write goes to a new folder, and then a small JSON file says which fol
 
 Readers see the old table or the new one, never a mixture. Nothing is removed: `unused_folders` tells a retention
 job what it may clear. A table has one writer at a time.
+
+A stream changes a table by appending just its changes, with a `Merge` that readers apply. Compaction joins folders
+of like size, so that each row is rewritten only a few times however large the table grows.
 """
 
 import json
@@ -15,8 +18,8 @@ import os
 import re
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable, Iterable, Mapping
-from dataclasses import asdict, dataclass, replace
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass
 from itertools import chain, count
 from typing import Any
 from urllib.parse import unquote
@@ -25,8 +28,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.types import DataType, StructField, StructType
 
 from mapstrata.filesystem import FileSystem
-from mapstrata.frames import cached, named
+from mapstrata.frames import named
 from mapstrata.session import scratch_folder
+from mapstrata.sinks.merges import Merge
 
 _TABLE_NAME = re.compile(r"\w[\w.-]*(/\w[\w.-]*)*")
 _PART_COLUMN = "_part"
@@ -47,14 +51,16 @@ class Version:
     description: Mapping[str, Any] | None
     mark: str | None
     n_written: int
+    merge: Mapping[str, Any] | None = None
 
 
 @dataclass(frozen=True)
 class Table:
     """A table in a store.
 
-    `part_by` is an optional SQL expression with few values, such as a day; parts can be read and rewritten alone.
+    `part_by` is an optional SQL expression with few values, such as a day; parts can be read alone.
     With `rebalance`, rows are shuffled so that a small part gets one file and a large one is spread over many.
+    Each file is `sorted_by` the columns that rows are looked up by. A `merge` must only join rows of one part.
     A write whose `mark` equals that of the current version is skipped, which makes repeating a step harmless.
     """
 
@@ -64,6 +70,8 @@ class Table:
     description: Mapping[str, Any] | None = None
     file_format: str = "parquet"
     rebalance: bool = True
+    sorted_by: Sequence[str] = ()
+    merge: Merge | None = None
 
     def __post_init__(self) -> None:
         if not _TABLE_NAME.fullmatch(self.name):
@@ -85,7 +93,7 @@ class Table:
         return self._version(last) if last else None
 
     def folders(self) -> list[str]:
-        """The folders that hold the table now, for tools other than this library."""
+        """The folders that hold the table now, for other tools. Those must apply its merge, if it has one."""
         return self._folders_of(self._required(), None)
 
     def unused_folders(self, keep_versions: int = 2) -> list[str]:
@@ -96,18 +104,18 @@ class Table:
         finished = (name for name in self.store.files.folder_names(f"{self.path}/data") if name < f"{last + 1:010d}")
         return [f"{self.path}/data/{name}" for name in finished if name not in used]
 
-    def in_buckets(self, key: str) -> "Table":
-        """This table in parts by a hash of the key: one per core when it is first written, and the same ever after."""
-        n_buckets, current = self.store.spark.sparkContext.defaultParallelism, self.current()
-        return replace(self, part_by=current.part_by if current else f"pmod(xxhash64({key}), {n_buckets})")
-
     def parts(self) -> list[str]:
         """The parts that hold rows. Rows whose `part_by` is null are in the part `None`."""
         return sorted(self._required().folders)
 
     def read(self, parts: Iterable[object] | None = None) -> DataFrame:
         """The whole table, or only the given parts."""
-        return self._read(self._required(), parts)
+        version = self._required()
+        rows = self._read(version, self._folders_of(version, parts))
+        if version.merge is None:
+            return rows
+        merge, is_merged = Merge(**version.merge), all(len(folders) == 1 for folders in version.folders.values())
+        return (rows if is_merged else merge.combine(rows)).where(merge.shown)
 
     def parts_of(self, rows: DataFrame) -> list[str]:
         """The parts that the rows belong in."""
@@ -127,10 +135,6 @@ class Table:
 
     def append(self, rows: DataFrame, mark: str | None = None) -> Version:
         """Add rows. Columns and struct fields match by name; those that either side lacks read as null."""
-        return self.replace_parts(rows, (), mark)
-
-    def replace_parts(self, rows: DataFrame, parts: Iterable[object], mark: str | None = None) -> Version:
-        """Drop the given parts and add the rows, leaving all other files as they are."""
         current = self.current()
         if current is None:
             return self.replace(rows, mark)
@@ -139,32 +143,31 @@ class Table:
         if current.part_by != self.part_by:
             raise ValueError(f"{self.name} is stored in parts by {current.part_by}, not by {self.part_by}")
         schema = _widened(StructType.fromJson(current.schema), rows.schema, self.name)
-        dropped = set(map(str, parts))
-        folders = {part: list(found) for part, found in current.folders.items() if part not in dropped}
         written, n_written = self._write(current, rows)
-        for part, added in written.items():
-            folders.setdefault(part, []).extend(added)
-        return self._publish(current, schema, folders, mark, n_written)
+        return self._publish(current, schema, _extended(current.folders, written), mark, n_written)
 
-    def upsert(self, changes: DataFrame, merge: Callable[[DataFrame], DataFrame], mark: str | None = None) -> Version:
-        """Rewrite the parts that the changes touch with `merge` applied to their stored rows and the changes."""
-        current = self.current()
-        if current is None:
-            return self.replace(merge(changes), mark)
-        with cached(changes):
-            parts = self.parts_of(changes)
-            return self.replace_parts(merge(changes.unionByName(self._read(current, parts))), parts, mark)
+    def upsert(self, changes: DataFrame, mark: str | None = None) -> Version:
+        """Work changes in by the table's merge. They are appended, so no stored row is read but to compact."""
+        self.append(self.merge.combine(changes), mark)
+        return self.compact()
 
-    def compact(self, max_folders: int = 32) -> Version:
-        """Rewrite the parts that many appends have scattered. The table's rows and mark stay the same."""
+    def compact(self, max_folders: int = 16) -> Version:
+        """Join the smaller folders of each part that many appends have scattered. Rows and mark stay the same."""
         current = self._required()
-        scattered = [part for part, folders in current.folders.items() if len(folders) > max_folders]
+        scattered = {part: folders for part, folders in current.folders.items() if len(folders) > max_folders}
         if not scattered:
             return current
-        rows = self._read(current, scattered)
-        kept = {part: folders for part, folders in current.folders.items() if part not in scattered}
-        written, n_written = self._write(current, rows)
-        return self._publish(current, rows.schema, kept | written, current.mark, n_written)
+        kept = {part: self._settled(folders) for part, folders in scattered.items()}
+        loose = [folder for part, folders in scattered.items() for folder in folders[len(kept[part]) :]]
+        rows = self._read(current, [f"{self.path}/data/{folder}" for folder in loose])
+        written, n_written = self._write(current, Merge(**current.merge).combine(rows) if current.merge else rows)
+        return self._publish(current, rows.schema, _extended(current.folders | kept, written), current.mark, n_written)
+
+    def _settled(self, folders: list[str]) -> list[str]:
+        """The oldest folders, as long as each is more than twice as large as all later ones together."""
+        sizes = [self.store.files.size(f"{self.path}/data/{folder}") for folder in folders]
+        outgrown = (place for place, size in enumerate(sizes) if size <= 2 * sum(sizes[place + 1 :]))
+        return folders[: next(outgrown, len(folders) - 2)]
 
     def _version(self, number: int) -> Version:
         return Version(**json.loads(self.store.files.read_text(self._version_path(number))))
@@ -182,9 +185,8 @@ class Table:
         wanted = version.folders if parts is None else set(map(str, parts))
         return [f"{self.path}/data/{folder}" for part in sorted(wanted) for folder in version.folders.get(part, ())]
 
-    def _read(self, version: Version, parts: Iterable[object] | None) -> DataFrame:
+    def _read(self, version: Version, folders: list[str]) -> DataFrame:
         reader = self.store.spark.read.format(self.file_format).schema(StructType.fromJson(version.schema))
-        folders = self._folders_of(version, parts)
         # Spark needs some path to read. The limit turns the scan into an empty relation before it opens a file.
         return reader.load(folders) if folders else reader.load(self._version_path(version.number)).limit(0)
 
@@ -194,6 +196,8 @@ class Table:
         if self.part_by:
             rows = rows.select("*", *named(**{_PART_COLUMN: self._part_value()}))
             rows = rows.hint("rebalance", _PART_COLUMN) if self.rebalance else rows
+        if self.sorted_by:
+            rows = rows.sortWithinPartitions(*[_PART_COLUMN] if self.part_by else [], *self.sorted_by)
         writer = rows.observe(counter, *named(n="count(*)")).write.options(**_WRITE_OPTIONS, **options)
         writer.save(target, self.file_format, partitionBy=[_PART_COLUMN] if self.part_by else None)
         if not self.part_by:
@@ -208,7 +212,8 @@ class Table:
         self, previous: Version | None, schema: StructType, folders: dict, mark: str | None, n_written: int
     ) -> Version:
         number, description = _number_after(previous), self.description or (previous and previous.description)
-        version = Version(number, schema.jsonValue(), self.part_by, folders, description, mark, n_written)
+        merge = asdict(self.merge) if self.merge else previous and previous.merge
+        version = Version(number, schema.jsonValue(), self.part_by, folders, description, mark, n_written, merge)
         self.store.files.publish_text(self._version_path(version.number), json.dumps(asdict(version)))
         return version
 
@@ -226,8 +231,8 @@ class Store:
         """Accept a store or its root. Without either, start a new one in the cluster's shared folder."""
         return target if isinstance(target, cls) else cls(spark, target or scratch_folder(spark))
 
-    def table(self, name: str, part_by: str | None = None) -> Table:
-        return Table(self, name, part_by)
+    def table(self, name: str, part_by: str | None = None, **layout: Any) -> Table:
+        return Table(self, name, part_by, **layout)
 
     def table_names(self, folder: str = "") -> list[str]:
         """The names of all tables, or of those under a folder such as `layers/`."""
@@ -246,6 +251,11 @@ def _number_after(previous: Version | None) -> int:
     return previous.number + 1 if previous else 1
 
 
+def _extended(folders: Mapping[str, list[str]], added: Mapping[str, list[str]]) -> dict[str, list[str]]:
+    joined = {part: [*folders.get(part, ()), *added.get(part, ())] for part in (*folders, *added)}
+    return {part: found for part, found in joined.items() if found}
+
+
 def _is_repeat(current: Version | None, mark: str | None) -> bool:
     return mark is not None and current is not None and current.mark == mark
 

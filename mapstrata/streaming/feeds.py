@@ -1,24 +1,27 @@
 """The frame of every streaming job.
 
 A report counts however late it arrives, so no watermark can ever close a window, and Spark's state store would
-grow without end. These jobs keep their state in the stored tables instead. A micro-batch reads and rewrites only
-the parts that it touches, usually a few days, and every write carries the batch's mark. A batch that is run again
-after a stop therefore skips the writes that it had finished.
+grow without end. These jobs keep their state in the stored tables instead. A micro-batch looks up only the keys
+that it touches and appends only what changes. Every write carries the batch's mark, so a batch that is run again
+after a stop skips the writes that it had finished.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
 from dataclasses import replace
-from typing import ClassVar
+from typing import Any, ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from mapstrata.frames import union_all, with_columns
 from mapstrata.session import ADAPTIVE_DEFAULTS
-from mapstrata.sinks.layers import rejected, rejects_table
+from mapstrata.sinks.layers import layer_table, rejected, rejects_table
+from mapstrata.sinks.merges import Merge
 from mapstrata.sinks.store import Store, Table, Target
+from mapstrata.sources.descriptions import read_specs
 from mapstrata.sources.inputs import Inputs, Source
 from mapstrata.sources.tables import SCHEMAS
+from mapstrata.specs import LayerSpec
 
 
 class FeedJob(ABC):
@@ -27,7 +30,6 @@ class FeedJob(ABC):
     name: ClassVar[str]
     feed_table: ClassVar[str]
     refresh_seconds = 60
-    n_buckets = 8
 
     def __init__(self, spark: SparkSession, source: Source, store: Target = None) -> None:
         self.inputs = Inputs.of(spark, source)
@@ -64,9 +66,9 @@ class FeedJob(ABC):
             self.apply(self.prepare(self.inputs.spark.createDataFrame([], SCHEMAS[self.feed_table])), None)
             return self.result()
 
-    def state(self, name: str, part_by: str | None = None) -> Table:
+    def state(self, name: str, part_by: str | None = None, **layout: Any) -> Table:
         """A table that only this job uses."""
-        return self.store.table(f"streams/{self.name}/{name}", part_by)
+        return self.store.table(f"streams/{self.name}/{name}", part_by, **layout)
 
     def set_aside(self, parsed: DataFrame, mark: str | None) -> None:
         """Add a batch's unreadable records to the job's rejects."""
@@ -86,17 +88,36 @@ class FeedJob(ABC):
         return prepared.writeStream.foreachBatch(apply_marked).option("checkpointLocation", checkpoint)
 
 
-def not_yet_in(table: Table, rows: DataFrame, key: str) -> DataFrame:
-    """One row for each key that the table lacks. Copies fall in the same part, so only the rows' parts are read."""
-    distinct = rows.dropDuplicates([key])
-    if table.current() is None:
-        return distinct
-    return distinct.join(table.read(table.parts_of(rows)).select(key), key, "left_anti")
+class LiveLayer(FeedJob):
+    """Keeps the live counterpart of the layer `declared_as`, with that layer's description and update rate.
 
+    `observed_at` says when an object's values were measured, and `aliases` where to find the declared fields that
+    it doesn't have as attributes.
+    """
 
-def parts_since(table: Table, days: Sequence[str]) -> list[str]:
-    """The parts of a table by day from the earliest of the days on, with the part `None` for "not yet"."""
-    return [part for part in table.parts() if part == "None" or part >= min(days)] if days else []
+    declared_as: ClassVar[str]
+    observed_at: ClassVar[str]
+    aliases: ClassVar[dict[str, str]] = {"id": "id"}
+
+    def __init__(self, spark: SparkSession, source: Source, store: Target = None) -> None:
+        super().__init__(spark, source, store)
+        self._spec = LayerSpec(self.declared_as)
+        if self.inputs.offers("layer_spec"):
+            self._spec = read_specs(self.inputs.records("layer_spec"), [self.declared_as])[self.declared_as]
+        self.refresh_seconds = self._spec.update_rate or self.refresh_seconds
+
+    def layer(self, merge: Merge) -> Table:
+        return layer_table(self.store, replace(self._spec, name=self.name, update_rate=self.refresh_seconds), merge)
+
+
+def exchange_rows(table: Table, old: DataFrame | None, new: DataFrame, mark: str | None) -> None:
+    """Put new rows in place of some stored ones, writing only those that differ.
+
+    Rows are stored with a `tally` of 1, and taken back by a copy with -1. The two cancel when they are read.
+    """
+    taken_back = [] if old is None else [with_columns(old.select(new.columns), tally="-1L")]
+    changes = union_all([with_columns(new, tally="1L"), *taken_back])
+    replace(table, merge=Merge(new.columns, needed="tally != 0")).upsert(changes, mark)
 
 
 def append_compactly(table: Table, rows: DataFrame, mark: str | None) -> None:

@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mapstrata.frames import cached, named, union_all, with_columns
+from mapstrata.frames import cached, named, pinned, union_all, with_columns
 from mapstrata.functions.geometry import geometry_columns, point_columns
 from mapstrata.functions.typed import local_time, typed_local_time, utc_day, utc_period
 from mapstrata.operators.features import to_features
@@ -12,12 +12,13 @@ from mapstrata.operators.intervals import join_runs, runs_per_span
 from mapstrata.operators.ordering import descending, distinct_on
 from mapstrata.plans.garages import COUNT_COLUMNS, LAST_DELIVERED, dated_reports, garage_features, parse_garages
 from mapstrata.plans.parking_areas import attributes_without, entry_outlines
-from mapstrata.sinks.layers import layer_table, read_layer, read_spec
+from mapstrata.sinks.layers import read_layer
+from mapstrata.sinks.merges import Merge
 from mapstrata.sinks.store import Target
 from mapstrata.sources.inputs import Source
 from mapstrata.sources.records import parse_odata
-from mapstrata.specs import LayerSpec
-from mapstrata.streaming.feeds import FeedJob, parts_since
+from mapstrata.streaming.feeds import FeedJob, LiveLayer, exchange_rows
+from mapstrata.streaming.lookups import stored_like, stored_since
 
 DEFAULT_AS_OF = datetime(2021, 11, 2)
 
@@ -27,28 +28,26 @@ def sign(free_short: str) -> str:
     return f"CASE WHEN {free_short} > 0 THEN 'VRIJ' WHEN {free_short} <= 0 THEN 'VOL' END"
 
 
-class LiveGarageLayer(FeedJob):
+class LiveGarageLayer(LiveLayer):
     """The newest report of every car park, as a layer that starts from the operators' own documents."""
 
     name = "parking.garage.live"
     feed_table = "source_records"
+    declared_as = "parking.garage"
+    observed_at = "data.PubDate"
     refresh_seconds = 300
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         return parse_garages(feed.where("dataset = 'garage_feed'"))
 
     def apply(self, batch: DataFrame, mark: str | None) -> None:
-        layer = layer_table(self.store, LayerSpec(self.name, update_rate=self.refresh_seconds)).in_buckets("id")
+        layer = self.layer(Merge(["id"], ["data.PubDate DESC", *LAST_DELIVERED]))
         if layer.current() is None:
             batch = union_all([batch, parse_garages(self.inputs.records("garage_file"))])
         with cached(batch):
             self.set_aside(batch, mark)
             newest = distinct_on(dated_reports(batch), ["id"], ["PubDate DESC", *LAST_DELIVERED])
-            layer.upsert(
-                garage_features(newest, self.name),
-                lambda features: distinct_on(features, ["id"], ["data.PubDate DESC", *LAST_DELIVERED]),
-                mark,
-            )
+            layer.upsert(garage_features(newest, self.name), mark)
 
     def result(self) -> DataFrame:
         described = ["id", "title", "data.PubDate AS pub_date", "data.State AS state", *COUNT_COLUMNS]
@@ -59,8 +58,8 @@ class LiveGarageLayer(FeedJob):
 class SignSpells(FeedJob):
     """The spells in which each car park's sign stayed the same.
 
-    A late report can split a spell, so the reports are kept, and with them each day's runs of equal signs. A batch
-    renews the runs of the days that it touches, and joins anew only the spells that had not ended before those days.
+    A late report can split a spell, so the reports are kept, and with them each hour's runs of equal signs. For each
+    of its car parks, a batch renews the hours that it touches, and joins anew the spells that had not ended by then.
     """
 
     name = "garage_sign_spells"
@@ -69,41 +68,47 @@ class SignSpells(FeedJob):
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         reports = dated_reports(parse_garages(feed.where("dataset = 'garage_feed'")))
-        return reports.select("id", "PubDate", "record_no", "ordinal", *named(sign=sign("FreeSpaceShort")))
+        derived = named(hour=utc_period("PubDate", 3600), sign=sign("FreeSpaceShort"))
+        return reports.select("id", "PubDate", "record_no", "ordinal", *derived)
 
     def apply(self, batch: DataFrame, mark: str | None) -> None:
-        reports, runs = self.state("reports", utc_day("PubDate")), self.state("runs", utc_day("started_at"))
+        last_delivered = Merge(["hour", "id", "PubDate"], LAST_DELIVERED)
+        reports = self.state("reports", utc_day("PubDate"), sorted_by=["hour", "id"], merge=last_delivered)
+        runs = self.state("runs", utc_day("started_at"), sorted_by=["started_at"])
+        spells = self.store.table(self.name, utc_day("ended_at"), sorted_by=["id"])
         with cached(batch):
-            days = reports.parts_of(batch)
-            reports.upsert(batch, lambda rows: distinct_on(rows, ["id", "PubDate"], LAST_DELIVERED), mark)
-        signs = reports.read(days).where("sign IS NOT NULL")
-        hourly = runs_per_span(signs, "id", "PubDate", "sign", utc_period("PubDate", 3600))
-        spells = self.store.table(self.name, utc_day("ended_at"))
-        with cached(join_runs(hourly, "id", "sign", runs.part_by)) as renewed:
-            to_join, reopened = [renewed], []
-            if runs.current() and days:
-                reopened, later_days = parts_since(spells, days), parts_since(runs, days)
-                to_join.append(runs.read(set(later_days) - set(days)))
-                to_join.append(_cut_off_at(min(days), spells.read(reopened), runs.read(later_days)))
-            # The spells go first, because a batch that is run again needs the old runs to redo them.
-            spells.replace_parts(join_runs(union_all(to_join), "id", "sign").drop("opens_span"), reopened, mark)
-            runs.replace_parts(renewed, days, mark)
+            reports.upsert(batch, mark)
+            touched = pinned(batch.groupBy("hour", "id").agg(*named(PubDate="min(PubDate)")))
+        signs = stored_like(reports, touched, ["hour", "id"]).where("sign IS NOT NULL")
+        renewed = pinned(runs_per_span(signs, "id", "PubDate", "sign", "hour"))
+
+        to_join, reopened, stale = [renewed], None, None
+        if runs.current():
+            starts = touched.groupBy("id").agg(*named(since="timestamp_seconds(min(hour) * 3600)"))
+            reopened = stored_since(spells, starts, "id", "ended_at")
+            later = stored_since(runs, starts, "id", "started_at")
+            later = later.select(*renewed.columns, *named(hour=utc_period("started_at", 3600)))
+            stale = later.join(touched, ["hour", "id"], "left_semi")
+            to_join += [later.join(touched, ["hour", "id"], "left_anti"), _cut_off(reopened, later)]
+        # The spells go first, because a batch that is run again needs the old runs to redo them.
+        exchange_rows(spells, reopened, join_runs(union_all(to_join), "id", "sign").drop("opens_span"), mark)
+        exchange_rows(runs, stale, renewed, mark)
 
     def result(self) -> DataFrame:
         spells = self.store.table(self.name).read()
         return spells.selectExpr("id", "started_at", "ended_at", "sign", "n_rows AS n_reports")
 
 
-def _cut_off_at(day: str, spells: DataFrame, runs_since: DataFrame) -> DataFrame:
-    """The spell that each car park was in when the day began, as a run with only the reports from before it."""
-    ongoing = spells.where(f"{utc_day('started_at')} < DATE '{day}'")
+def _cut_off(spells: DataFrame, runs_since: DataFrame) -> DataFrame:
+    """The spell that each car park was in at its moment `since`, as a run with only the reports from before then."""
+    ongoing = spells.where("started_at < since")
     own_runs = runs_since.drop("ended_at").join(ongoing.select("id", "ended_at"), "id")
     later = own_runs.where("coalesce(started_at < ended_at, true)").groupBy("id").agg(*named(n_later="sum(n_rows)"))
     cut_off = ongoing.join(later, "id", "left").drop("ended_at")
     return with_columns(cut_off, n_rows="n_rows - coalesce(n_later, 0)", opens_span="true").drop("n_later")
 
 
-class LiveAreaLayer(FeedJob):
+class LiveAreaLayer(LiveLayer):
     """Each parking area's latest outline, as a layer without the areas that had ended by `as_of`.
 
     The latest record of an ended area is remembered, so that an older record that arrives later can't revive it.
@@ -111,37 +116,29 @@ class LiveAreaLayer(FeedJob):
 
     name = "parking.areas.live"
     feed_table = "source_records"
+    declared_as = "parking.areas"
+    observed_at = typed_local_time("data.StartDateArea")
 
     def __init__(
         self, spark: SparkSession, source: Source, store: Target = None, as_of: datetime = DEFAULT_AS_OF
     ) -> None:
         super().__init__(spark, source, store)
-        self._description = f"The parking areas that had not ended by {as_of}"
-        self._start = typed_local_time("data.StartDateArea")
         self._goes_on = f"coalesce({typed_local_time('data.EndDateArea')} > {local_time(as_of)}, true)"
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         return parse_odata(feed.where("dataset = 'area_entries'"))
 
     def apply(self, batch: DataFrame, mark: str | None) -> None:
-        latest = self.state("latest").in_buckets("id")
         key, data = "concat(attributes.AreaManagerId, '.', attributes.AreaId)", attributes_without("AreaGeometryTxt")
         areas = to_features(entry_outlines(batch), self.name, key, "attributes.AreaId", data)
-        areas = areas.where(f"id IS NOT NULL AND geometry IS NOT NULL AND {self._start} IS NOT NULL")
-        with cached(batch), cached(areas):
+        areas = areas.where(f"id IS NOT NULL AND geometry IS NOT NULL AND {self.observed_at} IS NOT NULL")
+        with cached(batch):
             self.set_aside(batch, mark)
-            buckets = latest.parts_of(areas)
-            latest.upsert(areas, lambda rows: distinct_on(rows, ["id"], descending(self._start, "record_no")), mark)
-        spec = LayerSpec(self.name, description=self._description, update_rate=self.refresh_seconds)
-        layer = layer_table(self.store, spec, latest.part_by)
-        if layer.current() and read_spec(self.store, self.name).description == spec.description:
-            layer.replace_parts(latest.read(buckets).where(self._goes_on), buckets, mark)
-        else:
-            # Under another `as_of`, areas may have ended in buckets that this batch didn't touch.
-            layer.replace(latest.read().where(self._goes_on), mark)
+            latest = Merge(["id"], descending(self.observed_at, "record_no"), shown=self._goes_on)
+            self.layer(latest).upsert(areas, mark)
 
     def result(self) -> DataFrame:
-        start_date = f"date({self._start}) AS start_date"
+        start_date = f"date({self.observed_at}) AS start_date"
         areas = read_layer(self.store, self.name)
         return areas.selectExpr("id AS area_key", "record_no", start_date, *geometry_columns())
 

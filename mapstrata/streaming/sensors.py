@@ -1,7 +1,6 @@
 """Streaming jobs on the air-quality feed, in which readings may come late, out of order or twice."""
 
 from abc import abstractmethod
-from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,34 +16,31 @@ from mapstrata.operators.intervals import merge_sessions
 from mapstrata.operators.ordering import descending, distinct_on
 from mapstrata.plans.air import DECLARED_NAMES, MEASUREMENTS
 from mapstrata.plans.neighbourhoods import lon_lat_index, neighbourhood_outlines
-from mapstrata.sinks.layers import layer_table, read_layer
+from mapstrata.sinks.layers import read_layer
+from mapstrata.sinks.merges import Merge
 from mapstrata.sinks.store import Target
 from mapstrata.sources.inputs import Source
 from mapstrata.sources.records import readable
-from mapstrata.specs import LayerSpec
-from mapstrata.streaming.feeds import FeedJob, append_compactly, not_yet_in, parts_since
+from mapstrata.streaming.feeds import FeedJob, LiveLayer, append_compactly, exchange_rows
+from mapstrata.streaming.lookups import not_yet_in, stored_like, stored_since
 
 
 def _timed_readings(feed: DataFrame) -> DataFrame:
     return only_finite(feed.where("sensor_id IS NOT NULL AND srv_ts IS NOT NULL"))
 
 
-def _adding_up(*keys: str) -> Callable[[DataFrame], DataFrame]:
-    """A merge of partial figures by their keys. Columns named `max_*` take the greatest; the others add up."""
+def _hour_of(instant: str) -> str:
+    return f"timestamp_seconds({utc_period(instant, 3600)} * 3600)"
 
-    def merge(figures: DataFrame) -> DataFrame:
-        measures = [column for column in figures.columns if column not in keys]
-        merged = {name: f"{'max' if name.startswith('max_') else 'sum'}({name})" for name in measures}
-        return figures.groupBy(*keys).agg(*named(**merged))
 
-    return merge
-
-
-class LiveSensorLayer(FeedJob):
+class LiveSensorLayer(LiveLayer):
     """The newest reading of every sensor, as a layer. Taking the newest is immune to repeats and to order."""
 
     name = "airq.live"
     feed_table = "sensor_readings"
+    declared_as = "airq"
+    observed_at = "data.srv_ts"
+    aliases = {"id": "id", "sensorname": "title", "no2": "data.no2a", "pm2.5": "data.pm25"}
 
     @cached_property
     def _listed(self) -> DataFrame:
@@ -61,12 +57,8 @@ class LiveSensorLayer(FeedJob):
             newest.join(self._listed, "sensor_id", "left").fillna({"listed": False}),
             geometry=f"IF(lon = 0 AND lat = 0, NULL, {point_geometry('lon', 'lat')})",
         )
-        spec = LayerSpec(self.name, update_rate=self.refresh_seconds)
-        layer_table(self.store, spec).in_buckets("id").upsert(
-            to_features(sensors, self.name, "sensor_id", "title", data_without(sensors, "title")),
-            lambda features: distinct_on(features, ["id"], descending("data.srv_ts", "data.reading_no")),
-            mark,
-        )
+        features = to_features(sensors, self.name, "sensor_id", "title", data_without(sensors, "title"))
+        self.layer(Merge(["id"], descending("data.srv_ts", "data.reading_no"))).upsert(features, mark)
 
     def result(self) -> DataFrame:
         reading = [f"data.{name}" for name in ("reading_no", "srv_ts", "rssi", *MEASUREMENTS, "lon", "lat")]
@@ -91,12 +83,10 @@ class SensorHistory(FeedJob):
             WHEN pm10 < 0 OR pm25 < 0 THEN 'error_code'
             ELSE 'stored' END"""
         late = f"unix_micros(fetched_at) - unix_micros(srv_ts) > {self.late_after_seconds} * 1000000L"
-        destinations = {
-            f"{outcome} = 'stored'": self.store.table(self.name, utc_day("srv_ts")),
-            f"{outcome} != 'stored'": self.store.table(self.quarantine, utc_day("fetched_at")),
-        }
-        for belongs, table in destinations.items():
-            new = not_yet_in(table, batch.where(belongs), "reading_no")
+        destinations = {"= 'stored'": (self.name, "srv_ts"), "!= 'stored'": (self.quarantine, "fetched_at")}
+        for belongs, (name, dated_by) in destinations.items():
+            table = self.store.table(name, utc_day(dated_by), sorted_by=["reading_no"])
+            new = not_yet_in(table, batch.where(f"{outcome} {belongs}"), "reading_no")
             append_compactly(table, with_columns(new, outcome=outcome, day=utc_day("srv_ts"), late=late), mark)
 
     def result(self) -> DataFrame:
@@ -118,7 +108,7 @@ class ReadingFigures(FeedJob):
         """Work readings that were never seen before into the figures."""
 
     def apply(self, batch: DataFrame, mark: str | None) -> None:
-        seen = self.state("seen", "arrived")
+        seen = self.state("seen", "arrived", sorted_by=["reading_no"])
         arrivals = with_columns(batch, arrived=utc_day("fetched_at")).drop("fetched_at")
         with cached(not_yet_in(seen, arrivals, "reading_no")) as new:
             self.absorb(new, mark)
@@ -137,9 +127,9 @@ class HourlyFigures(ReadingFigures):
 
     def absorb(self, readings: DataFrame, mark: str | None) -> None:
         sums = {f"{total}_{name}": f"{total}({name})" for name in self._measures for total in ("sum", "count")}
-        hour = named(hour_start=f"timestamp_seconds({utc_period('srv_ts', 3600)} * 3600)")
-        hours = readings.groupBy("sensor_id", *hour).agg(*named(n_readings="count(*)", max_pm10="max(pm10)", **sums))
-        self.store.table(self.name, utc_day("hour_start")).upsert(hours, _adding_up("sensor_id", "hour_start"), mark)
+        hours = readings.groupBy("sensor_id", *named(hour_start=_hour_of("srv_ts")))
+        table = self.store.table(self.name, utc_day("hour_start"), merge=Merge(["sensor_id", "hour_start"]))
+        table.upsert(hours.agg(*named(n_readings="count(*)", max_pm10="max(pm10)", **sums)), mark)
 
     def result(self) -> DataFrame:
         means = {f"mean_{name}": f"try_divide(sum_{name}, count_{name})" for name in self._measures}
@@ -168,8 +158,8 @@ class RollingDayDust(ReadingFigures):
         slot = named(slot=f"timestamp_seconds({utc_period('srv_ts', 10800)} * 10800)")
         slots = readings.groupBy("sensor_id", *slot).agg(*named(n_readings="count(*)", sum_pm10="sum(pm10)"))
         windows = slots.withColumn("window_start", F.window("slot", "24 hours", "3 hours").start).drop("slot")
-        table = self.store.table(self.name, utc_day("window_start"))
-        table.upsert(windows, _adding_up("sensor_id", "window_start"), mark)
+        table = self.store.table(self.name, utc_day("window_start"), merge=Merge(["sensor_id", "window_start"]))
+        table.upsert(windows, mark)
 
     def result(self) -> DataFrame:
         figures = named(mean_pm10="sum_pm10 / n_readings", over_limit=self._is_over_limit)
@@ -179,7 +169,8 @@ class RollingDayDust(ReadingFigures):
 class SensorSessions(ReadingFigures):
     """When each sensor was online. A late reading that bridges a gap replaces two sessions by one.
 
-    Sessions are stored under the day on which the next one starts. No reading from a later day can change them.
+    Sessions are stored under the day on which the next one starts, since no reading after that can change them. A batch
+    reopens only the sessions of its own sensors, each from that sensor's earliest new reading on.
     """
 
     name = "sensor_sessions"
@@ -193,14 +184,15 @@ class SensorSessions(ReadingFigures):
         slots = readings.groupBy("sensor_id", *named(slot=utc_period("srv_ts", self.gap_seconds)))
         stretches = slots.agg(*named(first_ts="min(srv_ts)", last_ts="max(srv_ts)", n_readings="count(*)"))
         stretches = with_columns(stretches.drop("slot"), outage_s="double(NULL)")
-        sessions, reopened = self.store.table(self.name, utc_day("next_ts")), []
+        sessions, reopened = self.store.table(self.name, utc_day("next_ts"), sorted_by=["sensor_id"]), None
         if sessions.current():
-            reopened = parts_since(sessions, sessions.parts_of(readings.selectExpr("srv_ts AS next_ts")))
-            stretches = stretches.unionByName(sessions.read(reopened).drop("next_ts"))
-        sessions.replace_parts(merge_sessions(stretches, "sensor_id", self.gap_seconds), reopened, mark)
+            starts = readings.groupBy("sensor_id").agg(*named(since=_hour_of("min(srv_ts)")))
+            reopened = stored_since(sessions, starts, "sensor_id", "next_ts")
+            stretches = stretches.unionByName(reopened.select(stretches.columns))
+        exchange_rows(sessions, reopened, merge_sessions(stretches, "sensor_id", self.gap_seconds), mark)
 
     def result(self) -> DataFrame:
-        return self.store.table(self.name).read().drop("next_ts")
+        return self.store.table(self.name).read().drop("next_ts", "tally")
 
 
 class NeighbourhoodAir(ReadingFigures):
@@ -222,14 +214,14 @@ class NeighbourhoodAir(ReadingFigures):
         # Sensors rarely move, so readings are summed per position before any is tested against a border.
         stays = readings.groupBy("sensor_id", "lon", "lat", "day").agg(*named(n="count(*)", sum_no2="sum(no2)"))
         placed = self._index.locate(stays, "lon", "lat").groupBy(stays.columns).agg(*named(region="min(region)"))
-        per_sensor = self.state("sensors", "day")
-        changes = placed.select("region.region_no", "region.buurt_code", "day", "sensor_id", "n", "sum_no2")
-        per_sensor.upsert(changes, _adding_up("region_no", "buurt_code", "day", "sensor_id"), mark)
-
-        days = per_sensor.parts_of(readings)
-        figures = named(n_sensors="count(*)", n_readings="sum(n)", mean_no2="avg(sum_no2 / n)")
-        daily = per_sensor.read(days).groupBy("region_no", "day", "buurt_code").agg(*figures)
-        self.store.table(self.name, "day").replace_parts(daily, days, mark)
+        changes = pinned(placed.select("region.region_no", "region.buurt_code", "day", "sensor_id", "n", "sum_no2"))
+        figure = ["region_no", "day", "buurt_code"]
+        per_sensor = self.state("sensors", "day", sorted_by=["region_no"], merge=Merge([*figure, "sensor_id"]))
+        per_sensor.upsert(changes, mark)
+
+        totals = named(n_sensors="count(*)", n_readings="sum(n)", mean_no2="avg(sum_no2 / n)")
+        renewed = stored_like(per_sensor, changes, ["region_no", "day"]).groupBy(figure).agg(*totals)
+        self.store.table(self.name, "day", merge=Merge(figure, descending("n_readings"))).upsert(renewed, mark)
 
     def result(self) -> DataFrame:
         return self.store.table(self.name).read()

@@ -9,13 +9,13 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from mapstrata.frames import named
 from mapstrata.operators.features import to_attachments, to_features
 from mapstrata.operators.geometries import with_point
 from mapstrata.plans.postcodes import postcode_points_table
 from mapstrata.session import shared_folder
 from mapstrata.sinks import layers
 from mapstrata.sinks.exports import export_geojson, export_linked_data
+from mapstrata.sinks.merges import Merge
 from mapstrata.sinks.store import Store
 from mapstrata.specs import FieldSpec, LayerSpec
 from tests.compare import assert_rows
@@ -82,11 +82,25 @@ def test_a_repeated_mark_writes_nothing_even_after_compaction(spark, store):
         store.table("numbers", "id % 3").append(spark.range(2))
 
 
+def test_compaction_rewrites_a_large_table_only_once_the_changes_are_a_good_share_of_it(spark, store):
+    table = store.table("newest", merge=Merge(["id"], ["edition DESC"], shown="id > 0"))
+
+    def upsert(n_rows, edition):
+        table.upsert(spark.range(n_rows).selectExpr("id", f"{edition} AS edition", "xxhash64(id) AS payload"))
+
+    for edition, n_rows in enumerate([20_000, 3, 2]):
+        upsert(n_rows, edition)
+    assert table.compact(max_folders=2).n_written == 3
+    assert_rows(store.table("newest").read().groupBy("edition").count(), [(0, 19_997), (1, 1), (2, 1)])
+    upsert(15_000, 3)
+    assert table.compact(max_folders=2).n_written == 20_000 and len(table.folders()) == 1
+
+
 def test_parts_may_be_null_or_hold_odd_characters(spark, store):
     rows = spark.createDataFrame([(None, 1), ("a/b c=%", 2), ("d", 3)], "part string, n bigint")
-    table = store.table("odd", "part")
+    table = store.table("odd", "part", merge=Merge(["part"]))
     for changes in (rows, rows.where("n < 3")):
-        table.upsert(changes, lambda both: both.groupBy("part").agg(*named(n="sum(n)")))
+        table.upsert(changes)
     assert_rows(table.read(), [(None, 2), ("a/b c=%", 4), ("d", 3)])
 
 

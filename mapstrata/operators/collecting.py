@@ -24,13 +24,23 @@ def id_list(counted: DataFrame, keys: Sequence[str], value: str, name: str, sepa
     return counted.groupBy(*keys).agg(*named(**{name: _spelled_out(value, separator)}))
 
 
-def collect_points(places: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per group, `n_places` and a MultiPoint `geometry` with each `lon`, `lat` as many times as its `copies` say."""
-    text = f"""concat('{{"type":"MultiPoint","coordinates":[', {_spelled_out("position", ",")}, ']}}')"""
-    bounds = {"west": "min(lon)", "south": "min(lat)", "east": "max(lon)", "north": "max(lat)"}
-    geometry = struct_of(type="'MultiPoint'", n_points="int(sum(copies))", **bounds, geojson=text)
-    positions = with_columns(places, position="to_json(array(lon, lat))")
-    return positions.groupBy(*keys).agg(*named(n_places="count(*)", geometry=geometry))
+def collect_points(places: DataFrame, keys: Sequence[str], n_parts: int = 64) -> DataFrame:
+    """Per group, the `geojson` of a MultiPoint with each `lon`, `lat` as many times as its `copies` say.
+
+    Also `n_points`, `n_places` and the bounds. The text is written in parts by many tasks, in no particular order,
+    and only those parts are joined.
+    """
+    spelled = with_columns(places, text="to_json(array(lon, lat))", part=f"pmod(hash(lon, lat), {n_parts})")
+    parts = spelled.groupBy(*keys, "part").agg(
+        *named(n_points="sum(copies)", n_places="count(*)"),
+        *named(west="min(lon)", south="min(lat)", east="max(lon)", north="max(lat)"),
+        *named(text="array_join(collect_list(concat(repeat(concat(text, ','), int(copies) - 1), text)), ',')"),
+    )
+    geojson = """concat('{"type":"MultiPoint","coordinates":[', array_join(collect_list(text), ','), ']}')"""
+    return parts.groupBy(*keys).agg(
+        *named(n_points="sum(n_points)", n_places="sum(n_places)"),
+        *named(west="min(west)", south="min(south)", east="max(east)", north="max(north)", geojson=geojson),
+    )
 
 
 def centroid_by(points: DataFrame, keys: Sequence[str], weight: str = "1") -> DataFrame:

@@ -1,10 +1,12 @@
 """The nearest targets of every point, without any limit on distance."""
 
 import math
+from collections.abc import Sequence
+from itertools import batched
 
 from pyspark.sql import DataFrame
 
-from mapstrata.frames import named, pinned, with_columns
+from mapstrata.frames import named, pinned, union_all, with_columns
 from mapstrata.functions.sphere import METRES_PER_DEGREE, ground_distance
 from mapstrata.functions.sql import literal
 from mapstrata.operators.grid import CELL, join_cells
@@ -13,6 +15,7 @@ from mapstrata.operators.ordering import top_rows
 from mapstrata.operators.proximity import DISTANCE, SLACK_M, in_cell, in_cells_around, middle_and_spread
 
 _AROUND_THE_WORLD_M = 360 * METRES_PER_DEGREE
+_SIZES_PER_PASS = 3
 
 
 def nearest(
@@ -31,36 +34,49 @@ def nearest(
     placed = with_columns(in_cell(points, literal(cell_m)), _cluster="struct(_row, _column)").drop(*CELL)
     clusters = placed.groupBy("_cluster").agg(*named(**middle_and_spread()))
 
-    bounded = pinned(_with_bound(clusters, top_rows(pyramid, CELL, [target_key], k), sizes, k))
+    bounded = _with_bounds(clusters, targets, target_key, sizes, k)
     short_lists = _short_lists(bounded, pyramid, sizes, k).select("_cluster", *targets.columns)
     candidates = with_columns(look_up(placed, short_lists, "_cluster"), distance_m=DISTANCE)
     return top_rows(candidates.drop("_cluster"), [key], ["distance_m", target_key], k)
 
 
-def _sizes_up_to_the_world(cell_m: float) -> str:
-    n_sizes = math.ceil(math.log(_AROUND_THE_WORLD_M / cell_m, 4))
-    return f"array({', '.join(literal(cell_m * 4.0**step) for step in range(1, n_sizes + 1))})"
+def _sizes_up_to_the_world(cell_m: float) -> list[float]:
+    return [cell_m * 4.0**step for step in range(1, math.ceil(math.log(_AROUND_THE_WORLD_M / cell_m, 4)) + 1)]
 
 
-def _at_every_size(points: DataFrame, sizes: str, lon: str, lat: str) -> DataFrame:
-    return in_cell(points.selectExpr("*", f"explode({sizes}) AS _size"), "_size", lon, lat)
+def _array(sizes: Sequence[float]) -> str:
+    return f"array({', '.join(map(literal, sizes))})"
 
 
-def _with_bound(clusters: DataFrame, samples: DataFrame, sizes: str, k: int) -> DataFrame:
-    """Add a `_bound` that is sure to hold a cluster's short list, from up to k samples in the cells around it."""
-    nearby = in_cells_around(samples.drop("_row", "_column"), "_size / 2", "_size")
-    nearby = nearby.groupBy(*CELL).agg(*named(_samples="collect_list(struct(near_lon, near_lat))"))
+def _at_every_size(points: DataFrame, sizes: Sequence[float], lon: str, lat: str) -> DataFrame:
+    return in_cell(points.selectExpr("*", f"explode({_array(sizes)}) AS _size"), "_size", lon, lat)
+
+
+def _with_bounds(clusters: DataFrame, targets: DataFrame, target_key: str, sizes: Sequence[float], k: int) -> DataFrame:
+    """Add a `_bound` that is sure to hold a cluster's short list, from up to k samples in the cells around it.
+
+    Only the clusters that find fewer than k samples go on to larger cells, where many would share one.
+    """
     distances = f"transform(_samples, _t -> {ground_distance('lon', 'lat', '_t.near_lon', '_t.near_lat')})"
-    kth = f"min(get(sort_array({distances}), {k - 1}))"
+    kth, settled = named(_kth=f"min(get(sort_array({distances}), {k - 1}))"), []
+    for some_sizes in batched(sizes, _SIZES_PER_PASS):
+        samples = top_rows(_at_every_size(targets, some_sizes, "near_lon", "near_lat"), CELL, [target_key], k)
+        nearby = in_cells_around(samples.drop("_row", "_column"), "_size / 2", "_size")
+        nearby = nearby.groupBy(*CELL).agg(*named(_samples="collect_list(struct(near_lon, near_lat))"))
+        met = look_up(_at_every_size(clusters, some_sizes, "lon", "lat"), nearby, CELL, "left")
+        measured = pinned(met.groupBy(*clusters.columns).agg(*kth))
+        settled.append(measured.where("_kth IS NOT NULL"))
+        clusters = measured.where("_kth IS NULL").drop("_kth")
+        if not clusters.count():
+            break
     # With fewer than k targets there is no k-th, and the whole world is searched.
-    bound = f"least({kth} + 2 * spread, {literal(_AROUND_THE_WORLD_M / 2)}) + {literal(SLACK_M)}"
-    met = look_up(_at_every_size(clusters, sizes, "lon", "lat"), nearby, CELL)
-    return met.groupBy(*clusters.columns).agg(*named(_bound=bound))
+    bound = f"least(_kth + 2 * spread, {literal(_AROUND_THE_WORLD_M / 2)}) + {literal(SLACK_M)}"
+    return with_columns(union_all([*settled, clusters]), _bound=bound).drop("_kth")
 
 
-def _short_lists(bounded: DataFrame, pyramid: DataFrame, sizes: str, k: int) -> DataFrame:
+def _short_lists(bounded: DataFrame, pyramid: DataFrame, sizes: Sequence[float], k: int) -> DataFrame:
     """The targets within each cluster's bound, less those that the exact k-th distance rules out."""
-    fitting_size = f"filter({sizes}, _s -> _s >= _bound)[0]"
+    fitting_size = f"filter({_array(sizes)}, _s -> _s >= _bound)[0]"
     searched = in_cells_around(bounded, "_bound", fitting_size, "lon", "lat")
     in_reach = with_columns(join_cells(searched, pyramid, f"{DISTANCE} <= _bound"), distance_m=DISTANCE)
     exact = top_rows(in_reach, ["_cluster"], ["distance_m"], k).groupBy("_cluster").agg(*named(_kth="max(distance_m)"))

@@ -21,6 +21,8 @@ Position = tuple[float, float]
 # Crossings are rounded to a micrometre, so that sides through one point agree on it.
 _DECIMALS = 6
 _ON_SIDE_M = 1e-7
+# A side is taken to touch the cells within this distance, so that rounding never hides it from one.
+_SLACK_M = 1e-5
 
 
 def union_outlines(shapes: DataFrame, key: str) -> DataFrame:
@@ -37,9 +39,10 @@ def _trace(shapes: DataFrame, key: str, is_filled: Callable[[str], str]) -> Data
     """Shells come out counter-clockwise and holes clockwise. A key whose rings enclose nothing gives no row."""
     loose = shapes.selectExpr(key, f"explode({planar.shape_sides('rings')}) AS side", "1 AS weight")
     sides = pinned(_net(loose, key))
-    # Sides only meet others in the same horizontal band. At this height a side spans under three, on average.
-    heights = sides.groupBy(key).agg(*named(height="greatest(2 * avg(side.y2 - side.y1), 1E-3)"))
-    pieces = pinned(_net(_split(look_up(sides, heights, key), key), key, "height"))
+    # Sides only meet others in the same square cell. At this size a side touches under three, on average.
+    extent = "greatest(side.y2 - side.y1, abs(side.x2 - side.x1))"
+    sizes = sides.groupBy(key).agg(*named(size=f"greatest(2 * avg({extent}), 1E-3)"))
+    pieces = pinned(_net(_split(look_up(sides, sizes, key), key), key, "size"))
     outlines = _border(pieces, key, is_filled).groupBy(key).agg(*named(sides="sort_array(collect_list(side))"))
     strung = with_batch_column(outlines, "rings", _string_batch, "array<array<array<double>>>", "sides")
     turned = f"transform({planar.nest_rings('rings')}, _polygon -> transform(_polygon, _ring -> reverse(_ring)))"
@@ -53,17 +56,29 @@ def _net(sides: DataFrame, *keys: str) -> DataFrame:
     return netted.agg(*named(weight=weight)).where("weight != 0").withColumnRenamed("rising", "side")
 
 
-def _banded(sides: DataFrame) -> DataFrame:
-    return sides.selectExpr("*", "explode(sequence(floor(side.y1 / height), floor(side.y2 / height))) AS band")
+def in_cells(sides: DataFrame) -> DataFrame:
+    """One row per rising side and cell that it touches, as `band` and `cell`, with its `first_cell` in that band."""
 
+    def x_at(y: str, if_level: str) -> str:
+        fraction = f"try_divide(greatest(side.y1, least(side.y2, {y})) - side.y1, side.y2 - side.y1)"
+        return f"coalesce(side.x1 + {fraction} * (side.x2 - side.x1), {if_level})"
 
-def _others(sides: DataFrame, key: str) -> DataFrame:
-    return never_broadcast(_banded(sides).selectExpr(key, "band", "side AS other", "weight AS other_weight"))
+    banded = sides.selectExpr("*", "explode(sequence(floor(side.y1 / size), floor(side.y2 / size))) AS band")
+    ends = f"{x_at(f'band * size - {_SLACK_M}D', 'side.x1')}, {x_at(f'(band + 1) * size + {_SLACK_M}D', 'side.x2')}"
+    spanned = with_columns(banded, first_cell=f"floor((least({ends}) - {_SLACK_M}D) / size)")
+    last_cell = f"floor((greatest({ends}) + {_SLACK_M}D) / size)"
+    return spanned.selectExpr("*", f"explode(sequence(first_cell, {last_cell})) AS cell")
+
+
+def with_nearby_sides(placed: DataFrame, sides: DataFrame, key: str) -> DataFrame:
+    """Pair each row with every `other` side of its key that touches its `band` and `cell`."""
+    others = in_cells(sides).selectExpr(key, "band", "cell", "side AS other", "weight AS other_weight")
+    return placed.join(never_broadcast(others), ["cell", "band", key])
 
 
 def _cuts(sides: DataFrame, key: str) -> DataFrame:
     """For each side that others cross or end on, those positions in their order along it."""
-    pairs = _banded(sides).join(_others(sides, key), ["band", key])
+    pairs = with_nearby_sides(in_cells(sides), sides, key)
     pairs = pairs.where(f"{planar.boxes_meet('side', 'other')} AND side != other")
     # Both sides must get the very same crossing, so it is always computed along the lesser one.
     pairs = with_columns(pairs, lesser="least(side, other)", greater="greatest(side, other)")
@@ -84,20 +99,38 @@ def _split(sides: DataFrame, key: str) -> DataFrame:
     line = "concat(array(array(side.x1, side.y1)), cuts, array(array(side.x2, side.y2)))"
     lines = with_columns(sides.join(_cuts(sides, key), [key, "side"], "left"), line=line)
     pieces = f"coalesce({planar.line_sides('line')}, array(side))"
-    return lines.selectExpr(key, "height", "weight", f"explode({pieces}) AS side")
+    return lines.selectExpr(key, "size", "weight", f"explode({pieces}) AS side")
 
 
-def _border(pieces: DataFrame, key: str, is_filled: Callable[[str], str]) -> DataFrame:
-    """The pieces between filled and empty ground, turned to have the filled ground on their right."""
+def _windings(pieces: DataFrame, key: str) -> DataFrame:
+    """Add `winding`: the weight of the other pieces that a ray to the east from a piece's middle crosses.
+
+    Only the pieces in the middle's own cell are tested. Those further east count by the weight with which they enter
+    the band from below, which is a running sum over its cells. Rings are closed, so between the band's floor and the
+    ray that sum changes only where such a piece meets one of the cell's own, and the ends of those put it right.
+    """
     x, y = planar.point_along("side", "0.5D")
+    entering = named(entering="sum(IF(cell = first_cell AND floor(side.y1 / size) < band, weight, 0))")
+    further_east = f"sum(entering) OVER (PARTITION BY {key}, band ORDER BY cell DESC) - entering"
+    cells = with_columns(in_cells(pieces).groupBy("cell", "band", key).agg(*entering), further_east=further_east)
+
+    def is_below_ray(end: int) -> str:
+        return f"floor(other.x{end} / size) > cell AND floor(other.y{end} / size) = band AND other.y{end} <= {y}"
+
     on_ray = f"other != side AND other.y1 <= {y} AND {y} < other.y2 AND {planar.leftness('other', x, y)} > 0"
-    rays = with_columns(pieces, band=f"floor({y} / height)").join(_others(pieces, key), ["band", key])
-    wound = rays.groupBy(key, "side", "weight").agg(*named(winding=f"sum(IF({on_ray}, other_weight, 0))"))
+    nearby = f"sum(other_weight * (int({on_ray}) - int({is_below_ray(1)}) + int({is_below_ray(2)})))"
+    middles = with_columns(pieces, band=f"floor({y} / size)", cell=f"floor({x} / size)")
+    rays = with_nearby_sides(middles.join(never_broadcast(cells), ["cell", "band", key]), pieces, key)
+    return rays.groupBy("cell", "band", key, "side", "weight").agg(*named(winding=f"max(further_east) + {nearby}"))
+
+
+def _border(pieces: DataFrame, key: str, is_filled: Callable[[str], str]) -> DataFrame:
+    """The pieces between filled and empty ground, turned to have the filled ground on their right."""
     # A ray to the east starts on the right of a rising piece, but just above, so on the left of, a level one.
     on_right = "(winding - IF(side.y1 = side.y2, weight, 0))"
     right_filled, left_filled = is_filled(on_right), is_filled(f"({on_right} + weight)")
     turned = f"IF({right_filled}, side, {planar.reversed_side('side')}) AS side"
-    return wound.where(f"{right_filled} != {left_filled}").selectExpr(key, turned)
+    return _windings(pieces, key).where(f"{right_filled} != {left_filled}").selectExpr(key, turned)
 
 
 def _turn(before: Position, here: Position, after: Position) -> float:

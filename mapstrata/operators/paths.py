@@ -1,9 +1,8 @@
 """Shortest ways through a network from many sources at once."""
 
-import heapq
-from collections import defaultdict
-
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from mapstrata.frames import named, pinned, union_all, with_columns
@@ -17,10 +16,10 @@ def nearest_sources(
 ) -> DataFrame:
     """For each `node` within `limit` of a source: the nearest `source`, ties going to the least, and its `distance`.
 
-    `links` has the two-way links `(a, b, length)` and an `area` that sorts nearby links together; `starts` has
-    `(node, source)`. The network is cut into blocks of bounded size. A pass searches each block to exhaustion and
-    hands improved border nodes on to the next, so the number of passes follows the borders that a way crosses,
-    not the links that it has.
+    `links` has the two-way links `(a, b, length)` between integer nodes, and an `area` that sorts nearby links
+    together; `starts` has `(node, source)`. The network is cut into blocks of bounded size. A pass searches each block
+    to exhaustion and hands improved border nodes on to the next, so the number of passes follows the borders that a
+    way crosses, not the links that it has. Only border nodes are compared between passes; the rest once, at the end.
     """
     ends = named(a="least(a, b)", b="greatest(a, b)")
     links = pinned(links.groupBy(*ends).agg(*named(length="min(length)", area="min(area)")))
@@ -33,34 +32,44 @@ def nearest_sources(
     def search(block: pa.Table, seeds: pa.Table) -> pa.Table:
         return _search(block, seeds.select(["distance", "source", "node"]), limit)
 
-    best = starts.groupBy("node").agg(*named(source="min(source)")).selectExpr("0D AS distance", "source", "node")
-    frontier = best.join(nodes, "node")
-    while True:
+    own = starts.groupBy("node").agg(*named(source="min(source)")).selectExpr("0D AS distance", "source", "node")
+    frontier, borders, at_borders, ways = own.join(nodes, "node"), nodes.where("size(blocks) > 1"), [], [own]
+    while not frontier.isEmpty():
         seeds = frontier.selectExpr("explode(blocks) AS block", "distance", "source", "node")
         active = blocks.join(seeds.select("block").distinct(), "block", "left_semi")
-        found = active.groupBy("block").cogroup(seeds.groupBy("block")).applyInArrow(search, best.schema)
-        offers = union_all([with_columns(best, is_new="false"), with_columns(found, is_new="true")])
+        ways.append(pinned(active.groupBy("block").cogroup(seeds.groupBy("block")).applyInArrow(search, own.schema)))
+        offers = union_all([*at_borders, with_columns(ways[-1].join(borders, "node"), is_new="true")])
         # A way that is found again loses to its old self, so only true improvements go on.
-        winners = offers.groupBy("node").agg(*named(way="min(struct(distance, source, is_new))"))
-        winners = pinned(winners.select("node", "way.*"))
-        best = winners.select(best.columns)
-        frontier = winners.where("is_new").join(nodes.where("size(blocks) > 1"), "node")
-        if frontier.isEmpty():
-            return best
+        winners = offers.groupBy("node", "blocks").agg(*named(way="min(struct(distance, source, is_new))"))
+        winners = pinned(winners.select("node", "blocks", "way.*"))
+        frontier, at_borders = winners.where("is_new"), [with_columns(winners, is_new="false")]
+    return union_all(ways).groupBy("node").agg(*named(way="min(struct(distance, source))")).select("way.*", "node")
 
 
 def _search(links: pa.Table, seeds: pa.Table, limit: float) -> pa.Table:
-    """Dijkstra's algorithm within one block, from all seeds at once."""
-    neighbours = defaultdict(list)
-    for a, b, length in zip(*(links[column].to_pylist() for column in ("a", "b", "length"))):
-        neighbours[a].append((b, length))
-        neighbours[b].append((a, length))
-    queue, settled = sorted(zip(*seeds.to_pydict().values())), {}
-    while queue:
-        distance, source, node = heapq.heappop(queue)
-        if node not in settled:
-            settled[node] = {"distance": distance, "source": source, "node": node}
-            for neighbour, length in neighbours[node]:
-                if neighbour not in settled and distance + length <= limit:
-                    heapq.heappush(queue, (distance + length, source, neighbour))
-    return pa.Table.from_pylist(list(settled.values()), seeds.schema)
+    """Within one block, follow the links out of all nodes that have just improved, until none does."""
+    ends = np.concatenate([links["a"], links["b"]])
+    nodes, tails = np.unique(ends, return_inverse=True)
+    by_tail = np.argsort(tails)
+    heads, lengths = np.roll(tails, len(links))[by_tail], np.tile(links["length"], 2)[by_tail]
+    degrees = np.bincount(tails)
+    last_link = np.cumsum(degrees)
+
+    sources = pc.unique(seeds["source"]).sort()
+    distance, source = np.full(len(nodes), np.inf), np.zeros(len(nodes), np.intp)
+    node = np.searchsorted(nodes, seeds["node"])
+    offered, offered_by = seeds["distance"].to_numpy(), pc.index_in(seeds["source"], sources).to_numpy()
+    while len(node):
+        order = np.lexsort((offered_by, offered, node))
+        best = order[np.diff(node[order], prepend=-1) != 0]
+        node, offered, offered_by = node[best], offered[best], offered_by[best]
+        improves = (offered < distance[node]) | ((offered == distance[node]) & (offered_by < source[node]))
+        node, offered, offered_by = (values[improves & (offered <= limit)] for values in (node, offered, offered_by))
+        distance[node], source[node] = offered, offered_by
+
+        n_links = degrees[node]
+        leaving = np.repeat(last_link[node] - np.cumsum(n_links), n_links) + np.arange(n_links.sum())
+        node, offered_by = heads[leaving], np.repeat(offered_by, n_links)
+        offered = np.repeat(offered, n_links) + lengths[leaving]
+    reached = np.isfinite(distance)
+    return pa.table([distance[reached], sources.take(source[reached]), nodes[reached]], seeds.column_names)

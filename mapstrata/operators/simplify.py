@@ -5,31 +5,66 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from mapstrata.frames import with_batch_column
+from mapstrata.frames import named, pinned, union_all, with_batch_column, with_columns
+from mapstrata.functions.rings import has_length, ring_sides
 
 _FEWEST_POSITIONS = 4
+_FEWEST_DISTINCT_POSITIONS = 3
 
 
-def thin_rings(rings: DataFrame, tolerance: float) -> DataFrame:
+def thin_rings(rings: DataFrame, tolerance: float, fixed: str = "CAST(array() AS ARRAY<INT>)") -> DataFrame:
     """Add, for each non-empty `ring`, the places from 1 of the positions `kept` and the `max_error` of the others.
 
-    The first and last position always stay, and at least four. All rings of a batch are thinned in step.
+    The first and last position always stay, as do those at the `fixed` places, and at least four, three of them
+    distinct. All rings of a batch are thinned in step.
     """
 
-    def thin(batch: pa.Array) -> pa.Array:
+    def thin(batch: pa.Array, given: pa.Array) -> pa.Array:
         positions, ring = batch.flatten(), pc.list_parent_indices(batch).to_numpy()
         points = pc.list_element(positions, 0).to_numpy() + 1j * pc.list_element(positions, 1).to_numpy()
         starts = np.searchsorted(ring, np.arange(len(batch) + 1))
-        kept, errors = _keep(points, ring, starts, tolerance)
+        anchors = starts[pc.list_parent_indices(given).to_numpy()] + given.flatten().to_numpy() - 1
+        kept, errors = _keep(points, ring, np.concatenate([starts[:-1], starts[1:] - 1, anchors]), tolerance)
         places = pa.array(kept - starts[ring[kept]] + 1, pa.int32())
         kept_per_ring = pa.ListArray.from_arrays(np.searchsorted(kept, starts), places)
         error_per_ring = np.maximum.reduceat(errors, starts[:-1])
         return pa.StructArray.from_arrays([kept_per_ring, error_per_ring], ["kept", "max_error"])
 
-    thinned = with_batch_column(rings, "_thinned", thin, "struct<kept: array<int>, max_error: double>", "ring")
+    thinned = with_batch_column(rings, "_thinned", thin, "struct<kept: array<int>, max_error: double>", "ring", fixed)
     return thinned.select(*rings.columns, "_thinned.*")
 
 
+def thin_shared_rings(rings: DataFrame, tolerance: float) -> DataFrame:
+    """Like `thin_rings`, but a position stays in every ring that has it or in none, so no slivers open.
+
+    Borders are thinned between the positions where three or more meet. Nearly always that gives neighbours the same
+    result. Where one ring needs more, those positions are fixed for all of them, until nothing is added.
+    """
+    rings = pinned(with_columns(rings, _ring="monotonically_increasing_id()"))
+    positions = rings.selectExpr("_ring", "posexplode(ring) AS (_index, _at)")
+    positions = positions.selectExpr("_ring", "_index + 1 AS place", "_at[0] AS x", "_at[1] AS y")
+    sides = rings.selectExpr(f"explode({ring_sides('ring')}) AS side").where(has_length("side")).select("side.*")
+    both_ways = sides.selectExpr("stack(2, x1, y1, x2, y2, x2, y2, x1, y1) AS (x, y, to_x, to_y)").distinct()
+    junctions = both_ways.groupBy("x", "y").count().where("count >= 3").drop("count")
+    anchors = union_all([junctions, _positions_at(rings, "array(1, size(ring))")])
+
+    thinned = with_columns(rings, kept="CAST(array() AS ARRAY<INT>)", max_error="0D")
+    while True:
+        fixed = positions.join(anchors, ["x", "y"], "left_semi").groupBy("_ring")
+        marked = thinned.join(fixed.agg(*named(_fixed="collect_list(place)")), "_ring", "left")
+        marked = with_columns(marked, _fixed="array_union(kept, coalesce(_fixed, array()))")
+        renewed = thin_rings(marked.where("size(_fixed) > size(kept)").drop("kept", "max_error"), tolerance, "_fixed")
+        marked = pinned(union_all([marked.where("size(_fixed) = size(kept)"), renewed]))
+        thinned, anchors = marked.drop("_fixed"), _positions_at(marked, "array_except(kept, _fixed)")
+        if anchors.isEmpty():
+            return thinned.drop("_ring")
+
+
+def _positions_at(rings: DataFrame, places: str) -> DataFrame:
+    chosen = f"transform({places}, _place -> struct(ring[_place - 1][0] AS x, ring[_place - 1][1] AS y))"
+    return rings.selectExpr(f"inline({chosen})").distinct()
+
+
 def _distance_to_side(point: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """Positions are complex numbers, so the real part of a quotient is the fraction along the side."""
     along = np.divide(point - start, end - start, out=np.zeros_like(point), where=end != start).real
@@ -44,17 +79,23 @@ def _worst_of_each(group: np.ndarray, errors: np.ndarray) -> np.ndarray:
     return candidates[np.diff(group[candidates], prepend=-1) != 0]
 
 
-def _keep(points: np.ndarray, ring: np.ndarray, starts: np.ndarray, tolerance: float) -> tuple[np.ndarray, np.ndarray]:
+def _has_too_few(points: np.ndarray, ring: np.ndarray) -> np.ndarray:
+    in_order = points[np.lexsort((points.real, points.imag, ring))]
+    is_new = (np.diff(ring, prepend=-1) != 0) | (in_order != np.roll(in_order, 1))
+    return (np.bincount(ring) < _FEWEST_POSITIONS) | (np.bincount(ring, is_new) < _FEWEST_DISTINCT_POSITIONS)
+
+
+def _keep(points: np.ndarray, ring: np.ndarray, fixed: np.ndarray, tolerance: float) -> tuple[np.ndarray, np.ndarray]:
     """The indices of the points that stay, and how far every point lies from the thinned ring."""
     is_kept, errors = np.zeros(len(points), bool), np.zeros(len(points))
-    is_kept[starts[:-1]] = is_kept[starts[1:] - 1] = True
+    is_kept[fixed] = True
     undecided = np.flatnonzero(~is_kept)
     while len(undecided):
         kept = np.flatnonzero(is_kept)
         stretch = np.searchsorted(kept, undecided)
         errors[undecided] = _distance_to_side(points[undecided], points[kept[stretch - 1]], points[kept[stretch]])
         worst = undecided[_worst_of_each(stretch, errors[undecided])]
-        too_few = np.bincount(ring[kept]) < _FEWEST_POSITIONS
+        too_few = _has_too_few(points[kept], ring[kept])
         worst_of_ring = worst[_worst_of_each(ring[worst], errors[worst])]
         added = np.union1d(worst[errors[worst] > tolerance], worst_of_ring[too_few[ring[worst_of_ring]]])
         is_kept[added], errors[added] = True, 0.0

@@ -15,6 +15,7 @@ from mapstrata.operators.joins import look_up
 TILE = ["zoom", "tile_x", "tile_y"]
 EXTENT = 4096
 MARGIN = 64
+_ROUNDING_AREA = 1e-6
 
 # Drawing commands, the geometry type and the fields of each message, as numbered by the specification.
 _MOVE_TO, _LINE_TO, _CLOSE_PATH = 1, 2, 7
@@ -31,8 +32,9 @@ def vector_tiles(
     """Tiles of polygons with a non-negative `id`, an integer attribute and lon/lat `rings`, shell first.
 
     Each polygon is clipped to every tile that it touches, with a margin, and generalised by snapping it to a grid
-    of `snap` tile units, or 1 at the deepest zoom. A tile with more than about `page_size` polygons comes in
-    several pages, each a valid `tile` of its own, so nothing is dropped and no task holds an unbounded one.
+    of `snap` tile units, or 1 at the deepest zoom. There is one `tile` per address, with its `n_features`, and
+    `n_collapsed` counts the polygons that snapping left without area there. A crowded tile is encoded by several
+    tasks, in pages of about `page_size` polygons that are then joined.
     """
     on_map = f"transform(rings, _ring -> transform(_ring, _p -> array({mercator_x('_p[0]')}, {mercator_y('_p[1]')})))"
     boxed = pinned(with_columns(with_columns(polygons, rings=on_map), **bounds("rings[0]")))
@@ -44,18 +46,30 @@ def vector_tiles(
 
     placed = boxed.selectExpr("*", f"explode(array({', '.join(map(str, zooms))})) AS zoom")
     placed = placed.select("*", *named(tile_x=touched("west", "east"), tile_y=touched("south", "north")))
-    n_pages = placed.groupBy(*TILE).agg(*named(n_pages=f"ceil(count(*) / {page_size})"))
+    shared = named(n_pages=f"ceil(count(*) / {page_size})", values=f"sort_array(collect_set({attribute}))")
+    per_tile = placed.groupBy(*TILE).agg(*shared)
 
     grid = f"IF(zoom = {max(zooms)}, 1, {snap})"
-    drawn = with_batch_column(placed, "drawing", _draw, "binary", "rings", *TILE, grid).where("length(drawing) > 0")
-    paged = with_columns(look_up(drawn, n_pages, TILE), page="int(pmod(xxhash64(id), n_pages))")
-    features = f"sort_array(collect_list(struct(id, {attribute} AS value, drawing)))"
-    pages = paged.groupBy(*TILE, "page").agg(*named(n_features="count(*)", features=features))
+    drawn = with_batch_column(placed, "drawing", _draw, "binary", "rings", *TILE, grid).where("drawing IS NOT NULL")
+    paged = with_columns(look_up(drawn, per_tile.drop("values"), TILE), page="pmod(xxhash64(id), n_pages)")
+    features = f"sort_array(collect_list(IF(length(drawing) > 0, struct(id, {attribute} AS value, drawing), NULL)))"
+    pages = paged.groupBy(*TILE, "page").agg(*named(n_polygons="count(*)", features=features)).join(per_tile, TILE)
 
-    def encode(batch: pa.Array) -> pa.Array:
-        return pa.array([_tile(layer, attribute, page.as_py()) for page in batch], pa.binary())
+    def encode_pages(features: pa.Array, values: pa.Array) -> pa.Array:
+        return pa.array([_page(own.as_py(), listed.as_py()) for own, listed in zip(features, values)], pa.binary())
 
-    return with_batch_column(pages, "tile", encode, "binary", "features").drop("features")
+    def encode_tiles(pages: pa.Array, values: pa.Array) -> pa.Array:
+        contents = zip(pages.to_pylist(), values.to_pylist())
+        return pa.array([_tile(layer, attribute, *content) for content in contents], pa.binary())
+
+    joined = named(
+        n_features="sum(size(features))",
+        n_collapsed="sum(n_polygons - size(features))",
+        pages="sort_array(collect_list(content))",
+    )
+    pages = with_batch_column(pages, "content", encode_pages, "binary", "features", "values")
+    tiles = pages.groupBy(*TILE, "values").agg(*joined)
+    return with_batch_column(tiles, "tile", encode_tiles, "binary", "pages", "values").drop("pages", "values")
 
 
 def _shifted(ring: np.ndarray, step: int) -> np.ndarray:
@@ -132,15 +146,17 @@ def _packed(numbers: np.ndarray, owner: np.ndarray, n_owners: int) -> pa.Array:
 
 
 def _draw(polygons: pa.Array, zoom: pa.Array, tile_x: pa.Array, tile_y: pa.Array, grid: pa.Array) -> pa.Array:
-    """The drawing of each polygon on its tile; empty if nothing of it is left there."""
+    """The drawing of each polygon on its tile: null if it doesn't reach the tile, and empty if it collapses there."""
     polygon_of_ring = pc.list_parent_indices(polygons).to_numpy()
     ring = pc.list_parent_indices(polygons.flatten()).to_numpy()
     on_map = polygons.flatten(recursive=True).to_numpy().reshape(-1, 2)
     scale, corner = 2.0 ** zoom.to_numpy()[:, None], np.column_stack([tile_x, tile_y])
     points, ring = _clip((on_map * scale[polygon_of_ring[ring]] - corner[polygon_of_ring[ring]]) * EXTENT, ring)
+    clipped_areas = np.bincount(polygon_of_ring[ring], _cross(points, points[_shifted(ring, 1)]), len(polygons))
     step = grid.to_numpy()[polygon_of_ring[ring], None]
     points, ring = _oriented(*_corners(np.rint(points / step).astype(np.int64) * step, ring), polygon_of_ring)
-    return _packed(*_commands(points, ring, polygon_of_ring[ring]), len(polygons))
+    drawings = _packed(*_commands(points, ring, polygon_of_ring[ring]), len(polygons))
+    return pc.if_else(np.abs(clipped_areas) > _ROUNDING_AREA, drawings, None)
 
 
 def _varint(number: int) -> bytes:
@@ -159,15 +175,19 @@ def _field(number: int, value: int | bytes) -> bytes:
     return b"%c%b%b" % (number << 3 | 2, _varint(len(value)), value)
 
 
-def _tile(layer: str, attribute: str, features: list[dict]) -> bytes:
-    """A tile message with one layer, whose features refer to their attribute's value by its place in a list."""
-    values = sorted({feature["value"] for feature in features} - {None})
+def _page(features: list[dict], values: list[int]) -> bytes:
+    """Feature messages, which refer to their attribute's value by its place among the `values` of the whole tile."""
     tags = {value: _field(_FEATURE_TAGS, _varint(0) + _varint(place)) for place, value in enumerate(values)}
-    is_polygon = _field(_FEATURE_TYPE, _POLYGON)
-    content = [_field(_LAYER_VERSION, 2), _field(_LAYER_NAME, layer.encode()), _field(_LAYER_EXTENT, EXTENT)]
+    is_polygon, content = _field(_FEATURE_TYPE, _POLYGON), []
     for feature in features:
         identity = _field(_FEATURE_ID, feature["id"]) + tags.get(feature["value"], b"")
         content.append(_field(_LAYER_FEATURE, identity + is_polygon + _field(_FEATURE_GEOMETRY, feature["drawing"])))
+    return b"".join(content)
+
+
+def _tile(layer: str, attribute: str, pages: list[bytes], values: list[int]) -> bytes:
+    """A tile message with one layer."""
+    content = [_field(_LAYER_VERSION, 2), _field(_LAYER_NAME, layer.encode()), _field(_LAYER_EXTENT, EXTENT), *pages]
     content.append(_field(_LAYER_KEY, attribute.encode()))
     content += [_field(_LAYER_VALUE, _field(_VALUE_INTEGER, value)) for value in values]
     return _field(_TILE_LAYER, b"".join(content))

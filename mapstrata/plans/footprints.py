@@ -40,32 +40,41 @@ def repaired_footprints(inputs: Inputs) -> DataFrame:
     """Each building with its `faults` and its footprint as valid `polygons`, null if it encloses nothing.
 
     A single ring that nowhere meets itself, as nearly all are, only has to be closed, rid of repeated positions
-    and turned the right way. The other footprints are traced anew.
+    and turned the right way. The other footprints are traced anew, and `is_redrawn` if that changes any side.
     """
     buildings = pinned(with_faults(current_buildings(inputs).select("id", "bouwjaar", "geovlak")))
     kept = ["id", "bouwjaar", "faults"]
     is_tangled = "findings IS NOT NULL AND (findings.touching OR size(geovlak) > 1)"
     tangled = buildings.where(is_tangled).withColumnRenamed("geovlak", "rings")
-    traced = tangled.select(kept).join(even_odd_outlines(tangled, "id"), "id", "left")
+    traced = tangled.select(*kept, "rings").join(even_odd_outlines(tangled, "id"), "id", "left")
+    is_same = f"size(polygons) = 1 AND {_sides_by_ring('polygons[0]')} = {_sides_by_ring('rings')}"
+    traced = with_columns(traced, is_redrawn=f"NOT ({is_same})").drop("rings")
 
     tidied = let("_corners", planar.corners("geovlak[0]"), planar.closed("_corners"))
     ring = f"CASE WHEN size(faults) = 0 THEN geovlak[0] WHEN findings IS NOT NULL THEN {tidied} END"
     simple = with_columns(buildings.where(f"NOT ({is_tangled})"), ring=ring)
     simple = with_columns(simple, area=planar.signed_area("ring"))
     turned = f"IF(abs(area) >= {LEAST_AREA_M2}, array(array(IF(area > 0, ring, reverse(ring)))), NULL)"
-    return union_all([simple.select(*kept, *named(polygons=turned)), traced])
+    return union_all([simple.select(*kept, *named(polygons=turned, is_redrawn="false")), traced])
+
+
+def _sides_by_ring(polygon: str) -> str:
+    """What a polygon is, wherever its rings start, whichever way they run, and in whatever order its holes come."""
+    sides = f"sort_array(transform({planar.line_sides('_ring')}, _side -> {planar.rising('_side')}))"
+    in_order = "concat(slice(_rings, 1, 1), sort_array(slice(_rings, 2, size(_rings))))"
+    return let("_rings", f"transform({polygon}, _ring -> {sides})", in_order)
 
 
 def footprint_repair(spark: SparkSession, source: Source) -> DataFrame:
     """Every building's footprint as a valid Polygon or MultiPolygon: shells counter-clockwise, holes clockwise.
 
-    The ground within an odd number of rings is kept, so both halves of a bow tie survive. `outcome` is `sound`,
-    `repaired`, or, for a building that stays without geometry, `missing` or `no_area`.
+    The ground within an odd number of rings is kept, so both halves of a bow tie survive. `outcome` is `sound`
+    if every side stays as it was, else `repaired`, or, for a building without geometry, `missing` or `no_area`.
     """
     outcome = """CASE
         WHEN array_contains(faults, 'missing') THEN 'missing'
         WHEN polygons IS NULL THEN 'no_area'
-        WHEN size(faults) > 0 THEN 'repaired'
+        WHEN size(faults) > 0 OR is_redrawn THEN 'repaired'
         ELSE 'sound' END"""
     described = with_columns(
         repaired_footprints(Inputs.of(spark, source)),

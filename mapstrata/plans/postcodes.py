@@ -82,12 +82,7 @@ def postcode_multipoints(spark: SparkSession, source: Source) -> DataFrame:
     """The points of each postcode as one MultiPoint, equal points kept."""
     located = unit_postcodes(Inputs.of(spark, source)).where("x IS NOT NULL")
     places = located.groupBy("postcode", "x", "y").agg(*named(copies="sum(copies)"))
-    return collect_points(with_columns(places, **lon_lat("x", "y")), ["postcode"]).selectExpr(
-        "postcode",
-        "bigint(geometry.n_points) AS n_points",
-        "n_places",
-        *(f"geometry.{field}" for field in ("west", "south", "east", "north", "geojson")),
-    )
+    return collect_points(with_columns(places, **lon_lat("x", "y")), ["postcode"])
 
 
 def postcode_hulls(spark: SparkSession, source: Source) -> DataFrame:

@@ -1,5 +1,8 @@
 """Work on the borders of regions, in the grid."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from mapstrata.frames import named, pinned, with_columns
@@ -11,7 +14,7 @@ from mapstrata.operators.geometries import with_polygons, with_rings
 from mapstrata.operators.grid import SMALLEST_CELL_M
 from mapstrata.operators.outlines import union_outlines
 from mapstrata.operators.overlay import overlap_areas
-from mapstrata.operators.simplify import thin_rings
+from mapstrata.operators.simplify import thin_rings, thin_shared_rings
 from mapstrata.plans.regions import LEVEL, OWN_CODE, OWN_NAME, neighbourhood_shapes
 from mapstrata.sinks.layers import replace_layer
 from mapstrata.sinks.store import Store, Target
@@ -84,9 +87,22 @@ def region_simplify(
     spark: SparkSession, source: Source, store: Target = None, tolerance_m: float = 10.0, layer: str = "admr.overview"
 ) -> DataFrame:
     """Load a layer of thinned-out borders for overview maps, and report what became of each ring."""
+    return _load_thinned(spark, source, store, layer, partial(thin_rings, tolerance=tolerance_m))
+
+
+def region_simplify_shared_borders(
+    spark: SparkSession, source: Source, store: Target = None, tolerance_m: float = 10.0, layer: str = "admr.seamless"
+) -> DataFrame:
+    """Load a layer of thinned-out borders in which neighbours keep the very same positions, and report on each ring."""
+    return _load_thinned(spark, source, store, layer, partial(thin_shared_rings, tolerance=tolerance_m))
+
+
+def _load_thinned(
+    spark: SparkSession, source: Source, store: Target, layer: str, thin: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     identity = ["record_no", "title", "admn_level", "code"]
     shapes = with_columns(_shapes(spark, source), title=OWN_NAME, admn_level=LEVEL, code=OWN_CODE)
-    thinned = pinned(thin_rings(shapes.selectExpr(*identity, "posexplode(rings) AS (index, ring)"), tolerance_m))
+    thinned = pinned(thin(shapes.selectExpr(*identity, "posexplode(rings) AS (index, ring)")))
     remaining = with_columns(thinned, ring="transform(kept, _place -> element_at(ring, _place))")
     regions = remaining.groupBy(identity).agg(*named(rings="sort_array(collect_list(struct(index, ring))).ring"))
     features = to_features(with_rings(regions), layer, "record_no", "title", "struct(admn_level, code)")

@@ -9,6 +9,7 @@ from mapstrata.functions.sql import struct_of
 from mapstrata.functions.text import is_blank
 from mapstrata.operators.chains import merge_lines
 from mapstrata.operators.components import connected_components, shared_places
+from mapstrata.operators.joins import look_up
 from mapstrata.operators.ordering import distinct_on
 from mapstrata.operators.paths import nearest_sources
 from mapstrata.operators.proximity import pairs_within
@@ -46,9 +47,7 @@ def road_line_merge(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _junction(position: str) -> str:
-    # The text of a double is exact, so it can name the junction. Adding zero turns -0.0 into 0.0.
-    lon, lat = f"{position}[0]", f"{position}[1]"
-    return struct_of(node=f"concat({lon} + 0D, ' ', {lat} + 0D)", lon=lon, lat=lat)
+    return struct_of(lon=f"{position}[0]", lat=f"{position}[1]")
 
 
 def garage_road_reach(spark: SparkSession, source: Source, reach_m: float = 1000.0, snap_m: float = 200.0) -> DataFrame:
@@ -59,12 +58,14 @@ def garage_road_reach(spark: SparkSession, source: Source, reach_m: float = 1000
     inputs = Inputs.of(spark, source)
     ends = {"a": _junction("lines[0][0]"), "b": _junction("element_at(element_at(lines, -1), -1)")}
     segments = pinned(road_lines(inputs).select("wvk_id", *named(**ends, length=ground_length("lines"))))
-    junctions = segments.selectExpr("wvk_id", "inline(array(a, b))")
-    near = pairs_within(junctions.drop("wvk_id").distinct(), garage_places(inputs), snap_m)
+    tips = segments.selectExpr("wvk_id", "length", "inline(array(a, b))")
+    junctions = pinned(with_columns(tips.select("lon", "lat").distinct(), node="monotonically_increasing_id()"))
+    tips = pinned(look_up(tips, junctions, ["lon", "lat"]))
+    near = pairs_within(junctions, garage_places(inputs), snap_m)
     starts = distinct_on(near, ["garage_id"], ["distance_m", "lon", "lat"]).selectExpr("node", "garage_id AS source")
 
     # Strips some 14 km high, read from west to east, keep nearby links in the same block.
-    links = with_columns(segments, area="floor(a.lat * 8) * 360 + a.lon", a="a.node", b="b.node")
-    reached = junctions.join(nearest_sources(links, starts, reach_m), "node")
+    link = named(a="min(node)", b="max(node)", length="min(length)", area="min(floor(lat * 8) * 360 + lon)")
+    reached = tips.join(nearest_sources(tips.groupBy("wvk_id").agg(*link), pinned(starts), reach_m), "node")
     nearest = reached.groupBy("wvk_id").agg(*named(way="min(struct(distance, source))"))
     return nearest.selectExpr("wvk_id", "way.source AS garage_id", "way.distance AS distance_m")

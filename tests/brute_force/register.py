@@ -88,7 +88,7 @@ def points_by_postcode(tables):
     return {postcode: [point for _, point in found] for postcode, found in grouped(pairs, lambda p: p[0]).items()}
 
 
-def postcode_multipoints(tables):
+def sorted_multipoints(tables):
     for postcode, points in points_by_postcode(tables).items():
         positions = sorted(map(g.to_lon_lat, points))
         multipoint = {"type": "MultiPoint", "coordinates": positions}

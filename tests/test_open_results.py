@@ -7,12 +7,13 @@ from itertools import combinations, pairwise
 
 import pytest
 
-from mapstrata.plans import addresses, buildings, footprints, publishing, region_borders, road_network
+from mapstrata.plans import addresses, buildings, footprints, postcodes, publishing, region_borders, road_network
 from mapstrata.sinks.layers import read_layer
+from tests.awkward import box, write_tables
 from tests.brute_force import catalog, regions, register, roads
 from tests.brute_force import geometry as g
 from tests.brute_force.tables import grouped
-from tests.compare import is_close, rows_of
+from tests.compare import assert_rows, is_close, rows_of
 from tests.vector_tile_reader import read_tile
 
 
@@ -61,6 +62,35 @@ def test_repaired_footprints_are_valid_and_keep_their_ground(spark, tables):
             assert_valid(polygons_in_grid(building.geojson))
 
 
+def test_a_footprint_is_sound_only_if_no_side_of_it_changes(spark, tmp_path):
+    shell = box(0, 0, 10, 10)
+    spiked = [shell[0], [shell[0][0] - 5, shell[0][1] - 5], *shell]
+    shapes = [[shell, box(2, 2, 3, 3)], [shell, box(20, 0, 3, 3)], [spiked], [box(2, 2, 3, 3), shell]]
+    folder = write_tables(tmp_path, buildings=[{"identificatie": n, "geovlak": s} for n, s in enumerate(shapes)])
+    outcomes = footprints.footprint_repair(spark, folder).select("id", "outcome")
+    assert_rows(outcomes, enumerate(["sound", "repaired", "repaired", "repaired"]))
+
+
+def test_shared_borders_keep_a_position_everywhere_or_nowhere(spark, tables):
+    shapes = {r.record_no: shape for r in tables.rows("region_shapes") if (shape := g.usable_shape(r.rings))}
+    rings = {(record, number): ring for record, shape in shapes.items() for number, ring in enumerate(shape, 1)}
+    sides = {ends for ring in rings.values() for a, b in pairwise(ring) if a != b for ends in ((a, b), (b, a))}
+    anchors = {p for p, n in Counter(a for a, _ in sides).items() if n >= 3}
+    anchors |= {ring[end] for ring in rings.values() for end in (0, -1)}
+    report = rows_of(region_borders.region_simplify_shared_borders(spark, tables.folder))
+    assert sorted((row.record_no, row.ring_no) for row in report) == sorted(rings)
+    kept, by_the_book = {rings[row.record_no, row.ring_no][place - 1] for row in report for place in row.kept}, 0
+    for row in report:
+        ring = rings[row.record_no, row.ring_no]
+        assert row.kept == [place for place, position in enumerate(ring, 1) if position in kept]
+        assert len(kept.intersection(ring)) >= min(3, len(set(ring)))
+        errors = [g.distance_to_side(p, ring[a - 1], ring[b - 1]) for a, b in pairwise(row.kept) for p in ring[a:b]]
+        assert row.max_error_m == pytest.approx(max(errors, default=0), abs=1e-8) and row.max_error_m <= 10
+        arcs = pairwise(at for at, position in enumerate(ring) if position in anchors)
+        by_the_book += max(4, 1 + sum(g.douglas_peucker_count(ring[a : b + 1], 10) - 1 for a, b in arcs))
+    assert anchors <= kept and sum(row.n_after for row in report) <= 1.1 * by_the_book
+
+
 def test_simplified_rings_stay_within_tolerance(spark, tables, store):
     shapes = {r.record_no: shape for r in tables.rows("region_shapes") if (shape := g.usable_shape(r.rings))}
     rings = {(record, number): ring for record, shape in shapes.items() for number, ring in enumerate(shape, 1)}
@@ -80,6 +110,14 @@ def test_simplified_rings_stay_within_tolerance(spark, tables, store):
     assert stored == {n: sum(r.n_after for r in found) for n, found in grouped(report, lambda r: r.record_no).items()}
 
 
+def test_a_multipoint_holds_all_points_of_its_postcode_in_any_order(spark, tables):
+    found = sorted(rows_of(postcodes.postcode_multipoints(spark, tables.folder)), key=lambda row: row.postcode)
+    for row in found:
+        row.geojson = json.loads(row.geojson)
+        row.geojson["coordinates"].sort()
+    assert is_close([list(vars(row).values()) for row in found], sorted(register.sorted_multipoints(tables)))
+
+
 def test_merged_lines_run_through_every_side_once(spark, tables):
     merged, chains = rows_of(road_network.road_line_merge(spark, tables.folder)), roads.street_chains(tables)
     assert sorted(chain.chain_id for chain in merged) == sorted(chains)

@@ -15,7 +15,7 @@ from mapstrata.operators.features import build_layer
 from mapstrata.operators.hulls import convex_hulls
 from mapstrata.operators.nearest import nearest
 from mapstrata.operators.ordering import exact_median, suffix_duplicates
-from mapstrata.operators.outlines import even_odd_outlines, union_outlines
+from mapstrata.operators.outlines import even_odd_outlines, in_cells, union_outlines, with_nearby_sides
 from mapstrata.operators.paths import nearest_sources
 from mapstrata.operators.proximity import pairs_within
 from mapstrata.operators.spelling import closest_names
@@ -38,7 +38,7 @@ def test_fields_are_matched_in_any_case_and_may_hold_dots(spark):
     assert fields.rename_fields(records, {"gm_naam": "name", "gid": None}).columns == ["pm2.5", "name"]
     assert fields.remap_fields(records, {"absent": "a", "pm2.5": "pm25"}).columns == ["pm25"]
     assert_rows(fields.keep_fields(fields.cast_fields(records, {"pm2.5": "INT"}), ["pm2.5"]), [[1]])
-    with pytest.raises(PySparkException, match="CAST_INVALID_INPUT"):
+    with pytest.raises(PySparkException, match="gid holds a value that is no INT"):
         fields.cast_fields(records, {"gid": "INT"}).collect()
 
 
@@ -192,9 +192,19 @@ def test_outlines_of_shapes_on_a_coarse_grid_where_everything_coincides(spark, d
         assert all(g.signed_area(polygon[0]) > 0 for polygon in traced.get(key, []))
 
 
-def test_a_crowded_tile_comes_in_pages_that_lose_nothing(spark):
-    square = "array(array(array(5D, 52D), array(5D, 52.001D), array(5.001D, 52.001D), array(5.001D, 52D))) AS rings"
-    polygons = spark.range(100).selectExpr("id", "int(id) AS n", square)
-    pages = [read_tile(row.tile)[1] for row in rows_of(vector_tiles(polygons, "a", "n", [10], page_size=20))]
-    assert len(pages) == 5
-    assert sorted(feature[:2] for page in pages for feature in page) == [(n, {"n": n}) for n in range(100)]
+def test_the_sides_of_a_long_strip_meet_only_their_neighbours(spark):
+    def n_pairs(n_squares):
+        side = "named_struct('x1', double(id), 'y1', 0D, 'x2', double(id), 'y2', 1D) AS side"
+        sides = spark.range(n_squares).selectExpr("0 AS key", side, "1 AS weight", "2D AS size")
+        return with_nearby_sides(in_cells(sides), sides, "key").count()
+
+    assert n_pairs(400) < 4.2 * n_pairs(100)
+
+
+def test_a_crowded_tile_is_one_tile_that_counts_what_collapses(spark):
+    square = "array(array(array(5D, 52D), array(5D, 52 + side), array(5 + side, 52 + side), array(5 + side, 52D)))"
+    sized = spark.range(107).selectExpr("id", "IF(id < 100, 1E-3, 1E-6) AS side")
+    polygons = sized.selectExpr("id", "int(id) AS n", f"{square} AS rings")
+    (tile,) = rows_of(vector_tiles(polygons, "a", "n", [10], page_size=20))
+    assert (tile.n_features, tile.n_collapsed) == (100, 7)
+    assert sorted(feature[:2] for feature in read_tile(tile.tile)[1]) == [(n, {"n": n}) for n in range(100)]

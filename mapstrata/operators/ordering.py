@@ -67,15 +67,18 @@ def running_total(rows: DataFrame, keys: Sequence[str], *, order: str, span: str
     return totals.withColumn(name, F.expr("_before + _within")).drop("_span", "_before", "_within")
 
 
-def suffix_duplicates(rows: DataFrame, key: str, order: str, name: str = "id", span_size: int = 2**20) -> DataFrame:
+def suffix_duplicates(rows: DataFrame, key: str, order: str, name: str = "id", span_size: int = 2**16) -> DataFrame:
     """Add `name`: the key for its first row by the unique integer `order`, then the key plus `.1`, `.2` and so on.
 
-    The result can clash with another key that happens to end in such a suffix.
+    The result can clash with another key that happens to end in such a suffix. Only the two columns are sorted; the
+    other ones, however wide, meet their suffix in a join on `order`, which no key can make uneven.
     """
     span = f"floor({order} / {span_size})"
-    numbered = running_total(rows, [key], order=order, span=span, amount="1", name="_nth")
-    suffixed = F.expr(f"IF(_nth = 1, {key}, concat({key}, '.', _nth - 1))")
-    return numbered.withColumn(name, suffixed).drop("_nth", "group_total")
+    numbered = running_total(rows.select(key, order), [key], order=order, span=span, amount="1", name="_nth")
+    repeats = numbered.where("_nth > 1").select(order, *named(_suffix="concat('.', _nth - 1)"))
+    return with_columns(rows.join(repeats, order, "left"), **{name: f"concat({key}, coalesce(_suffix, ''))"}).select(
+        *map(quoted, rows.columns), name
+    )
 
 
 def exact_median(rows: DataFrame, keys: Sequence[str], value: str, span_width: float, weight: str = "1") -> DataFrame:

@@ -3,12 +3,16 @@
 Any row may come twice and any id may have rival rows. Of an object's candidates the least survives, so the result
 never depends on the order of rows. Every table is reduced to one row per id before it is joined, which gives the
 same survivor as reducing all combinations afterwards, without ever making those combinations.
+
+A town, street or building can have any number of rows that point at it, so those joins can split a hot key. Ids and
+main addresses are all but unique, and their joins keep the partitioning that the rows already have.
 """
 
 from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mapstrata.frames import named, with_columns
 from mapstrata.functions.geometry import geojson_text, geometry_columns, point_columns
@@ -76,7 +80,8 @@ def full_addresses(inputs: Inputs, only_of: DataFrame | None = None) -> DataFram
     streets = inputs.table("streets").select(
         named(street="identificatie", straat="openbareruimtenaam", town="gerelateerdewoonplaats")
     )
-    streets = distinct_on(look_up(streets, towns, "town"), ["street"], ascending("straat", "woonplaats"))
+    in_towns = streets.join(F.broadcast(towns), "town") if inputs.is_small("towns") else look_up(streets, towns, "town")
+    streets = distinct_on(in_towns, ["street"], ascending("straat", "woonplaats"))
     addresses = with_columns(
         inputs.table("addresses"),
         hoofdadres="identificatie",
@@ -85,15 +90,14 @@ def full_addresses(inputs: Inputs, only_of: DataFrame | None = None) -> DataFram
         postcode_huisnummer=address_key("postcode", "huisnummer", "huisletter", "huisnummertoevoeging"),
     )
     if only_of is not None:
-        addresses = look_up(addresses, only_of.select("hoofdadres").distinct(), "hoofdadres", "left_semi")
+        addresses = addresses.join(only_of.select("hoofdadres"), "hoofdadres", "left_semi")
     return distinct_on(look_up(addresses, streets, "street").select("hoofdadres", *_ADDRESS), ["hoofdadres"])
 
 
 def building_ids(inputs: Inputs) -> DataFrame:
     """Per unit, `pand_ids`: a building's id once for every pair of a link and a row of that building."""
-    rows = inputs.table("buildings").groupBy(*named(building="identificatie")).agg(*named(n_rows="count(*)"))
-    counted = look_up(unit_links(inputs), rows, "building").groupBy("id", "building").agg(*named(copies="sum(n_rows)"))
-    return id_list(counted, ["id"], "building", "pand_ids")
+    rows = inputs.table("buildings").groupBy(*named(building="identificatie")).agg(*named(copies="count(*)"))
+    return id_list(look_up(unit_links(inputs), rows, "building"), ["id"], "building", "pand_ids")
 
 
 def _least_with_outline(rows: DataFrame, attributes: tuple[str, ...]) -> DataFrame:
@@ -124,7 +128,7 @@ def building_view(inputs: Inputs) -> DataFrame:
 
 def addressed_units(inputs: Inputs) -> DataFrame:
     """One row per unit that has a usage row and a complete address, with `lon` and `lat`."""
-    units = look_up(with_columns(unit_rows(inputs), **lon_lat("x", "y")), full_addresses(inputs), "hoofdadres")
+    units = with_columns(unit_rows(inputs), **lon_lat("x", "y")).join(full_addresses(inputs), "hoofdadres")
     least = distinct_on(units.select("id", "status", "oppervlakte", *_ADDRESS, "lon", "lat"), ["id"])
     usages = inputs.table("unit_usages").groupBy(*named(id="identificatie"))
     return least.join(usages.agg(*named(gebruiksdoel="min(gebruiksdoel)")), "id")
@@ -140,7 +144,7 @@ def site_view(inputs: Inputs, objecttype: str) -> DataFrame:
     """One row per berth or pitch that has a complete address."""
     sites = inputs.table("address_objects").where(f"objecttype = '{objecttype}'")
     sites = sites.selectExpr("identificatie AS id", "status", "hoofdadres", "geovlak")
-    addressed = look_up(sites, full_addresses(inputs, only_of=sites), "hoofdadres")
+    addressed = sites.join(full_addresses(inputs, only_of=sites), "hoofdadres")
     least = _least_with_outline(addressed, ("status", *_ADDRESS))
     return least.selectExpr("id", "status", *_ADDRESS, _OUTLINE_GEOMETRY)
 

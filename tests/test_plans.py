@@ -9,8 +9,9 @@ import pytest
 from mapstrata.frames import named
 from mapstrata.operators.joins import look_up
 from mapstrata.operators.ordering import distinct_on
-from mapstrata.plans import garages, neighbourhoods, parking_areas, postcodes, register, roads, trees
+from mapstrata.plans import garages, neighbourhoods, parking_areas, parking_fares, postcodes, register, roads, trees
 from mapstrata.sources.inputs import Inputs
+from tests.awkward import write_tables
 
 
 def plan_of(frame):
@@ -61,7 +62,7 @@ def test_only_the_needed_columns_and_rows_are_read(large, sample):
 
 def test_records_are_parsed_once_however_they_are_filtered(large, sample):
     xml_plan = plan_of(parking_areas.collection_homogenize(large, sample.folder))
-    assert xml_plan.count("ArrowEvalPython") == 1 and "EqualTo(dataset,area_rows)" in xml_plan
+    assert xml_plan.count("from_xml(") == 1 and "EqualTo(dataset,area_rows)" in xml_plan
     assert plan_of(trees.elm_points(Inputs(large, sample.folder))).count("from_csv(") == 1
 
 
@@ -71,13 +72,39 @@ def test_records_are_parsed_once_however_they_are_filtered(large, sample):
         garages.layer_radius_search,
         garages.nearest_garages,
         neighbourhoods.unit_neighbourhoods,
+        parking_areas.wkt_to_geojson,
+        parking_fares.parking_tariffs_at,
         postcodes.postcode_outliers,
         roads.nearest_road,
         roads.road_street_match,
         trees.tree_register_match,
-        lambda spark, folder: register.unit_view(Inputs(spark, folder)),
     ],
 )
 def test_joins_are_distributed_equi_joins_in_the_jvm(large, sample, job):
     plan = plan_of(job(large, sample.folder))
     assert not re.findall("CartesianProduct|Broadcast|SinglePartition|EvalPython", plan)
+
+
+def test_the_register_is_flattened_with_few_shuffles_and_broadcasts_only_small_towns(large, sample, monkeypatch):
+    inputs = Inputs(large, sample.folder)
+    units, berths = plan_of(register.unit_view(inputs)), plan_of(register.site_view(inputs, register.BERTH))
+    assert units.count("Exchange hashpartitioning") <= 12 and berths.count("Exchange hashpartitioning") <= 9
+    assert units.count("BroadcastExchange") == 1
+    assert not re.findall("CartesianProduct|SinglePartition|EvalPython", units)
+    monkeypatch.setattr("mapstrata.sources.inputs._SMALL_TABLE_BYTES", 0)
+    assert "Broadcast" not in plan_of(register.unit_view(inputs))
+
+
+def test_a_street_with_a_third_of_all_addresses_is_split(large, tmp_path):
+    folder = write_tables(
+        tmp_path,
+        towns=[{"identificatie": 1}],
+        streets=[{"identificatie": n, "gerelateerdewoonplaats": 1} for n in range(300)],
+    )
+    inputs = Inputs(large, folder)
+    street = "IF(id % 3 = 0, 0, id % 300) AS gerelateerdeopenbareruimte"
+    addresses = large.range(60_000, numPartitions=8).selectExpr("xxhash64(id) AS identificatie", street)
+    addresses = addresses.unionByName(inputs.table("addresses").limit(0), allowMissingColumns=True)
+    addresses.write.parquet(f"{folder}/addresses.parquet", mode="overwrite")
+    complete = register.full_addresses(inputs)
+    assert complete.toArrow().num_rows == 60_000 and "skew=true" in plan_of(complete)

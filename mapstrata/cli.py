@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mapstrata import models, plans, streaming
 from mapstrata.config import Config, ConfigError
+from mapstrata.plans.deliveries import import_deliveries
 from mapstrata.plans.runs import FILE_IMPORTERS, OTHER_IMPORTERS, file_import_run, register_import_run, run_importers
 from mapstrata.session import build_session
 from mapstrata.sinks.exports import export_geojson, export_linked_data
@@ -22,6 +23,7 @@ from mapstrata.sinks.store import Store
 from mapstrata.sources.tables import InputError
 from mapstrata.specs import LayerSpec
 from mapstrata.streaming.feeds import FeedJob
+from mapstrata.streaming.live import live_layers
 
 Job = Callable[..., DataFrame]
 
@@ -86,6 +88,12 @@ def _import(group: str, spark: SparkSession, config: Config, _: argparse.Namespa
     run_importers(group, OTHER_IMPORTERS[group], config.inputs(spark), Store(spark, config.store), describe)
 
 
+def _import_deliveries(spark: SparkSession, config: Config, _: argparse.Namespace) -> None:
+    if not config.deliveries:
+        raise ConfigError("The configuration lists no deliveries")
+    import_deliveries(spark, config.deliveries, config.store).groupBy("layer", "delivery", "srid").count().show()
+
+
 def _run(spark: SparkSession, config: Config, arguments: argparse.Namespace) -> None:
     table = Store(spark, config.store).table(f"results/{arguments.job}")
     job = all_jobs()[arguments.job]
@@ -99,6 +107,11 @@ def _follow(spark: SparkSession, config: Config, arguments: argparse.Namespace)
     job.start(arguments.every).awaitTermination()
 
 
+def _follow_live(spark: SparkSession, config: Config, _: argparse.Namespace) -> None:
+    if [job.start() for job in live_layers(config.inputs(spark), Store(spark, config.store))]:
+        spark.streams.awaitAnyTermination()
+
+
 def _export(spark: SparkSession, config: Config, arguments: argparse.Namespace) -> None:
     store = Store(spark, config.store)
     if arguments.format == "geojson":
@@ -133,6 +146,8 @@ def _parser() -> argparse.ArgumentParser:
     files.add_argument("--only", action="append", choices=FILE_IMPORTERS, help="a layer to load; may be repeated")
     command("import-roads", partial(_import, "roads"), "reload the road layer")
     command("import-odata", partial(_import, "odata"), "reload the parking areas and ticket machines from their feeds")
+    command("import-deliveries", _import_deliveries, "reload layers from deliveries in their own coordinate systems")
+    command("follow-live", _follow_live, "keep every live layer current at its declared rate, until stopped")
     run = command("run", _run, "run one job and store its result")
     run.add_argument("job", choices=all_jobs(), metavar="job")
     follow = command("follow", _follow, "keep a layer or table current from its feed, until stopped")

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mapstrata.frames import named, side_by_side, union_all
 from mapstrata.functions.sql import literal, quoted, struct_of
-from mapstrata.functions.text import is_blank
 from mapstrata.functions.typed import typed_as_declared
 from mapstrata.plans.air import DECLARED_NAMES, SENSORS
 from mapstrata.plans.importer import write_table
@@ -14,7 +13,7 @@ from mapstrata.plans.trees import ELMS, MONUMENTAL_TREES
 from mapstrata.sinks.layers import read_layers
 from mapstrata.sinks.store import Store, Target
 from mapstrata.sources.datasets import CSV_FIELDS
-from mapstrata.sources.descriptions import layer_descriptions, read_specs
+from mapstrata.sources.descriptions import IS_LIVE, layer_descriptions, read_specs
 from mapstrata.sources.inputs import Inputs, Source
 from mapstrata.sources.records import readable
 from mapstrata.specs import FieldSpec, LayerSpec
@@ -29,7 +28,7 @@ def layer_catalog(spark: SparkSession, source: Source, store: Target = None) ->
         *named(
             n_sources="coalesce(array_size(data_sources), 0)",
             update_rate="update_rate",
-            live=f"NOT {is_blank('webservice_url')} AND coalesce(update_rate > 0, false)",
+            live=IS_LIVE,
             field="declared.name",
             field_type="declared.type",
             unit="declared.unit",
@@ -49,7 +48,8 @@ def _checked_values(inputs: Inputs, dataset: str, spec: LayerSpec) -> DataFrame:
     checks = []
     for field in _declared_once(spec):
         text = columns.get(field.name.lower(), literal(None))
-        failed = f"{text} IS NOT NULL AND {typed_as_declared(text, field.type)} IS NULL"
+        checked_type = field.type if str(field.type).startswith("xsd:") else None
+        failed = f"{text} IS NOT NULL AND {typed_as_declared(text, checked_type)} IS NULL"
         checks.append(struct_of(field=literal(field.name), text=text, is_failure=failed))
     per_field = f"CAST(array({', '.join(checks)}) AS ARRAY<STRUCT<field: STRING, text: STRING, is_failure: BOOLEAN>>)"
     records = readable(inputs.csv(dataset))
@@ -57,7 +57,10 @@ def _checked_values(inputs: Inputs, dataset: str, spec: LayerSpec) -> DataFrame:
 
 
 def layer_field_validation(spark: SparkSession, source: Source, store: Target = None) -> DataFrame:
-    """Count the CSV values that do and don't fit their layer's declared types. Failures go to `field_failures`."""
+    """Count the CSV values that do and don't fit their layer's declared types. Failures go to `field_failures`.
+
+    Only the XML Schema types define what a value must look like. Any text fits the others.
+    """
     inputs = Inputs.of(spark, source)
     datasets = {importer.layers[0]: importer.reads[0] for importer in (SENSORS, ELMS, MONUMENTAL_TREES)}
     specs = read_specs(inputs.records("layer_spec"), datasets)

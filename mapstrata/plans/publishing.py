@@ -54,9 +54,10 @@ def linked_data_export(
     """Export the buildings and roads as JSON-LD, and list each document as read back.
 
     Buildings use the term map of their layer's description, and roads the address of their own field vocabulary.
+    A type or term map is only taken from a layer's own description, never from the base that it shares with others.
     """
     inputs, store = Inputs.of(spark, source), Store.of(spark, store)
-    specs = read_specs(inputs.records("layer_spec"), [*BUILDINGS.layers, *ROADS.layers])
+    specs = read_specs(inputs.records("layer_spec"), [*BUILDINGS.layers, *ROADS.layers], inherit=False)
 
     def export(importer: Importer) -> DataFrame:
         spec = importer.complete(specs[importer.layers[0]])

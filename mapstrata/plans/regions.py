@@ -6,9 +6,10 @@ other. Both kinds of source give the same lower-case column names.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mapstrata.frames import named, side_by_side, with_columns
+from mapstrata.frames import named, side_by_side, union_all, with_columns
 from mapstrata.functions import keys
 from mapstrata.functions.geometry import geometry_columns
+from mapstrata.functions.projection import GRID_SRID
 from mapstrata.functions.rings import has_shape
 from mapstrata.functions.text import is_blank
 from mapstrata.functions.typed import typed_integer, typed_number
@@ -20,7 +21,7 @@ from mapstrata.plans.importer import Importer, write_table
 from mapstrata.sinks.layers import append_layer, create_layer, read_layer, replace_layer
 from mapstrata.sinks.store import Store, Target
 from mapstrata.sources.inputs import Inputs, Source
-from mapstrata.sources.shapefiles import shape_records, unpack_archives
+from mapstrata.sources.shapefiles import dealt_out, shape_records, unpack_archives
 from mapstrata.specs import LayerSpec
 
 REGIONS_LAYER = "admr"
@@ -89,8 +90,12 @@ def neighbourhood_shapes(inputs: Inputs) -> DataFrame:
 
 
 def unpack_regions(inputs: Inputs, datasets: tuple[str, ...] = tuple(LEVELS), *more_fields: str) -> DataFrame:
-    """The delivered archives of the datasets, unpacked to their codes, names, shapes and any more fields."""
-    return unpack_archives(inputs.records(*datasets), [*_READABLE_NAMES, *more_fields])
+    """The delivered archives of the datasets, unpacked to their codes, names, shapes and any more fields.
+
+    A folder may hold a whole country in one archive, so its records are dealt out anew for the work that follows.
+    """
+    unpacked = unpack_archives(inputs.records(*datasets), [*_READABLE_NAMES, *more_fields])
+    return dealt_out(unpacked) if inputs.folders.keys() & set(datasets) else unpacked
 
 
 def with_region_id(records: DataFrame) -> DataFrame:
@@ -123,11 +128,18 @@ def _figure_attachments(unpacked: DataFrame, spec: LayerSpec) -> DataFrame:
     return to_attachments(rename_fields(figures, _READABLE_NAMES), spec.name, REGIONS_LAYER, "region_id")
 
 
+def _unpack_boundaries(inputs: Inputs) -> DataFrame:
+    """The unpacked archives with a `geometry` in lon/lat. A dataset is in the grid unless it declares otherwise."""
+    srids = {dataset: inputs.srids.get(dataset, GRID_SRID) for dataset in LEVELS}
+    alike = {srid: tuple(dataset for dataset in LEVELS if srids[dataset] == srid) for srid in srids.values()}
+    return union_all(with_rings(unpack_regions(inputs, datasets), srid) for srid, datasets in alike.items())
+
+
 def _boundary_features(unpacked: DataFrame, spec: LayerSpec) -> DataFrame:
-    return region_features(with_rings(shape_records(unpacked)), spec.name)
+    return region_features(shape_records(unpacked), spec.name)
 
 
-REGIONS = Importer((REGIONS_LAYER,), tuple(LEVELS), unpack_regions, _boundary_features, omit_nulls=True)
+REGIONS = Importer((REGIONS_LAYER,), tuple(LEVELS), _unpack_boundaries, _boundary_features, omit_nulls=True)
 STATISTICS = Importer(("cbs",), CENSUS_DATASETS, _unpack_figures, _figure_attachments, omit_nulls=True)
 
 
@@ -149,15 +161,22 @@ def region_statistics_layer(spark: SparkSession, source: Source, store: Target =
 def census_map(spark: SparkSession, source: Source, store: Target = None) -> DataFrame:
     """Load the boundaries and the figures, and link them by global id: each region's outline with its key figures.
 
-    Where records share an id, land goes before water and a later archive before an earlier one. The outline is
-    that of the same record, so a repeated delivery multiplies nothing.
+    Ids are made of names, so regions that share one are told apart by their `code`. Where records share both, land
+    goes before water and a later archive before an earlier one. The outline is that of the same record, so a repeated
+    delivery multiplies nothing.
     """
     store = Store.of(spark, store)
     regions, figures = side_by_side(spark, lambda importer: importer.run(spark, source, store), (REGIONS, STATISTICS))
-    chosen = distinct_on(figures, ["object_id"], ["data.water <=> 'JA'", "archive_no DESC", "ordinal"])
-    linked = attach(chosen, regions).where("feature.archive_no = attachment.archive_no")
-    return linked.where("feature.ordinal = attachment.ordinal").selectExpr(
+    linked = attach(figures, regions).where("feature.archive_no = attachment.archive_no")
+    codes = zip(CENSUS_DATASETS, ("gemeente_code", "wijk_code", "buurt_code"))
+    own_code = " ".join(f"WHEN {LEVELS[dataset]} THEN feature.data.{code}" for dataset, code in codes)
+    coded = with_columns(
+        linked.where("feature.ordinal = attachment.ordinal"), code=f"CASE feature.data.admn_level {own_code} END"
+    )
+    preferred = ["attachment.data.water <=> 'JA'", "feature.archive_no DESC", "feature.ordinal"]
+    return distinct_on(coded, ["object_id", "code"], preferred).selectExpr(
         "object_id",
+        "code",
         "feature.title",
         "feature.data.admn_level",
         *(f"attachment.data.{name}" for name in _KEY_FIGURES),

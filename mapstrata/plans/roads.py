@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mapstrata.frames import evaluate_once, named, with_columns
 from mapstrata.functions import geometry
-from mapstrata.functions.projection import LON_LAT_SRID, lon_lat
+from mapstrata.functions.projection import LON_LAT_SRID, lon_lat, needs_conversion, positions_to_lon_lat
 from mapstrata.functions.rings import line_sides, point_along, side_distance, total
 from mapstrata.functions.sphere import side_ground_length
 from mapstrata.functions.sql import struct_of
@@ -40,10 +40,16 @@ _ALL_SIDES = f"flatten(transform(lines, _line -> {line_sides('_line')}))"
 _LOCAL_METRES_PER_DEGREE = 111_195
 
 
+def _srid(inputs: Inputs) -> int:
+    return inputs.srids.get("road_segments", LON_LAT_SRID)
+
+
 def road_lines(inputs: Inputs) -> DataFrame:
-    """The segments that have a geometry, with its non-empty `lines`."""
-    segments = evaluate_once(inputs.table("road_segments"), lines=geometry.lines_from_geojson("geom"))
-    return segments.where("size(lines) > 0")
+    """The segments that have a geometry, with its non-empty `lines` in lon/lat."""
+    lines = geometry.lines_from_geojson("geom")
+    if needs_conversion(_srid(inputs)):
+        lines = f"transform({lines}, _line -> {positions_to_lon_lat('_line')})"
+    return evaluate_once(inputs.table("road_segments"), lines=lines).where("size(lines) > 0")
 
 
 def road_sides(inputs: Inputs) -> DataFrame:
@@ -51,23 +57,31 @@ def road_sides(inputs: Inputs) -> DataFrame:
     return road_lines(inputs).selectExpr("*", f"explode({_ALL_SIDES}) AS side")
 
 
-def road_features(segments: DataFrame, layer: str, title: str = "straatnaam", srid: int = LON_LAT_SRID) -> DataFrame:
-    """Features with readable attribute names. A multi-line of one line becomes a plain line."""
-    marks = {mark: finite(mark) for mark in ("beginkm", "eindkm")}
-    roads = with_columns(segments, **marks, lines=geometry.lines_from_geojson("geom"))
+def _with_geometry(segments: DataFrame, srid: int) -> DataFrame:
+    """Add a `geometry` in lon/lat. A multi-line of one line becomes a plain line."""
+    roads = with_columns(segments, lines=geometry.lines_from_geojson("geom"))
     as_given = geometry.make_parts("get_json_object(geom, '$.type')", lines="lines")
     roads = with_columns(roads, parts=f"IF(lines IS NULL, NULL, {as_given})")
     roads = with_columns(roads, parts=geometry.parts_to_lon_lat("parts", srid))
     roads = with_columns(roads, parts=geometry.homogenize("parts"))
-    roads = with_columns(roads, geometry=geometry.parts_to_geometry("parts"))
+    return with_columns(roads, geometry=geometry.parts_to_geometry("parts"))
+
+
+def _as_features(located: DataFrame, layer: str, title: str = "straatnaam") -> DataFrame:
+    roads = with_columns(located, **{mark: finite(mark) for mark in ("beginkm", "eindkm")})
     return to_features(remap_fields(roads, {**_READABLE_NAMES, "geometry": "geometry"}), layer, "wegvak_id", title)
 
 
+def road_features(segments: DataFrame, layer: str, title: str = "straatnaam", srid: int = LON_LAT_SRID) -> DataFrame:
+    """Features with readable attribute names."""
+    return _as_features(_with_geometry(segments, srid), layer, title)
+
+
 ROADS = Importer(
     layers=("nwb",),
     reads=("road_segments",),
-    extract=lambda inputs: inputs.table("road_segments"),
-    shape=lambda segments, spec: road_features(segments, spec.name),
+    extract=lambda inputs: _with_geometry(inputs.table("road_segments"), _srid(inputs)),
+    shape=lambda located, spec: _as_features(located, spec.name),
 )
 
 

@@ -57,10 +57,11 @@ def region_statistics_layer(tables):
 
 def census_map(tables):
     regions = {row[:2]: row for row in admin_regions_layer(tables)}
-    for region_id, rivals in grouped(region_statistics_layer(tables), lambda row: row[2]).items():
+    codes = {(r["archive_no"], r["ordinal"]): r[CODES.get(r["dataset"])] for r in tables.delivered_regions}
+    for (region_id, code), rivals in grouped(region_statistics_layer(tables), lambda r: (r[2], codes[r[:2]])).items():
         figures = min(rivals, key=lambda row: (row[9] == "JA", -row[0], row[1]))
         if region := regions.get(figures[:2]):
-            yield f"admr:{region_id}", *region[3:5], *figures[11:], *region[8:]
+            yield f"admr:{region_id}", code, *region[3:5], *figures[11:], *region[8:]
 
 
 def shapefile_archive_audit(tables):

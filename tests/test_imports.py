@@ -5,19 +5,22 @@ import logging
 import shutil
 from dataclasses import replace
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from mapstrata.cli import main
-from mapstrata.config import CONFIG_VARIABLE
+from mapstrata.config import CONFIG_VARIABLE, Config
 from mapstrata.plans import (
     catalog,
     footprints,
     parking_areas,
+    publishing,
     region_checks,
     regions,
     register,
     register_checks,
+    roads,
     runs,
     trees,
 )
@@ -26,7 +29,7 @@ from mapstrata.sources.datasets import CSV_FIELDS
 from mapstrata.sources.inputs import Inputs
 from mapstrata.sources.tables import InputError
 from mapstrata.specs import LayerSpec
-from tests.awkward import numbered_records, odata_entry, write_tables, xml_row
+from tests.awkward import csv_record, numbered_records, odata_entry, write_tables, xml_row
 from tests.brute_force import catalog as expected_catalog
 from tests.brute_force import parking as expected_parking
 from tests.brute_force import register as expected_register
@@ -108,6 +111,66 @@ def test_a_full_census_edition_keeps_its_further_measures(spark, store, tmp_path
     assert filled == {"gemeentenaam": "Stad", "av1_kdv": 0.4, "p_gehuwd": -99999997}
 
 
+def test_districts_with_one_name_all_appear_on_the_census_map(spark, tmp_path):
+    districts = [{"gm_naam": "Stad", "wk_naam": "Noord", "wk_code": f"WK{n}", "aant_inw": n} for n in range(3)]
+    content = zipped(shapefile_members(list(districts[0]), [district | {"rings": None} for district in districts]))
+    archives = [{"archive_no": n, "dataset": "wijk", "file_name": "a.zip", "content": content} for n in (1, 2)]
+    on_map = regions.census_map(spark, write_tables(tmp_path, region_archives=archives))
+    assert_rows(on_map.select("object_id", "code", "aant_inw"), [("admr:nl.Stad.Noord", f"WK{n}", n) for n in range(3)])
+
+
+def descriptions(**by_layer):
+    records = numbered_records(layer_spec=list(map(json.dumps, by_layer.values())))
+    return [record | {"file_name": f"{layer}.json"} for record, layer in zip(records, by_layer)]
+
+
+def test_only_xml_schema_types_can_fail_validation(spark, tmp_path):
+    fields = {"stamdiameter": "rdfs:integer", "plantjaar": "rdfs:date", "hoogte": "xsd:integer"}
+    spec = {"fields": [{"name": name, "type": declared} for name, declared in fields.items()]}
+    elm = csv_record(*("12 cm" if field in fields else "" for field in CSV_FIELDS["elm_csv"]))
+    records = descriptions(**{"trees.elm": spec}) + numbered_records(elm_csv=[elm])
+    folder = write_tables(tmp_path, source_records=records)
+    counted = catalog.layer_field_validation(spark, folder).select("field", "n_failed")
+    assert_rows(counted, [("stamdiameter", 0), ("plantjaar", 0), ("hoogte", 1)])
+
+
+def test_linked_data_takes_no_type_or_terms_from_the_shared_base(spark, tmp_path):
+    specs = descriptions(**{"bag.base": {"rdf_type": "ex:Base", "context": {"a": "b"}}, "bag.pand": {"title": "Own"}})
+    folder = write_tables(tmp_path, buildings=[{"identificatie": 1}], source_records=specs)
+    assert_rows(publishing.linked_data_export(spark, folder).select("ld_type", "n_terms"), [(None, 0)])
+
+
+def test_the_configuration_says_in_which_system_roads_and_regions_come(spark, store, tmp_path):
+    line = {"type": "LineString", "coordinates": [[155000, 463000], [155000, 463100]]}
+    region = {"gm_naam": "A", "rings": [[(5, 52), (5, 53), (6, 53), (5, 52)]]}
+    content = zipped(shapefile_members(["GM_NAAM"], [region]))
+    folder = write_tables(
+        tmp_path,
+        road_segments=[{"wvk_id": 1, "geom": json.dumps(line)}],
+        region_archives=[{"archive_no": 1, "dataset": "gemeente", "file_name": "a.zip", "content": content}],
+    )
+    inputs = Config(store.root, folder, srids={"road_segments": 28992, "gemeente": 4326}).inputs(spark)
+    assert_rows(roads.road_segment_layer(spark, inputs, store).select("west", "south"), [(5.38720621, 52.1551744)])
+    assert_rows(regions.admin_regions_layer(spark, inputs, store).select("west", "south"), [(5, 52)])
+
+
+@pytest.mark.parametrize(
+    "damage",
+    [{"bouwjaar": "c. 1900"}, {"geovlak": "POLYGON ((1 2))"}, {"geovlak": '{"type":"Point","coordinates":[1,2]}'}],
+)
+def test_a_dump_with_a_value_of_unknown_form_fails_before_anything_is_touched(spark, store, tmp_path, damage):
+    outline = '{"type":"Polygon","coordinates":[[[155000,463000,3]]]}'
+    building = {"identificatie": "0000000000000007", "pandstatus": "", "bouwjaar": "1900", "geovlak": outline}
+    inputs = Inputs(spark, register_dump=str(tmp_path))
+    pq.write_table(pa.Table.from_pylist([building]), tmp_path / "buildings.parquet")
+    loaded = register.building_layer(spark, inputs, store)
+    assert_rows(loaded.select("id", "status", "bouwjaar", "west"), [(7, "", 1900, 5.38720621)])
+    pq.write_table(pa.Table.from_pylist([building | damage]), tmp_path / "buildings.parquet")
+    with pytest.raises(InputError, match=f"{next(iter(damage))} holds"):
+        register.building_layer(spark, inputs, store)
+    assert layer_table(store, "bag.pand").current().number == 1
+
+
 def test_merging_the_same_delivery_again_changes_nothing(spark, awkward, store):
     changes = rows_of(region_checks.region_edition_merge(spark, awkward.folder, store))
     edition = [(c.dataset, c.code, c.new_name, c.new_residents) for c in changes if c.action != "delete"]
@@ -243,7 +306,12 @@ def test_the_command_line_lists_only_superseded_folders(spark, store, config_fil
 
 
 @pytest.mark.parametrize(
-    "content", [None, "{", "[1]", "{}", '{"store": "s", "typo": 1}', '{"store": "s", "folders": {"x": "y"}}']
+    "content",
+    [
+        *(None, "{", "[1]", "{}", '{"store": "s", "typo": 1}', '{"store": "s", "folders": {"x": "y"}}'),
+        '{"store": "s", "srids": {"buurt": 3857}}',
+        '{"store": "s", "deliveries": [{"name": "a", "layer": "nwb", "tables": "t", "srid": 3857}]}',
+    ],
 )
 def test_an_unusable_configuration_fails_before_spark_is_needed(tmp_path, capsys, content):
     if content is not None:

@@ -142,15 +142,23 @@ class Mix:
         return with_columns(rated, priority="ln(draw / (1 - draw)) - ln((rate % 1) / (1 - rate % 1))")
 
     def _cutoffs(self, sources: DataFrame) -> DataFrame:
-        """Per source, the priority up to which rounding up brings it nearest to its target."""
+        """Per source, the priority up to which rounding up brings it nearest to its target, and one `exception`.
+
+        That is the document, if any, which brings it nearer still by being rounded the other way.
+        """
         rated = self._with_priority(self._sizes, sources)
         gaps = rated.groupBy("key").agg(*named(gap="max(target) - sum(floor(rate) * size)"))
         queue = rated.where("priority IS NOT NULL").groupBy("key", "priority").agg(*named(n_words="sum(size)"))
         # The density of priorities is at most a quarter, so a span holds about the square root of all rows at most.
         span = f"floor(priority * {1 + math.isqrt(self._sizes.count()) // 4})"
         queue = running_total(queue, ["key"], order="priority", span=span, amount="n_words", name="so_far")
-        fitting = self._join(queue, gaps, "key").where("so_far - n_words / 2 <= gap")
-        return fitting.groupBy("key").agg(*named(cutoff="max(priority)"))
+        queue = pinned(with_columns(self._join(queue, gaps, "key"), is_up="so_far - n_words / 2 <= gap"))
+        nearest = named(cutoff="max(IF(is_up, priority, NULL))", miss="max(gap) - sum(IF(is_up, n_words, 0))")
+        queue = self._join(queue, queue.groupBy("key").agg(*nearest), "key")
+        queue = with_columns(queue, otherwise="abs(miss + IF(is_up, n_words, -n_words))")
+        exception = "min(IF(otherwise < abs(miss), struct(otherwise, priority), NULL)).priority"
+        return queue.groupBy("key", "cutoff").agg(*named(exception=exception))
 
     def _with_copies(self, rows: DataFrame) -> DataFrame:
-        return with_columns(self._with_priority(rows, self._sources), copies="int(rate) + IF(priority <= cutoff, 1, 0)")
+        is_up = "coalesce(priority <= cutoff, false) != coalesce(priority = exception, false)"
+        return with_columns(self._with_priority(rows, self._sources), copies=f"int(rate) + int({is_up})")

@@ -90,20 +90,20 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A text that is null or has no letter gets `und` and 0, as does every text if the model knows no language. A tie
     goes to the language that sorts first. Every row stays, repeated or not, and so do all other columns.
     """
-    return unboxed(_with_verdict(docs, model), lang_pred="verdict.lang_pred", score="verdict.score")
+    return unboxed(_with_guess(docs, model), lang_pred="guess.lang_pred", score="guess.score")
 
 
 def keep_identified(
     docs: DataFrame, model: LanguageModel, min_score: float = 0.5, languages: tuple[str, ...] | None = None
 ) -> DataFrame:
     """The rows, unchanged, whose text is in one of `languages` (default: any that the model knows) with `min_score`."""
-    judged = _with_verdict(docs, model).where(f"verdict.score > 0 AND verdict.score >= {float(min_score)}D")
-    return unboxed(judged if languages is None else judged.where(judged["verdict.lang_pred"].isin(*languages)))
+    judged = _with_guess(docs, model).where(f"guess.score > 0 AND guess.score >= {float(min_score)}D")
+    return unboxed(judged if languages is None else judged.where(judged["guess.lang_pred"].isin(*languages)))
 
 
-def _with_verdict(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    verdict = "lang_pred string, score double"
-    return with_batch_column(boxed(spread(docs)), "verdict", model.predict, verdict, "row.text")
+def _with_guess(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    guess = "lang_pred string, score double"
+    return with_batch_column(boxed(spread(docs)), "guess", model.predict, guess, "row.text")
 
 
 def _balanced_sample(labelled: DataFrame, max_rows: int, excerpt_chars: int, seed: int) -> pa.Table:

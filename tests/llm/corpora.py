@@ -11,7 +11,7 @@ DOCUMENTS = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "lang": pa.str
 
 # Names that the operators use for their working columns and results.
 CLASHING_NAMES = (
-    "row key size draw rate copies digest node group shard slot part copy score verdict secrets changed cut spans "
+    "row key size draw rate copies digest node group shard slot part copy score guess secrets changed cut spans "
     "found n_words signature root nth block turns vector rank fingerprint _words a.b"
 ).split()
 

@@ -61,7 +61,7 @@ def test_the_model_depends_on_neither_ids_nor_order(spark):
 
 def test_odd_rows(odd_docs, model):
     found = rows_of(identify_languages(odd_docs, model))
-    assert len(found) == len(ODD_ROWS) and all(row.verdict == row.row == "own" for row in found)
+    assert len(found) == len(ODD_ROWS) and all(row.guess == row.row == "own" for row in found)
     for row in found:
         has_letter = any(map(str.isalpha, row.text or ""))
         assert (row.lang_pred != "und") == has_letter == (row.score > 0)

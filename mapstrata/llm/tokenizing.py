@@ -1,4 +1,4 @@
-"""Turn batches of texts into token ids with a file of the `tokenizers` library."""
+"""Find tokenizer files, and turn batches of texts into token ids with one of the `tokenizers` library."""
 
 import os
 import string
@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from mapstrata.llm.arrays import binary_array, bounds_of, byte_lengths, ranges, text_slices, utf8_bytes
+from mapstrata.llm.arrays import binary_array, bounds_of, byte_lengths, list_array, ranges, text_slices, utf8_bytes
 
 _LATIN_LETTERS = "^[A-Za-zÀ-ÖØ-öø-ÿ]+$"
 _WORDS_PER_CALL = 256
@@ -60,21 +60,28 @@ class Encoded:
 class Encoder:
     """Gives the ids that the tokenizer gives without adding special tokens.
 
-    Some tokenizers fold case, drop white space, and never let a token run from a letter into punctuation. For those,
-    only each distinct word of a batch is tokenized, which is several times faster. A trial on every Latin-1 character
-    in every such position tells whether a tokenizer is of that kind; any other gets whole texts.
+    Some tokenizers fold case, drop white space, and mark the last token of each run of letters. For those, only each
+    distinct word of a batch is tokenized, which is several times faster. A trial on every Latin-1 character, in every
+    kind of position, tells whether a tokenizer is of that kind; any other gets whole texts.
     """
 
     def __init__(self, definition: str) -> None:
         self._definition = definition
-        characters = [chr(code) for code in range(1, 256)]
-        trials = pa.array([f"{c} The{c}\t{c}and\n\nA{c}b, x{c}{c} it's{c}. 12{c} ΟΔΟΣ{c}" for c in characters])
-        by_word, by_text = self._by_word(Vocabulary(trials)), self._by_text(trials)
-        self.is_word_by_word = np.array_equal(by_word.ids_of(slice(0, len(trials))), by_text.ids)
+        tokenizer = self._tokenizer()
+        mark = getattr(tokenizer.model, "end_of_word_suffix", None)
+        self._ends_word = np.zeros(tokenizer.get_vocab_size(), bool)
+        self._ends_word[[n for token, n in tokenizer.get_vocab().items() if mark and token.endswith(mark)]] = True
+        self.is_word_by_word = self._ends_word.any() and self._passes_trial()
 
     def encode(self, texts: pa.Array, vocabulary: Vocabulary) -> Encoded:
         return self._by_word(vocabulary) if self.is_word_by_word else self._by_text(texts)
 
+    def _passes_trial(self) -> bool:
+        characters = map(chr, range(1, 256))
+        trials = pa.array([f"{c} The{c}\t{c}and\n\nA{c}b, x{c}{c} it's{c}. 12{c} ΟΔΟΣ{c}" for c in characters])
+        by_word, by_text = self._by_word(Vocabulary(trials)), self._by_text(trials)
+        return np.array_equal(by_word.ids_of(slice(0, len(trials))), by_text.ids)
+
     def _tokenizer(self) -> Tokenizer:
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
@@ -100,15 +107,26 @@ class Encoder:
 
         tokenizer = self._tokenizer()
         rest_ids, rest_lengths = _encode_words(tokenizer, rests.dictionary)
-        # The stems are in normal form already, and normalising takes the tokenizer half of its time.
-        tokenizer.normalizer = None
-        stem_ids, stem_lengths = _encode_words(tokenizer, stems.dictionary)
+        stem_ids, stem_lengths = self._encode_stems(tokenizer, stems.dictionary)
 
         lengths = np.concatenate([stem_lengths, rest_lengths])
         parts = np.column_stack([stems.indices.to_numpy(), rests.indices.to_numpy() + len(stem_lengths)]).ravel()
         ids = np.concatenate([stem_ids, rest_ids])[ranges(bounds_of(lengths)[parts], lengths[parts])]
         return Encoded(vocabulary.indices, vocabulary.bounds, ids, bounds_of(lengths[parts])[::2].astype(np.int32))
 
+    def _encode_stems(self, tokenizer: Tokenizer, stems: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Like `_encode_words`, but without normalising or tracking offsets, which take most of a tokenizer's time."""
+        tokenizer.normalizer, ids = None, []
+        for first in range(0, len(stems), _WORDS_PER_CALL):
+            some = stems[first : first + _WORDS_PER_CALL]
+            line = pc.binary_join(list_array(some, [0, len(some)]), " ").to_pylist()
+            ids.append(np.array(tokenizer.encode_batch_fast(line, add_special_tokens=False)[0].ids, np.uint32))
+        ids = np.concatenate(ids)
+        is_stem, lengths = byte_lengths(stems) > 0, np.zeros(len(stems), np.int64)
+        stem_of_id = np.cumsum(self._ends_word[ids]) - self._ends_word[ids]
+        lengths[is_stem] = np.bincount(stem_of_id, minlength=is_stem.sum())[: is_stem.sum()]
+        return ids, lengths
+
 
 def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all words, one word after another, and how many each word has."""

@@ -3,10 +3,14 @@
 The tree of the corpus is never built whole. Prefixes are counted and lengthened until the suffixes below each fit in
 memory (Mansour, Allam, Skiadopoulos and Kalnis, "ERA", 2011). Tasks then build the subtrees, and read the repeats off
 their deep internal nodes. Hashes only decide where a suffix goes; the trees compare the words themselves.
+
+A passage that a large share of all documents have is too much for one task at any length of prefix. Its subtree is
+built in parts. Each part settles the repeats within it, and what is left is compared between parts by digest.
 """
 
 from collections.abc import Iterator
 from functools import partial
+from hashlib import blake2b
 from itertools import accumulate
 
 import numpy as np
@@ -25,9 +29,8 @@ from mapstrata.operators.ordering import distinct_on
 
 # The hash only tells apart rows that share an id.
 _ROW = ("doc_id", "text_hash")
-_SUFFIX = "prefix, first, n_windows, lead"
 _SAMPLED = "n_words bigint, anchors array<struct<path: bigint, first: int, n_windows: int, lead: int>>"
-_SPANS = "doc_id bigint, text_hash bigint, start bigint, end bigint"
+_SPANS = "doc_id bigint, text_hash bigint, start bigint, end bigint, digest binary"
 _CUT = "text string, n_words bigint, n_removed bigint, removed array<struct<start: bigint, end: bigint>>"
 
 
@@ -36,7 +39,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, max_suffixes: in
 
     Windows are judged on the input, not on what is left. A passage goes with the white space after it; all else stays
     as written. `n_words`, `n_removed` and `removed`, the longest such passages as word offsets, are added or replaced.
-    No subtree has more than `max_suffixes` leaves, which doesn't change the result.
+    A subtree has about `max_suffixes` leaves at most, which doesn't change the result.
 
     A null text stays null and has no words. Repeats within one id are left alone, so repeated rows all get the same
     result. A row with a null id neither loses words nor makes others lose any. All rows and other columns stay.
@@ -53,15 +56,11 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, max_suffixes: in
     sampled = pinned(sampled.where(f"n_words >= {window}"))
 
     # Only the first of equal texts enters the tree. Every window of the others repeats it.
-    copies = _later_ones(sampled.select(*_ROW, "digest", *named(start="0L", end="n_words")))
     suffixes = distinct_on(sampled, ["digest"], ["doc_id"]).selectExpr(*_ROW, "inline(anchors)")
-    prefixes, is_crowded = _partition_by_prefix(suffixes, max_suffixes)
-    chosen = pinned(_per_row(look_up(suffixes, prefixes, "path"), chosen=f"collect_list(struct({_SUFFIX}))"))
-
-    subtrees = _with_texts(chosen, "IS NOT NULL", keyed, window).repartition(partitions_for(docs), "prefix")
-    repeats = subtrees.sortWithinPartitions("prefix").mapInArrow(partial(_read_subtrees, window=window), _SPANS)
-    crowded = [_repeats_at_full_depth(_with_texts(chosen, "IS NULL", keyed, window), window)] if is_crowded else []
-    spans = _per_row(union_all([copies, repeats, *crowded]), spans="collect_set(struct(start, end))")
+    suffixes = _with_texts(look_up(suffixes, _prefixes(suffixes, max_suffixes), "path"), keyed, window)
+    subtrees = suffixes.repartition(partitions_for(docs), "subtree").sortWithinPartitions("subtree")
+    found = subtrees.mapInArrow(partial(_read_subtrees, window=window), _SPANS)
+    spans = _per_row(_repeats_among(found).unionByName(_later_copies(sampled)), spans="collect_set(struct(start, end))")
 
     cut = with_batch_column(keyed.join(spans, "key", "left"), "cut", _cut_batch, _CUT, "text", "spans")
     counts = {name: f"cut.{name}" for name in ("n_words", "n_removed", "removed")}
@@ -69,45 +68,47 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, max_suffixes: in
     return unboxed(cut, doc_id=doc_id, text="coalesce(cut.text, text)", **counts)
 
 
-def _partition_by_prefix(suffixes: DataFrame, max_suffixes: int) -> tuple[DataFrame, bool]:
+def _prefixes(suffixes: DataFrame, max_suffixes: int) -> DataFrame:
     """For each `path` that two documents share, its shortest `prefix` with few enough suffixes below it.
 
-    No other path can lead to a node that is both deep and shared. A path that is too crowded even by itself gets a
-    null prefix, and the flag says whether there is one.
+    No other path can lead to a node that is both deep and shared. `n_parts` is 1 unless even the whole path has too
+    many suffixes.
     """
     paths = suffixes.groupBy("path").agg(*named(n="count(*)", is_shared="min(doc_id) < max(doc_id)"))
     pending, settled = pinned(paths.where("is_shared").select("path", "n")), []
     for n_bits in accumulate(PATH_BITS):
-        prefixed = with_columns(pending, prefix=f"path & {-(2 ** (64 - n_bits))}L")
-        counted = pinned(look_up(prefixed, prefixed.groupBy("prefix").agg(*named(n_below="sum(n)")), "prefix"))
-        settled.append(counted.where(f"n_below <= {max_suffixes}").select("path", "prefix"))
-        pending = counted.where(f"n_below > {max_suffixes}").select("path", "n")
+        prefixed = pending.selectExpr("path", "n", f"path & {-(2 ** (64 - n_bits))}L AS prefix")
+        sizes = prefixed.groupBy("prefix").agg(*named(n_parts=f"ceil(sum(n) / {max_suffixes})"))
+        counted = pinned(look_up(prefixed, sizes, "prefix"))
+        settled.append(counted.where("n_parts = 1"))
+        pending = counted.where("n_parts > 1")
         if not pending.count():
-            return union_all(settled), False
-    return union_all([*settled, pending.select("path")]), True
+            break
+    return union_all([*settled, pending]).drop("n")
 
 
-def _with_texts(chosen: DataFrame, prefix_test: str, keyed: DataFrame, window: int) -> DataFrame:
-    """One row per chosen suffix whose prefix passes the test, with the `text` of the windows that picked it."""
-    chosen = with_columns(chosen, chosen=f"filter(chosen, _own -> _own.prefix {prefix_test})").where("size(chosen) > 0")
+def _with_texts(suffixes: DataFrame, keyed: DataFrame, window: int) -> DataFrame:
+    """Give each suffix its `subtree`, whether that `is_part` of a larger one, and the `text` of its windows."""
+    subtree = "prefix ^ pmod(xxhash64(doc_id, first), n_parts) AS subtree, n_parts > 1 AS is_part"
+    chosen = _per_row(suffixes, chosen=f"collect_list(struct({subtree}, first, n_windows, lead))")
     text = f"array_join(slice(_words, _own.first + 1, _own.n_windows + {window - 1}), ' ')"
     texts = let("_words", words_of("text"), f"transform(chosen, _own -> struct(_own AS suffix, {text} AS text))")
     fetched = keyed.select("key", "text").join(chosen, "key").dropDuplicates(["key"])
     return fetched.selectExpr("key", f"inline({texts})").select("key.*", "suffix.*", "text")
 
 
-def _repeats_at_full_depth(suffixes: DataFrame, window: int) -> DataFrame:
-    """Below a crowded path, the prefix grows to the whole window. Each subtree is then one node: an aggregate."""
-    digest = digest_of(f"array_join(slice(_words, _nth + 1, {window}), ' ')")
-    digests = let("_words", words_of("text"), f"transform(sequence(0, n_windows - 1), _nth -> {digest})")
-    windows = suffixes.selectExpr(*_ROW, "first", f"posexplode({digests}) AS (nth, digest)")
-    return _later_ones(windows.select(*_ROW, "digest", *named(start="first + nth", end=f"first + nth + {window}")))
+def _repeats_among(spans: DataFrame) -> DataFrame:
+    """The spans without a `digest`, which are known to repeat, and those whose digest a smaller `doc_id` has too."""
+    # A digest comes from one document per part at most. Spans without one are spread by their id.
+    earliest = "min(doc_id) OVER (PARTITION BY digest, IF(digest IS NULL, doc_id, 0))"
+    return with_columns(spans, earliest=earliest).where("digest IS NULL OR doc_id > earliest")
 
 
-def _later_ones(spans: DataFrame) -> DataFrame:
-    """The spans whose `digest` also occurs with a smaller `doc_id`."""
-    earliest = spans.groupBy("digest").agg(*named(earliest="min(doc_id)"))
-    return look_up(spans, earliest, "digest").where("doc_id > earliest").select(*_ROW, "start", "end")
+def _later_copies(sampled: DataFrame) -> DataFrame:
+    """A span over the whole of each text that a smaller `doc_id` has too."""
+    earliest = sampled.groupBy("digest").agg(*named(earliest="min(doc_id)"))
+    whole_texts = sampled.select(*_ROW, "digest", *named(start="0L", end="n_words"))
+    return look_up(whole_texts, earliest, "digest").where("doc_id > earliest")
 
 
 def _key(doc_id: str, text_hash: str) -> str:
@@ -124,10 +125,26 @@ def _sampled(words: Words, window: int) -> pa.Array:
 
 
 def _read_subtrees(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """Small subtrees are built several at a time, as one forest."""
-    for suffixes in whole_groups(batches, "prefix"):
-        rows, starts, ends = repeated_windows(suffixes, window)
-        yield pa.record_batch({**{name: suffixes[name].take(rows) for name in _ROW}, "start": starts, "end": ends})
+    """The runs of repeated windows, and with a digest each other window of a part. Small subtrees form one forest."""
+    for suffixes in whole_groups(batches, "subtree"):
+        words = Words(suffixes["text"])
+        is_repeat = repeated_windows(suffixes, words, window)
+        rows, edges = np.nonzero(np.diff(is_repeat, axis=1, prepend=False))
+        yield _spans(suffixes, rows[::2], edges[::2], edges[1::2] - 1 + window, [None] * (len(rows) // 2))
+
+        n_open = suffixes["n_windows"].to_numpy() * np.asarray(suffixes["is_part"])
+        rows, nth = np.nonzero(~is_repeat & (np.arange(is_repeat.shape[1]) < n_open[:, None]))
+        limits = zip(words.starts[words.bounds[rows] + nth], words.ends[words.bounds[rows] + nth + window - 1])
+        digests = [blake2b(words.data[start:end], digest_size=16).digest() for start, end in limits]
+        yield _spans(suffixes, rows, nth, nth + window, digests)
+
+
+def _spans(
+    suffixes: pa.RecordBatch, rows: np.ndarray, starts: np.ndarray, ends: np.ndarray, digests: list[bytes | None]
+) -> pa.RecordBatch:
+    first, owners = suffixes["first"].to_numpy()[rows], {name: suffixes[name].take(rows) for name in _ROW}
+    places = {"start": first + starts, "end": first + ends, "digest": pa.array(digests, pa.binary())}
+    return pa.record_batch(owners | places)
 
 
 def _cut_batch(texts: pa.Array, spans: pa.Array) -> pa.Array:

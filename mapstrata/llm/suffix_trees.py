@@ -61,15 +61,14 @@ class SuffixTree:
         return np.concatenate([[0], np.cumsum(self._parting_depths < depth)])[self._places]
 
 
-def repeated_windows(suffixes: pa.RecordBatch, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of windows that a smaller `doc_id` also has: the suffix's row, and where the run's words start and end.
+def repeated_windows(suffixes: pa.RecordBatch, words: Words, window: int) -> np.ndarray:
+    """By suffix and window of it, whether a smaller `doc_id` has that window too. Each row ends in false.
 
-    Each row holds an anchor and the `text` of its windows. A window with `n` words before its anchor equals another
+    The `words` of a suffix are those of all its windows. A window with `n` words before its anchor equals another
     just if the two suffixes hang below one node of depth `window - n`, and their repeat extends `n` words to the left.
     The tree of the reversed texts shows the latter. A label that runs on beyond its text is never read that far.
     """
-    words = Words(suffixes["text"])
-    doc_id, first, n_windows, lead = (suffixes[name].to_numpy() for name in ("doc_id", "first", "n_windows", "lead"))
+    doc_id, n_windows, lead = (suffixes[name].to_numpy() for name in ("doc_id", "n_windows", "lead"))
     symbols, starts, max_lead = words.numbers(), words.bounds[:-1] + lead, int(lead.max())
     onward, backward = SuffixTree(symbols, starts, window), SuffixTree(symbols[::-1], len(symbols) - starts, max_lead)
 
@@ -81,8 +80,7 @@ def repeated_windows(suffixes: pa.RecordBatch, window: int) -> tuple[np.ndarray,
         earliest = np.full(len(rows), np.iinfo(np.int64).max)
         np.minimum.at(earliest, repeat, doc_id[rows])
         is_repeat[rows, lead[rows] - n_before] = doc_id[rows] > earliest[repeat]
-    rows, edges = np.nonzero(np.diff(is_repeat, axis=1, prepend=False))
-    return rows[::2], first[rows[::2]] + edges[::2], first[rows[::2]] + edges[1::2] - 1 + window
+    return is_repeat
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:

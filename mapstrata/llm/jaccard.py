@@ -5,8 +5,8 @@
    The pairs that survive connect the texts into *families*.
 3. Only the texts of families are fetched. Within a family, the pairs that survive pruning are verified exactly.
 
-A large bucket or family is cut into blocks, and each pair of blocks is a *tile* of bounded size for some task. A task
-returns no more than one row per text: its number of links, and one edge that keeps the linked texts connected.
+Buckets and families are compared in tiles of bounded size. A tile returns no more than one row per text: its number
+of links, and one edge that keeps the linked texts connected.
 """
 
 from collections.abc import Iterator
@@ -17,32 +17,28 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from mapstrata.frames import named, pinned, with_batch_column, with_columns
-from mapstrata.llm.arrays import each_group, owners_of, ranges, run_bounds, slices_by_weight, whole_groups
-from mapstrata.llm.corpus import TEXT, boxed, digest_of, partitions_for, spread, unboxed
+from mapstrata.llm.arrays import each_group, whole_groups
+from mapstrata.llm.corpus import TEXT, boxed, digest_of, spread, unboxed
 from mapstrata.llm.similarity import BYTES_PER_HASH, N_HASHES, Pruner, ShingleSets, Similarity
+from mapstrata.llm.tiles import Tiling, pairs_in
 from mapstrata.operators.components import connected_components, merged_roots
 from mapstrata.operators.joins import look_up
 
 _ROW_KEY = f"struct(doc_id AS doc_id, {digest_of(TEXT)} AS digest)"
-_PAIRS_AT_ONCE = 2**14
 
 
 class JaccardJoin:
     """The links between documents (`doc_id`, `text`). Making one runs the Spark jobs that find them.
 
     Documents are linked if their texts are equal or meet the `similarity`; a *class* is all that links connect.
-    Blocks hold about `block_texts` texts or `block_bytes` of text at most, which doesn't change the result.
+    The `tiling` sets the size of tasks, and doesn't change the result.
 
     A null text is empty. A text shorter than a shingle is one shingle, and one without words is linked only to its
     exact copies. Each repeated row counts as a document, a null id sorts last, and no rows give no rows.
     """
 
-    def __init__(
-        self, docs: DataFrame, similarity: Similarity = Similarity(), block_texts: int = 1024, block_bytes: int = 2**21
-    ) -> None:
-        self._docs, self._similarity = docs, similarity
-        self._n_blocks = f"ceil(greatest(count(*) / {block_texts}, least(sum(n_bytes) / {block_bytes}, count(*))))"
-
+    def __init__(self, docs: DataFrame, similarity: Similarity = Similarity(), tiling: Tiling = Tiling()) -> None:
+        self._docs, self._similarity, self._tiling = docs, similarity, tiling
         rows = spread(docs).select("doc_id", *named(digest=digest_of(TEXT), n_bytes=f"octet_length({TEXT})"), "text")
         self._rows = pinned(with_batch_column(rows, "signature", similarity.signatures, "binary", "text").drop("text"))
         summary = named(doc_id="min(doc_id)", n_copies="count(*)", n_bytes="max(n_bytes)", signature="max(signature)")
@@ -75,53 +71,29 @@ class JaccardJoin:
         return unboxed(kept.groupBy("key").agg(*named(row="min_by(row, xxhash64(string(row)))")))
 
     def _families(self, texts: DataFrame) -> DataFrame:
-        """The `family` of each `node` that has a candidate which survives pruning."""
+        """The family, as `group`, of each `node` that has a candidate which survives pruning."""
         width, n_bands = BYTES_PER_HASH * self._similarity.band_size, N_HASHES // self._similarity.band_size
         signed = texts.where("signature IS NOT NULL").select("node", "signature")
         bands = signed.selectExpr("*", f"explode(sequence(0, {n_bands - 1})) AS band")
         bucket = f"xxhash64(band, substring(signature, band * {width} + 1, {width}))"
-        members = self._with_blocks(bands.select("node", *named(group=bucket, n_bytes="0")))
+        members = self._tiling.in_company(bands.select("node", *named(group=bucket, n_bytes="0")))
         # A text is usually in many buckets, so its signature is fetched once for all of them.
-        buckets = members.groupBy("node").agg(*named(buckets="collect_list(struct(group, n_blocks))"))
-        tiles = _tiles(buckets.join(signed, "node").selectExpr("node", "signature", "inline(buckets)"))
+        buckets = members.groupBy("node").agg(*named(buckets="collect_list(struct(group, is_large))"))
+        members = buckets.join(signed, "node").selectExpr("node", "signature", "inline(buckets)", "0 AS n_bytes")
+        tiles, cores = self._tiling.tiles_and_cores(members, "signature", self._similarity.may_link)
         edges = tiles.mapInArrow(partial(_connect_candidates, similarity=self._similarity), "a bigint, b bigint")
-        return connected_components(edges.distinct()).selectExpr("node", "component AS group")
+        components = connected_components(edges.union(cores.select("hub", "node")).distinct())
+        return components.selectExpr("node", "component AS group")
 
     def _verified(self, members: DataFrame) -> DataFrame:
-        """Per tile and linked text `a`: how many documents it is linked to there, and a text `b` of its class."""
-        members = with_columns(self._with_blocks(pinned(members)), key="struct(doc_id, digest)")
+        """Per tile or core and text `a`: how many documents it is linked to there, and a text `b` of its class."""
+        members = with_columns(self._tiling.in_company(pinned(members)), key="struct(doc_id, digest)")
         fetched = self._docs.select(*named(key=_ROW_KEY), "text").join(members, "key").dropDuplicates(["key"])
-        tiles = _tiles(fetched.select("group", "n_blocks", "node", "n_copies", "signature", "text"))
-        return tiles.mapInArrow(partial(_verify, similarity=self._similarity), "a bigint, b bigint, n_linked bigint")
-
-    def _with_blocks(self, members: DataFrame) -> DataFrame:
-        """The members of each `group` that has more than one, with the number of blocks to cut it into."""
-        groups = members.groupBy("group").agg(*named(n_members="count(*)", n_blocks=f"int({self._n_blocks})"))
-        return look_up(members, groups.where("n_members > 1").drop("n_members"), "group")
-
-
-def _tiles(members: DataFrame) -> DataFrame:
-    """Copy each member to every tile of its block, and sort the rows by `tile` and `side`."""
-    blocks = with_columns(members, block="pmod(xxhash64(signature, node), n_blocks)")
-    copies = with_columns(
-        blocks.selectExpr("*", "explode(sequence(0, n_blocks - 1)) AS other"),
-        tile="xxhash64(group, least(block, other), greatest(block, other))",
-        side="int(block > other)",
-        is_diagonal="block = other",
-    )
-    copies = copies.drop("group", "n_blocks", "block", "other").repartition(partitions_for(members), "tile")
-    return copies.sortWithinPartitions("tile", "side", "node")
-
-
-def _pairs(tiles: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Row numbers, some at a time: any two in a tile of one block, and one from each side in a tile of two."""
-    bounds, side = run_bounds(tiles["tile"].to_numpy()), tiles["side"].to_numpy()
-    tile, rows = owners_of(bounds), np.arange(len(tiles))
-    n_across = np.add.reduceat(side, bounds[:-1])[tile] * (1 - side)
-    ends = bounds[1:][tile]
-    n_partners = np.where(np.asarray(tiles["is_diagonal"]), ends - rows - 1, n_across)
-    for part in slices_by_weight(n_partners, _PAIRS_AT_ONCE):
-        yield np.repeat(rows[part], n_partners[part]), ranges(ends[part] - n_partners[part], n_partners[part])
+        fetched = fetched.drop("key", "doc_id", "digest")
+        tiles, cores = self._tiling.tiles_and_cores(fetched, "text", self._similarity.within_half_reach)
+        links = tiles.mapInArrow(partial(_verify, similarity=self._similarity), "a bigint, b bigint, n_linked bigint")
+        cores = look_up(cores, cores.groupBy("hub").agg(*named(n_in_core="sum(n_copies)")), "hub")
+        return links.union(cores.selectExpr("node", "hub", "n_in_core - n_copies"))
 
 
 def _connect_candidates(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
@@ -129,7 +101,7 @@ def _connect_candidates(batches: Iterator[pa.RecordBatch], similarity: Similarit
     for tiles in whole_groups(batches, "tile"):
         nodes, first_rows, node_of_row = np.unique(tiles["node"], return_index=True, return_inverse=True)
         pruner, root = Pruner(tiles["signature"].take(first_rows), least_agreements), np.arange(len(nodes))
-        for left, right in _pairs(tiles):
+        for left, right in pairs_in(tiles):
             a, b = node_of_row[left], node_of_row[right]
             apart = root[a] != root[b]
             root = merged_roots(root, *pruner.survivors(a[apart], b[apart]))
@@ -148,7 +120,7 @@ def _verify_tile(tile: pa.RecordBatch, similarity: Similarity, least_agreements:
     pruner, sets = Pruner(tile["signature"], least_agreements), ShingleSets(tile["text"], similarity.n_words)
     nodes, n_copies = tile["node"].to_numpy(), tile["n_copies"].to_numpy()
     root, n_linked = np.arange(len(tile)), np.zeros(len(tile), np.int64)
-    for pairs in _pairs(tile):
+    for pairs in pairs_in(tile):
         a, b = pruner.survivors(*pairs)
         is_link = sets.jaccard(a, b) >= similarity.threshold
         a, b = a[is_link], b[is_link]

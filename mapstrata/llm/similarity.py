@@ -12,7 +12,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from mapstrata.llm.arrays import binary_array, owners_of, run_bounds, scrambled, text_slices, utf8_bytes
+from mapstrata.llm.arrays import (
+    binary_array,
+    byte_lengths,
+    owners_of,
+    run_bounds,
+    scrambled,
+    slices_by_weight,
+    text_slices,
+    utf8_bytes,
+)
 from mapstrata.llm.words import Words
 
 N_HASHES = 128
@@ -71,6 +80,24 @@ class Similarity:
         signatures = binary_array(least.T.astype("<u2").ravel(), N_HASHES * np.arange(len(texts) + 1))
         return pc.if_else(has_words, signatures, None)
 
+    def may_link(self, left: pa.Array, right: pa.Array) -> pa.Array:
+        """Whether each pair of signatures survives pruning."""
+        pruner, rows = Pruner(pa.concat_arrays([left, right]), self.least_agreements()), np.arange(len(left))
+        survivors, _ = pruner.survivors(rows, rows + len(left))
+        return pa.array(np.isin(rows, survivors))
+
+    def within_half_reach(self, left: pa.Array, right: pa.Array) -> pa.Array:
+        """Whether each pair of texts is less than half as far apart as linked texts may be.
+
+        The Jaccard distance obeys the triangle inequality, so all texts that are this close to one text are linked.
+        """
+        similarities = np.zeros(len(left))
+        for part in slices_by_weight(byte_lengths(left) + byte_lengths(right), 2**18):
+            sets = ShingleSets(pa.concat_arrays([left[part], right[part]]), self.n_words)
+            rows = np.arange(part.stop - part.start)
+            similarities[part] = sets.jaccard(rows, rows + len(rows))
+        return pa.array(similarities > (1 + self.threshold) / 2)
+
     def _miss_rate(self, band_size: int) -> float:
         return (1 - self.threshold**band_size) ** (N_HASHES // band_size)
 

@@ -9,6 +9,7 @@ import pytest
 from mapstrata.llm.jaccard import JaccardJoin
 from mapstrata.llm.queries import near_duplicate_classes
 from mapstrata.llm.similarity import Pruner, Similarity
+from mapstrata.llm.tiles import Tiling
 from tests.compare import assert_rows, rows_of
 from tests.llm.corpora import ODD_ROWS, documents, edited, prose, sample_rows, words_in
 
@@ -41,7 +42,16 @@ def test_large_groups_around_the_threshold_in_small_tiles(spark):
     rows = list(enumerate(near + chain + with_passage + at_threshold))
     expected = all_pairs_classes(rows)
     assert [n_links for _, _, n_links, _ in expected[-3:]] == [1, 1, 0]
-    assert_rows(JaccardJoin(documents(spark, rows), block_texts=16, block_bytes=9000).classes(), expected)
+    assert_rows(JaccardJoin(documents(spark, rows), tiling=Tiling(16, 9000)).classes(), expected)
+
+
+def test_close_copies_meet_the_few_distant_members_of_their_group_but_not_each_other(spark):
+    page = prose(1, 200)
+    texts = [f"{page} visit{n}" for n in range(3000)] + [edited(page, 4, n) for n in range(5)]
+    members = documents(spark, enumerate(texts)).selectExpr("0 AS group", "doc_id AS node", "text", "0 AS n_bytes")
+    tiling = Tiling(block_members=100)
+    tiles, cores = tiling.tiles_and_cores(tiling.in_company(members), "text", Similarity().within_half_reach)
+    assert (cores.count(), tiles.count()) == (3000, 3000 + 5 * (30 + 1))
 
 
 def test_the_posterior_is_the_tail_of_a_beta_distribution():

@@ -5,28 +5,23 @@ token intervals of its ancestors, so that a model sees every conversation as if
 """
 
 import os
-import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
-from typing import Any, NamedTuple
-from urllib.parse import quote, unquote
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
-from tokenizers import Tokenizer
 
-from mapstrata.frames import named, with_columns
+from mapstrata.frames import named, pinned, with_columns
+from mapstrata.llm.chat_template import ChatTemplate, Turn, split_turns, unescape
 from mapstrata.llm.corpus import TEXT, partitions_for, ranked
 from mapstrata.llm.tokenizing import read_tokenizer
 
-TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
-
-_TURN = re.compile(f"{re.escape(TURN_START)}(.*?)\n(.*?){re.escape(TURN_END)}\n", re.DOTALL)
 _TOKENS_PER_BATCH = 2**19
 
 _INTERVAL = {"start": pa.int32(), "end": pa.int32()}
@@ -52,15 +47,6 @@ _CONVERSATIONS = pa.schema(
 )
 
 
-def escape(text: str) -> str:
-    r"""Defuse every control string: `<|` becomes `<\|`, and what already looks like that gets one more backslash."""
-    return re.sub(r"<(\\*)\|", r"<\\\1|", text)
-
-
-def unescape(text: str) -> str:
-    return re.sub(r"<\\(\\*)\|", r"<\1|", text)
-
-
 def prefix_trees(
     turns: DataFrame,
     tokenizer: str | os.PathLike,
@@ -68,7 +54,7 @@ def prefix_trees(
     max_conversations: int = 64,
     learn_to_stop: bool = False,
 ) -> DataFrame:
-    """One row per tree, from rows of `conv_id`, `turn`, `role` and `text`. The tokenizer must be lossless.
+    """One row per tree, from rows of `conv_id`, `turn`, `role` and `text`. The tokenizer is a tiktoken file.
 
     `input_ids`, `position_ids` and `loss_mask` have one entry per token. The mask covers what the assistant says
     and, with `learn_to_stop`, the marker after it. Each of the `nodes` is a turn: a token attends to the earlier
@@ -83,16 +69,18 @@ def prefix_trees(
     """
     if max_tokens < 1 or max_conversations < 1:
         raise ValueError("max_tokens and max_conversations must be positive")
-    row = f"struct(turn IS NULL AS is_last, turn AS turn, struct(coalesce(role, '') AS role, {TEXT} AS text) AS said)"
-    in_order = named(turns=f"sort_array(collect_list({row})).said")
-    conversations = turns.groupBy(*named(conv_id="bigint(conv_id)")).agg(*in_order)
-    conversations = with_columns(conversations, root="xxhash64(turns[0])")
-    conversations = ranked(conversations, ["root"], ["turns", "conv_id"], "nth")
-    blocks = with_columns(conversations, block=f"concat(lower(hex(root)), '-', nth DIV {max_conversations})")
-    blocks = blocks.repartition(partitions_for(turns), "block").sortWithinPartitions("block", "nth")
-    definition = read_tokenizer(tokenizer)
-    grow = partial(_grow_trees, definition=definition, max_tokens=max_tokens, learn_to_stop=learn_to_stop)
-    return blocks.select("block", "conv_id", "turns").mapInArrow(grow, from_arrow_schema(_TREES))
+    said = named(key="struct(bigint(conv_id) AS conv_id)", turn="turn", role="coalesce(role, '')", text=TEXT)
+    turns = with_columns(turns.select(said), is_last="turn IS NULL")
+    # Conversations are sorted by the hashes of their turns, so their texts needn't take part.
+    path = named(path="sort_array(collect_list(struct(is_last, turn, xxhash64(role, text) AS step))).step")
+    paths = pinned(with_columns(turns.groupBy("key").agg(*path), root="path[0]"))
+    block = f"concat(lower(hex(root)), '-', nth DIV {max_conversations}) AS block"
+    blocks = ranked(paths, ["root"], ["path", "key"], "nth").selectExpr("key", "nth", block)
+
+    rows = turns.join(blocks, "key").repartition(partitions_for(turns), "block")
+    rows = rows.sortWithinPartitions("block", "nth", "is_last", "turn", "role", "text")
+    grow = partial(_grow_trees, ranks=read_tokenizer(tokenizer), max_tokens=max_tokens, learn_to_stop=learn_to_stop)
+    return rows.select("block", "key.conv_id", "role", "text").mapInArrow(grow, from_arrow_schema(_TREES))
 
 
 def read_conversations(trees: DataFrame, tokenizer: str | os.PathLike) -> DataFrame:
@@ -100,27 +88,21 @@ def read_conversations(trees: DataFrame, tokenizer: str | os.PathLike) -> DataFr
 
     Everything is decoded from the tokens that its last turn may attend to, and unescaped.
     """
-    read = partial(_read_trees, definition=read_tokenizer(tokenizer))
+    read = partial(_read_trees, ranks=read_tokenizer(tokenizer))
     return trees.drop("position_ids").mapInArrow(read, from_arrow_schema(_CONVERSATIONS))
 
 
-class _Turn(NamedTuple):
-    said: dict[str, str]
-    ids: np.ndarray
-    loss_mask: np.ndarray
-
-
 @dataclass
 class _Tree:
     """A tree that grows by conversations in sorted order, which is depth-first order. `path` leads to the latest."""
 
-    turns: list[_Turn] = field(default_factory=list)
+    turns: list[Turn] = field(default_factory=list)
     nodes: list[dict[str, Any]] = field(default_factory=list)
     conversations: list[tuple[int | None, int]] = field(default_factory=list)
     path: list[int] = field(default_factory=list)
     n_tokens: int = 0
 
-    def shared_turns(self, conversation: list[dict[str, str]]) -> list[_Turn]:
+    def shared_turns(self, conversation: list[tuple[str, str]]) -> list[Turn]:
         shared = []
         for node, said in zip(self.path, conversation):
             if self.turns[node].said != said:
@@ -128,7 +110,7 @@ class _Tree:
             shared.append(self.turns[node])
         return shared
 
-    def add(self, conv_id: int | None, n_shared: int, new_turns: list[_Turn]) -> None:
+    def add(self, conv_id: int | None, n_shared: int, new_turns: list[Turn]) -> None:
         del self.path[n_shared:]
         for turn in new_turns:
             parent, start = self.path[-1] if self.path else None, self.n_tokens
@@ -162,46 +144,30 @@ def _visible_from(node: dict[str, Any]) -> list[dict[str, int]]:
     return [*earlier, {"start": start, "end": node["end"]}]
 
 
-def _with_markers(definition: str) -> Tokenizer:
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    tokenizer.add_special_tokens([TURN_START, TURN_END])
-    return tokenizer
-
-
-def _encode_turn(tokenizer: Tokenizer, said: dict[str, str], learn_to_stop: bool) -> _Turn:
-    """The three parts are tokenized apart, so that no token straddles an edge of the loss mask."""
-    parts = f"{TURN_START}{quote(said['role'], safe=' ')}\n", escape(said["text"]), f"{TURN_END}\n"
-    head, body, foot = (tokenizer.encode(part, add_special_tokens=False).ids for part in parts)
-    loss_mask = np.zeros(len(head) + len(body) + len(foot), bool)
-    loss_mask[len(head) : len(head) + len(body) + learn_to_stop] = said["role"] == "assistant"
-    return _Turn(said, np.array(head + body + foot, np.int32), loss_mask)
-
-
 def _grow_trees(
-    batches: Iterator[pa.RecordBatch], definition: str, max_tokens: int, learn_to_stop: bool
+    batches: Iterator[pa.RecordBatch], ranks: str, max_tokens: int, learn_to_stop: bool
 ) -> Iterator[pa.RecordBatch]:
+    template = ChatTemplate(ranks)
+    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+
     def trees() -> Iterator[tuple[dict[str, Any], int]]:
-        rows = (row.as_py() for batch in batches for row in batch.to_struct_array())
-        for block, conversations in groupby(rows, itemgetter("block")):
+        for block, in_block in groupby(rows, itemgetter(0)):
             tree, n_finished = _Tree(), 0
-            for conversation in conversations:
-                shared = tree.shared_turns(conversation["turns"])
-                new = [_encode_turn(tokenizer, said, learn_to_stop) for said in conversation["turns"][len(shared) :]]
+            for conv_id, own in groupby(in_block, itemgetter(1)):
+                conversation = [(role, text) for _, _, role, text in own]
+                shared = tree.shared_turns(conversation)
+                new = [template.encode(*said, learn_to_stop) for said in conversation[len(shared) :]]
                 if tree.nodes and new and tree.n_tokens + sum(len(turn.ids) for turn in new) > max_tokens:
                     yield tree.as_row(f"{block}-{n_finished}"), tree.n_tokens
                     tree, n_finished, shared, new = _Tree(), n_finished + 1, [], shared + new
-                tree.add(conversation["conv_id"], len(shared), new)
+                tree.add(conv_id, len(shared), new)
             yield tree.as_row(f"{block}-{n_finished}"), tree.n_tokens
 
-    tokenizer = _with_markers(definition)
     return _batched(trees(), _TREES)
 
 
-def _read_trees(batches: Iterator[pa.RecordBatch], definition: str) -> Iterator[pa.RecordBatch]:
-    def decode(ids: np.ndarray) -> str:
-        return tokenizer.decode(ids.tolist(), skip_special_tokens=False)
+def _read_trees(batches: Iterator[pa.RecordBatch], ranks: str) -> Iterator[pa.RecordBatch]:
+    template = ChatTemplate(ranks)
 
     def conversations() -> Iterator[tuple[dict[str, Any], int]]:
         for tree in (tree for batch in batches for tree in batch.to_struct_array()):
@@ -210,13 +176,11 @@ def _read_trees(batches: Iterator[pa.RecordBatch], definition: str) -> Iterator[
                 visible = _visible_from(tree["nodes"][last_node].as_py())
                 seen = np.concatenate([np.arange(interval["start"], interval["end"]) for interval in visible])
                 stretches = np.split(ids[seen], np.flatnonzero(np.diff(loss_mask[seen])) + 1)
-                formatted = decode(ids[seen])
-                turns = [(unquote(role), unescape(text)) for role, text in _TURN.findall(formatted)]
-                loss_text = "".join(unescape(decode(masked)) for masked in stretches[1::2])
-                values = conv_id, tree["tree_id"].as_py(), formatted, turns, loss_text
+                loss_text = "".join(unescape(template.decode(masked)) for masked in stretches[1::2])
+                formatted = template.decode(ids[seen])
+                values = conv_id, tree["tree_id"].as_py(), formatted, split_turns(formatted), loss_text
                 yield dict(zip(_CONVERSATIONS.names, values)), len(seen)
 
-    tokenizer = _with_markers(definition)
     return _batched(conversations(), _CONVERSATIONS)
 
 

@@ -7,11 +7,12 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from mapstrata.llm.chat import escape, prefix_trees, read_conversations, unescape
+from mapstrata.llm.chat import prefix_trees, read_conversations
+from mapstrata.llm.chat_template import escape, unescape
 from tests.compare import rows_of
 from tests.llm.corpora import frame_of, prose, sample_rows
 
-TOKENIZER = "byte_bpe_50k.json"
+TOKENIZER = "byte_bpe_50k.tiktoken"
 TURNS = pa.schema({"conv_id": pa.int64(), "turn": pa.int64(), "role": pa.string(), "text": pa.string()})
 
 
@@ -96,6 +97,7 @@ def test_odd_rows(spark):
         (3, 0, "assistant", "a rival"),
         (None, None, None, None),
         (None, 5, "assistant", prose(1, 30_000)),
+        (4, 0, "assistant", " " * 1_100_000 + "x" * 100_000),
     ]
     check_round_trip(prefix_trees(turns_of(spark, rows, clashing=True), TOKENIZER), rows)
 

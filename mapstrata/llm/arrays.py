@@ -3,6 +3,8 @@
 Lists of lists are held flat, with *bounds*: list `i` is `values[bounds[i]:bounds[i + 1]]`.
 """
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
@@ -101,3 +103,10 @@ def each_group(batches: Iterable[pa.RecordBatch], key: str, max_bytes: float = n
     """Like `whole_groups`, with a batch of its own for every group."""
     for batch in whole_groups(batches, key, max_bytes):
         yield from (batch[start:end] for start, end in pairwise(run_bounds(batch[key].to_numpy())))
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. Allocators keep it, and a worker lives on idle after its task."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):
+        c_library.malloc_trim(0)

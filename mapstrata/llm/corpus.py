@@ -16,6 +16,7 @@ from mapstrata.sources.tables import table_path
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 MAX_BROADCAST_BYTES = 8 * 2**20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 TEXT = "coalesce(text, '')"
 
@@ -62,6 +63,16 @@ def spread(frame: DataFrame) -> DataFrame:
     return frame.repartition(cores) if 0 < 2 * len(frame.inputFiles()) < cores else frame
 
 
+def in_small_batches(frame: DataFrame) -> DataFrame:
+    """Have the frame's session hand rows to Python a few megabytes at a time, unless it has a setting of its own.
+
+    Batches of Spark's default size are no faster for texts, and leave both processes holding on to their memory.
+    """
+    settings = frame.sparkSession.conf
+    settings.set(_BATCH_SETTING, settings.get(_BATCH_SETTING, "4m"))
+    return frame
+
+
 def partitions_for(frame: DataFrame, at_least: int = 1) -> int:
     """The session's number of shuffle partitions, or more if that is needed to keep each task's share small."""
     return max(at_least, int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")))

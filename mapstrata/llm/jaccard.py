@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 
 from mapstrata.frames import named, pinned, with_batch_column, with_columns
 from mapstrata.llm.arrays import each_group, whole_groups
-from mapstrata.llm.corpus import TEXT, boxed, digest_of, spread, unboxed
+from mapstrata.llm.corpus import TEXT, boxed, digest_of, in_small_batches, spread, unboxed
 from mapstrata.llm.similarity import BYTES_PER_HASH, N_HASHES, Pruner, ShingleSets, Similarity
 from mapstrata.llm.tiles import Tiling, pairs_in
 from mapstrata.operators.components import connected_components, merged_roots
@@ -39,7 +39,8 @@ class JaccardJoin:
 
     def __init__(self, docs: DataFrame, similarity: Similarity = Similarity(), tiling: Tiling = Tiling()) -> None:
         self._docs, self._similarity, self._tiling = docs, similarity, tiling
-        rows = spread(docs).select("doc_id", *named(digest=digest_of(TEXT), n_bytes=f"octet_length({TEXT})"), "text")
+        measures = named(digest=digest_of(TEXT), n_bytes=f"octet_length({TEXT})")
+        rows = in_small_batches(spread(docs)).select("doc_id", "text", *measures)
         self._rows = pinned(with_batch_column(rows, "signature", similarity.signatures, "binary", "text").drop("text"))
         summary = named(doc_id="min(doc_id)", n_copies="count(*)", n_bytes="max(n_bytes)", signature="max(signature)")
         texts = pinned(with_columns(self._rows.groupBy("digest").agg(*summary), node="monotonically_increasing_id()"))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from mapstrata.frames import named, pinned, with_batch_column
 from mapstrata.functions.sql import literal
 from mapstrata.llm.arrays import ranges, text_slices, utf8_bytes
-from mapstrata.llm.corpus import boxed, join_for, spread, unboxed, uniform
+from mapstrata.llm.corpus import boxed, in_small_batches, join_for, spread, unboxed, uniform
 from mapstrata.llm.recurrent import PADDING, Network, fit, label_positions, new_network
 
 UNDETERMINED = "und"
@@ -103,7 +103,7 @@ def keep_identified(
 
 def _with_guess(docs: DataFrame, model: LanguageModel) -> DataFrame:
     guess = "lang_pred string, score double"
-    return with_batch_column(boxed(spread(docs)), "guess", model.predict, guess, "row.text")
+    return with_batch_column(boxed(in_small_batches(spread(docs))), "guess", model.predict, guess, "row.text")
 
 
 def _balanced_sample(labelled: DataFrame, max_rows: int, excerpt_chars: int, seed: int) -> pa.Table:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from mapstrata.frames import named, pinned, union_all, with_batch_column, with_columns
 from mapstrata.functions.sql import let
 from mapstrata.llm.arrays import list_array, text_slices, whole_groups
-from mapstrata.llm.corpus import TEXT, boxed, digest_of, partitions_for, spread, unboxed, words_of
+from mapstrata.llm.corpus import TEXT, boxed, digest_of, in_small_batches, partitions_for, spread, unboxed, words_of
 from mapstrata.llm.suffix_trees import PATH_BITS, anchors, repeated_windows
 from mapstrata.llm.words import Words
 from mapstrata.operators.joins import look_up
@@ -50,7 +50,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, max_suffixes: in
     def sample(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([_sampled(Words(texts[part]), window) for part in text_slices(texts)])
 
-    keyed = boxed(spread(docs), key=_key("doc_id", f"xxhash64({TEXT})"), text="text")
+    keyed = boxed(in_small_batches(spread(docs)), key=_key("doc_id", f"xxhash64({TEXT})"), text="text")
     sampled = keyed.where("key.doc_id IS NOT NULL").select("key.*", "text", *named(digest=digest_of(TEXT)))
     sampled = with_batch_column(sampled, "found", sample, _SAMPLED, "text").select(*_ROW, "digest", "found.*")
     sampled = pinned(sampled.where(f"n_words >= {window}"))

@@ -10,7 +10,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from mapstrata.llm.arrays import binary_array, bounds_of, byte_lengths, list_array, ranges, text_slices, utf8_bytes
+from mapstrata.llm.arrays import (
+    binary_array,
+    bounds_of,
+    byte_lengths,
+    list_array,
+    ranges,
+    release_memory,
+    text_slices,
+    utf8_bytes,
+)
 
 _LATIN_LETTERS = "^[A-Za-zÀ-ÖØ-öø-ÿ]+$"
 _WORDS_PER_CALL = 256
@@ -26,10 +35,15 @@ class Vocabulary:
     """A batch of texts as `indices` into its distinct `words`, with `bounds` by text."""
 
     def __init__(self, texts: pa.Array) -> None:
-        split = pc.ascii_split_whitespace(texts.fill_null("").cast(pa.string()))
-        encoded = split.flatten().dictionary_encode()
-        self.words, self.indices = encoded.dictionary, encoded.indices.to_numpy()
-        self.bounds = bounds_of(split.value_lengths().to_numpy())
+        words, counts = [], []
+        for part in text_slices(texts):
+            split = pc.ascii_split_whitespace(texts[part].fill_null("").cast(pa.string()))
+            words.append(split.flatten())
+            counts.append(split.value_lengths().to_numpy())
+        encoded = pa.chunked_array(words).dictionary_encode().chunks
+        words.clear()
+        self.words, self.indices = encoded[-1].dictionary, np.concatenate([chunk.indices for chunk in encoded])
+        self.bounds = bounds_of(np.concatenate(counts))
 
 
 @dataclass(frozen=True)
@@ -108,6 +122,8 @@ class Encoder:
         tokenizer = self._tokenizer()
         rest_ids, rest_lengths = _encode_words(tokenizer, rests.dictionary)
         stem_ids, stem_lengths = self._encode_stems(tokenizer, stems.dictionary)
+        del tokenizer
+        release_memory()
 
         lengths = np.concatenate([stem_lengths, rest_lengths])
         parts = np.column_stack([stems.indices.to_numpy(), rests.indices.to_numpy() + len(stem_lengths)]).ravel()

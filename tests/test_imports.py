@@ -29,6 +29,7 @@ from mapstrata.sources.datasets import CSV_FIELDS
 from mapstrata.sources.inputs import Inputs
 from mapstrata.sources.tables import InputError
 from mapstrata.specs import LayerSpec
+from mapstrata.streaming.feeds import FeedJob
 from tests.awkward import csv_record, numbered_records, odata_entry, write_tables, xml_row
 from tests.brute_force import catalog as expected_catalog
 from tests.brute_force import parking as expected_parking
@@ -286,6 +287,23 @@ def test_the_command_line_imports_roads_and_feeds_with_their_descriptions(spark,
     assert read_spec(store, "nwb").rdf_type == "ex:Road"
 
 
+def test_the_command_line_loads_one_layer_from_several_deliveries(spark, awkward, store, tmp_path):
+    deliveries = [{"name": name, "layer": "nwb", "tables": awkward.folder} for name in ("north", "south")]
+    (tmp_path / "config.json").write_text(json.dumps({"store": store.root, "deliveries": deliveries}))
+    assert main(["import-deliveries", "--config", str(tmp_path / "config.json")], spark) == 0
+    loaded = read_layer(store, "nwb").groupBy("delivery", "srid").count()
+    assert_rows(loaded, [(name, 4326, len(awkward.roads)) for name in ("north", "south")])
+
+
+def test_the_command_line_follows_each_live_layer_at_its_declared_rate(spark, sample, store, tmp_path, monkeypatch):
+    started = {}
+    monkeypatch.setattr(FeedJob, "start", lambda job: started.update({job.name: job.refresh_seconds}))
+    monkeypatch.setattr(type(spark.streams), "awaitAnyTermination", lambda _: None)
+    (tmp_path / "config.json").write_text(json.dumps({"store": store.root, "tables": sample.folder}))
+    assert main(["follow-live", "--config", str(tmp_path / "config.json")], spark) == 0
+    assert started == {f"{layer}.live": int(sample.specs[layer]["update_rate"]) for layer in ("airq", "parking.garage")}
+
+
 def test_the_command_line_passes_parameters_to_a_job(spark, awkward, store, config_file, capsys):
     run = ["run", "parking_tariffs_at", "--config", config_file, "--set"]
     n_expected = len(list(expected_parking.parking_tariffs_at(awkward)))

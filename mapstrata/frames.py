@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import reduce
+from threading import Lock
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -14,6 +15,9 @@ from pyspark.sql.types import DataType
 from mapstrata.functions.sql import quoted, struct_of
 from mapstrata.session import shared_folder
 
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SETTINGS_LOCK = Lock()
+
 
 def named(**expressions: str) -> list[Column]:
     """Columns for `select` or `agg`, from SQL expressions keyed by their output names."""
@@ -51,9 +55,28 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def pinned(frame: DataFrame) -> DataFrame:
-    """Compute a frame now and keep it in the shared folder, where it outlives any executor."""
+    """Compute a frame now and keep it in the shared folder, where it outlives any executor.
+
+    Nothing reads the shuffles that led to it again, so Spark frees them at once instead of at some garbage collection.
+    """
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    return _freeing_its_shuffles(frame).checkpoint()
+
+
+def _freeing_its_shuffles(frame: DataFrame) -> DataFrame:
+    """The same rows, for a single action. A session that has a setting of its own for this is left to it.
+
+    Spark reads the setting when a frame is made, so it is only in force for that moment.
+    """
+    settings = frame.sparkSession.conf
+    with _SETTINGS_LOCK:
+        if settings.get(_SHUFFLE_CLEANUP_SETTING, None) is not None:
+            return frame
+        settings.set(_SHUFFLE_CLEANUP_SETTING, "true")
+        try:
+            return frame.select("*")
+        finally:
+            settings.unset(_SHUFFLE_CLEANUP_SETTING)
 
 
 @contextmanager

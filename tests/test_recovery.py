@@ -1,7 +1,10 @@
 """Jobs give the same result when everything that executors hold is lost along the way."""
 
+import time
+
 import pytest
 
+from mapstrata.frames import pinned
 from mapstrata.plans import buildings, parking_areas, road_network
 from tests.brute_force import parking, register, roads
 from tests.compare import assert_rows
@@ -20,3 +23,18 @@ def test_an_import_parses_its_records_again(spark, awkward, store, losses):
     areas = parking_areas.parking_area_row_layer(spark, awkward.folder, store)
     assert_rows(areas, parking.parking_area_row_layer(awkward))
     assert len(losses) == 2
+
+
+def test_a_checkpoint_frees_its_shuffles_and_leaves_the_settings_alone(spark):
+    def shuffle_files():
+        disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+        return {path for path in disk.getAllFiles().mkString("\n").splitlines() if path.endswith(".data")}
+
+    files, settings = shuffle_files(), spark.conf.getAll
+    shuffled = spark.range(1000).repartition(4, "id")
+    kept, deadline = pinned(shuffled), time.monotonic() + 5
+    while shuffle_files() - files:
+        assert time.monotonic() < deadline
+        time.sleep(0.05)
+    assert spark.conf.getAll == settings
+    assert sorted(kept.collect()) == sorted(shuffled.collect()) and shuffle_files() - files

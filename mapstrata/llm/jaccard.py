@@ -72,19 +72,24 @@ class JaccardJoin:
         return unboxed(kept.groupBy("key").agg(*named(row="min_by(row, xxhash64(string(row)))")))
 
     def _families(self, texts: DataFrame) -> DataFrame:
-        """The family, as `group`, of each `node` that has a candidate which survives pruning."""
+        """The family, as `group`, of each `node` that has a candidate which survives pruning.
+
+        Its `centrality` counts the members of its buckets. An original shares more bands with its copies than they do
+        with each other, so it has the highest.
+        """
         width, n_bands = BYTES_PER_HASH * self._similarity.band_size, N_HASHES // self._similarity.band_size
         signed = texts.where("signature IS NOT NULL").select("node", "signature")
         bands = signed.selectExpr("*", f"explode(sequence(0, {n_bands - 1})) AS band")
         bucket = f"xxhash64(band, substring(signature, band * {width} + 1, {width}))"
         members = self._tiling.in_company(bands.select("node", *named(group=bucket, n_bytes="0")))
         # A text is usually in many buckets, so its signature is fetched once for all of them.
-        buckets = members.groupBy("node").agg(*named(buckets="collect_list(struct(group, is_large))"))
-        members = buckets.join(signed, "node").selectExpr("node", "signature", "inline(buckets)", "0 AS n_bytes")
+        company = named(buckets="collect_list(struct(group, is_large))", centrality="sum(n_members)")
+        buckets = pinned(members.groupBy("node").agg(*company))
+        members = buckets.join(signed, "node").selectExpr("*", "inline(buckets)", "0 AS n_bytes").drop("buckets")
         tiles, cores = self._tiling.tiles_and_cores(members, "signature", self._similarity.may_link)
         edges = tiles.mapInArrow(partial(_connect_candidates, similarity=self._similarity), "a bigint, b bigint")
         components = connected_components(edges.union(cores.select("hub", "node")).distinct())
-        return components.selectExpr("node", "component AS group")
+        return components.join(buckets, "node").selectExpr("node", "component AS group", "centrality")
 
     def _verified(self, members: DataFrame) -> DataFrame:
         """Per tile or core and text `a`: how many documents it is linked to there, and a text `b` of its class."""

@@ -1,8 +1,8 @@
 """Bring the members of groups together for comparison, in tasks of bounded size and without listing pairs as rows.
 
 A large group is cut into blocks, and each pair of blocks is a *tile* for some task. First, though, its members are
-compared with one of them, the *hub*. Those close to it form the *core*, and need not meet each other. A group of
-near copies therefore costs in proportion to its size, as long as the copies are close.
+compared with the most central of them, the *hub*. Those close to it form the *core*, and need not meet each other. A
+group of near copies therefore costs in proportion to its size, as long as the copies are close to their original.
 """
 
 import math
@@ -30,20 +30,22 @@ class Tiling:
     block_bytes: int = 2**21
 
     def in_company(self, members: DataFrame) -> DataFrame:
-        """The members of each group that has more than one, and whether it `is_large`."""
+        """The members of each group that has more than one, with its `n_members` and whether it `is_large`."""
         sizes = named(n_members="count(*)", is_large=f"{self._n_blocks(members)} > 1")
-        return look_up(members, members.groupBy("group").agg(*sizes).where("n_members > 1").drop("n_members"), "group")
+        return look_up(members, members.groupBy("group").agg(*sizes).where("n_members > 1"), "group")
 
     def tiles_and_cores(
         self, members: DataFrame, compared: str, is_close: Callable[[pa.Array, pa.Array], pa.Array]
     ) -> tuple[DataFrame, DataFrame]:
         """The members of every `tile`, sorted for `pairs_in`; and those of cores, with their `hub`.
 
-        `is_close` is given the column `compared` of some members and that of their hubs.
+        A group's hub is its member with the highest `centrality`. `is_close` is given the column `compared` of some
+        members and that of their hubs.
         """
         members = pinned(members)
         large = members.where("is_large")
-        hubs = large.groupBy("group").agg(*named(hub="min(node)", of_hub=f"min_by({compared}, node)"))
+        of_most_central = "max_by({}, struct(centrality, node))".format
+        hubs = large.groupBy("group").agg(*named(hub=of_most_central("node"), of_hub=of_most_central(compared)))
         large = with_batch_column(look_up(large, hubs, "group"), "is_core", is_close, "boolean", compared, "of_hub")
         large = pinned(large.drop("of_hub"))
 
@@ -54,7 +56,7 @@ class Tiling:
         others = "explode(sequence(0L, IF(is_core, n_outer, n_blocks) - 1))"
         copies = look_up(large, counts.where("n_outer > 0"), "group").select("*", *named(block=block, other=others))
         tiles = union_all([copies, with_columns(members.where("NOT is_large"), block="0L", other="0L")]).select(
-            *members.drop("group", "is_large", "n_bytes").columns,
+            *members.drop("group", "n_members", "is_large", "n_bytes", "centrality").columns,
             *named(tile="xxhash64(group, least(block, other), greatest(block, other))"),
             *named(side="int(block > other)", is_diagonal="block = other"),
         )

@@ -49,11 +49,28 @@ def test_close_copies_meet_the_few_distant_members_of_their_group_but_not_each_o
     page = prose(1, 200)
     texts = [f"{page} visit{n}" for n in range(3000)] + [edited(page, 4, n) for n in range(5)]
     members = documents(spark, enumerate(texts)).selectExpr("0 AS group", "doc_id AS node", "text", "0 AS n_bytes")
+    members = members.withColumn("centrality", -members["node"])
     tiling = Tiling(block_members=100)
     tiles, cores = tiling.tiles_and_cores(tiling.in_company(members), "text", Similarity().within_half_reach)
     assert (cores.count(), tiles.count()) == (3000, 3000 + 5 * (30 + 1))
 
 
+def test_copies_that_are_close_only_to_their_original_are_not_compared_in_pairs(spark, monkeypatch):
+    tiles_and_cores, n_in_tiles = Tiling.tiles_and_cores, {}
+
+    def counting(tiling, members, compared, is_close):
+        tiles, cores = tiles_and_cores(tiling, members, compared, is_close)
+        n_in_tiles[compared] = tiles.count()
+        return tiles, cores
+
+    monkeypatch.setattr(Tiling, "tiles_and_cores", counting)
+    page = prose(1, 200)
+    rows = list(enumerate([f"{page} {prose(100 + n, 20)}" for n in range(300)] + [page]))
+    found = JaccardJoin(documents(spark, rows), tiling=Tiling(block_members=50)).classes()
+    assert_rows(found, [(doc_id, 0, 300, 301) for doc_id, _ in rows])
+    assert n_in_tiles["text"] == 0
+
+
 def test_the_posterior_is_the_tail_of_a_beta_distribution():
     grid = (np.arange(100_000) + 0.5) / 100_000
     density = grid**22 * (1 - grid) ** 10

@@ -4,6 +4,7 @@ Nodes come in random order, so each layer can simply hold the first nodes of the
 step, and nodes are inserted in batches that are small beside the graph (Manohar et al., "ParlayANN", 2024).
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,7 +14,11 @@ from mapstrata.llm.arrays import owners_of, ranges, run_bounds
 NO_NODE = -1
 
 _SEARCHES_AT_ONCE = 512
-_LISTS_AT_ONCE = 256
+_LISTS_AT_ONCE = 64
+_COMPONENTS_AT_ONCE = 2**17
+_BEAM_PER_EXPANSION = 32
+# More than rounding can add to a squared distance that is derived from a single-precision dot product.
+_ROUNDING = 1e-4
 
 # A beam entry sorts by distance. It packs the distance's bits, the node, and a last bit that says it was expanded.
 _VACANT = np.uint64(2**64 - 1)
@@ -61,7 +66,8 @@ class SmallWorld:
         found = self._descend(self.units[nodes], top)
         for level in range(top, -1, -1):
             found = self._search_layer(level, self.units[nodes], found[:, :1], max(beam, degree))
-            chosen = self._diverse(nodes, found, degree)
+            parts = _slices(len(nodes), _LISTS_AT_ONCE)
+            chosen = np.concatenate([self._diverse(nodes[part], found[part], degree) for part in parts])
             self.layers[level][nodes, :degree] = chosen
             self._link_back(self.layers[level], np.repeat(nodes, degree), chosen.ravel())
 
@@ -74,8 +80,7 @@ class SmallWorld:
         lists = np.pad(layer[nodes], ((0, 0), (0, n_new.max())), constant_values=NO_NODE)
         lists[owners_of(bounds), ranges(n_old, n_new)] = sources[order]
         by_length = np.argsort(n_old + n_new, kind="stable")[np.count_nonzero(n_old + n_new <= width) :]
-        for first in range(0, len(by_length), _LISTS_AT_ONCE):
-            rows = by_length[first : first + _LISTS_AT_ONCE]
+        for rows in (by_length[part] for part in _slices(len(by_length), _LISTS_AT_ONCE)):
             lists[rows, :width] = self._diverse(nodes[rows], lists[rows, : (n_old + n_new)[rows[-1]]], width)
         layer[nodes] = lists[:, :width]
 
@@ -93,30 +98,54 @@ class SmallWorld:
         return np.take_along_axis(candidates, np.argsort(is_put_off, axis=1, kind="stable")[:, :limit], axis=1)
 
     def _search_layer(self, level: int, queries: np.ndarray, entries: np.ndarray, beam: int) -> np.ndarray:
-        """Each search expands the nearest node in its beam that it hasn't yet, until there is none."""
+        """Each search expands the nearest few nodes in its beam that it hasn't yet, until there is none."""
         layer, active, reached = self.layers[level], np.arange(len(queries)), entries
-        is_seen = np.zeros((len(queries), len(layer) + 1), bool)
-        is_seen[:, NO_NODE] = True
-        beams = np.full((len(queries), beam), _VACANT)
+        is_seen, beams = np.zeros(len(queries) * len(layer), bool), np.full((len(queries), beam), _VACANT)
         while len(active):
-            rows, columns = np.nonzero(~is_seen[active[:, None], reached])
-            owners, nodes = active[rows], reached[rows, columns]
-            is_seen[owners, nodes] = True
-            offsets = self.units.take(nodes, axis=0) - queries.take(owners, axis=0)
-            distances = np.einsum("nd,nd->n", offsets, offsets).view(np.uint32).astype(np.uint64)
-            merged = np.full((len(active), beam + reached.shape[1]), _VACANT)
+            places = np.flatnonzero(self._may_enter(queries[active], reached, _distances_of(beams[active, -1])))
+            visits = active[places // reached.shape[1]] * len(layer) + reached.ravel()[places]
+            visits = np.sort(visits[~is_seen[visits]])
+            is_seen[visits] = True
+            owners, nodes = np.divmod(visits[run_bounds(visits)[:-1]], len(layer))
+            n_new = np.bincount(owners, minlength=len(queries))[active]
+            merged = np.full((len(active), beam + n_new.max()), _VACANT)
             merged[:, :beam] = beams[active]
-            merged[rows, beam + columns] = distances << np.uint64(32) | nodes.astype(np.uint64) << np.uint64(1)
+            merged[:, beam:][np.arange(n_new.max()) < n_new[:, None]] = self._entries(queries, owners, nodes)
             merged.sort(axis=1)
-            beams[active] = merged[:, :beam]
 
-            nearest_open = (merged[:, :beam] & np.uint64(1)).argmin(axis=1)
-            goes_on = beams[active, nearest_open] & np.uint64(1) == 0
-            active, nearest_open = active[goes_on], nearest_open[goes_on]
-            beams[active, nearest_open] |= np.uint64(1)
-            reached = layer[_nodes_of(beams[active, nearest_open])]
+            is_open = merged[:, :beam] & np.uint64(1) == 0
+            nearest_open = np.argsort(~is_open, axis=1, kind="stable")[:, : 1 + beam // _BEAM_PER_EXPANSION]
+            expanded, goes_on = (np.arange(len(active))[:, None], nearest_open), is_open.any(axis=1)
+            merged[expanded] |= np.uint64(1)
+            beams[active] = merged[:, :beam]
+            reached = layer[_nodes_of(merged[expanded])]
+            reached[~is_open[expanded]] = NO_NODE
+            active, reached = active[goes_on], reached.reshape(len(active), -1)[goes_on]
         return _nodes_of(beams)
 
+    def _may_enter(self, queries: np.ndarray, reached: np.ndarray, farthest: np.ndarray) -> np.ndarray:
+        """Dot products are quick but coarse, so they only rule out the nodes that are clearly beyond a full beam."""
+        parts = _slices(len(queries), 1 + _COMPONENTS_AT_ONCE // (reached.shape[1] * queries.shape[1]))
+        dots = np.concatenate([self.units.take(reached[part], axis=0) @ queries[part, :, None] for part in parts])
+        return (dots[..., 0] >= 1 - (farthest[:, None] + _ROUNDING) / 2) & (reached != NO_NODE)
+
+    def _entries(self, queries: np.ndarray, owners: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        """Distances are taken from the differences, which still tell nearly equal vectors apart."""
+        distances = np.empty(len(nodes), np.float32)
+        for part in _slices(len(nodes), 1 + _COMPONENTS_AT_ONCE // queries.shape[1]):
+            offsets = self.units.take(nodes[part], axis=0)
+            offsets -= queries.take(owners[part], axis=0)
+            distances[part] = np.einsum("nd,nd->n", offsets, offsets)
+        return distances.view(np.uint32).astype(np.uint64) << np.uint64(32) | nodes.astype(np.uint64) << np.uint64(1)
+
+
+def _slices(length: int, step: int) -> Iterator[slice]:
+    return (slice(first, first + step) for first in range(0, length, step))
+
+
+def _distances_of(entries: np.ndarray) -> np.ndarray:
+    return np.where(entries == _VACANT, np.inf, (entries >> np.uint64(32)).astype(np.uint32).view(np.float32))
+
 
 def _nodes_of(entries: np.ndarray) -> np.ndarray:
     return entries.astype(np.uint32).view(np.int32) >> 1

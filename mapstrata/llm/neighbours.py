@@ -8,23 +8,24 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from mapstrata.frames import named, pinned, with_columns
+from mapstrata.frames import named, pinned, union_all, with_columns
 from mapstrata.llm.arrays import each_group
 from mapstrata.llm.corpus import digest_of, join_for, partitions_for
 from mapstrata.llm.small_world import NO_NODE, SmallWorld
-from mapstrata.operators.joins import look_up, never_broadcast
+from mapstrata.operators.joins import look_up
 from mapstrata.operators.ordering import distinct_on, top_rows
 
 _SHARDS = "n_dims int, part bigint, degree int, ids binary, vectors binary, neighbours binary"
-_SCORES_AT_ONCE = 2**22
+_SCORES_AT_ONCE = 2**18
 
 
 @dataclass(frozen=True)
 class NeighbourIndex:
     """Two plain tables, which can be written as Parquet and read again.
 
-    `shards` has one row per shard, with its ids, vectors and neighbour lists as flat little-endian arrays. Equal
-    vectors are one node, named by their least id, and `members` gives the `node` of every `vec_id`.
+    `shards` has one row per shard, with its ids, vectors and neighbour lists as flat little-endian arrays. Vectors
+    keep the precision they came in. Equal ones are one node, named by their least id, and `members` gives the `node`
+    of every `vec_id`.
     """
 
     shards: DataFrame
@@ -43,29 +44,34 @@ class NeighbourIndex:
         if shard_size < 1 or degree < 2 or beam < 1:
             raise ValueError("Need shard_size >= 1, degree >= 2 and beam >= 1")
         rows = pinned(with_columns(_usable(embeddings), digest=digest_of("string(vector)")))
-        nodes = pinned(distinct_on(rows, ["digest"], ["vec_id"]))
-        members = look_up(rows.select("vec_id", "digest"), nodes.selectExpr("digest", "vec_id AS node"), "digest")
-        dealt, n_shards = _dealt(nodes, shard_size)
-        dealt = with_columns(dealt, shard="shiftleft(part, 24) + n_dims")
+        nodes = pinned(rows.groupBy("digest", "n_dims").agg(*named(node="min(vec_id)")))
+        members = look_up(rows.select("vec_id", "digest"), nodes.drop("n_dims"), "digest")
+        counts, n_shards = _part_counts(nodes, shard_size)
+        dealt = with_columns(_dealt(distinct_on(rows, ["digest"], ["vec_id"]), counts), shard=_per_length("part"))
         dealt = dealt.repartition(partitions_for(rows, n_shards), "shard").sortWithinPartitions("shard", "digest")
         shards = dealt.mapInArrow(partial(_build_shards, degree=degree, beam=beam), _SHARDS)
         return cls(pinned(shards), members.drop("digest"))
 
-    def search(self, queries: DataFrame, k: int = 5, beam: int | None = 200, block_size: int = 2_048) -> DataFrame:
+    def search(self, queries: DataFrame, k: int = 5, beam: int | None = 200, block_size: int = 16_384) -> DataFrame:
         """Per query the `k` nearest other rows found, or all if fewer: `query_id`, `rank` from 1, `vec_id`, `score`.
 
         Queries are rows like those of the index, under the same rules. The score is the cosine of the original
         vectors in double precision, and ties go to the smaller id. A wider `beam` finds more of the true neighbours.
         Without one, every vector of every shard is scored, which is exact.
+
+        Each block of about `block_size` queries visits each shard. A visit moves both, so blocks as large as shards
+        move the least for the memory that a task needs. Their size doesn't change the result.
         """
         if k < 1 or block_size < 1:
             raise ValueError("k and block_size must be positive")
-        dealt, n_blocks = _dealt(pinned(_usable(queries)), block_size)
-        blocks = pinned(dealt.groupBy("n_dims", "part").agg(*named(queries="collect_list(struct(vec_id, vector))")))
-        visits = _copied_for(self.shards, blocks, "shard", "block").join(
-            _copied_for(blocks, self.shards, "block", "shard"), ["n_dims", "shard", "block"]
-        )
-        visits = visits.repartition(partitions_for(queries, n_blocks), "shard", "block")
+        queries = pinned(_usable(queries))
+        block_counts, n_blocks = _part_counts(queries, block_size)
+        shard_counts, n_shards = _part_counts(self.shards, 1)
+        hosts = _copied(self.shards, block_counts, "shard", "block")
+        guests = _copied(_dealt(queries, block_counts), shard_counts, "block", "shard")
+        visits = with_columns(union_all([hosts, guests]), visit=_per_length(f"shard * {n_blocks} + block"))
+        # A shard's row has no `vec_id`, so it comes before the queries of its visit.
+        visits = visits.repartition(partitions_for(queries, n_shards), "visit").sortWithinPartitions("visit", "vec_id")
         # One more than `k` is kept throughout, because one of them may be the query's own row.
         search = partial(_search_shards, n_nodes=k + 1, beam=beam and max(beam, k + 1))
         found = visits.mapInArrow(search, "query_id bigint, node bigint, score double")
@@ -82,29 +88,39 @@ class NeighbourIndex:
 
 
 def _usable(embeddings: DataFrame) -> DataFrame:
-    rows = embeddings.selectExpr("bigint(vec_id) AS vec_id", "CAST(embedding AS ARRAY<DOUBLE>) AS vector")
+    component = "FLOAT" if embeddings.select("embedding").dtypes[0][1] == "array<float>" else "DOUBLE"
+    rows = embeddings.selectExpr("bigint(vec_id) AS vec_id", f"CAST(embedding AS ARRAY<{component}>) AS vector")
     is_finite = "forall(vector, x -> coalesce(abs(x) < double('infinity'), false))"
     rows = rows.where(f"vec_id IS NOT NULL AND {is_finite} AND exists(vector, x -> x != 0)")
     return with_columns(distinct_on(rows, ["vec_id"]), n_dims="size(vector)")
 
 
-def _dealt(rows: DataFrame, part_size: int) -> tuple[DataFrame, int]:
-    """Add `part`, by a hash of the id, with enough parts for each length of vector. Also count all parts."""
+def _part_counts(rows: DataFrame, part_size: int) -> tuple[DataFrame, int]:
+    """The `n_parts` that the rows need for each length of vector, and their sum."""
     counts = pinned(rows.groupBy("n_dims").agg(*named(n_parts=f"ceil(count(*) / {part_size})")))
-    dealt = with_columns(join_for(counts)(rows, counts, "n_dims"), part="pmod(xxhash64(vec_id), n_parts)")
-    return dealt, counts.selectExpr("coalesce(sum(n_parts), 0)").first()[0]
+    return counts, counts.selectExpr("coalesce(sum(n_parts), 0)").first()[0]
+
+
+def _dealt(rows: DataFrame, counts: DataFrame) -> DataFrame:
+    """Add `part`, by a hash of the id."""
+    counted = join_for(counts)(rows, counts, "n_dims")
+    return with_columns(counted, part="pmod(xxhash64(vec_id), n_parts)").drop("n_parts")
+
+
+def _copied(rows: DataFrame, other_counts: DataFrame, name: str, other_name: str) -> DataFrame:
+    """One copy of each row for every part of the other side with the same length of vector."""
+    counted = join_for(other_counts)(rows, other_counts, "n_dims").withColumnRenamed("part", name)
+    return counted.selectExpr("*", f"explode(sequence(0L, n_parts - 1)) AS {other_name}").drop("n_parts")
 
 
-def _copied_for(parts: DataFrame, others: DataFrame, name: str, other_name: str) -> DataFrame:
-    """One copy of each part for every part of the other side with the same length of vector."""
-    last = others.groupBy("n_dims").agg(*named(last="max(part)"))
-    copies = join_for(last)(parts, last, "n_dims").selectExpr("*", f"explode(sequence(0L, last)) AS {other_name}")
-    return never_broadcast(copies.drop("last").withColumnRenamed("part", name))
+def _per_length(number: str) -> str:
+    """One key for a number and the length of the vectors, since each length counts its parts from 0."""
+    return f"shiftleft({number}, 24) + n_dims"
 
 
-def _matrix(vectors: pa.Array) -> np.ndarray:
+def _matrix(components: np.ndarray, n_vectors: int) -> np.ndarray:
     """The vectors, each scaled by a power of two. That changes no cosine, but keeps their squares in range."""
-    matrix = vectors.flatten().to_numpy().reshape(len(vectors), -1)
+    matrix = components.reshape(n_vectors, -1).astype(np.float64)
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 
 
@@ -118,25 +134,26 @@ def _units(vectors: np.ndarray) -> np.ndarray:
 
 def _build_shards(batches: Iterator[pa.RecordBatch], degree: int, beam: int) -> Iterator[pa.RecordBatch]:
     for shard in each_group(batches, "shard"):
-        vectors = _matrix(shard["vector"])
+        components = shard["vector"].flatten().to_numpy()
         arrays = {
             "ids": shard["vec_id"].to_numpy().astype("<i8"),
-            "vectors": vectors.astype("<f8"),
-            "neighbours": SmallWorld.build(_units(vectors), degree, beam).flat().astype("<i4"),
+            "vectors": components.astype(f"<f{components.itemsize}"),
+            "neighbours": SmallWorld.build(_units(_matrix(components, len(shard))), degree, beam).flat().astype("<i4"),
         }
         described = {"n_dims": shard["n_dims"][:1], "part": shard["part"][:1], "degree": pa.array([degree], pa.int32())}
         yield pa.record_batch(described | {name: [values.tobytes()] for name, values in arrays.items()})
 
 
 def _search_shards(batches: Iterator[pa.RecordBatch], n_nodes: int, beam: int | None) -> Iterator[pa.RecordBatch]:
-    for visit in (visit for batch in batches for visit in batch.to_struct_array()):
-        ids = np.frombuffer(visit["ids"].as_py(), "<i8")
-        vectors = np.frombuffer(visit["vectors"].as_py(), "<f8").reshape(len(ids), -1)
-        query_ids, queries = visit["queries"].values.flatten()
-        query_ids, queries = query_ids.to_numpy(), _matrix(queries)
+    for visit in (visit for visit in each_group(batches, "visit") if len(visit) > 1):
+        ids, stored = np.frombuffer(visit["ids"][0].as_py(), "<i8"), visit["vectors"][0].as_py()
+        component_bytes = len(stored) // (len(ids) * visit["n_dims"][0].as_py())
+        vectors = _matrix(np.frombuffer(stored, f"<f{component_bytes}"), len(ids))
+        query_ids = visit["vec_id"][1:].to_numpy()
+        queries = _matrix(visit["vector"][1:].flatten().to_numpy(), len(query_ids))
         if beam:
-            neighbours = np.frombuffer(visit["neighbours"].as_py(), "<i4")
-            world = SmallWorld.from_flat(_units(vectors), neighbours, visit["degree"].as_py())
+            neighbours = np.frombuffer(visit["neighbours"][0].as_py(), "<i4")
+            world = SmallWorld.from_flat(_units(vectors), neighbours, visit["degree"][0].as_py())
             candidates = world.search(_units(queries), beam)
         else:
             candidates = np.broadcast_to(np.arange(len(ids)), (len(queries), len(ids)))

@@ -61,6 +61,29 @@ def test_a_stored_index_of_many_shards_with_a_third_of_the_rows_equal(spark, tmp
     assert recall >= 0.9 and index.recall(queries, beam=12) == pytest.approx(recall)
 
 
+def test_single_precision_is_stored_as_it_is_and_blocks_do_not_change_the_result(spark):
+    points = np.random.default_rng(3).normal(size=(500, 8)).astype(np.float32)
+    vectors = dict(enumerate(points.tolist()))
+    embeddings = embeddings_of(spark, vectors.items()).selectExpr("vec_id", "CAST(embedding AS ARRAY<FLOAT>) embedding")
+    index = NeighbourIndex.build(embeddings, shard_size=200)
+    assert sum(len(shard.vectors) for shard in rows_of(index.shards)) == points.nbytes
+
+    queries = embeddings.where("vec_id % 50 = 0")
+    found = rows_of(index.search(queries))
+    assert recall_of(found, vectors, range(0, 500, 50)) == 1
+    assert_rows(index.search(queries, block_size=1), found)
+
+
+def test_the_graph_tells_nearly_equal_vectors_apart():
+    random = np.random.default_rng(4)
+    points = random.normal(size=8) + 1e-4 * random.normal(size=(1000, 8))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    found = SmallWorld.build(points.astype(np.float32), degree=8, beam=40).search(points[:50].astype(np.float32), 40)
+    nearest = np.linalg.norm(points[:50, None] - points, axis=2).argsort(axis=1)[:, :5]
+    assert all(len(set(row)) == len(row) for row in found)
+    assert np.mean([np.isin(*pair) for pair in zip(nearest, found)]) >= 0.95
+
+
 def test_the_graph_has_layers_of_bounded_degree_without_loops_or_repeats():
     units = np.random.default_rng(2).normal(size=(600, 8)).astype(np.float32)
     world = SmallWorld.build(units / np.linalg.norm(units, axis=1, keepdims=True), degree=4, beam=20)

@@ -21,6 +21,7 @@ from mapstrata.frames import named, pinned, with_columns
 from mapstrata.llm.chat_template import ChatTemplate, Turn, split_turns, unescape
 from mapstrata.llm.corpus import TEXT, partitions_for, ranked
 from mapstrata.llm.tokenizing import read_tokenizer
+from mapstrata.operators.joins import look_up
 
 _TOKENS_PER_BATCH = 2**19
 
@@ -70,14 +71,7 @@ def prefix_trees(
     if max_tokens < 1 or max_conversations < 1:
         raise ValueError("max_tokens and max_conversations must be positive")
     said = named(key="struct(bigint(conv_id) AS conv_id)", turn="turn", role="coalesce(role, '')", text=TEXT)
-    turns = with_columns(turns.select(said), is_last="turn IS NULL")
-    # Conversations are sorted by the hashes of their turns, so their texts needn't take part.
-    path = named(path="sort_array(collect_list(struct(is_last, turn, xxhash64(role, text) AS step))).step")
-    paths = pinned(with_columns(turns.groupBy("key").agg(*path), root="path[0]"))
-    block = f"concat(lower(hex(root)), '-', nth DIV {max_conversations}) AS block"
-    blocks = ranked(paths, ["root"], ["path", "key"], "nth").selectExpr("key", "nth", block)
-
-    rows = turns.join(blocks, "key").repartition(partitions_for(turns), "block")
+    rows = _in_blocks(with_columns(turns.select(said), is_last="turn IS NULL"), max_conversations)
     rows = rows.sortWithinPartitions("block", "nth", "is_last", "turn", "role", "text")
     grow = partial(_grow_trees, ranks=read_tokenizer(tokenizer), max_tokens=max_tokens, learn_to_stop=learn_to_stop)
     return rows.select("block", "key.conv_id", "role", "text").mapInArrow(grow, from_arrow_schema(_TREES))
@@ -92,6 +86,25 @@ def read_conversations(trees: DataFrame, tokenizer: str | os.PathLike) -> DataFr
     return trees.drop("position_ids").mapInArrow(read, from_arrow_schema(_CONVERSATIONS))
 
 
+def _in_blocks(turns: DataFrame, max_conversations: int) -> DataFrame:
+    """The turns, with all of a `block` in one partition. A conversation is the `nth` of those with its first turn.
+
+    Conversations are sorted by the hashes of their turns, so their texts needn't take part. Texts are shuffled by
+    conversation, and only those of conversations that begin alike move a second time.
+    """
+    step = "struct(is_last, turn, xxhash64(role, text) AS step)"
+    paths = turns.groupBy("key").agg(*named(path=f"sort_array(collect_list({step})).step"))
+    paths = pinned(with_columns(paths, root="path[0]"))
+    shared_roots = paths.groupBy("root").count().where("count > 1").select("root")
+    places = ranked(look_up(paths, shared_roots, "root"), ["root"], ["path", "key"], "nth")
+    placed = turns.join(pinned(places.select("key", "root", "nth")), "key", "left")
+
+    block = f"concat(lower(hex(root)), '-', nth DIV {max_conversations})"
+    together = with_columns(placed.where("nth IS NOT NULL"), block=block).repartition(partitions_for(turns), "block")
+    alone = with_columns(placed.where("nth IS NULL"), root=f"(min({step}) OVER (PARTITION BY key)).step", nth="0L")
+    return together.unionByName(with_columns(alone, block=block))
+
+
 @dataclass
 class _Tree:
     """A tree that grows by conversations in sorted order, which is depth-first order. `path` leads to the latest."""

@@ -1,6 +1,7 @@
 """Conversations as prefix trees. All turns here are made up for the tests."""
 
 import random
+import re
 from collections import defaultdict
 
 import pyarrow as pa
@@ -14,6 +15,12 @@ from tests.llm.corpora import frame_of, prose, sample_rows
 
 TOKENIZER = "byte_bpe_50k.tiktoken"
 TURNS = pa.schema({"conv_id": pa.int64(), "turn": pa.int64(), "role": pa.string(), "text": pa.string()})
+SPLIT_EVERY_JOIN = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+}
 
 
 def turns_of(spark, rows, clashing=False):
@@ -78,6 +85,20 @@ def test_a_common_first_turn_is_split_into_bounded_trees_alike_in_every_run(spar
     check_round_trip(trees, rows)
 
 
+def test_lone_conversations_stay_whole_beside_shared_ones_when_joins_are_split(spark):
+    session = spark.newSession()
+    for setting, value in SPLIT_EVERY_JOIN.items():
+        session.conf.set(setting, value)
+    shared, lone = branching_rows(40), []
+    for conv_id, n_turns in enumerate([300] + [3] * 29, 100):
+        lone += [(conv_id, turn, "assistant", prose(conv_id * 1000 + turn, 20)) for turn in range(n_turns)]
+    trees = prefix_trees(turns_of(session, shared).union(turns_of(session, lone)), TOKENIZER)
+    sizes = {tree.tree_id: len(tree.conversations) for tree in trees.collect()}
+    assert sorted(sizes.values()) == [1] * 30 + [40]
+    assert re.search(r"ReusedExchange \[[^]]*\btext#", trees._jdf.queryExecution().executedPlan().toString())
+    check_round_trip(trees, shared + lone)
+
+
 def test_the_end_marker_can_be_learnt(spark):
     turns = turns_of(spark, [(1, 0, "user", "a"), (1, 1, "assistant", "b")])
     trees = prefix_trees(turns, TOKENIZER, learn_to_stop=True)

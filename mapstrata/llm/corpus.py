@@ -92,3 +92,19 @@ def ranked(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str
     ranges = pinned(with_columns(ranges, _range="spark_partition_id()"))
     counted = running_total(ranges, keys, order=", ".join(order), span="_range", amount="1", name=name)
     return with_columns(counted, **{name: f"{name} - 1"}).drop("_range", "group_total")
+
+
+def in_lots(rows: DataFrame, key: str, order: str, lot_size: int, name: str) -> DataFrame:
+    """Cut the rows of each non-null `key`, in rising `order`, into lots of `lot_size`, numbered from 0 as `name`.
+
+    Only the rows of keys that need several lots are moved. They are shared out to many tasks even if they all tie.
+    """
+    frequent = pinned(rows.groupBy(key).count().where(f"count > {lot_size}").select(key))
+    in_first_lot = with_columns(rows, **{name: "0L"})
+    if not frequent.count():
+        return in_first_lot
+    join = join_for(frequent)
+    # These ids depend on the order of reading, so they are pinned before any shuffle goes by them.
+    told_apart = pinned(with_columns(join(rows, frequent, key, "left_semi"), _tie="monotonically_increasing_id()"))
+    lots = with_columns(ranked(told_apart, [key], [order, "_tie"], name), **{name: f"{name} DIV {lot_size}"})
+    return join(in_first_lot, frequent, key, "left_anti").unionByName(lots.drop("_tie"))

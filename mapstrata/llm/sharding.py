@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from mapstrata.frames import named, pinned, with_columns
 from mapstrata.llm.arrays import run_bounds, whole_groups
-from mapstrata.llm.corpus import TEXT, boxed, count_words, digest_of, partitions_for, unboxed, uniform
+from mapstrata.llm.corpus import TEXT, boxed, count_words, digest_of, in_lots, partitions_for, unboxed, uniform
 from mapstrata.operators.joins import look_up
 from mapstrata.operators.ordering import running_total
 
@@ -30,7 +30,7 @@ _BULKY = 3
 def assign_shards(
     docs: DataFrame, n_shards: int = 8, tokens: str = count_words("text"), groups_per_lane: int = 20_000
 ) -> DataFrame:
-    """The manifest: per input row its `doc_id`, `size`, `text_crc32`, `shard`, `slot`, `tokens` and text `digest`.
+    """The manifest: per input row its `doc_id`, `size`, `text_crc32`, `shard`, `slot`, `tokens`, `digest` and `copy`.
 
     `size` is the text's UTF-8 bytes plus one, `tokens` is a SQL expression over `docs`, and `slot` numbers a
     shard's rows from 0 in a shuffled order. Bytes come first: a group overfills a shard's bytes only if it fits
@@ -38,8 +38,8 @@ def assign_shards(
     each fill their own part of the capacity that is left, side by side.
 
     Equal texts share a shard, unless so many rows have that text that they alone would overfill one; such a group
-    is placed in parts. A null text is empty, a null id is an id, each repeated row gets a slot of its own, and no
-    rows give no rows. Ties go by the texts' digests, so reruns agree.
+    is placed in parts. Rows that agree in id and text are numbered by `copy`, and each gets a slot of its own. A null
+    text is empty, a null id is an id, and no rows give no rows. Ties go by the texts' digests, so reruns agree.
     """
     if n_shards < 1 or groups_per_lane < 1:
         raise ValueError("n_shards and groups_per_lane must be positive")
@@ -58,7 +58,8 @@ def assign_shards(
     n_parts = _PARTS_PER_SHARD * n_shards
     oversized = rows.groupBy("digest").agg(*sums).where(f"{share} > 1 / {n_shards} AND n_rows > {n_parts}").collect()
     is_oversized = " OR ".join(f"digest = X'{group.digest.hex()}'" for group in oversized) or "false"
-    rows = with_columns(rows, part=f"IF({is_oversized}, pmod(hash(doc_id), {n_parts}), 0)")
+    rows = in_lots(with_columns(rows, key="struct(doc_id, digest)"), "key", "tokens", 1, "copy").drop("key")
+    rows = with_columns(rows, part=f"IF({is_oversized}, int(pmod(hash(doc_id) + copy, {n_parts})), 0)")
     items = pinned(rows.groupBy("digest", "part").agg(*sums))
     n_items = max(items.count(), 1)
     # Bulky items go first. Sorting the others too would leave only small ones at the end, to even out rows with.
@@ -73,20 +74,21 @@ def assign_shards(
     light = _placed(items.where(f"NOT {is_heavy}"), n_lanes, capacity.clip(min=0), totals, fills_capacity=True)
 
     placed = pinned(look_up(rows, heavy.union(light).select("digest", "part", "shard"), ["digest", "part"]))
-    placed = with_columns(placed, turn=uniform("doc_id", "digest"))
+    placed = with_columns(placed, turn=uniform("doc_id", "digest", "copy"))
     span = f"floor(turn * {math.isqrt(int(totals[-1]))})"
-    slotted = running_total(placed, ["shard"], order="turn, doc_id, digest, tokens", span=span, amount="1", name="nth")
-    return slotted.selectExpr("doc_id", "size", "text_crc32", "shard", "nth - 1 AS slot", "tokens", "digest")
+    slotted = running_total(placed, ["shard"], order="turn, doc_id, digest, copy", span=span, amount="1", name="nth")
+    return slotted.selectExpr("doc_id", "size", "text_crc32", "shard", "nth - 1 AS slot", "tokens", "digest", "copy")
 
 
 def write_shards(docs: DataFrame, manifest: DataFrame, folder: str) -> None:
     """Write the documents to `shard=N` below a new folder, as Parquet files that each hold a range of slots in order.
 
-    Columns named `shard` or `slot` are replaced. Rows that agree in id and text are taken for copies of one row.
+    Each row that the manifest lists is written once with all its columns; those named `shard` or `slot` are replaced.
     """
-    rows = boxed(docs, key=f"struct(doc_id AS doc_id, {digest_of(TEXT)} AS digest)").dropDuplicates(["key"])
-    places = manifest.selectExpr("struct(doc_id, digest) AS key", "shard", "slot")
-    placed = unboxed(look_up(places, rows, "key"), shard="shard", slot="slot")
+    rows = boxed(docs, key=f"struct(doc_id AS doc_id, {digest_of(TEXT)} AS digest)")
+    rows = in_lots(rows, "key", "xxhash64(string(row))", 1, "copy")
+    places = manifest.selectExpr("struct(doc_id, digest) AS key", "copy", "shard", "slot")
+    placed = unboxed(rows.join(places, ["key", "copy"]), shard="shard", slot="slot")
     placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot").write.parquet(
         folder, partitionBy="shard"
     )

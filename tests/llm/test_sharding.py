@@ -4,6 +4,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pytest
 
 from mapstrata.llm.queries import balanced_shards
 from mapstrata.llm.sharding import assign_shards, best_fits, write_shards
@@ -46,11 +47,20 @@ def test_lanes_make_up_for_heavy_groups_and_reruns_agree(spark):
     assert (unevenness(rows_of(one)) < [0.01, 0.05, 0.1]).all() and one.sort_by("doc_id") == other.sort_by("doc_id")
 
 
-def test_a_text_in_a_third_of_the_rows_is_placed_in_parts(spark):
-    rows = [(n, prose(n if n % 3 else 0, 30)) for n in range(3000)]
+@pytest.mark.parametrize("ids", [range(-1000, 0), [0] * 1000, [None] * 1000], ids=["distinct", "equal", "null"])
+def test_a_text_in_a_third_of_the_rows_is_placed_in_parts_whatever_its_ids(spark, ids):
+    rows = [(n, prose(n, 30)) for n in range(1, 2001)] + [(doc_id, prose(0, 30)) for doc_id in ids]
     assert (unevenness(rows_of(assign_shards(documents(spark, rows)))) < 0.02).all()
 
 
+@pytest.mark.usefixtures("losses")
+def test_rows_that_agree_only_in_id_and_text_are_each_written_with_their_own_columns(spark, tmp_path):
+    rows = [(n % 2 or None, prose(n % 3, 5), "en", f"source {n // 12}") for n in range(60)]
+    docs = documents(spark, rows)
+    write_shards(docs, assign_shards(docs, n_shards=2), str(tmp_path / "shards"))
+    assert_rows(spark.read.parquet(str(tmp_path / "shards")).select(docs.columns), rows)
+
+
 def test_odd_rows_are_written_as_assigned(spark, odd_docs, tmp_path):
     manifest = assign_shards(odd_docs, n_shards=3)
     assert_rows(manifest.select("doc_id", "size", "text_crc32"), measured(ODD_ROWS))
